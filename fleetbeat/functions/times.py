@@ -68,6 +68,15 @@ def ticks_between(first: Column, last: Column, step_seconds: int) -> Column:
     return F.when(start <= stop, F.transform(F.sequence(start, stop, step), F.timestamp_micros))
 
 
+def time_of_day(time: str) -> dict[str, Column]:
+    """The columns `hour_of_day`, 0 to 23, and `quarter_of_day`, 0 to 95."""
+    second = f"pmod(unix_seconds({time}), {DAY})"
+    return {
+        "hour_of_day": F.expr(f"int({second} DIV {HOUR})"),
+        "quarter_of_day": F.expr(f"int({second} DIV {HOUR // 4})"),
+    }
+
+
 def time_text(time: Column) -> Column:
     """A time as it appears in ping messages and on the dashboard."""
     return F.date_format(time, "yyyy-MM-dd HH:mm:ss")

@@ -53,6 +53,11 @@ def frame_grid(
     return spark.range(1, numPartitions=1).select(F.explode(ticks).alias("frame_time"))
 
 
+def with_line_code(pings: DataFrame) -> DataFrame:
+    """Add the `line_code` that snapshots show. Pings from the archive already have it."""
+    return pings.withColumn("line_code", rules.line_code(F.col("line")))
+
+
 def in_frames(
     pings: DataFrame, step_seconds: int = MINUTE, tolerance_seconds: float = TOLERANCE_SECONDS
 ) -> DataFrame:
@@ -72,11 +77,8 @@ def in_requested_frames(pings: DataFrame, requests: DataFrame) -> DataFrame:
     frames = requests.select("frame_time")
     start = frames.select(shifted(F.min("frame_time"), -TOLERANCE_SECONDS)).scalar()
     end = frames.select(shifted(F.max("frame_time"), TOLERANCE_SECONDS)).scalar()
-    return (
-        in_frames(pings.where(F.col("gps_time").between(start, end)))
-        .join(frames, "frame_time", "semi")
-        .withColumn("line_code", rules.line_code(F.col("line")))
-    )
+    in_span = with_line_code(pings).where(F.col("gps_time").between(start, end))
+    return in_frames(in_span).join(frames, "frame_time", "semi")
 
 
 def nearest_positions(framed: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def snapshot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle's map marker at every minute of the ping history."""
-    return snapshots.position_frames(read_input(spark, data_dir, "pings"))
+    return snapshots.position_frames(snapshots.with_line_code(read_input(spark, data_dir, "pings")))
 
 
 def _requested(spark: SparkSession, data_dir: str, *endpoints: str) -> tuple[DataFrame, DataFrame]:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetbeat.operators import stations
+from fleetbeat.operators import routes, stations
 from fleetbeat.plans.reuse import materialize
 from fleetbeat.sources.inputs import read_input
 
@@ -35,3 +35,15 @@ def station_headways(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_reach_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station within 15 minutes of riding from each station."""
     return stations.station_reach_times(materialize(station_rides(spark, data_dir)))
+
+
+def trip_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every terminus-to-terminus trip, with its direction, running time and layover."""
+    return routes.trips(materialize(station_visits(spark, data_dir)))
+
+
+def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's ordered stops and path per direction, reconstructed from noisy tracks."""
+    visits = materialize(station_visits(spark, data_dir))
+    rides = station_rides(spark, data_dir)
+    return routes.route_shapes(read_input(spark, data_dir, "pings"), visits, rides)

@@ -15,6 +15,7 @@ OVERSPEED = "超速"
 LOW_SPEED = "低速"
 MOVING = "moving"
 PARKING = "parking"
+STATUSES = (MOVING, PARKING, "offline")
 
 FLEET_SIZE = 90
 FREE_FLOWING_ABOVE_KMH = 35.0
@@ -84,7 +85,8 @@ def or_unknown(name: Column) -> Column:
 
 def line_code(line: Column) -> Column:
     """A line's name without its suffix; null if nothing is left."""
-    return F.nullif(F.regexp_replace(line, rf"{LINE_SUFFIX}\z", ""), F.lit(""))
+    length = F.length(line) - line.endswith(LINE_SUFFIX).cast("int")
+    return F.nullif(F.left(line, length), F.lit(""))
 
 
 def reachable_metres(seconds: Column) -> Column:

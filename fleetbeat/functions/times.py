@@ -62,10 +62,10 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def ticks_between(first: Column, last: Column, step_seconds: int) -> Column:
     """The multiples of a step from `first` to `last`, both included; null if there are none."""
-    step = F.lit(step_seconds * MICROS)
-    start, stop = F.unix_micros(first), F.unix_micros(last)
-    start += F.pmod(-start, step)
-    return F.when(start <= stop, F.transform(F.sequence(start, stop, step), F.timestamp_micros))
+    micros = F.unix_micros(first)
+    start = F.timestamp_micros(micros + F.pmod(-micros, F.lit(step_seconds * MICROS)))
+    step = F.expr(f"INTERVAL {step_seconds} SECONDS")
+    return F.when(start <= last, F.sequence(start, last, step))
 
 
 def time_of_day(time: str) -> dict[str, Column]:

@@ -40,6 +40,11 @@ class Backfill:
     selected_rows: int
     sent_rows: int
 
+    def as_live_messages(self) -> DataFrame:
+        """The messages as rows of a topic in which each arrived at its own GPS time."""
+        gps_time = "timestamp(get_json_object(payload, '$.gpsTime'))"
+        return self.messages.selectExpr("send_order AS seq", f"{gps_time} AS ingest_time", "payload")
+
 
 def ingest_exports(
     spark: SparkSession, exports_dir: str, table_path: str, quarantine_path: str
@@ -85,7 +90,8 @@ def replay_dashboard(raw: DataFrame, out_dir: str, fleet_size: int = FLEET_SIZE)
     """Store the writes that the live job would have made, and return each minute's dashboard."""
     with _archive_pings(raw, out_dir) as pings:
         fleet = indicators.fleet_indicators(pings, fleet_size=fleet_size, order=feed.time_order())
-        lines = indicators.top_line_lists(indicators.vehicles_per_line(pings))
+        lines = indicators.summarize_lines(indicators.line_activity(pings))
+        lines = indicators.top_line_lists(lines)
         writes = dashboard.store_writes(fleet, ["online_count", "avg_speed", "status"])
         writes = writes.unionByName(dashboard.store_writes(lines, ["top_lines"]))
         history = publish(writes, f"{out_dir}/indicator_history")

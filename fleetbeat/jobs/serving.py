@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetbeat.functions.rules import STATUSES
 from fleetbeat.functions.times import time_text
 from fleetbeat.operators import dashboard, positions
 from fleetbeat.operators.snapshots import resolve_requests
@@ -27,7 +28,7 @@ def export_dashboards(indicator_writes: DataFrame, path: str) -> DataFrame:
         F.col("top_lines").cast(dashboard.STORED_TOP_LINES).alias("top5_lines"),
         "avg_speed",
         "traffic_status",
-        F.struct(*dashboard.STATUSES).alias("status_dist"),
+        F.struct(*STATUSES).alias("status_dist"),
         "latest_time",
     )
     publish(documents, path, "json")

@@ -87,5 +87,7 @@ def bd09_to_wgs84(points: DataFrame, lng: str = "lng", lat: str = "lat") -> Data
     solved = points.withColumns(start)
     for _ in range(INVERSION_STEPS):
         solved = wgs84_to_bd09(solved.withColumns(trial), *trial).withColumns(corrected)
+        # This gives each step its own generated method; all in one is too long for the JIT.
+        solved = solved.selectExpr("inline(array(struct(*)))")
     solved = solved.withColumns({name: F.col(f"_guess_{axis}") for axis, name in axes.items()})
     return solved.select(points.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetbeat.functions import parsing
-from fleetbeat.functions.rules import FLEET_SIZE, FREE_FLOWING
+from fleetbeat.functions.rules import FLEET_SIZE, FREE_FLOWING, STATUSES
 from fleetbeat.functions.times import (
     DAY,
     MINUTE,
@@ -33,7 +33,6 @@ STORE_KEYS = {
     "status": "bus:indicators:status_dist",
     "latest_time": "bus:latest_time",
 }
-STATUSES = ("moving", "parking", "offline")
 STORED_TOP_LINES = "array<struct<line:string,count:bigint>>"
 
 

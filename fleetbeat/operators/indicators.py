@@ -1,8 +1,8 @@
 """The dashboard's indicators per time window: vehicles online, busiest lines, traffic and status.
 
-Windows without pings give no row. The aggregates up to `vehicles_per_line` also accept a
-watermarked stream. That is why they use conditional aggregates instead of filters: Spark would move a filter
-ahead of the watermark, and windows would stay open while only parked buses report.
+Windows without pings give no row. `vehicle_activity`, `line_activity` and `traffic_speed` also
+run on watermarked streams, which is why they use conditional aggregates: Spark would move a
+filter ahead of the watermark, and windows would stay open while only parked buses report.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetbeat.functions import rules
 from fleetbeat.functions.rules import DEFAULT_LIMITS, FLEET_SIZE, SpeedLimits
 from fleetbeat.functions.times import MINUTE, Windows, floor_time, window_bounds
+from fleetbeat.operators.feed import known_line_pings
 from fleetbeat.plans.ranking import top_per_group
 
 MINUTES = Windows("gps_time", 60)
@@ -94,8 +95,7 @@ def status_distribution(
     pings: DataFrame, windows: Windows = MINUTES, fleet_size: int = FLEET_SIZE
 ) -> DataFrame:
     """Vehicles moving, parking and offline, each judged by its last ping to arrive."""
-    indicators = fleet_indicators(pings, windows, fleet_size)
-    return indicators.select(*WINDOW, "moving", "parking", "offline")
+    return fleet_indicators(pings, windows, fleet_size).select(*WINDOW, *rules.STATUSES)
 
 
 def traffic_speed(pings: DataFrame, windows: Windows = MINUTES) -> DataFrame:
@@ -109,28 +109,28 @@ def traffic_speed(pings: DataFrame, windows: Windows = MINUTES) -> DataFrame:
     )
 
 
-def vehicles_per_line(pings: DataFrame, windows: Windows = SLIDING_SIX_MINUTES) -> DataFrame:
-    """Distinct vehicles per line, with all unknown lines under null."""
+def line_activity(pings: DataFrame, windows: Windows = SLIDING_SIX_MINUTES) -> DataFrame:
+    """One row per `window`, line and vehicle, with all unknown lines under null."""
     line = F.nullif(F.col("line"), F.lit(rules.UNKNOWN)).alias("line")
-    return (
-        pings.groupBy(windows.column(), line, "vehicle_id")
-        .count()
-        .groupBy("window", "line")
-        .agg(F.count("*").alias("vehicle_count"))
-        .select(*window_bounds(), "line", "vehicle_count")
-    )
+    return pings.groupBy(windows.column(), line, "vehicle_id").count().drop("count")
+
+
+def summarize_lines(activity: DataFrame) -> DataFrame:
+    """Roll `line_activity` up to the `vehicle_count` of each window and line."""
+    counts = activity.groupBy("window", "line").agg(F.count("*").alias("vehicle_count"))
+    return counts.select(*window_bounds(), "line", "vehicle_count")
 
 
 def line_vehicle_counts(pings: DataFrame, windows: Windows = SLIDING_SIX_MINUTES) -> DataFrame:
     """Distinct vehicles per known line. A vehicle seen on two lines counts for both."""
-    return vehicles_per_line(pings.where(rules.is_known(F.col("line"))), windows)
+    return summarize_lines(line_activity(known_line_pings(pings), windows))
 
 
 def top_lines(
     pings: DataFrame, windows: Windows = SLIDING_SIX_MINUTES, limit: int = TOP_LINE_COUNT
 ) -> DataFrame:
     """One row for each of a window's busiest lines; ties go to the first name."""
-    ranked = rank_lines(line_vehicle_counts(pings, windows), WINDOW, limit)
+    ranked = _rank_lines(line_vehicle_counts(pings, windows), WINDOW, limit)
     return ranked.select(*WINDOW, "line_rank", "line", "vehicle_count")
 
 
@@ -138,20 +138,10 @@ def top_line_lists(
     counts: DataFrame, keys: Sequence[str] = WINDOW, limit: int = TOP_LINE_COUNT
 ) -> DataFrame:
     """Fold per-line counts into a ranked array `top_lines`, empty if only a null line was seen."""
-    return rank_lines(counts, keys, limit).groupBy(*keys).agg(ranked_line_list().alias("top_lines"))
-
-
-def rank_lines(counts: DataFrame, keys: Sequence[str], limit: int = TOP_LINE_COUNT) -> DataFrame:
-    """Each group's busiest lines with their `line_rank`; a null line comes after all others."""
-    order = [F.col("line").isNull(), F.desc("vehicle_count"), "line"]
-    return top_per_group(counts, keys, order, limit, "line_rank")
-
-
-def ranked_line_list() -> Column:
-    """The aggregate that lists a group's named lines from `rank_lines` in rank order."""
     entry = F.when(F.col("line").isNotNull(), F.struct("line_rank", "line", "vehicle_count"))
     in_order = F.sort_array(F.collect_list(entry))
-    return F.transform(in_order, lambda ranked: ranked.dropFields("line_rank"))
+    lines = F.transform(in_order, lambda ranked: ranked.dropFields("line_rank"))
+    return _rank_lines(counts, keys, limit).groupBy(*keys).agg(lines.alias("top_lines"))
 
 
 def arrival_time_drift(pings: DataFrame) -> DataFrame:
@@ -184,3 +174,8 @@ def arrival_time_drift(pings: DataFrame) -> DataFrame:
         )
         .withColumn("level_differs", arrival_level != gps_level)
     )
+
+
+def _rank_lines(counts: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    order = [F.col("line").isNull(), F.desc("vehicle_count"), "line"]
+    return top_per_group(counts, keys, order, limit, "line_rank")

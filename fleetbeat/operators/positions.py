@@ -80,15 +80,15 @@ def with_feature_json(markers: DataFrame) -> DataFrame:
     return markers.withColumn("feature", F.to_json(_feature(), _WITH_NULLS))
 
 
-def feature_collections(markers: DataFrame, by: Sequence[str]) -> DataFrame:
+def feature_collections(markers: DataFrame, by: Sequence[str], labelled: bool = False) -> DataFrame:
     """One GeoJSON FeatureCollection per group: `feature_count`, `plates` and `geojson`.
 
-    The group's columns are repeated as members of the document, and features are in plate order.
+    Features are in plate order. A `labelled` document also has the group's columns as members.
     """
     entries = F.array_sort(F.collect_list(F.struct("plate", _feature().alias("feature"))))
     document = F.struct(
         F.lit("FeatureCollection").alias("type"),
-        *by,
+        *(by if labelled else ()),
         F.size("entries").alias("count"),
         F.col("entries.feature").alias("features"),
     )
@@ -110,7 +110,7 @@ def paged_feature_collections(
     """Like `feature_collections`, but a group beyond `page_size` continues on further pages."""
     position = F.row_number().over(Window.partitionBy(*by).orderBy("plate"))
     paged = markers.withColumn("page", F.ceil(position / page_size))
-    return feature_collections(paged, [*by, "page"])
+    return feature_collections(paged, [*by, "page"], labelled=True)
 
 
 def _on_map(pings: DataFrame) -> DataFrame:

@@ -23,6 +23,9 @@ MAX_SILENCE_SECONDS = 1200
 
 # A station seen on fewer than this share of a line's passes is a stray or misspelled report.
 MIN_STOP_SHARE = 0.1
+# A stop belongs to a direction if at least this share of its trips are seen there.
+MIN_CALL_SHARE = 0.3
+FEW_TRIPS = 4
 
 SHAPE_SPACING_M = 75
 # A fix is off the road if going through it more than doubles the way between two stops.
@@ -97,26 +100,34 @@ def trips(visits: DataFrame) -> DataFrame:
     )
 
 
-def stop_sequences(visits: DataFrame, trips: DataFrame) -> DataFrame:
-    """Each route's stops, numbered in `stop_no` by how far into a trip they are reached."""
-    periods = trips.selectExpr(
-        "vehicle_id", *ROUTE, "departed_at AS period_start", "arrived_at AS period_end"
+def stop_sequences(visits: DataFrame, trips: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each route's stops and their positions, numbered in `stop_no` in the order of travel.
+
+    Buses often pass a stop between two pings, so a direction with few trips also takes the stops
+    of the opposite one, and their order from whichever of the two saw more.
+    """
+    trip_counts = trips.groupBy(ROUTE).agg(F.count("*").alias("trip_count"))
+    served = (
+        _calls(visits, trips, locations)
+        .groupBy(*ROUTE, "station", "lng", "lat")
+        .agg(F.avg("progress").alias("progress"), F.count("*").alias("calls"))
+        .join(trip_counts, ROUTE)
+        .where(F.col("calls") >= MIN_CALL_SHARE * F.col("trip_count"))
+        .withColumn("detail", F.struct(F.count("*").over(Window.partitionBy(ROUTE)), "direction"))
     )
-    start, end = F.col("period_start"), F.col("period_end")
-    progress = seconds_between(start, F.col("arrived_at")) / seconds_between(start, end)
-    calls = (
-        join_during(visits, "arrived_at", periods, ["vehicle_id", "line"], HOUR)
-        .select(*ROUTE, "station", progress.alias("progress"))
-        .unionByName(trips.selectExpr(*ROUTE, "from_terminus AS station", "0D AS progress"))
+    both_ways = served.selectExpr(
+        *("line", "station", "lng", "lat", "detail"),
+        "stack(2, true, direction, progress, false, 1 - direction, 1 - progress) "
+        "AS (observed, direction, progress)",
     )
-    trip_counts = trips.groupBy(ROUTE).agg(F.count("*").alias("trip_count"))
     along_route = Window.partitionBy(ROUTE).orderBy("progress", "station")
     return (
-        calls.groupBy(*ROUTE, "station")
-        .agg(F.avg("progress").alias("progress"), F.count("*").alias("calls"))
-        .join(trip_counts, ROUTE)
-        .where("2 * calls > trip_count")
-        .select(*ROUTE, F.row_number().over(along_route).alias("stop_no"), "station", "trip_count")
+        both_ways.join(trip_counts, ROUTE)
+        .where(F.col("observed") | (F.col("trip_count") <= FEW_TRIPS))
+        .groupBy(*ROUTE, "station", "lng", "lat", "trip_count")
+        .agg(F.max_by("progress", "detail").alias("progress"))
+        .withColumn("stop_no", F.row_number().over(along_route))
+        .drop("progress")
     )
 
 
@@ -126,8 +137,8 @@ def route_shapes(pings: DataFrame, visits: DataFrame, rides: DataFrame) -> DataF
     Between two stops the path runs through the median of the fixes on each stretch of about
     `SHAPE_SPACING_M`, which follows bends and ignores stray fixes.
     """
-    sequences = stop_sequences(visits, materialize(trips(visits)))
-    stops = materialize(sequences.join(station_locations(pings), "station"))
+    all_trips = materialize(trips(visits))
+    stops = materialize(stop_sequences(visits, all_trips, station_locations(pings)))
     points = stops.withColumn("stretch", F.lit(-1)).unionByName(
         _points_between_stops(pings, rides, stops), allowMissingColumns=True
     )
@@ -147,6 +158,25 @@ def route_shapes(pings: DataFrame, visits: DataFrame, rides: DataFrame) -> DataF
     return routes.select(*ROUTE, names, path, "length_m", "trip_count")
 
 
+def _calls(visits: DataFrame, trips: DataFrame, locations: DataFrame) -> DataFrame:
+    """The stations of each trip, with their `progress` from 0 to 1 by distance."""
+    trip = ["vehicle_id", *ROUTE, "period_start"]
+    periods = trips.withColumnsRenamed({"departed_at": "period_start", "arrived_at": "period_end"})
+    origins = periods.selectExpr(*trip, "from_terminus AS station", "period_start AS arrived_at")
+    so_far = Window.partitionBy(trip).orderBy("arrived_at", "station")
+    metres = F.sum(F.coalesce(distance_from("previous"), F.lit(0.0)))
+    progress = F.try_divide(metres.over(so_far), metres.over(Window.partitionBy(trip)))
+    return (
+        join_during(visits, "arrived_at", periods, ["vehicle_id", "line"], HOUR)
+        .groupBy(*trip, "station")
+        .agg(F.min("arrived_at").alias("arrived_at"))
+        .unionByName(origins)
+        .join(locations, "station")
+        .withColumn("previous", F.lag(F.struct("lng", "lat")).over(so_far))
+        .withColumn("progress", progress)
+    )
+
+
 def _points_between_stops(pings: DataFrame, rides: DataFrame, stops: DataFrame) -> DataFrame:
     along_route = Window.partitionBy(ROUTE).orderBy("stop_no")
     segments = stops.select(
@@ -169,7 +199,8 @@ def _points_between_stops(pings: DataFrame, rides: DataFrame, stops: DataFrame)
         .join(segments, list(SEGMENT))
         .withColumns({"behind": distance_from("start"), "ahead": distance_from("end")})
         .where(f"behind + ahead <= {MAX_DETOUR} * length")
-        .withColumn("stretch", F.expr(f"floor(behind / (behind + ahead) * length / {SHAPE_SPACING_M})"))
+        .withColumn("metres_along", F.expr("length * behind / (behind + ahead)"))
+        .withColumn("stretch", F.floor(F.col("metres_along") / SHAPE_SPACING_M))
         .groupBy(*ROUTE, "stop_no", "stretch")
         .agg(*[F.percentile_approx(axis, 0.5).alias(axis) for axis in ("lng", "lat")])
     )

@@ -1,9 +1,19 @@
-"""Shipping Python functions to executors."""
+"""Getting work to the executors."""
 
 import sys
 from collections.abc import Callable
 
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a source's rows out to all cores if it has too few partitions to keep them busy.
+
+    This pays off before costly parsing. A large source has enough partitions and isn't shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def self_contained(function: Callable) -> Callable:

@@ -8,7 +8,7 @@ from fleetbeat.operators import alerts, sketches
 from fleetbeat.operators.stations import station_locations
 from fleetbeat.plans.reuse import scratch_path
 from fleetbeat.schemas import ALERT_HISTORY
-from fleetbeat.sources.inputs import read_input
+from fleetbeat.sources.inputs import read_input, read_unparsed
 from fleetbeat.sources.tables import AppendTable
 
 
@@ -32,7 +32,7 @@ def alert_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = scratch_path(spark, "alert_merge")
     history = AppendTable(spark, f"{out_dir}/history", ALERT_HISTORY)
     history.append(read_input(spark, data_dir, "alert_history"))
-    messages = read_input(spark, data_dir, "alert_messages")
+    messages = read_unparsed(spark, data_dir, "alert_messages")
     merged_batch = merge_alert_topic(messages, history, f"{out_dir}/quarantine")
     origin = F.when(F.col("batch") == merged_batch, "topic").otherwise("history")
     return history.read_with_batch().withColumn("origin", origin).drop("batch")

@@ -8,7 +8,7 @@ from fleetbeat.operators import alerts, archive
 from fleetbeat.plans.reuse import scratch_path
 from fleetbeat.queries.periods import PERIOD_END, PERIOD_START, SERVICE_DAY
 from fleetbeat.sources.exports import read_exports, unpack_exports
-from fleetbeat.sources.inputs import read_input
+from fleetbeat.sources.inputs import read_input, read_unparsed
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,18 +27,18 @@ def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows as typed pings, leaving out any with an unreadable required cell."""
-    return archive.normalize_archive(read_input(spark, data_dir, "gps_archive"))
+    return archive.normalize_archive(read_unparsed(spark, data_dir, "gps_archive"))
 
 
 def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rows that can't be normalized, with the cells at fault."""
-    rejects = archive.archive_rejects(read_input(spark, data_dir, "gps_archive"))
+    rejects = archive.archive_rejects(read_unparsed(spark, data_dir, "gps_archive"))
     return rejects.select("row_no", "bad_columns", "first_bad_value")
 
 
 def repair_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows as typed pings, with junk coordinates and speeds set to 0."""
-    return archive.repair_archive(read_input(spark, data_dir, "gps_archive"))
+    return archive.repair_archive(read_unparsed(spark, data_dir, "gps_archive"))
 
 
 def archive_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def archive_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history published as ping messages in time order, and read back."""
-    raw = read_input(spark, data_dir, "gps_archive")
+    raw = read_unparsed(spark, data_dir, "gps_archive")
     published = jobs.backfill_topic(raw, scratch_path(spark, "backfill")).messages
     members = (
         "chehao string, gpsTime string, lat double, lng double, speed double, "
@@ -62,25 +62,25 @@ def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_replay_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the live dashboard would have shown each minute, stale and expired values included."""
-    raw = read_input(spark, data_dir, "gps_archive")
+    raw = read_unparsed(spark, data_dir, "gps_archive")
     return jobs.replay_dashboard(raw, scratch_path(spark, "replay"))
 
 
 def archive_snapshot_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four indicators around every minute of one service day."""
-    raw = read_input(spark, data_dir, "gps_archive")
+    raw = read_unparsed(spark, data_dir, "gps_archive")
     return jobs.snapshot_dashboard(raw, scratch_path(spark, "snapshots"), SERVICE_DAY)
 
 
 def archive_map_playback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle's map marker at every minute of one service day."""
-    raw = read_input(spark, data_dir, "gps_archive")
+    raw = read_unparsed(spark, data_dir, "gps_archive")
     return jobs.map_playback(raw, scratch_path(spark, "playback"), SERVICE_DAY)
 
 
 def driver_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bus drivers ranked each day by how often they were speeding."""
-    raw = read_input(spark, data_dir, "gps_archive").withColumn("driver", F.col("jiashiyuan"))
+    raw = read_unparsed(spark, data_dir, "gps_archive").withColumn("driver", F.col("jiashiyuan"))
     return alerts.driver_alert_report(archive.normalize_archive(raw))
 
 

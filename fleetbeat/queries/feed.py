@@ -6,7 +6,7 @@ from fleetbeat.jobs.messages import quarantine_messages
 from fleetbeat.operators import feed, messages
 from fleetbeat.plans.reuse import scratch_path
 from fleetbeat.queries.periods import PERIOD_END, PERIOD_START, SERVICE_DAY
-from fleetbeat.sources.inputs import read_input
+from fleetbeat.sources.inputs import read_input, read_unparsed
 from fleetbeat.sources.tables import publish
 
 
@@ -44,19 +44,19 @@ def feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable messages of the stored ping topic as typed pings."""
-    decoded = messages.decode_pings(read_input(spark, data_dir, "ping_messages"))
+    decoded = messages.decode_pings(read_unparsed(spark, data_dir, "ping_messages"))
     return messages.accepted_pings(decoded)
 
 
 def decode_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable messages of the stored alert topic as history rows."""
-    decoded = messages.decode_alerts(read_input(spark, data_dir, "alert_messages"))
+    decoded = messages.decode_alerts(read_unparsed(spark, data_dir, "alert_messages"))
     return messages.accepted_alerts(decoded)
 
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every undecodable message of both topics with the reason, as quarantined."""
-    ping_messages = read_input(spark, data_dir, "ping_messages")
-    alert_messages = read_input(spark, data_dir, "alert_messages")
+    ping_messages = read_unparsed(spark, data_dir, "ping_messages")
+    alert_messages = read_unparsed(spark, data_dir, "alert_messages")
     rejects = quarantine_messages(ping_messages, alert_messages, scratch_path(spark, "quarantine"))
     return rejects.select("topic", "seq", "reason")

@@ -33,7 +33,7 @@ def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = stream_input(spark, data_dir, "ping_messages")
     topic = folder_topic(spark, scratch_path(spark, "alert_topic"))
     tables = _run(monitor.start_monitor, messages, close_windows=True, alert_topic=topic)
-    return tables.indicator_history.read()
+    return tables.indicator_history()
 
 
 def stream_online_count(spark: SparkSession, data_dir: str) -> DataFrame:

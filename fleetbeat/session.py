@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     # Spark's default INT96 timestamps carry no statistics, so time filters could skip no files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

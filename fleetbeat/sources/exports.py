@@ -97,12 +97,21 @@ def _records(
         encoding=encoding,
         escape='"',
         multiLine=multi_line,
+        lineSep="\n" if multi_line else None,
     )
-    return records.select(
+    records = records.select(
         "_metadata.file_path",
         F.lit(multi_line).alias("read_as_multi_line"),
         F.array(columns).alias("cells"),
     )
+    return _without_carriage_returns(records) if multi_line else records
+
+
+def _without_carriage_returns(records: DataFrame) -> DataFrame:
+    """Finish CRLF line ends by hand. Left to the parser, it would also rewrite those in cells."""
+    empty_line = F.array_compact("cells") == F.array(F.lit("\r"))
+    cells = F.transform("cells", lambda cell: F.regexp_replace(cell, r"\r\z", ""))
+    return records.where(~empty_line | F.col("cells")[0].isNull()).withColumn("cells", cells)
 
 
 @self_contained

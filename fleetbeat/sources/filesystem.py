@@ -20,6 +20,10 @@ class Folder:
         self._files.mkdirs(root)
         self._published: set[str] = set()
 
+    def is_mounted(self) -> bool:
+        """Whether the folder is reached through the operating system, as a disk or NFS share is."""
+        return self._files.getUri().getScheme() == "file"
+
     def children(self, prefix: str) -> list[str]:
         """The names in the folder that start with a prefix, sorted."""
         entries = self._files.listStatus(self._hadoop_path(self.path))

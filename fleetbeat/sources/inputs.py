@@ -3,8 +3,10 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fleetbeat import schemas
+from fleetbeat.plans.tasks import spread
 from fleetbeat.session import use_utc
 
 INPUT_SCHEMAS = {
@@ -23,18 +25,33 @@ INPUT_SCHEMAS = {
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with its declared schema. This sets the session's time zone to UTC."""
     use_utc(spark)
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{literal(data_dir)}/{table}.parquet")
+    return read_parquet(spark, f"{data_dir}/{table}.parquet", INPUT_SCHEMAS[table])
+
+
+def read_unparsed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table of raw text, which is small on disk for the work that parsing it takes."""
+    return spread(read_input(spark, data_dir, table))
 
 
 def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table as a stream.
+    """Like `read_input`, as a stream."""
+    use_utc(spark)
+    return stream_parquet(spark, f"{data_dir}/{table}.parquet", INPUT_SCHEMAS[table])
+
 
-    Each batch takes all files that are new, because a table's files need not be in arrival order.
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    return spark.read.schema(schema).parquet(literal(path))
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A file, or all files under a folder, as a stream.
+
+    Each batch takes every file that is new, because files written together are in no order.
     """
-    use_utc(spark)
+    parent, separator, name = literal(path).rstrip("/").rpartition("/")
     # A stream refuses the path of a single file, but takes a pattern that matches it.
-    pattern = f"{literal(data_dir)}/{{{table}.parquet}}"
-    return spark.readStream.schema(INPUT_SCHEMAS[table]).parquet(pattern)
+    pattern = f"{parent}{separator}{{{name.replace(',', '[,]')}}}"
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(pattern)
 
 
 def literal(path: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from fleetbeat.plans.ranking import last_per_group
 from fleetbeat.sources.filesystem import Folder
-from fleetbeat.sources.inputs import literal
+from fleetbeat.sources.inputs import literal, read_parquet, stream_parquet
 
 VERSIONS_KEPT = 10
 
@@ -55,7 +55,7 @@ class AppendTable:
     def read(self, batch: str | None = None) -> DataFrame:
         """All rows, or those of one batch."""
         path = self._folder.path if batch is None else f"{self._folder.path}/batch={batch}"
-        return self.spark.read.schema(self.schema).parquet(literal(path)).select(self.schema.names)
+        return read_parquet(self.spark, path, self.schema).select(self.schema.names)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions, such as dates, that the given rows belong to."""
@@ -68,13 +68,11 @@ class AppendTable:
     def read_with_batch(self) -> DataFrame:
         """All rows, with the name of the `batch` that brought each."""
         schema = StructType(list(self.schema)).add("batch", "string")
-        rows = self.spark.read.schema(schema).parquet(literal(self._folder.path))
-        return rows.select(schema.names)
+        return read_parquet(self.spark, self._folder.path, schema).select(schema.names)
 
     def stream(self) -> DataFrame:
         """The rows of an unpartitioned table from its first batch on, in whole batches."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(literal(self._folder.path))
+        return stream_parquet(self.spark, self._folder.path, self.schema)
 
 
 class VersionedTable:

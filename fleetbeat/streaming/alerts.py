@@ -15,6 +15,7 @@ from fleetbeat.operators.messages import (
     rejected_messages,
 )
 from fleetbeat.plans.reuse import broadcast_if_small, cached
+from fleetbeat.plans.tasks import spread
 from fleetbeat.sources.tables import AppendTable, Sink, VersionedTable
 from fleetbeat.sources.topics import Topic
 from fleetbeat.streaming.landing import consume_pings
@@ -53,7 +54,7 @@ def archive_alerts(
     quarantine = AppendTable(runner.spark, f"{out_dir}/alert_quarantine", schemas.REJECTED_MESSAGES)
 
     def route(batch_messages: DataFrame, batch: str) -> None:
-        with cached(decode_alerts(batch_messages)) as decoded:
+        with cached(decode_alerts(spread(batch_messages))) as decoded:
             quarantine.append(rejected_messages(decoded, "alerts"), batch)
             history.append(accepted_alerts(decoded).drop("seq"), batch)
 

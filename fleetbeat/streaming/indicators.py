@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetbeat.functions.rules import FLEET_SIZE
+from fleetbeat.functions.rules import DEFAULT_LIMITS, FLEET_SIZE, STATUSES, SpeedLimits
 from fleetbeat.functions.times import Windows, seconds_between
 from fleetbeat.operators import indicators, sketches
 from fleetbeat.operators.feed import MAX_DELAY_SECONDS
-from fleetbeat.operators.indicators import MINUTES, SLIDING_SIX_MINUTES
+from fleetbeat.operators.indicators import MINUTES, SLIDING_SIX_MINUTES, WINDOW
 from fleetbeat.sources.tables import AppendTable, VersionedTable
 from fleetbeat.streaming.runner import StreamRunner
 
@@ -28,7 +28,12 @@ def publish_online_count(
     runner: StreamRunner, pings: DataFrame, out_dir: str, windows: Windows = MINUTES
 ) -> WindowTables:
     """Append the number of vehicles online as each window completes."""
-    return _publish(runner, "online_count", pings, out_dir, windows, indicators.online_count)
+
+    def count(activity: DataFrame) -> DataFrame:
+        return indicators.summarize_fleet(activity).select(*WINDOW, "online_count")
+
+    activity = indicators.vehicle_activity
+    return _publish(runner, "online_count", pings, out_dir, windows, activity, count)
 
 
 def publish_traffic_speed(
@@ -46,19 +51,23 @@ def publish_status_distribution(
     fleet_size: int = FLEET_SIZE,
 ) -> WindowTables:
     """Append the moving, parking and offline counts as each window completes."""
-    distribution = partial(indicators.status_distribution, fleet_size=fleet_size)
-    return _publish(runner, "status_distribution", pings, out_dir, windows, distribution)
+
+    def split(activity: DataFrame) -> DataFrame:
+        return indicators.summarize_fleet(activity, fleet_size).select(*WINDOW, *STATUSES)
+
+    activity = indicators.vehicle_activity
+    return _publish(runner, "status_distribution", pings, out_dir, windows, activity, split)
 
 
 def publish_top_lines(
     runner: StreamRunner, pings: DataFrame, out_dir: str, windows: Windows = SLIDING_SIX_MINUTES
 ) -> WindowTables:
-    """Append the busiest lines as each window completes.
+    """Append the busiest lines as each window completes."""
 
-    All lines of a window complete in the same batch, so ranking them needs no further state.
-    """
-    counts, ranking = indicators.vehicles_per_line, indicators.top_line_lists
-    return _publish(runner, "top_lines", pings, out_dir, windows, counts, ranking)
+    def rank(activity: DataFrame) -> DataFrame:
+        return indicators.top_line_lists(indicators.summarize_lines(activity))
+
+    return _publish(runner, "top_lines", pings, out_dir, windows, indicators.line_activity, rank)
 
 
 def publish_active_fleet(
@@ -74,10 +83,12 @@ def publish_fleet_indicators(
     out_dir: str,
     windows: Windows = MINUTES,
     fleet_size: int = FLEET_SIZE,
+    limits: SpeedLimits = DEFAULT_LIMITS,
 ) -> WindowTables:
     """Append all per-window figures together as each window completes."""
-    figures = partial(indicators.fleet_indicators, fleet_size=fleet_size)
-    return _publish(runner, "fleet_indicators", pings, out_dir, windows, figures)
+    activity = partial(indicators.vehicle_activity, limits=limits)
+    figures = partial(indicators.summarize_fleet, fleet_size=fleet_size)
+    return _publish(runner, "fleet_indicators", pings, out_dir, windows, activity, figures)
 
 
 def correct_indicators(
@@ -122,6 +133,7 @@ def _publish(
 ) -> WindowTables:
     """Aggregate the stream and append each window once, when it is complete.
 
+    All groups of a window complete in the same batch, so `finish` rolls them up without state.
     Windows on GPS time take only pings whose clock is within `MAX_DELAY_SECONDS` of their
     arrival. A clock that runs ahead can thus not close windows early, and what counts doesn't
     depend on batch boundaries. Windows on arrival time take every ping.

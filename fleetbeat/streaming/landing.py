@@ -9,6 +9,7 @@ from fleetbeat import schemas
 from fleetbeat.operators.feed import REPORT, first_reports
 from fleetbeat.operators.messages import accepted_pings, decode_pings, rejected_messages
 from fleetbeat.plans.reuse import cached
+from fleetbeat.plans.tasks import spread
 from fleetbeat.sources.tables import AppendTable
 from fleetbeat.streaming.runner import BatchHandler, StreamRunner
 
@@ -26,7 +27,7 @@ def consume_pings(
     quarantine = AppendTable(runner.spark, f"{out_dir}/ping_quarantine", schemas.REJECTED_MESSAGES)
 
     def route(batch_messages: DataFrame, batch: str) -> None:
-        with cached(decode_pings(batch_messages)) as decoded:
+        with cached(decode_pings(spread(batch_messages))) as decoded:
             quarantine.append(rejected_messages(decoded, "pings"), batch)
             handle_pings(accepted_pings(decoded), batch)
 

@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetbeat import schemas
 from fleetbeat.functions.rules import DEFAULT_LIMITS, FLEET_SIZE, SpeedLimits
-from fleetbeat.functions.times import Instant, Windows
-from fleetbeat.operators import dashboard, indicators
+from fleetbeat.functions.times import Instant, Windows, shifted
+from fleetbeat.operators import dashboard
 from fleetbeat.sources.tables import AppendTable, VersionedTable
 from fleetbeat.sources.topics import Topic
 from fleetbeat.streaming.alerts import publish_alerts, track_recent_alerts
+from fleetbeat.streaming.indicators import publish_fleet_indicators, publish_top_lines
 from fleetbeat.streaming.landing import Landing, land_pings
 from fleetbeat.streaming.runner import StreamRunner
 from fleetbeat.streaming.vehicles import track_positions
@@ -27,12 +27,18 @@ class Monitor:
     landing: Landing
     positions: VersionedTable
     recent_alerts: VersionedTable
-    indicator_history: AppendTable
-    last_writes: VersionedTable
+    fleet_history: AppendTable
+    line_history: AppendTable
+    store: VersionedTable
+
+    def indicator_history(self) -> DataFrame:
+        """One row per `window_end`; the columns of a window kind that didn't end then are null."""
+        fleet = self.fleet_history.read().drop("window_start", "ping_count")
+        return fleet.join(self.line_history.read().drop("window_start"), "window_end", "full")
 
     def current_indicators(self, as_of: Instant | None = None) -> DataFrame:
-        """The indicators and data clock that have not expired at `as_of`."""
-        return dashboard.current_indicators(self.last_writes.read(), as_of)
+        """The indicators and data clock that have not expired at `as_of`, which is not past."""
+        return dashboard.current_indicators(self.store.read(), as_of)
 
 
 def start_monitor(
@@ -50,46 +56,29 @@ def start_monitor(
     """
     landing = land_pings(runner, messages, out_dir)
     runner.catch_up()
+
     pings = landing.pings.stream()
-    history, last_writes = _publish_indicators(runner, pings, out_dir, fleet_size, limits)
+    fleet = publish_fleet_indicators(runner, pings, out_dir, LIVE_WINDOWS, fleet_size, limits)
+    lines = publish_top_lines(runner, pings, out_dir, LIVE_LINE_WINDOWS)
     publish_alerts(runner, pings, alert_topic, limits)
     recent_alerts = track_recent_alerts(runner, pings, out_dir, limits)
     positions = track_positions(runner, pings, out_dir)
-    return Monitor(landing, positions, recent_alerts, history, last_writes)
-
-
-def _publish_indicators(
-    runner: StreamRunner, pings: DataFrame, out_dir: str, fleet_size: int, limits: SpeedLimits
-) -> tuple[AppendTable, VersionedTable]:
-    """Both kinds of window share a watermark, so those with one end complete in the same batch."""
-    timed = runner.with_watermark(pings, "ingest_time")
-    fleet = indicators.fleet_indicators(timed, LIVE_WINDOWS, fleet_size, limits=limits)
-    lines = indicators.vehicles_per_line(timed, LIVE_LINE_WINDOWS)
-    completed = fleet.unionByName(lines, allowMissingColumns=True)
-
-    spark, schema = runner.spark, _one_row_per_window_end(completed).schema
-    history = AppendTable(spark, f"{out_dir}/indicator_history", schema)
-    last_writes = VersionedTable(spark, f"{out_dir}/current_indicators", schemas.STORE_WRITES)
-
-    def store(completed_windows: DataFrame, batch: str) -> None:
-        history.append(_one_row_per_window_end(completed_windows), batch)
-        writes = dashboard.store_writes(history.read(batch), list(dashboard.STORE_KEYS))
-        last_writes.upsert(writes, ["store_key"])
-
-    runner.start("indicators", completed, store)
-    return history, last_writes
-
-
-def _one_row_per_window_end(completed: DataFrame) -> DataFrame:
-    """Merge a window end's fleet row with its ranked line rows, reading the batch only once."""
-    is_line_row = F.col("vehicle_count").isNotNull()
-    figures = [
-        name
-        for name in completed.columns
-        if name not in (*indicators.WINDOW, "ping_count", "line", "vehicle_count")
-    ]
-    ranked = indicators.rank_lines(completed, indicators.WINDOW)
-    return ranked.groupBy("window_end").agg(
-        *[F.max(name).alias(name) for name in figures],
-        F.when(F.bool_or(is_line_row), indicators.ranked_line_list()).alias("top_lines"),
+    runner.catch_up()
+
+    store = _track_store(runner, fleet.windows, lines.windows, out_dir)
+    return Monitor(landing, positions, recent_alerts, fleet.windows, lines.windows, store)
+
+
+def _track_store(
+    runner: StreamRunner, fleet: AppendTable, lines: AppendTable, out_dir: str
+) -> VersionedTable:
+    """Keep the last write of each indicator and of the data clock, with the time it expires."""
+    fleet_values = ["online_count", "avg_speed", "status", "latest_time"]
+    writes = (
+        dashboard.store_writes(fleet.stream(), fleet_values)
+        .unionByName(dashboard.store_writes(lines.stream(), ["top_lines"]))
+        .withColumn("expires_at", shifted(F.col("written_at"), dashboard.LIFETIME_SECONDS))
     )
+    store = VersionedTable(runner.spark, f"{out_dir}/current_indicators", writes.schema)
+    runner.start("current_indicators", writes, lambda rows, _: store.upsert(rows, ["store_key"]))
+    return store

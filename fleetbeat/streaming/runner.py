@@ -8,15 +8,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetbeat.functions.times import instant
 from fleetbeat.session import temporary_settings
+from fleetbeat.sources.filesystem import Folder
 from fleetbeat.sources.tables import AppendTable
 
 END_OF_TIME = "9999-12-01"
 
-# Applied to a query unless the session already has a value of its own.
-STREAM_DEFAULTS = {
+# Applied to a query unless the session has a value of its own. State lives off the heap, since
+# catching up on a backlog opens all of its windows at once.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a mounted folder Hadoop already writes checksums, and its default API forks for each rename.
+MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 BatchHandler = Callable[[DataFrame, str], object]
 
 
@@ -94,7 +109,9 @@ class StreamRunner:
     def _missing_settings(self) -> dict[str, str]:
         # State partitions are never coalesced, so Spark's default count suits no cluster well.
         cores = str(self.spark.sparkContext.defaultParallelism)
-        wanted = {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": cores}
+        wanted = {**STREAM_SETTINGS, "spark.sql.shuffle.partitions": cores}
+        if Folder(self.spark, self._progress_dir).is_mounted():
+            wanted |= MOUNTED_FOLDER_SETTINGS
         return {key: value for key, value in wanted.items() if not self.spark.conf.get(key, None)}
 
     def _await_queries(self) -> None:

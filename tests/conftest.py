@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 from fleetbeat.plans import series
-from fleetbeat.session import build_session
+from fleetbeat.session import build_session, temporary_settings
+from tests.odd_tables import write_odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,8 +35,34 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return str(write_odd_tables(tmp_path_factory.mktemp("odd tables"), seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return str(write_tables(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def tiny_pieces(monkeypatch):
     """Cut series every few rows, so that small inputs exercise the hand-over between pieces."""
     monkeypatch.setattr(series, "MIN_PIECE_ROWS", 2)
     monkeypatch.setattr(series, "SAMPLES_PER_PIECE", 2)
+
+
+@pytest.fixture
+def no_auto_broadcast(spark):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -1,11 +1,16 @@
 """Building small tables and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fleetbeat import schemas
 from fleetbeat.sources.inputs import INPUT_SCHEMAS
@@ -38,11 +43,32 @@ def ping_frame(spark, pings: list[dict]) -> DataFrame:
 
 
 def frame(spark, rows: list, schema: str) -> DataFrame:
-    """A DataFrame of dicts or tuples that is held in the JVM, so reading it starts no Python."""
-    empty = spark.createDataFrame([], schema)
-    dicts = [row if isinstance(row, dict) else dict(zip(empty.columns, row)) for row in rows]
-    table = pa.Table.from_pylist(dicts, empty.limit(0).toArrow().schema)
-    return spark.createDataFrame(table, empty.schema)
+    """A DataFrame that is held in the JVM, so that reading it starts no Python workers."""
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def arrow_table(rows: list[dict] | list[tuple], schema: str) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    dicts = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(dicts, fields)
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, of every row, sorted."""
+    chosen = rows.select(*columns or rows.columns)
+    return [tuple(row) for row in chosen.orderBy(chosen.columns).collect()]
+
+
+def stored_files(table: Path) -> list[Path]:
+    """The non-empty data files of a versioned table's latest version, in order."""
+    files = max(table.glob("version=*")).glob("part-*")
+    return sorted(file for file in files if file.stat().st_size)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue()
 
 
 def run_sql(sql: str, data_dir) -> pa.Table:

@@ -24,5 +24,18 @@ def check(spark, name: str, data_dir) -> int:
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, data_root, name):
-    assert check(spark, name, data_root / "sf0.01") > 0
+def test_on_sample_data(spark, sample_dir, name):
+    assert check(spark, name, sample_dir) > 0
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_odd_rows(spark, odd_dir, tiny_pieces, name):
+    assert check(spark, name, odd_dir) > 0
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    if name in STATEMENTS:
+        check(spark, name, empty_dir)
+    else:
+        assert QUERIES[name](spark, empty_dir).collect() == []

@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPACE = r"\p{IsWhite_Space}"
+# Comparing with this character spares all Chinese names a costlier pattern match.
+_AFTER_ALL_SPACES = "\u3001"
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _DATE_TIME = r"(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?"
@@ -24,7 +26,7 @@ def _padded(pattern: str) -> str:
 
 def is_blank(text: Column) -> Column:
     """Whether text is null, empty or only Unicode white space."""
-    return text.isNull() | text.rlike(rf"\A{_SPACE}*+\z")
+    return text.isNull() | ((text < _AFTER_ALL_SPACES) & text.rlike(rf"\A{_SPACE}*+\z"))
 
 
 def stripped(text: Column) -> Column:

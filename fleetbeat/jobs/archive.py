@@ -14,7 +14,7 @@ from fleetbeat.functions.times import Instant
 from fleetbeat.operators import archive, dashboard, feed, indicators, snapshots
 from fleetbeat.operators.messages import ping_payload
 from fleetbeat.operators.positions import paged_feature_collections
-from fleetbeat.plans.reuse import cached
+from fleetbeat.plans.reuse import broadcast_if_small, cached
 from fleetbeat.sources.exports import read_exports
 from fleetbeat.sources.tables import AppendTable, publish
 
@@ -42,8 +42,8 @@ class Backfill:
 
     def as_live_messages(self) -> DataFrame:
         """The messages as rows of a topic in which each arrived at its own GPS time."""
-        gps_time = "timestamp(get_json_object(payload, '$.gpsTime'))"
-        return self.messages.selectExpr("send_order AS seq", f"{gps_time} AS ingest_time", "payload")
+        arrival = "timestamp(get_json_object(payload, '$.gpsTime')) AS ingest_time"
+        return self.messages.selectExpr("send_order AS seq", arrival, "payload")
 
 
 def ingest_exports(
@@ -60,8 +60,9 @@ def ingest_exports(
             pings=AppendTable(spark, table_path, good.schema, partition_by=["service_date"]),
             quarantine=AppendTable(spark, quarantine_path, bad.schema),
         )
-        _append_new_files(tables.quarantine, bad)
-        _append_new_files(tables.pings, good)
+        # Exports are many and small; rebalancing turns them into few files of a good size.
+        tables.quarantine.append(_of_new_files(bad, tables.quarantine).hint("rebalance"))
+        tables.pings.append(_of_new_files(good, tables.pings).hint("rebalance", "service_date"))
     return tables
 
 
@@ -142,7 +143,8 @@ def _archive_pings(
         yield archive.accepted_records(parsed, required).withColumnRenamed("row_no", "seq")
 
 
-def _append_new_files(table: AppendTable, rows: DataFrame) -> None:
-    if table.has_batches():
-        rows = rows.join(table.read().select("file_path").distinct(), "file_path", "anti")
-    table.append(rows)
+def _of_new_files(rows: DataFrame, table: AppendTable) -> DataFrame:
+    if not table.has_batches():
+        return rows
+    loaded = broadcast_if_small(table.read().select("file_path").distinct())
+    return rows.join(loaded, "file_path", "anti")

@@ -8,7 +8,9 @@ from fleetbeat.plans.reuse import cached
 from fleetbeat.sources.tables import AppendTable, publish
 
 
-def quarantine_messages(ping_messages: DataFrame, alert_messages: DataFrame, path: str) -> DataFrame:
+def quarantine_messages(
+    ping_messages: DataFrame, alert_messages: DataFrame, path: str
+) -> DataFrame:
     """Store and return every undecodable message of both topics with its payload and reason."""
     pings = messages.rejected_messages(messages.decode_pings(ping_messages), "pings")
     alerts = messages.rejected_messages(messages.decode_alerts(alert_messages), "alerts")

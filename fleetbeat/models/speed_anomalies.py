@@ -53,7 +53,7 @@ def train(pings: DataFrame) -> DataFrame:
 
 
 def detect(pings: DataFrame, model: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The moving pings whose `score`, in standard deviations from the usual, is beyond the limit."""
+    """The moving pings whose `score`, in standard deviations from the usual, is too large."""
     cases = _cases(pings)
     for part, terms in (("usual", USUAL_TERMS), ("spread", SPREAD_TERMS)):
         cases = effects.with_prediction(cases, model.where(F.col("part") == part), terms, part)

@@ -47,8 +47,7 @@ def recent_alerts(
 
     Given an `earlier_list`, the result continues it, and alerts already on it are not repeated.
     """
-    offending = pings.where(limits.violated(F.col("speed")))
-    alerts = speed_alerts(offending.orderBy(F.desc("seq")).limit(length), limits)
+    alerts = speed_alerts(pings, limits).orderBy(F.desc("seq")).limit(length)
     if earlier_list is not None:
         alerts = alerts.unionByName(earlier_list.drop("list_position"))
     newest_first = F.sort_array(F.collect_set(F.struct("seq", *ALERT_COLUMNS)), asc=False)
@@ -106,7 +105,9 @@ def alert_history_rollup(history: DataFrame) -> DataFrame:
         history.distinct()
         .withColumn("alert_date", F.to_date("alert_time"))
         .groupBy(*groups, "plate")
-        .agg(F.count("*").alias("alerts"), F.min("speed").alias("low"), F.max("speed").alias("high"))
+        .agg(
+            F.count("*").alias("alerts"), F.min("speed").alias("low"), F.max("speed").alias("high")
+        )
     )
     report = per_vehicle.rollup(*groups).agg(
         grain.alias("grain"),

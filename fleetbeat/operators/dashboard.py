@@ -4,7 +4,7 @@ Each indicator is written under its own key and expires on its own, so the dashb
 values from different moments and shows a default for a key that has fallen silent.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetbeat.functions import parsing
@@ -69,7 +69,7 @@ def current_indicators(
 
 
 def visible_payloads(writes: DataFrame, lifetime_seconds: int = LIFETIME_SECONDS) -> DataFrame:
-    """For each whole minute `as_of` at which anything is alive, one payload column per indicator."""
+    """For each minute `as_of` at which anything is alive, one payload column per indicator."""
     expires_at = shifted(F.col("written_at"), lifetime_seconds)
     minutes = ticks_between(F.col("written_at"), expires_at, MINUTE)
     newest = [

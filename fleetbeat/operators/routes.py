@@ -2,8 +2,8 @@
 
 A line is taken to run back and forth between the two stops at which its buses lay over most
 often. Direction 0 leaves the terminus whose name sorts first. Lines for which two termini can't
-be found, such as loops, have no trips and no shape. Inputs are `stations.station_visits` and
-`stations.rides`; they are read more than once, so materialize or store them first.
+be found, such as loops, have no trips and no shape. `visits` are `stations.station_visits`;
+they are read more than once, so materialize or store them first.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -16,7 +16,7 @@ from fleetbeat.operators.feed import moving_pings
 from fleetbeat.operators.stations import SEGMENT, station_locations
 from fleetbeat.plans.periods import join_during
 from fleetbeat.plans.reuse import materialize
-from fleetbeat.plans.series import Series, collapse_runs, with_running
+from fleetbeat.plans.series import Series, collapse_runs, with_previous, with_running
 
 LAYOVER_SECONDS = 120
 MAX_SILENCE_SECONDS = 1200
@@ -32,6 +32,7 @@ SHAPE_SPACING_M = 75
 MAX_DETOUR = 2.0
 
 ROUTE = ["line", "direction"]
+VISIT_ORDER = Series(keys=("vehicle_id",), order=("arrived_at", "first_seq"))
 
 
 def line_stops(visits: DataFrame) -> DataFrame:
@@ -58,23 +59,23 @@ def trips(visits: DataFrame) -> DataFrame:
     `stop_count` leaves out the termini, and `layover_seconds` is the stay at the destination. A
     run that falls silent for over `MAX_SILENCE_SECONDS`, turns back or changes line is no trip.
     """
-    in_order = Series(keys=("vehicle_id",), order=("arrived_at", "first_seq"))
     regular = visits.join(line_stops(visits), ["line", "station"])
     # A leg is a stay at one terminus, or a stretch of ordinary stops, for which that is null.
     legs = collapse_runs(
         materialize(regular.withColumn("terminus", F.expr("IF(is_terminus, station, NULL)"))),
-        in_order,
+        VISIT_ORDER,
         same=["line", "terminus"],
         max_gap_seconds=MAX_SILENCE_SECONDS,
         measures={
-            "start": (F.min, F.struct(*in_order.order)),
+            "start": (F.min, F.struct(*VISIT_ORDER.order)),
             "left_at": (F.max, F.col("left_at")),
             "stop_count": (F.sum, F.lit(1)),
         },
     ).select("vehicle_id", "start.*", "left_at", "line", "terminus", "stop_count")
-    leg = F.struct(*in_order.order, "left_at", "line", "terminus", "stop_count")
+    leg = F.struct(*VISIT_ORDER.order, "left_at", "line", "terminus", "stop_count")
     stay = F.when(F.col("terminus").isNotNull(), leg)
-    legs = with_running(materialize(legs), in_order, {"way": (F.max, leg), "origin": (F.max, stay)})
+    earlier = {"way": (F.max, leg), "origin": (F.max, stay)}
+    legs = with_running(materialize(legs), VISIT_ORDER, earlier)
 
     arrived_at, departed_at = F.col("arrived_at"), F.col("origin.left_at")
     longest_silence = F.greatest(
@@ -131,7 +132,7 @@ def stop_sequences(visits: DataFrame, trips: DataFrame, locations: DataFrame) ->
     )
 
 
-def route_shapes(pings: DataFrame, visits: DataFrame, rides: DataFrame) -> DataFrame:
+def route_shapes(pings: DataFrame, visits: DataFrame) -> DataFrame:
     """Per line and direction: its `stops` in order, its `path` in GPS coordinates and its length.
 
     Between two stops the path runs through the median of the fixes on each stretch of about
@@ -140,7 +141,7 @@ def route_shapes(pings: DataFrame, visits: DataFrame, rides: DataFrame) -> DataF
     all_trips = materialize(trips(visits))
     stops = materialize(stop_sequences(visits, all_trips, station_locations(pings)))
     points = stops.withColumn("stretch", F.lit(-1)).unionByName(
-        _points_between_stops(pings, rides, stops), allowMissingColumns=True
+        _points_between_stops(pings, visits, stops), allowMissingColumns=True
     )
     along_route = Window.partitionBy(ROUTE).orderBy("stop_no", "stretch")
     entry = F.struct("stop_no", "stretch", "station", F.struct("lng", "lat").alias("point"))
@@ -177,7 +178,7 @@ def _calls(visits: DataFrame, trips: DataFrame, locations: DataFrame) -> DataFra
     )
 
 
-def _points_between_stops(pings: DataFrame, rides: DataFrame, stops: DataFrame) -> DataFrame:
+def _points_between_stops(pings: DataFrame, visits: DataFrame, stops: DataFrame) -> DataFrame:
     along_route = Window.partitionBy(ROUTE).orderBy("stop_no")
     segments = stops.select(
         *ROUTE,
@@ -191,11 +192,8 @@ def _points_between_stops(pings: DataFrame, rides: DataFrame, stops: DataFrame)
     segments = segments.withColumn("length", length).where(F.col("length") > SHAPE_SPACING_M)
 
     fixes = moving_pings(pings).where(is_located()).select("vehicle_id", "gps_time", "lng", "lat")
-    periods = rides.selectExpr(
-        "vehicle_id", *SEGMENT, "departed_at AS period_start", "arrived_at AS period_end"
-    )
     return (
-        join_during(fixes, "gps_time", periods, ["vehicle_id"], MINUTE)
+        join_during(fixes, "gps_time", _times_between_stops(visits), ["vehicle_id"], MINUTE)
         .join(segments, list(SEGMENT))
         .withColumns({"behind": distance_from("start"), "ahead": distance_from("end")})
         .where(f"behind + ahead <= {MAX_DETOUR} * length")
@@ -204,3 +202,16 @@ def _points_between_stops(pings: DataFrame, rides: DataFrame, stops: DataFrame)
         .groupBy(*ROUTE, "stop_no", "stretch")
         .agg(*[F.percentile_approx(axis, 0.5).alias(axis) for axis in ("lng", "lat")])
     )
+
+
+def _times_between_stops(visits: DataFrame) -> DataFrame:
+    periods = with_previous(visits, VISIT_ORDER, ["station", "left_at"]).selectExpr(
+        "vehicle_id",
+        "line",
+        "previous.station AS from_station",
+        "station AS to_station",
+        "previous.left_at AS period_start",
+        "arrived_at AS period_end",
+    )
+    seconds = seconds_between(F.col("period_start"), F.col("period_end"))
+    return periods.where((seconds > 0) & (seconds <= MAX_SILENCE_SECONDS))

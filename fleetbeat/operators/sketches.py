@@ -44,8 +44,9 @@ def active_fleet(pings: DataFrame, windows: Windows = PAST_HOUR) -> DataFrame:
     if windows.seconds % step_seconds:
         raise ValueError("the window length must be a multiple of its slide")
     steps = pings.groupBy(Windows(windows.time_column, step_seconds).column()).agg(*_summary())
-    merged = steps.groupBy(Windows("window", windows.seconds, step_seconds).column())
-    return merged.agg(*_merged_summary()).select(*window_bounds(), "ping_count", _vehicle_estimate())
+    sliding = Windows("window", windows.seconds, step_seconds)
+    merged = steps.groupBy(sliding.column()).agg(*_merged_summary())
+    return merged.select(*window_bounds(), "ping_count", _vehicle_estimate())
 
 
 def speed_percentiles(pings: DataFrame, percents: Sequence[int] = (50, 85, 95)) -> DataFrame:

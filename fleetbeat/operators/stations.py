@@ -58,9 +58,8 @@ def rides(pings: DataFrame, max_seconds: float = 600) -> DataFrame:
     The reports below read rides more than once, so materialize or store them first.
     """
     steps = with_previous(_station_pings(pings), TRACKS, ["gps_time", "line", "station"])
-    moves = steps.where(
-        rules.is_known(F.col("line")) & F.expr("line = previous.line AND station != previous.station")
-    ).select(
+    moved_on = F.expr("line = previous.line AND station != previous.station")
+    moves = steps.where(moved_on & rules.is_known(F.col("line"))).select(
         "seq",
         "vehicle_id",
         "line",
@@ -75,17 +74,18 @@ def rides(pings: DataFrame, max_seconds: float = 600) -> DataFrame:
 
 def segment_travel_times(rides: DataFrame) -> DataFrame:
     """Ride durations per line, pair of successive stations and hour of departure."""
+    keys = [*SEGMENT, "hour_of_day"]
     by_hour = rides.withColumn("hour_of_day", F.hour("departed_at"))
     times = exact_medians(
         by_hour,
-        [*SEGMENT, "hour_of_day"],
+        keys,
         ["seconds"],
         ride_count=F.count("*"),
         mean_seconds=F.avg("seconds"),
         max_seconds=F.max("seconds"),
     )
     median = F.col("seconds").alias("median_seconds")
-    return times.select(*SEGMENT, "hour_of_day", "ride_count", "mean_seconds", median, "max_seconds")
+    return times.select(*keys, "ride_count", "mean_seconds", median, "max_seconds")
 
 
 def station_headways(rides: DataFrame) -> DataFrame:
@@ -109,7 +109,9 @@ def station_headways(rides: DataFrame) -> DataFrame:
     )
 
 
-def station_reach_times(rides: DataFrame, max_seconds: float = 900, min_rides: int = 2) -> DataFrame:
+def station_reach_times(
+    rides: DataFrame, max_seconds: float = 900, min_rides: int = 2
+) -> DataFrame:
     """Every station within `max_seconds` of riding from each station, changing lines freely.
 
     Two stations are linked once `min_rides` rides join them, at those rides' median duration.

@@ -8,7 +8,7 @@ from fleetbeat.functions.geo import distance_from, is_located
 from fleetbeat.functions.times import HOUR, MINUTE, floor_time, seconds_between
 from fleetbeat.operators.feed import TRACKS, known_line_pings, time_order
 from fleetbeat.plans.ranking import last_per_group
-from fleetbeat.plans.reuse import materialize
+from fleetbeat.plans.reuse import broadcast_if_small, materialize
 from fleetbeat.plans.series import (
     Series,
     collapse_runs,
@@ -63,7 +63,8 @@ def offline_vehicles(pings: DataFrame) -> DataFrame:
     )
     # Silences are expanded over numbered active hours, so a clock reset by years costs nothing.
     active = seen.select("hour_start").distinct()
-    hours = materialize(with_position(active, Series(keys=(), order=("hour_start",)), "hour_no"))
+    timeline = Series(keys=(), order=("hour_start",))
+    hours = broadcast_if_small(with_position(active, timeline, "hour_no"))
     in_order = Window.partitionBy("vehicle_id").orderBy("hour_no")
     silences = (
         seen.join(hours, "hour_start")

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetbeat.plans.reuse import broadcast_if_small, materialize
 
-HOPS_PER_CHECKPOINT = 6
+STEPS_PER_CHECKPOINT = 6
 
 # Cost and link count share one integer, so a plain `min` prefers the cheaper, then shorter path.
 _LINK_BITS = 24
+_LINK_COUNT = f"(weight & {2**_LINK_BITS - 1})"
 MAX_COST = 2 ** (62 - _LINK_BITS) - 1
 
 
@@ -18,38 +19,43 @@ def cheapest_paths(links: DataFrame, max_cost: int) -> DataFrame:
     """For each pair of different nodes within `max_cost`: `source`, `target`, `cost`, `link_count`.
 
     Links are distinct pairs of different nodes, `source` and `target`, with a positive integer
-    `cost`. Paths grow by one link per step, and only those that the last step improved. They stay
-    partitioned by source, so steps need no shuffle while the links are small enough to broadcast.
+    `cost`. The longest best paths so far are extended until none is left. They stay partitioned
+    by source, so steps need no shuffle while the links are small enough to broadcast.
     """
     if max_cost > MAX_COST:
         raise ValueError(f"max_cost may be at most {MAX_COST}")
-    weighted = materialize(
+    paths = materialize(
         links.where(F.col("cost") <= max_cost).selectExpr(
             "source", "target", f"shiftleft(bigint(cost), {_LINK_BITS}) + 1 AS weight"
         )
     )
-    # A free step from each node to itself carries finished paths along without a union.
-    stay = weighted.selectExpr("target AS source", "target", "0L AS weight").distinct()
-    steps = broadcast_if_small(weighted.unionByName(stay).toDF("step_from", "step_to", "step"))
-    link_count = f"(weight & {2**_LINK_BITS - 1})"
-
-    paths = weighted.repartition("source")
-    for length in count(1):
-        takes_step = F.expr(
-            f"target = step_from AND (step = 0 OR {link_count} = {length}) "
-            f"AND weight + step < {(max_cost + 1) << _LINK_BITS}"
-        )
-        paths = (
-            paths.join(steps, takes_step)
-            .groupBy("source", F.col("step_to").alias("target"))
-            .agg(F.expr("min(weight + step) AS weight"))
-        )
-        if length % HOPS_PER_CHECKPOINT == 0:
-            paths = materialize(paths)
-            if paths.where(f"{link_count} > {length}").isEmpty():
-                break
-            paths = paths.repartition("source")
+    # A free step from each node to itself carries shorter paths along without a union.
+    stay = paths.selectExpr("target AS source", "target", "0L AS weight").distinct()
+    steps = broadcast_if_small(paths.unionByName(stay).toDF("step_from", "step_to", "step"))
+
+    for length in count(1, STEPS_PER_CHECKPOINT):
+        growing = paths.where(f"{_LINK_COUNT} = {length}")
+        if growing.isEmpty():
+            break
+        # A fixed count, or Spark would put these few rows in one task just before they multiply.
+        growing = growing.repartition(links.sparkSession.sparkContext.defaultParallelism, "source")
+        for step in range(STEPS_PER_CHECKPOINT):
+            growing = _extend(growing, steps, length + step, max_cost)
+        paths = materialize(_best(paths.unionByName(growing)))
     cost = f"shiftright(weight, {_LINK_BITS}) AS cost"
-    return paths.where("source != target").selectExpr(
-        "source", "target", cost, f"{link_count} AS link_count"
+    between_nodes = paths.where("source != target")
+    return between_nodes.selectExpr("source", "target", cost, f"{_LINK_COUNT} AS link_count")
+
+
+def _extend(paths: DataFrame, steps: DataFrame, length: int, max_cost: int) -> DataFrame:
+    """Add one link to the paths of the given length, and keep the others."""
+    takes_step = F.expr(
+        f"target = step_from AND (step = 0 OR {_LINK_COUNT} = {length}) "
+        f"AND weight + step < {(max_cost + 1) << _LINK_BITS}"
     )
+    stepped = paths.join(steps, takes_step)
+    return _best(stepped.selectExpr("source", "step_to AS target", "weight + step AS weight"))
+
+
+def _best(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("source", "target").agg(F.min("weight").alias("weight"))

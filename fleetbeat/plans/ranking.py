@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetbeat.plans.reuse import broadcast_if_small
+
 SKETCH_ACCURACY = 10_000
 
 
@@ -36,19 +38,24 @@ def exact_medians(
 ) -> DataFrame:
     """Per group of non-null keys, the exact median of each value column and any other aggregates.
 
-    Spark's own median keeps every distinct value of a group in one task. So a sketch first
-    brackets the middle, and values outside the bracket are clamped to its ends. That leaves the
-    median as it is and at most a two-thousandth of the group's values distinct. Rows are read
-    twice; materialize them if they are costly.
+    Spark's own median keeps every distinct value of a group in one task. So for large groups a
+    sketch first brackets the middle, and values outside the bracket are clamped to its ends. That
+    leaves the median as it is and about a two-thousandth of the values distinct at most. Rows are
+    read twice; materialize them if they are costly.
     """
     margin = 1.5 / SKETCH_ACCURACY
-    ends = F.array(F.lit(0.5 - margin), F.lit(0.5 + margin))
-    brackets = rows.groupBy(*keys).agg(
-        *[F.percentile_approx(name, ends, SKETCH_ACCURACY).alias(f"_{name}") for name in values]
+    ends = [0.5 - margin, 0.5 + margin]
+    sketches = [
+        F.percentile_approx(name, ends, SKETCH_ACCURACY).alias(f"_{name}") for name in values
+    ]
+    brackets = broadcast_if_small(
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_size"), *sketches)
+        .where(F.col("_size") > SKETCH_ACCURACY)
     )
     medians = [
         F.expr(f"median(greatest(_{name}[0], least(_{name}[1], {name}))) AS {name}")
         for name in values
     ]
     others = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return rows.join(brackets, list(keys)).groupBy(*keys).agg(*medians, *others)
+    return rows.join(brackets, list(keys), "left").groupBy(*keys).agg(*medians, *others)

@@ -23,7 +23,7 @@ from fleetbeat.session import shuffle_partitions
 PIECE = "_piece"
 PIECES_PER_PARTITION = 4
 MAX_PIECES = 16_384
-MIN_PIECE_ROWS = 1_024
+MIN_PIECE_ROWS = 8_192
 SAMPLES_PER_PIECE = 32
 
 # An aggregate that can merge its own results (`F.sum`, `F.min` or `F.max`) and its input.

@@ -5,6 +5,7 @@ WITH congested AS (
 SELECT line, min(minute) AS started_at, max(minute) + INTERVAL 1 MINUTE AS ended_at,
        count(DISTINCT minute) AS minute_count, avg(speed) AS avg_speed,
        count(DISTINCT vehicle_id) AS vehicle_count
-FROM (SELECT *, minute - to_minutes(dense_rank() OVER (PARTITION BY line ORDER BY minute)) AS episode
+FROM (SELECT *, minute - to_minutes(dense_rank() OVER (PARTITION BY line ORDER BY minute))
+                    AS episode
       FROM congested)
 GROUP BY line, episode

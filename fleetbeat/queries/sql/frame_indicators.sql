@@ -8,7 +8,8 @@ WITH speeds AS (
                                        ORDER BY gps_time DESC, seq DESC) AS recency FROM framed)
     GROUP BY frame
 ), lists AS (
-    SELECT frame, list({'line': line_code, 'vehicle_count': n} ORDER BY n DESC, line_code)[:5] AS top
+    SELECT frame,
+           list({'line': line_code, 'vehicle_count': n} ORDER BY n DESC, line_code)[:5] AS top
     FROM (SELECT frame, line_code, count(DISTINCT vehicle_id) AS n
           FROM framed WHERE line_code IS NOT NULL GROUP BY ALL)
     GROUP BY frame

@@ -1,4 +1,4 @@
--- The pings of `tracked`, numbered by vehicle into runs of one `state` without a gap over `max_gap`.
+-- The pings of `tracked`, numbered by vehicle into runs of one `state` with no gap over `max_gap`.
 SELECT *, sum(starts::INT) OVER (PARTITION BY vehicle_id ORDER BY gps_time, seq)::BIGINT AS run_no
 FROM (
     SELECT *, lag(seq) OVER track IS NULL OR state IS DISTINCT FROM lag(state) OVER track

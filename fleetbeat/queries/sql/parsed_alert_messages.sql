@@ -1,5 +1,6 @@
 WITH messages AS (
-    SELECT seq, payload AS text, ['plate', 'speed', 'type', 'time', 'lng', 'lat', 'line'] AS required
+    SELECT seq, payload AS text,
+           ['plate', 'speed', 'type', 'time', 'lng', 'lat', 'line'] AS required
     FROM alert_messages
 )
 SELECT *, try_strptime(regexp_extract(split_part(object ->> 'time', '.', 1),

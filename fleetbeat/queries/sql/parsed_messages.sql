@@ -14,5 +14,6 @@ WITH objects AS (
 SELECT *, CASE WHEN coalesce(text, '') = '' THEN 'empty'
                WHEN object IS NULL THEN 'malformed'
                WHEN NOT list_has_all(json_keys(object), required) THEN 'missing_field'
-               WHEN NOT list_bool_and([isfinite(r) FOR r IN readings]) THEN 'not_finite' END AS fault
+               WHEN NOT list_bool_and([isfinite(r) FOR r IN readings]) THEN 'not_finite'
+          END AS fault
 FROM read

@@ -10,4 +10,5 @@ WITH RECURSIVE links AS (
     GROUP BY ALL
 )
 SELECT * FROM paths WHERE from_station != to_station
-QUALIFY row_number() OVER (PARTITION BY from_station, to_station ORDER BY ride_seconds, link_count) = 1
+QUALIFY row_number() OVER (PARTITION BY from_station, to_station
+                           ORDER BY ride_seconds, link_count) = 1

@@ -45,5 +45,4 @@ def trip_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's ordered stops and path per direction, reconstructed from noisy tracks."""
     visits = materialize(station_visits(spark, data_dir))
-    rides = station_rides(spark, data_dir)
-    return routes.route_shapes(read_input(spark, data_dir, "pings"), visits, rides)
+    return routes.route_shapes(read_input(spark, data_dir, "pings"), visits)

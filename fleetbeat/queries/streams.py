@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,9 +31,9 @@ def stream_distinct_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator history of the whole live job, run on the raw ping topic."""
-    messages = stream_input(spark, data_dir, "ping_messages")
     topic = folder_topic(spark, scratch_path(spark, "alert_topic"))
-    tables = _run(monitor.start_monitor, messages, close_windows=True, alert_topic=topic)
+    job = partial(monitor.start_monitor, alert_topic=topic)
+    tables = _run_to_end(job, spark, data_dir, "ping_messages")
     return tables.indicator_history()
 
 
@@ -58,8 +59,8 @@ def stream_top_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's figures for every six seconds of arrival time, in which no ping is late."""
-    job = indicators.publish_fleet_indicators
-    return _windows(job, spark, data_dir, windows=monitor.LIVE_WINDOWS)
+    job = partial(indicators.publish_fleet_indicators, windows=monitor.LIVE_WINDOWS)
+    return _windows(job, spark, data_dir)
 
 
 def stream_approx_active_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +85,7 @@ def stream_latest_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_online_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's sessions of uninterrupted reporting."""
-    pings = stream_input(spark, data_dir, "pings")
-    return _run(vehicles.publish_online_sessions, pings, close_windows=True).read()
+    return _run_to_end(vehicles.publish_online_sessions, spark, data_dir, "pings").read()
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +110,7 @@ def stream_recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alert_traffic_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with its line's traffic level in that minute, to tell a slow bus from a jam."""
-    pings = stream_input(spark, data_dir, "pings")
-    return _run(alerts.publish_alert_context, pings, close_windows=True).read()
+    return _run_to_end(alerts.publish_alert_context, spark, data_dir, "pings").read()
 
 
 def stream_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,16 +130,22 @@ def stream_alert_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
-def _run(job: Callable, stream: DataFrame, close_windows: bool = False, **options):
+def _run(job: Callable, stream: DataFrame, **options):
     """Run a streaming job in a new folder until it has read everything, and return its tables."""
-    out_dir = scratch_path(stream.sparkSession, job.__name__)
+    out_dir = scratch_path(stream.sparkSession, "stream")
     with StreamRunner(stream.sparkSession, f"{out_dir}/progress") as runner:
-        if close_windows:
-            runner.end_feed()
         return job(runner, stream, out_dir=out_dir, **options)
 
 
-def _windows(job: Callable, spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    tables = _run(job, stream_input(spark, data_dir, "pings"), close_windows=True, **options)
-    log.info("%s set %d pings aside", job.__name__, tables.set_aside.read().count())
+def _run_to_end(job: Callable, spark: SparkSession, data_dir: str, table: str):
+    """Like `_run`, taking the table for the whole feed, so that the last windows close too."""
+    out_dir, feed_rows = scratch_path(spark, "stream"), read_input(spark, data_dir, table).count()
+    with StreamRunner(spark, f"{out_dir}/progress", feed_rows=feed_rows) as runner:
+        runner.end_feed()
+        return job(runner, stream_input(spark, data_dir, table), out_dir=out_dir)
+
+
+def _windows(job: Callable, spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _run_to_end(job, spark, data_dir, "pings")
+    log.info("%d pings were set aside for their clock error", tables.set_aside.read().count())
     return tables.windows.read()

@@ -1,8 +1,9 @@
 """GPS history exports: CSV files whose column order and column set differ from file to file."""
 
+import uuid
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -26,7 +27,9 @@ def read_exports(spark: SparkSession, folder: str, encoding: str = ENCODING) ->
     Spark binds CSV columns by position, so records are read that way and then looked up through
     their own file's header. Absent columns and empty cells are null. Large files are split among
     tasks, except those with line breaks inside quotes, which can only be read from the start.
-    This switches on the session setting that admits encodings beyond Spark's short list.
+
+    As everywhere in Spark, names that start with `_` or `.` mark unfinished files, which are
+    skipped. This switches on the session setting that admits encodings beyond a short list.
     """
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     layouts = broadcast_if_small(_file_layouts(spark, folder, encoding))
@@ -51,7 +54,7 @@ def read_exports(spark: SparkSession, folder: str, encoding: str = ENCODING) ->
 
 def unpack_exports(files: DataFrame, folder: str) -> str:
     """Have executors write rows of `file_name` and `file_bytes` as files. Returns the folder."""
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = FileSystem.from_uri(_arrow_uri(folder))
     file_system.create_dir(path)
     write = partial(_write_files, file_system, path)
     files.select("file_name", "file_bytes").mapInArrow(write, "file_name string").count()
@@ -114,6 +117,13 @@ def _without_carriage_returns(records: DataFrame) -> DataFrame:
     return records.where(~empty_line | F.col("cells")[0].isNull()).withColumn("cells", cells)
 
 
+def _arrow_uri(folder: str) -> str:
+    """Hadoop's spelling of a location in the form that Arrow expects."""
+    if folder.startswith("/"):
+        folder = f"file:{folder}"
+    return quote(folder.replace("s3a://", "s3://", 1), safe="/:@")
+
+
 @self_contained
 def _write_files(
     file_system: FileSystem, folder: str, batches: Iterator[pa.RecordBatch]
@@ -122,6 +132,9 @@ def _write_files(
         for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"], strict=True):
             if "/" in name or name in ("", ".", ".."):
                 raise ValueError(f"not a plain file name: {name!r}")
-            with file_system.open_output_stream(f"{folder}/{name}", compression=None) as stream:
+            # Renamed into place, so a repeated task never exposes a half-written file.
+            staged = f"{folder}/_staged-{uuid.uuid4().hex}"
+            with file_system.open_output_stream(staged) as stream:
                 stream.write(content.as_buffer())
+            file_system.move(staged, f"{folder}/{name}")
         yield batch.select(["file_name"])

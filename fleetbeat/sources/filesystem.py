@@ -1,7 +1,7 @@
 """The few file operations that tables need, on whatever file system Spark is configured for."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -24,11 +24,11 @@ class Folder:
         """Whether the folder is reached through the operating system, as a disk or NFS share is."""
         return self._files.getUri().getScheme() == "file"
 
-    def children(self, prefix: str) -> list[str]:
-        """The names in the folder that start with a prefix, sorted."""
+    def children(self, prefix: str) -> Iterator[str]:
+        """The names in the folder that start with a prefix, in no order."""
         entries = self._files.listStatus(self._hadoop_path(self.path))
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if name.startswith(prefix))
+        return (name for name in names if name.startswith(prefix))
 
     def publish(self, name: str, write: Callable[[str], None]) -> bool:
         """Let `write` fill a hidden folder, then give it `name`. False if the name is taken."""

@@ -50,7 +50,7 @@ class AppendTable:
         return batch
 
     def has_batches(self) -> bool:
-        return bool(self._folder.children("batch="))
+        return any(self._folder.children("batch="))
 
     def read(self, batch: str | None = None) -> DataFrame:
         """All rows, or those of one batch."""
@@ -117,7 +117,7 @@ class VersionedTable:
         self.replace(merged)
 
     def _versions(self) -> list[str]:
-        return self._folder.children("version=")
+        return sorted(self._folder.children("version="))
 
 
 def publish(rows: DataFrame, path: str, file_format: str = "parquet", **write_options) -> DataFrame:

@@ -8,30 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetbeat.functions.times import instant
 from fleetbeat.session import temporary_settings
-from fleetbeat.sources.filesystem import Folder
 from fleetbeat.sources.tables import AppendTable
+from fleetbeat.streaming.settings import query_settings
 
 END_OF_TIME = "9999-12-01"
 
-# Applied to a query unless the session has a value of its own. State lives off the heap, since
-# catching up on a backlog opens all of its windows at once.
-STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
-# On a mounted folder Hadoop already writes checksums, and its default API forks for each rename.
-MOUNTED_FOLDER_SETTINGS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 BatchHandler = Callable[[DataFrame, str], object]
 
 
@@ -41,7 +22,8 @@ class StreamRunner:
     Without an `interval` the queries process what has arrived and stop; with one, such as
     `"6 seconds"`, they run until one fails or the process is interrupted. Either way a later run
     with the same folder resumes. `disorder_seconds` is how far arrival times may step back from
-    one batch to the next before a window refuses them.
+    one batch to the next before a window refuses them. `feed_rows`, the length of a feed that is
+    known to end, lets a short one keep its state in memory.
     """
 
     def __init__(
@@ -50,11 +32,13 @@ class StreamRunner:
         progress_dir: str,
         interval: str | None = None,
         disorder_seconds: int = 5,
+        feed_rows: int | None = None,
     ):
         self.spark = spark
         self._progress_dir = progress_dir
         self._interval = interval
         self._disorder_seconds = disorder_seconds
+        self._settings = query_settings(spark, progress_dir, feed_rows)
         self._queries: list[StreamingQuery] = []
 
     def __enter__(self) -> "StreamRunner":
@@ -76,7 +60,7 @@ class StreamRunner:
 
         trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
-        with temporary_settings(self.spark, self._missing_settings()):
+        with temporary_settings(self.spark, self._settings):
             self._queries.append(writer.start(checkpointLocation=f"{self._progress_dir}/{name}"))
 
     def catch_up(self) -> None:
@@ -106,14 +90,6 @@ class StreamRunner:
     def _end_marker(self) -> AppendTable:
         return AppendTable(self.spark, f"{self._progress_dir}/end_of_feed", "time timestamp")
 
-    def _missing_settings(self) -> dict[str, str]:
-        # State partitions are never coalesced, so Spark's default count suits no cluster well.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        wanted = {**STREAM_SETTINGS, "spark.sql.shuffle.partitions": cores}
-        if Folder(self.spark, self._progress_dir).is_mounted():
-            wanted |= MOUNTED_FOLDER_SETTINGS
-        return {key: value for key, value in wanted.items() if not self.spark.conf.get(key, None)}
-
     def _await_queries(self) -> None:
         running = self._queries
         while running:

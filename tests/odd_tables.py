@@ -185,7 +185,8 @@ def _alert_history(rng: random.Random, pings: list[dict]) -> list[tuple]:
 
 
 def _position_write(rng: random.Random, ping: dict) -> tuple:
-    key = _sometimes(rng, 0.02, ["BUS:LATEST:1", "bus:latest_time"], f"bus:latest:{rng.randrange(60)}")
+    other_keys = ["BUS:LATEST:1", "bus:latest_time"]
+    key = _sometimes(rng, 0.02, other_keys, f"bus:latest:{rng.randrange(60)}")
     return ping["seq"], ping["gps_time"], key, rng.choice(POSITION_PAYLOADS)
 
 

@@ -81,7 +81,7 @@ def run_sql(sql: str, data_dir) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and, in any order, the same rows, up to floating-point noise."""
-    tables = [rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)]
+    tables = [rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (actual, expected)]
     assert tables[0].column_names == tables[1].column_names
     actual_rows, expected_rows = (
         sorted((_plain(row) for row in table.to_pylist()), key=_sort_key) for table in tables

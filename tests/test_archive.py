@@ -1,6 +1,7 @@
 import csv
 import io
 import json
+import random
 from collections import Counter
 from datetime import date, datetime
 
@@ -68,6 +69,24 @@ def test_awkward_files_read_as_with_the_csv_module(spark, tmp_path):
     assert Counter(tuples(records)) == python_records(AWKWARD_FILES)
 
 
+def test_random_cells_survive_any_layout_and_quoting(spark, tmp_path):
+    rng = random.Random(23)
+    files = {}
+    for number in range(120):
+        characters = ['"', '"', ",", " ", "\\", "'", "#", "\t", "0", "乗", "𠮷", "　"]
+        characters += ["\n", "\r\n"] * (number < 40)
+        names = rng.sample([*HEADER.split(","), "OTHER"], rng.randint(2, 9))
+        text = io.StringIO()
+        quoting, ending = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), rng.choice(["\n", "\r\n"])
+        writer = csv.writer(text, quoting=quoting, lineterminator=ending)
+        writer.writerow(names)
+        for _ in range(20):
+            writer.writerow(["".join(rng.choices(characters, k=rng.randint(0, 4))) for _ in names])
+        files[f"{number}.csv"] = text.getvalue()
+    records = read_exports(spark, write_exports(tmp_path, files)).drop("file_path")
+    assert Counter(tuples(records)) == python_records(files)
+
+
 def test_sample_files_read_as_with_the_csv_module(spark, sample_dir):
     files = tuples(read_input(spark, sample_dir, "archive_files"))
     expected = python_records({name: content.decode("gb18030") for name, content in files})
@@ -146,7 +165,7 @@ def test_backfill_selects_a_period_and_reports_counts(raw, tmp_path):
     assert pq.read_table(stored_files(tmp_path / "archive_quarantine")).num_rows == 3
 
 
-def test_backfill_files_are_in_time_order(spark, sample_dir, tmp_path):
+def test_backfill_files_are_in_time_order(spark, sample_dir, tmp_path, tiny_pieces):
     sent = jobs.backfill_topic(read_input(spark, sample_dir, "gps_archive"), str(tmp_path))
     files = stored_files(tmp_path / "ping_topic")
     rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
@@ -174,8 +193,8 @@ def test_playback_writes_each_frame_as_a_feature_collection(raw, tmp_path):
     files = stored_files(tmp_path / "frames" / "2022-05-07")
     frames = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     plates = {
-        document["frame_time"][11:16]: [item["properties"]["plate"] for item in document["features"]]
-        for document in frames
+        each["frame_time"][11:16]: [feature["properties"]["plate"] for feature in each["features"]]
+        for each in frames
     }
     assert plates == {"07:30": ["101", "102", "103"], "07:31": ["105", "106", "107"]}
-    assert {(document["type"], document["count"]) for document in frames} == {("FeatureCollection", 3)}
+    assert {(each["type"], each["count"]) for each in frames} == {("FeatureCollection", 3)}

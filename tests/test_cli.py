@@ -49,7 +49,7 @@ def test_batch_commands_store_a_result(run, odd_dir, tmp_path, command, inputs,
 
 
 def test_a_backfill_flows_through_the_monitor_into_the_alert_history(run, spark, odd_dir, tmp_path):
-    pings, alerts, history, out = (tmp_path / name for name in ("pings", "alerts", "history", "out"))
+    pings, alerts, history, out = map(tmp_path.joinpath, ("pings", "alerts", "history", "out"))
     run("backfill", archive=f"{odd_dir}/gps_archive.parquet", out=out, topic=pings)
     run("monitor", "--final", source=pings, topic=alerts, out=out, progress=tmp_path / "monitor")
     run("archive-alerts", source=alerts, history=history, out=out, progress=tmp_path / "archive")

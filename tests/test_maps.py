@@ -88,8 +88,8 @@ def test_the_map_layer_shows_each_readable_last_write(spark, data_dir, tmp_path)
 
 
 def test_every_vehicle_is_in_the_collection_of_its_line(spark, data_dir):
-    expected = {}
-    for plate, _, _, lng, lat, speed, line, status in tuples(maps.latest_positions(spark, data_dir)):
+    expected, latest = {}, tuples(maps.latest_positions(spark, data_dir))
+    for plate, _, _, lng, lat, speed, line, status in latest:
         line, color = "未知" if line is None else line, "green" if status == "moving" else "red"
         marker = feature(plate, lng or 0, lat or 0, speed or 0, line, color)
         expected.setdefault(line, []).append(marker)

@@ -151,7 +151,8 @@ def test_driving_styles_of_fleets_with_little_variety(spark, tmp_path, speeds, s
 
 def test_a_speed_is_judged_by_its_place_and_time_of_day(spark, tmp_path):
     alley, highway, rush_hour, night, next_day = 110.0, 110.5, 0, 15 * 3600, 86400
-    usual = {(alley, rush_hour): 12, (alley, night): 25, (highway, rush_hour): 50, (highway, night): 75}
+    usual = {(alley, rush_hour): 12, (alley, night): 25}
+    usual |= {(highway, rush_hour): 50, (highway, night): 75}
     rng = np.random.default_rng(19)
     history = [
         ping(0, "history", time, lng=lng, speed=speed + rng.normal(0, 2))

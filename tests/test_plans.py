@@ -95,7 +95,8 @@ def test_medians_are_exact_even_with_a_coarse_sketch(spark, monkeypatch):
 
 
 def test_events_meet_each_containing_period_once(spark):
-    events = frame(spark, [("a", at(second)) for second in range(0, 400, 10)], "k string, t timestamp")
+    moments = [("a", at(second)) for second in range(0, 400, 10)]
+    events = frame(spark, moments, "k string, t timestamp")
     spans = [("a", at(50), at(250)), ("a", at(250), at(250)), ("b", at(0), at(400))]
     periods = frame(spark, spans, "k string, period_start timestamp, period_end timestamp")
     matched = join_during(events, "t", periods, ["k"], slot_seconds=60)

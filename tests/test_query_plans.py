@@ -25,7 +25,8 @@ from tests.support import physical_plan
 def test_few_shuffles_no_python_and_no_single_task(spark, sample_dir, query, shuffles):
     plan = physical_plan(query(spark, sample_dir))
     assert plan.count("Exchange") == shuffles
-    assert not any(node in plan for node in ("Python", "SinglePartition", "Cartesian", "NestedLoop"))
+    for node in ("Python", "SinglePartition", "Cartesian", "NestedLoop"):
+        assert node not in plan
 
 
 @pytest.mark.parametrize("query", [feed.time_slice, feed.service_day])

@@ -53,7 +53,7 @@ def test_only_complete_runs_between_the_termini_are_trips(pings, tiny_pieces):
 
 def test_the_shape_lists_the_stops_and_follows_the_bend(pings):
     visits = materialize(stations.station_visits(pings))
-    shapes = routes.route_shapes(pings, visits, stations.rides(pings)).orderBy("direction").collect()
+    shapes = sorted(routes.route_shapes(pings, visits).collect())
     names = list(STOPS.values())
     assert [(shape.line, shape.stops) for shape in shapes] == [("1路", names[::-1]), ("1路", names)]
 

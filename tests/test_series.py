@@ -44,10 +44,8 @@ def test_neighbours_and_totals_equal_a_plain_window(table, ordered):
         series.with_next(table, ordered, ["id", "value"]),
         table.withColumn("next", F.lead(pair).over(window)),
     )
-    assert_same_rows(
-        series.with_running(table, ordered, measures),
-        table.withColumns({"total": F.sum("value").over(earlier), "top": F.max("id").over(earlier)}),
-    )
+    totals = {"total": F.sum("value").over(earlier), "top": F.max("id").over(earlier)}
+    assert_same_rows(series.with_running(table, ordered, measures), table.withColumns(totals))
 
 
 def test_a_keyless_series_comes_back_sorted(table, rows):

@@ -180,7 +180,8 @@ def test_windows_complete_while_only_parked_buses_report(spark, tmp_path):
 def test_fast_clocks_do_not_shut_out_slow_ones(spark, tmp_path):
     job = Deployment(spark, tmp_path, indicators.publish_online_count)
     now = at(89)
-    job.deliver([ping(1, "fast", 119, ingest_time=now), ping(2, "lost", 9999, ingest_time=now)]).run()
+    ahead = [ping(1, "fast", 119, ingest_time=now), ping(2, "lost", 9999, ingest_time=now)]
+    job.deliver(ahead).run()
     tables = job.deliver([ping(3, "slow", 59, ingest_time=now)]).run(final=True)
     assert tuples(tables.windows.read()) == [(at(0), at(60), 1), (at(60), at(120), 1)]
     assert tuples(tables.set_aside.read(), "vehicle_id") == [("lost",)]

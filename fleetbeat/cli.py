@@ -13,21 +13,48 @@ from fleetbeat.functions.rules import FLEET_SIZE
 from fleetbeat.jobs import archive as archive_jobs
 from fleetbeat.jobs import serving
 from fleetbeat.jobs.messages import merge_alert_topic
+from fleetbeat.models import line_inference, ride_times, speed_anomalies, speed_forecast
 from fleetbeat.queries.catalog import all_queries
 from fleetbeat.session import build_session
 from fleetbeat.sources.database import JdbcTable
 from fleetbeat.sources.inputs import read_parquet, stream_parquet
 from fleetbeat.sources.tables import AppendTable, Sink, publish
 from fleetbeat.sources.topics import KafkaTopic, Topic, folder_topic
-from fleetbeat.streaming import alerts, landing
+from fleetbeat.streaming import alerts, indicators, landing, vehicles
 from fleetbeat.streaming.monitor import start_monitor
 from fleetbeat.streaming.runner import StreamRunner
 
 KAFKA_SCHEME = "kafka://"
 
+# Streaming jobs that read typed pings.
+PING_JOBS = {
+    "online-count": indicators.publish_online_count,
+    "traffic-speed": indicators.publish_traffic_speed,
+    "status-distribution": indicators.publish_status_distribution,
+    "top-lines": indicators.publish_top_lines,
+    "active-fleet": indicators.publish_active_fleet,
+    "corrected-indicators": indicators.correct_indicators,
+    "distinct-pings": landing.land_distinct_pings,
+    "positions": vehicles.track_positions,
+    "clock": vehicles.track_clock,
+    "online-sessions": vehicles.publish_online_sessions,
+    "recent-alerts": alerts.track_recent_alerts,
+    "alert-context": alerts.publish_alert_context,
+}
+MODELS = {
+    "speed-forecast": speed_forecast,
+    "ride-times": ride_times,
+    "line-inference": line_inference,
+    "speed-anomalies": speed_anomalies,
+}
+
 # A command's parameters become its options; this says how each is parsed and described.
 OPTIONS = {
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "see the command `list`"},
+    "job": {"choices": PING_JOBS},
+    "model": {"choices": MODELS},
+    "pings": {"help": "Parquet table of typed pings"},
+    "split": {"type": date.fromisoformat, "help": "first date that is held out of training"},
     "data": {"help": "folder that holds the input tables as <table>.parquet"},
     "out": {"help": "folder for the results"},
     "exports": {"help": "folder of GB18030 CSV exports"},
@@ -123,6 +150,11 @@ def merge_alerts(spark: SparkSession, messages: str, history: str, quarantine: s
     merge_alert_topic(read_parquet(spark, messages, schemas.TEXT_MESSAGES), table, quarantine)
 
 
+def backtest(spark: SparkSession, model: str, pings: str, split: date, out: str) -> None:
+    """Train and save a model, and store its predictions and errors on the held-out dates."""
+    MODELS[model].backtest(read_parquet(spark, pings, schemas.PINGS), split, out)
+
+
 def monitor(
     spark: SparkSession,
     source: str,
@@ -134,13 +166,22 @@ def monitor(
     final: bool = False,
 ) -> None:
     """Run the live job: indicators, alerts, positions and the data clock from ping messages."""
-    job = (_messages(spark, source, "latest"), _topic(spark, topic), out, fleet_size)
-    with StreamRunner(spark, progress, interval) as runner:
-        start_monitor(runner, *job)
-    if final:
-        with StreamRunner(spark, progress) as runner:
-            runner.end_feed()
-            start_monitor(runner, *job)
+    arguments = (_messages(spark, source, "latest"), _topic(spark, topic), out, fleet_size)
+    _run_stream(StreamRunner(spark, progress, interval), final, start_monitor, *arguments)
+
+
+def stream(
+    spark: SparkSession,
+    job: str,
+    pings: str,
+    out: str,
+    progress: str,
+    interval: str | None = None,
+    final: bool = False,
+) -> None:
+    """Keep a single table up to date from a growing table of typed pings."""
+    arguments = (stream_parquet(spark, pings, schemas.PINGS), out)
+    _run_stream(StreamRunner(spark, progress, interval), final, PING_JOBS[job], *arguments)
 
 
 def land_pings(
@@ -192,7 +233,9 @@ COMMANDS = (
     export_dashboards,
     export_map,
     merge_alerts,
+    backtest,
     monitor,
+    stream,
     land_pings,
     archive_alerts,
     deliver_alerts,
@@ -209,6 +252,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     options = vars(parser.parse_args(argv))
     command = options.pop("command")
+    if options.get("final") and options["interval"]:
+        parser.error("a job that keeps running can't be --final")
     if command is None:
         for name, function in all_queries().items():
             print(f"{name:32}{function.__doc__}")
@@ -230,6 +275,15 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         )
 
 
+def _run_stream(runner: StreamRunner, final: bool, job: Callable, *arguments) -> None:
+    with runner:
+        job(runner, *arguments)
+        if final:
+            runner.catch_up()
+            runner.end_feed()
+            job(runner, *arguments)
+
+
 def _archive(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, schemas.ARCHIVE)
 

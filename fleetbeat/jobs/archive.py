@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -73,7 +73,7 @@ def backfill_topic(
 
     Beside its `payload`, each message has its `send_order` and the `row_no` that it came from.
     """
-    with _archive_pings(raw, out_dir) as pings:
+    with _archive_pings(raw, f"{out_dir}/archive_quarantine") as pings:
         ordered = feed.order_by_time(feed.time_slice(pings, start, end))
         messages = ordered.select(
             F.col("seq").alias("row_no"),
@@ -89,7 +89,7 @@ def backfill_topic(
 
 def replay_dashboard(raw: DataFrame, out_dir: str, fleet_size: int = FLEET_SIZE) -> DataFrame:
     """Store the writes that the live job would have made, and return each minute's dashboard."""
-    with _archive_pings(raw, out_dir) as pings:
+    with _archive_pings(raw, f"{out_dir}/archive_quarantine") as pings:
         fleet = indicators.fleet_indicators(pings, fleet_size=fleet_size, order=feed.time_order())
         lines = indicators.summarize_lines(indicators.line_activity(pings))
         lines = indicators.top_line_lists(lines)
@@ -110,9 +110,8 @@ def snapshot_dashboard(
 ) -> DataFrame:
     """Store and return the four indicators around every minute of one service day."""
     frames = snapshots.frame_grid(raw.sparkSession, f"{day} {first}", f"{day} {last}")
-    with _archive_pings(raw, out_dir, archive.VEHICLE_AND_TIME) as pings:
-        framed = snapshots.in_frames(feed.service_day(pings, day))
-        minutes = snapshots.frame_indicators(framed, frames, fleet_size)
+    with _day_pings(raw, out_dir, day) as pings:
+        minutes = snapshots.frame_indicators(snapshots.in_frames(pings), frames, fleet_size)
         minutes = minutes.withColumnRenamed("frame_time", "snapshot_time")
         return publish(minutes, f"{out_dir}/snapshots/{day}")
 
@@ -124,7 +123,7 @@ def map_playback(
 
     The frames are also stored as GeoJSON, one FeatureCollection per line of text.
     """
-    with _archive_pings(raw, out_dir, archive.VEHICLE_AND_TIME) as pings:
+    with _day_pings(raw, out_dir, day) as pings:
         markers = snapshots.position_frames(pings, f"{day} {first}", f"{day} {last}")
         markers = markers.withColumnRenamed("seq", "row_no").drop("gps_time")
         markers = publish(markers, f"{out_dir}/playback/{day}")
@@ -135,14 +134,20 @@ def map_playback(
 
 @contextmanager
 def _archive_pings(
-    raw: DataFrame, out_dir: str, required: tuple[str, ...] = archive.STRICT
+    raw: DataFrame, quarantine_path: str, required: tuple[str, ...] = archive.STRICT
 ) -> Iterator[DataFrame]:
     """Parse the archive once, quarantine unusable rows and yield the rest, `row_no` as `seq`."""
     with cached(archive.parse_archive(raw)) as parsed:
-        publish(archive.rejected_records(parsed, required), f"{out_dir}/archive_quarantine")
+        publish(archive.rejected_records(parsed, required), quarantine_path)
         yield archive.accepted_records(parsed, required).withColumnRenamed("row_no", "seq")
 
 
+def _day_pings(raw: DataFrame, out_dir: str, day: date | str) -> AbstractContextManager[DataFrame]:
+    """One day's `_archive_pings`. A snapshot shows any vehicle that it can place in time."""
+    records = archive.without_other_days(raw, day)
+    return _archive_pings(records, f"{out_dir}/set_aside/{day}", archive.VEHICLE_AND_TIME)
+
+
 def _of_new_files(rows: DataFrame, table: AppendTable) -> DataFrame:
     if not table.has_batches():
         return rows

@@ -23,6 +23,10 @@ def repeatable_sum(value: Column) -> Column:
     return F.sum(value.cast("decimal(28, 9)")).cast("double")
 
 
+def term_columns(terms: Sequence[Term]) -> list[str]:
+    return sorted({name for term in terms for name in term})
+
+
 def fit_effects(
     rows: DataFrame,
     target: Column,
@@ -37,9 +41,8 @@ def fit_effects(
     levels can't dominate. Without training rows the model predicts `default`.
     """
     weight = F.lit(1.0) if weight is None else weight
-    columns = sorted({name for term in terms for name in term})
     cells = materialize(
-        rows.groupBy(columns).agg(
+        rows.groupBy(term_columns(terms)).agg(
             repeatable_sum(target * weight).alias("_residual"),
             repeatable_sum(weight).alias("_weight"),
         )

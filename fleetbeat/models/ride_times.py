@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from fleetbeat.functions.times import Instant, instant, time_of_day
 from fleetbeat.models import effects
 from fleetbeat.models.backtest import Backtest, absolute_errors, record_backtest
+from fleetbeat.operators import stations
+from fleetbeat.plans.reuse import materialize
 from fleetbeat.sources.tables import publish
 
 TERMS = (("hour_of_day",), ("from_station", "to_station"), ("vehicle_id",), ("quarter_of_day",))
@@ -32,8 +34,9 @@ def predict(departures: DataFrame, model: DataFrame) -> DataFrame:
     return predicted.select(*departures.columns, seconds.alias("predicted_seconds"))
 
 
-def backtest(rides: DataFrame, split: Instant, out_dir: str) -> Backtest:
+def backtest(pings: DataFrame, split: Instant, out_dir: str) -> Backtest:
     """Save a model of the rides completed before `split` and predict those that depart later."""
+    rides = materialize(stations.rides(pings))
     training = rides.where(F.col("arrived_at") < instant(split))
     model = publish(train(training), f"{out_dir}/model")
     departures = rides.where(F.col("departed_at") >= instant(split)).selectExpr(

@@ -5,7 +5,7 @@ stray from it. Both work on the square root of the speed, whose scatter is about
 fall back from streets to districts to the whole network where there is little history.
 """
 
-import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from fleetbeat.functions.times import Instant, instant, time_of_day
 from fleetbeat.models import effects
 from fleetbeat.models.backtest import Backtest, record_backtest
 from fleetbeat.operators.feed import moving_pings
+from fleetbeat.plans.reuse import materialize
 from fleetbeat.sources.tables import publish
 
 CELLS_PER_DEGREE = 1000
@@ -25,39 +26,43 @@ THRESHOLD = 3.0
 _DISTRICT = ("district_x", "district_y")
 _STREET = ("cell_x", "cell_y")
 USUAL_TERMS = (("quarter_of_day",), _STREET, (*_DISTRICT, "hour_of_day"))
-SPREAD_TERMS = (_STREET,)
+VARIANCE_TERMS = (_STREET,)
 
 # Without history, roughly the fixed limits apply: 3 deviations around 37 km/h span 20 to 60.
 DEFAULT_ROOT_SPEED = 6.1
-DEFAULT_SPREAD = 0.55
-MIN_SPREAD = 0.2
+DEFAULT_VARIANCE = 0.3
+MIN_VARIANCE = 0.04
 PRIOR_PINGS = 20.0
 
 
 def train(pings: DataFrame) -> DataFrame:
     """Fit both models, told apart by the column `part`. Impossible speeds are not learned."""
-    cases = _cases(pings).where(F.col("speed") <= rules.TOP_SPEED_KMH)
-    root_speed = F.sqrt("speed")
-    usual = effects.fit_effects(
-        cases, root_speed, USUAL_TERMS, DEFAULT_ROOT_SPEED, shrinkage=PRIOR_PINGS
-    )
-    # For normal scatter this factor turns a mean absolute deviation into a standard deviation.
-    deviation = F.abs(root_speed - F.col("usual")) * math.sqrt(math.pi / 2)
-    explained = effects.with_prediction(cases, usual, USUAL_TERMS, "usual")
-    spread = effects.fit_effects(
-        explained, deviation, SPREAD_TERMS, DEFAULT_SPREAD, shrinkage=PRIOR_PINGS
+    ping_count = F.count("*")
+    cells = materialize(
+        _cases(pings.where(F.col("speed") <= rules.TOP_SPEED_KMH))
+        .groupBy(effects.term_columns(USUAL_TERMS))
+        .agg(
+            ping_count.alias("pings"),
+            (effects.repeatable_sum(F.sqrt("speed")) / ping_count).alias("root_speed"),
+            (effects.repeatable_sum(F.col("speed")) / ping_count).alias("speed"),
+        )
     )
+    fit = partial(effects.fit_effects, weight=F.col("pings"), shrinkage=PRIOR_PINGS)
+    usual = fit(cells, F.col("root_speed"), USUAL_TERMS, DEFAULT_ROOT_SPEED)
+    explained = effects.with_prediction(cells, usual, USUAL_TERMS, "usual")
+    mean_squared_error = F.expr("speed - 2 * root_speed * usual + usual * usual")
+    variance = fit(explained, mean_squared_error, VARIANCE_TERMS, DEFAULT_VARIANCE)
     return usual.withColumn("part", F.lit("usual")).unionByName(
-        spread.withColumn("part", F.lit("spread")), allowMissingColumns=True
+        variance.withColumn("part", F.lit("variance")), allowMissingColumns=True
     )
 
 
 def detect(pings: DataFrame, model: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The moving pings whose `score`, in standard deviations from the usual, is too large."""
     cases = _cases(pings)
-    for part, terms in (("usual", USUAL_TERMS), ("spread", SPREAD_TERMS)):
+    for part, terms in (("usual", USUAL_TERMS), ("variance", VARIANCE_TERMS)):
         cases = effects.with_prediction(cases, model.where(F.col("part") == part), terms, part)
-    score = (F.sqrt("speed") - F.col("usual")) / F.greatest("spread", F.lit(MIN_SPREAD))
+    score = F.expr(f"(sqrt(speed) - usual) / sqrt(greatest(variance, {MIN_VARIANCE}))")
     scored = cases.select(
         *("seq", "vehicle_id", "gps_time", "line", "lng", "lat", "speed"),
         F.round(F.col("usual") ** 2, 2).alias("expected_speed"),

@@ -1,6 +1,6 @@
 """Speed alerts: raising them from pings, and reporting on them and on their stored history."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetbeat.functions.geo import grid_cell, in_range
@@ -10,7 +10,7 @@ from fleetbeat.operators.coordinates import wgs84_to_bd09
 from fleetbeat.operators.feed import TRACKS, time_order
 from fleetbeat.operators.messages import ALERT_COLUMNS
 from fleetbeat.plans.nearest import nearest_site
-from fleetbeat.plans.ranking import last_per_group
+from fleetbeat.plans.ranking import last_per_group, with_shared_rank
 from fleetbeat.plans.regions import label_regions
 from fleetbeat.plans.reuse import materialize
 from fleetbeat.plans.series import collapse_runs
@@ -131,13 +131,8 @@ def driver_alert_report(pings: DataFrame, limits: SpeedLimits = DEFAULT_LIMITS)
         F.count_if(limits.too_fast(speed)).alias("overspeed_count"),
         F.count_if(limits.too_slow(speed)).alias("low_speed_count"),
     )
-    worst_first = Window.partitionBy("service_date").orderBy(F.desc("overspeed_count"))
-    return by_day.withColumns(
-        {
-            "overspeed_share": F.try_divide("overspeed_count", "moving_pings"),
-            "driver_rank": F.rank().over(worst_first).cast("bigint"),
-        }
-    )
+    report = by_day.withColumn("overspeed_share", F.try_divide("overspeed_count", "moving_pings"))
+    return with_shared_rank(materialize(report), ["service_date"], "overspeed_count", "driver_rank")
 
 
 def alerts_by_station(history: DataFrame, stations: DataFrame, radius_m: float = 300) -> DataFrame:

@@ -4,12 +4,14 @@ Columns that are not export cells, such as `row_no` or `file_name`, identify the
 and are passed through.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetbeat.functions import parsing
 from fleetbeat.functions.rules import LINE_SUFFIX, UNKNOWN, or_unknown
-from fleetbeat.functions.times import Instant, in_period
+from fleetbeat.functions.times import Instant, in_period, instant
 from fleetbeat.plans.reuse import with_pinned_columns
 from fleetbeat.schemas import ARCHIVE_CELLS
 
@@ -57,6 +59,12 @@ def parse_archive(raw: DataFrame) -> DataFrame:
     ).select(*raw.columns, *_PING_COLUMNS)
 
 
+def without_other_days(raw: DataFrame, day: date | str) -> DataFrame:
+    """The raw records of one date and those with no readable time, which may belong to it."""
+    record_date = F.to_date(parsing.parse_time(F.col("gpsshijian_")))
+    return raw.where(F.coalesce(record_date == F.to_date(instant(day)), F.lit(True)))
+
+
 def accepted_records(parsed: DataFrame, required: tuple[str, ...] = STRICT) -> DataFrame:
     """The pings of the parsed records whose `required` cells are all readable."""
     return parsed.where(~_any_fault(required)).drop(*ARCHIVE_CELLS)

@@ -107,10 +107,16 @@ def feature_collections(markers: DataFrame, by: Sequence[str], labelled: bool =
 def paged_feature_collections(
     markers: DataFrame, by: Sequence[str], page_size: int = FEATURES_PER_PAGE
 ) -> DataFrame:
-    """Like `feature_collections`, but a group beyond `page_size` continues on further pages."""
-    position = F.row_number().over(Window.partitionBy(*by).orderBy("plate"))
-    paged = markers.withColumn("page", F.ceil(position / page_size))
-    return feature_collections(paged, [*by, "page"], labelled=True)
+    """Like `feature_collections`, but no document has more than `page_size` features.
+
+    If a group is too large for one page, markers are first dealt into shards by hash, so no task
+    numbers a whole group. Markers are read twice; materialize them if they are costly.
+    """
+    shards = markers.groupBy(*by).count().agg(F.ceil(F.max("count") / page_size)).first()[0] or 1
+    sharded = markers.withColumn("shard", F.pmod(F.xxhash64(*markers.columns), F.lit(shards)))
+    position = F.row_number().over(Window.partitionBy(*by, "shard").orderBy("plate"))
+    page = F.floor((position - 1) / page_size) * shards + F.col("shard") + 1
+    return feature_collections(sharded.withColumn("page", page), [*by, "page"], labelled=True)
 
 
 def _on_map(pings: DataFrame) -> DataFrame:

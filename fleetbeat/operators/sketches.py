@@ -93,4 +93,5 @@ def _merged_summary() -> list[Column]:
 
 
 def _vehicle_estimate() -> Column:
-    return F.hll_sketch_estimate("vehicles").alias("vehicle_estimate")
+    # Until it has been through a union, a sketch's estimate depends on the order of its input.
+    return F.hll_sketch_estimate(F.hll_union("vehicles", "vehicles")).alias("vehicle_estimate")

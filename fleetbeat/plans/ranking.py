@@ -33,6 +33,21 @@ def top_per_group(
     return top.withColumn(rank, F.col(rank).cast("bigint"))
 
 
+def with_shared_rank(rows: DataFrame, keys: Sequence[str], count: str, rank: str) -> DataFrame:
+    """Rank each group's rows by a count, highest first, with ties sharing a rank.
+
+    Only the distinct counts are sorted, and n events can't make more than sqrt(2n) + 1 of those.
+    Rows are read twice; materialize them if they are costly.
+    """
+    highest_first = Window.partitionBy(*keys).orderBy(F.desc(count))
+    ranks = (
+        rows.groupBy(*keys, count)
+        .agg(F.count("*").alias("_ties"))
+        .select(*keys, count, (F.sum("_ties").over(highest_first) - F.col("_ties") + 1).alias(rank))
+    )
+    return rows.join(ranks, [*keys, count]).select(*rows.columns, rank)
+
+
 def exact_medians(
     rows: DataFrame, keys: Sequence[str], values: Sequence[str], **aggregates: Column
 ) -> DataFrame:

@@ -4,7 +4,8 @@ A plain window sorts each key's rows in one task, and a single faulty unit can s
 the feed, even all with one timestamp. Here a sample of the sort keys picks *cuts*: rows at which
 the heavy series are divided into *pieces* of about equal size. Windows run per piece, and only
 a row or a subtotal is handed across each cut. The sample decides how the work is spread and has
-no influence on the result.
+no influence on the result. Like that of a global sort, it is one extra pass over the sort keys,
+and it runs as soon as a function here is called.
 """
 
 import json
@@ -162,6 +163,10 @@ def _distributed(pieces: DataFrame, series: Series, piece_count: int) -> DataFra
 
 
 def _split(rows: DataFrame, series: Series, min_piece_rows: int) -> tuple[DataFrame, int]:
+    """The rows with their `PIECE`, and the number of pieces.
+
+    `_at_cut` marks the last row before a cut, and `_continued` every row of a piece ending in one.
+    """
     per_partition = PIECES_PER_PARTITION if series.keys else 1
     wanted = min(per_partition * shuffle_partitions(rows.sparkSession), MAX_PIECES)
     placed = rows.withColumn("_place", _place(rows, series))

@@ -9,8 +9,7 @@ from fleetbeat.models import (
     speed_anomalies,
     speed_forecast,
 )
-from fleetbeat.operators.stations import rides
-from fleetbeat.plans.reuse import materialize, scratch_path
+from fleetbeat.plans.reuse import scratch_path
 from fleetbeat.queries.periods import HOLDOUT_START
 from fleetbeat.sources.inputs import read_input
 
@@ -23,9 +22,8 @@ def traffic_speed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_time_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted and actual duration of every held-out ride to the next station."""
-    all_rides = materialize(rides(read_input(spark, data_dir, "pings")))
-    out_dir = scratch_path(spark, "ride_times")
-    return ride_times.backtest(all_rides, HOLDOUT_START, out_dir).predictions
+    pings, out_dir = read_input(spark, data_dir, "pings"), scratch_path(spark, "ride_times")
+    return ride_times.backtest(pings, HOLDOUT_START, out_dir).predictions
 
 
 def unknown_line_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,12 @@ def snapshot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_request(requests, snapshots.earliest_alerts(framed))
 
 
+def pings_around(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request of any kind, all the pings that its answer rests on."""
+    requests, framed = _requested(spark, data_dir, "vehicles", "query", "indicators", "alerts")
+    return _per_request(requests, framed.drop("line_code"))
+
+
 def position_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle's map marker at every minute of the ping history."""
     return snapshots.position_frames(snapshots.with_line_code(read_input(spark, data_dir, "pings")))

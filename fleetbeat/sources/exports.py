@@ -39,7 +39,8 @@ def read_exports(spark: SparkSession, folder: str, encoding: str = ENCODING) ->
     read = partial(_records, spark, width=width or 1, encoding=encoding)
     records = read([folder], multi_line=False)
     if unsplittable:
-        records = records.unionByName(read(list(map(unquote, unsplittable)), multi_line=True))
+        whole_files = read(list(map(unquote, unsplittable)), multi_line=True)
+        records = records.unionByName(whole_files.hint("rebalance"))
     cells = [
         f"nullif(get(cells, positions[{index}] - 1), '') AS {cell}"
         for index, cell in enumerate(ARCHIVE_CELLS)

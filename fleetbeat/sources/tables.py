@@ -125,3 +125,11 @@ def publish(rows: DataFrame, path: str, file_format: str = "parquet", **write_op
     table = VersionedTable(rows.sparkSession, path, rows.schema, file_format)
     table.replace(rows, **write_options)
     return table.read()
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The latest version of a Parquet table that `publish` stored, such as a saved model."""
+    versions = list(Folder(spark, path).children("version="))
+    if not versions:
+        raise FileNotFoundError(f"nothing has been published at {path}")
+    return spark.read.parquet(literal(f"{path}/{max(versions)}"))

@@ -12,6 +12,7 @@ from fleetbeat.functions.times import Windows, seconds_between
 from fleetbeat.operators import indicators, sketches
 from fleetbeat.operators.feed import MAX_DELAY_SECONDS
 from fleetbeat.operators.indicators import MINUTES, SLIDING_SIX_MINUTES, WINDOW
+from fleetbeat.plans.reuse import broadcast_if_small
 from fleetbeat.sources.tables import AppendTable, VersionedTable
 from fleetbeat.streaming.runner import StreamRunner
 
@@ -114,8 +115,9 @@ def correct_indicators(
 
     def revise(batch_pings: DataFrame, batch: str) -> None:
         summaries.append(summarize(batch_pings), batch)
-        touched = summaries.read(batch).select("service_date", "window").distinct()
-        affected = summaries.read_partitions_of(touched).join(touched.select("window"), "window")
+        added = summaries.read(batch)
+        touched = broadcast_if_small(added.select("window").distinct())
+        affected = summaries.read_partitions_of(added).join(touched, "window", "semi")
         table.upsert(figures(affected), ["window_start"], order="ping_count")
 
     runner.start("indicator_corrections", pings, revise)

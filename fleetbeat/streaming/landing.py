@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetbeat import schemas
 from fleetbeat.operators.feed import REPORT, first_reports
 from fleetbeat.operators.messages import accepted_pings, decode_pings, rejected_messages
-from fleetbeat.plans.reuse import cached
+from fleetbeat.plans.reuse import broadcast_if_small, cached
 from fleetbeat.plans.tasks import spread
 from fleetbeat.sources.tables import AppendTable
 from fleetbeat.streaming.runner import BatchHandler, StreamRunner
@@ -45,17 +45,20 @@ def land_distinct_pings(runner: StreamRunner, pings: DataFrame, out_dir: str) ->
     """Append only the first report of each vehicle and GPS time to a date-partitioned table.
 
     A ping may be resent after any delay, so streaming state could never be dropped. The table
-    itself is the memory instead: a batch reads the keys of the dates that it touches.
+    itself is the memory instead: a batch scans the dates that it touches for its own keys.
     """
     schema = f"{schemas.PINGS}, service_date date"
     table = AppendTable(runner.spark, f"{out_dir}/distinct_pings", schema, ["service_date"])
 
     def append_new(batch_pings: DataFrame, batch: str) -> None:
         dated = batch_pings.withColumn("service_date", F.to_date("gps_time"))
-        new = first_reports(dated)
-        if table.has_batches():
-            new = new.join(table.read_partitions_of(dated), list(REPORT), "anti")
-        table.append(new, batch)
+        if not table.has_batches():
+            table.append(first_reports(dated), batch)
+            return
+        with cached(first_reports(dated)) as reports:
+            keys = broadcast_if_small(reports.select(*REPORT))
+            known = table.read_partitions_of(reports).join(keys, list(REPORT), "semi")
+            table.append(reports.join(known, list(REPORT), "anti"), batch)
 
     runner.start("distinct_pings", pings, append_new)
     return table

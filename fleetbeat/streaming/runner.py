@@ -1,5 +1,6 @@
 """Starting, awaiting and ending the streaming queries of one job."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from fleetbeat.session import temporary_settings
 from fleetbeat.sources.tables import AppendTable
 from fleetbeat.streaming.settings import query_settings
 
+log = logging.getLogger(__name__)
+
 END_OF_TIME = "9999-12-01"
 
 BatchHandler = Callable[[DataFrame, str], object]
@@ -40,6 +43,7 @@ class StreamRunner:
         self._disorder_seconds = disorder_seconds
         self._settings = query_settings(spark, progress_dir, feed_rows)
         self._queries: list[StreamingQuery] = []
+        self._last_warned: dict[str, int] = {}
 
     def __enter__(self) -> "StreamRunner":
         return self
@@ -91,6 +95,16 @@ class StreamRunner:
         return AppendTable(self.spark, f"{self._progress_dir}/end_of_feed", "time timestamp")
 
     def _await_queries(self) -> None:
-        running = self._queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        """Wait for all queries in turn, briefly, so that a failure in any one is seen at once."""
+        while self._queries:
+            for query in list(self._queries):
+                if query.awaitTermination(1):
+                    self._queries.remove(query)
+                self._warn_of_refused_rows(query)
+
+    def _warn_of_refused_rows(self, query: StreamingQuery) -> None:
+        for progress in query.recentProgress:
+            refused = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if refused and progress.batchId > self._last_warned.get(query.id, -1):
+                self._last_warned[query.id] = progress.batchId
+                log.warning("%d groups of pings came after their window had closed", refused)

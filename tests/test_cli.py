@@ -28,6 +28,12 @@ def test_list_describes_every_query(run, capsys):
         ("replay-dashboard", {"archive": "gps_archive.parquet"}, {"fleet_size": 9}, "dashboard"),
         ("export-dashboards", {"writes": "indicator_writes.parquet"}, {}, ""),
         ("export-map", {"writes": "position_writes.parquet"}, {}, ""),
+        (
+            "backtest",
+            {"pings": "pings.parquet"},
+            {"model": "line-inference", "split": "2022-05-08"},
+            "metrics",
+        ),
         (
             "snapshot-dashboard",
             {"archive": "gps_archive.parquet"},
@@ -60,6 +66,15 @@ def test_a_backfill_flows_through_the_monitor_into_the_alert_history(run, spark,
     assert alert_count == spark.read.parquet(str(history)).count() > 0
 
 
+def test_landed_pings_feed_a_single_streaming_job(run, spark, odd_dir, tmp_path):
+    folders = {"out": tmp_path, "progress": tmp_path / "progress"}
+    run("land-pings", source=f"{odd_dir}/ping_messages.parquet", **folders)
+    run("stream", "--final", job="online-sessions", pings=tmp_path / "pings", **folders)
+    sessions = spark.read.parquet(str(tmp_path / "online_sessions"))
+    ping_count = spark.read.parquet(str(tmp_path / "pings")).count()
+    assert sessions.selectExpr("sum(ping_count)").first()[0] == ping_count
+
+
 def test_merging_a_topic_twice_adds_its_alerts_once(run, spark, odd_dir, tmp_path):
     messages, history, counts = f"{odd_dir}/alert_messages.parquet", tmp_path / "history", []
     for _ in range(2):

@@ -16,7 +16,8 @@ from fleetbeat.plans.reuse import materialize
 from fleetbeat.queries import models, sql
 from fleetbeat.queries.periods import HOLDOUT_START
 from fleetbeat.sources.inputs import read_input
-from tests.support import assert_same_rows, at, ping, ping_frame, run_sql, stored_files, tuples
+from fleetbeat.sources.tables import read_published
+from tests.support import assert_same_rows, at, ping, ping_frame, run_sql, tuples
 
 NOON = f"{HOLDOUT_START} 12:00:00"
 
@@ -35,7 +36,9 @@ def test_speed_forecasts_beat_the_mean_and_ignore_the_future(pings, tmp_path):
     error = mean_error(result.predictions, "actual_speed", F.col("predicted_speed"))
     assert error == pytest.approx(result.metrics["model_mae"])
     assert error < 0.7 * result.metrics["baseline_mae"]
-    assert stored_files(tmp_path / "model")
+    saved = read_published(pings.sparkSession, tmp_path / "model")
+    reloaded = speed_forecast.predict(speed_forecast.line_speeds(pings), saved)
+    assert_same_rows(reloaded.where(f"window_start >= '{HOLDOUT_START}'"), result.predictions)
 
     altered = pings.withColumn("speed", F.expr(f"IF(gps_time >= '{NOON}', speed * 2, speed)"))
     again = speed_forecast.backtest(altered.repartition(5), HOLDOUT_START, tmp_path)
@@ -44,19 +47,17 @@ def test_speed_forecasts_beat_the_mean_and_ignore_the_future(pings, tmp_path):
     assert first == second
 
 
-def test_ride_predictions_beat_the_median_and_ignore_the_outcome(pings, tmp_path):
-    all_rides = materialize(rides(pings))
-    result = ride_times.backtest(all_rides, HOLDOUT_START, tmp_path)
-    training = all_rides.where(f"arrived_at < '{HOLDOUT_START}'")
+def test_ride_predictions_beat_the_median_and_ignore_the_future(pings, tmp_path):
+    result = ride_times.backtest(pings, HOLDOUT_START, tmp_path)
+    training = rides(pings).where(f"arrived_at < '{HOLDOUT_START}'")
     median = training.agg(F.median("seconds")).first()[0]
     error = mean_error(result.predictions, "actual_seconds", F.col("predicted_seconds"))
     assert error < 0.7 * mean_error(result.predictions, "actual_seconds", median)
 
-    unknown = F.expr(f"IF(arrived_at < '{HOLDOUT_START}', seconds, 1)")
-    altered = all_rides.withColumn("seconds", unknown).repartition(5)
-    again = ride_times.backtest(altered, HOLDOUT_START, tmp_path)
-    first, second = (tuples(run.predictions.drop("actual_seconds")) for run in (result, again))
-    assert first == second
+    past = materialize(rides(pings.where(f"gps_time < '{HOLDOUT_START}'")).repartition(5))
+    departures = result.predictions.drop("actual_seconds", "predicted_seconds")
+    blind = ride_times.predict(departures, ride_times.train(past))
+    assert tuples(blind) == tuples(result.predictions.drop("actual_seconds"))
 
 
 def test_lines_are_recognized_without_looking_at_them(pings, tmp_path):
@@ -100,7 +101,7 @@ def test_models_without_any_history_still_answer(spark, tmp_path):
     visits = [ping(seq, seconds=10 * seq, station=str(seq)) for seq in range(20)]
     new, before = ping_frame(spark, visits), "2000-01-01"
     forecasts = speed_forecast.backtest(new, before, tmp_path / "speeds").predictions
-    durations = ride_times.backtest(rides(new), before, tmp_path / "rides").predictions
+    durations = ride_times.backtest(new, before, tmp_path / "rides").predictions
     lines = line_inference.backtest(new, before, tmp_path / "lines").predictions
     assert tuples(forecasts, "predicted_speed") == [(speed_forecast.DEFAULT_SPEED_KMH,)]
     assert set(tuples(durations, "predicted_seconds")) == {(ride_times.DEFAULT_SECONDS,)}

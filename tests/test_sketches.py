@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetbeat.operators import sketches
 from fleetbeat.queries import streams, traffic
 from fleetbeat.sources.inputs import read_input
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -55,6 +56,15 @@ def test_online_rollup_of_a_large_fleet(large_fleet):
     assert_estimates_are_close(estimates, exact_rollup(large_fleet))
 
 
+def test_resent_and_reordered_pings_leave_the_estimates_alone(large_fleet):
+    resent = large_fleet.unionByName(large_fleet).repartition(3)
+    first, second = (
+        sketches.roll_up_online(sketches.online_sketches(pings)).drop("ping_count")
+        for pings in (large_fleet.coalesce(1), resent)
+    )
+    assert_same_rows(first, second)
+
+
 def test_active_fleet_on_a_stream(spark, data_dir):
     windowed = read_input(spark, data_dir, "pings").withColumn("w", sketches.PAST_HOUR.column())
     exact = exact_counts(windowed, "w.start", "w.end")

@@ -13,8 +13,8 @@ from fleetbeat import schemas
 from fleetbeat.operators import dashboard
 from fleetbeat.operators.alerts import recent_alerts, speed_alerts
 from fleetbeat.operators.positions import latest_positions
-from fleetbeat.queries import sql
-from fleetbeat.sources.inputs import INPUT_SCHEMAS, stream_parquet
+from fleetbeat.queries import sql, streams
+from fleetbeat.sources.inputs import INPUT_SCHEMAS, read_input, stream_parquet
 from fleetbeat.sources.tables import AppendTable
 from fleetbeat.sources.topics import folder_topic
 from fleetbeat.streaming import alerts, indicators, landing, vehicles
@@ -187,6 +187,20 @@ def test_fast_clocks_do_not_shut_out_slow_ones(spark, tmp_path):
     assert tuples(tables.set_aside.read(), "vehicle_id") == [("lost",)]
 
 
+def test_pings_that_arrive_out_of_turn_are_not_refused_silently(spark, tmp_path, caplog):
+    job = Deployment(spark, tmp_path, indicators.publish_online_count)
+    job.deliver([ping(1, "101", 0), ping(2, "101", 3600)]).run()
+    assert "window had closed" not in caplog.text
+    tables = job.deliver([ping(3, "102", 1)]).run()
+    assert "window had closed" in caplog.text
+    assert tuples(tables.windows.read()) == [(at(0), at(60), 1)]
+
+
+def test_a_table_of_unordered_files_streams_completely(spark, odd_dir, tmp_path, expected):
+    read_input(spark, odd_dir, "pings").repartition(5).write.parquet(f"{tmp_path}/pings.parquet")
+    assert_same_rows(streams.stream_online_count(spark, tmp_path), expected("stream_online_count"))
+
+
 def test_a_session_continues_after_exactly_the_gap_in_a_later_run(spark, tmp_path):
     job = Deployment(spark, tmp_path, vehicles.publish_online_sessions)
     job.deliver([ping(1, "101", 0), ping(2, "102", 120)]).run()

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetbeat.session import is_local
+from fleetbeat.session import is_local, temporary_settings
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
@@ -37,12 +37,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached while a `with` block writes several outputs from them."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    """Keep rows cached while a `with` block writes several outputs from them.
+
+    They are read only a few times, so compressing them would cost more than it saves.
+    """
+    uncompressed = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+    with temporary_settings(rows.sparkSession, uncompressed):
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()
 
 
 def with_pinned_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -7,7 +7,8 @@ from fleetbeat.jobs import archive as jobs
 from fleetbeat.operators import alerts, archive
 from fleetbeat.plans.reuse import scratch_path
 from fleetbeat.queries.periods import PERIOD_END, PERIOD_START, SERVICE_DAY
-from fleetbeat.sources.exports import read_exports, unpack_exports
+from fleetbeat.sources.deliveries import unpack_exports
+from fleetbeat.sources.exports import read_exports
 from fleetbeat.sources.inputs import read_input, read_unparsed
 
 

@@ -147,5 +147,6 @@ def _run_to_end(job: Callable, spark: SparkSession, data_dir: str, table: str):
 
 def _windows(job: Callable, spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _run_to_end(job, spark, data_dir, "pings")
-    log.info("%d pings were set aside for their clock error", tables.set_aside.read().count())
+    if tables.set_aside:
+        log.info("%d pings were set aside for their clock error", tables.set_aside.read().count())
     return tables.windows.read()

@@ -1,17 +1,16 @@
-"""GPS history exports: CSV files whose column order and column set differ from file to file."""
+"""GPS history exports: CSV files whose column order and column set differ from file to file.
 
-import uuid
-from collections.abc import Iterator
-from functools import partial
-from urllib.parse import quote, unquote
+Spark binds CSV columns by position, so records are read that way and their cells are then looked
+up through their own file's header. Files are read line by line, which lets tasks share a large
+one. Only *irregular* files, in which a line is not simply a record, are read from the start.
+"""
+
+from urllib.parse import unquote
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetbeat.plans.reuse import broadcast_if_small
-from fleetbeat.plans.tasks import self_contained
 from fleetbeat.schemas import ARCHIVE_CELLS
 from fleetbeat.sources.inputs import literal
 
@@ -19,123 +18,91 @@ ENCODING = "GB18030"
 
 _HEADER_NAMES = [cell.upper() for cell in ARCHIVE_CELLS]
 _COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+_DOUBLED_QUOTES = {"escape": '"'}
 
 
 def read_exports(spark: SparkSession, folder: str, encoding: str = ENCODING) -> DataFrame:
     """One row per record of every file: `file_path`, `file_name` and the cells as raw text.
 
-    Spark binds CSV columns by position, so records are read that way and then looked up through
-    their own file's header. Absent columns and empty cells are null. Large files are split among
-    tasks, except those with line breaks inside quotes, which can only be read from the start.
-
-    As everywhere in Spark, names that start with `_` or `.` mark unfinished files, which are
-    skipped. This switches on the session setting that admits encodings beyond a short list.
+    Absent columns and empty cells are null. As everywhere in Spark, names that start with `_` or
+    `.` mark unfinished files, which are skipped. This switches on the session setting that admits
+    encodings beyond Spark's short list.
     """
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    layouts = broadcast_if_small(_file_layouts(spark, folder, encoding))
-    width, unsplittable = layouts.agg(
-        F.max(F.array_max("positions")), F.collect_list(F.expr("IF(multi_line, file_path, NULL)"))
+    lines = spark.read.text(literal(folder)).select(
+        "_metadata.file_path", "_metadata.file_block_start", "value"
+    )
+    layouts = broadcast_if_small(_file_layouts(lines, encoding))
+    width, irregular_paths = layouts.agg(
+        F.max(F.array_max("positions")), F.collect_list(F.expr("IF(irregular, file_path, NULL)"))
     ).first()
-    read = partial(_records, spark, width=width or 1, encoding=encoding)
-    records = read([folder], multi_line=False)
-    if unsplittable:
-        whole_files = read(list(map(unquote, unsplittable)), multi_line=True)
-        records = records.unionByName(whole_files.hint("rebalance"))
+    schema = ", ".join(f"cell_{index} string" for index in range(width or 1))
+
+    records = _records_by_line(lines.join(layouts, "file_path"), schema, encoding)
+    if irregular_paths:
+        others = _records_by_file(spark, irregular_paths, schema, encoding)
+        records = records.unionByName(others.join(layouts, "file_path").select(records.columns))
+    file_name = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS file_name"
     cells = [
         f"nullif(get(cells, positions[{index}] - 1), '') AS {cell}"
         for index, cell in enumerate(ARCHIVE_CELLS)
     ]
-    file_name = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))"
-    return (
-        records.join(layouts, "file_path", "left")
-        .where("read_as_multi_line = coalesce(multi_line, false)")
-        .selectExpr("file_path", f"{file_name} AS file_name", *cells)
-    )
-
-
-def unpack_exports(files: DataFrame, folder: str) -> str:
-    """Have executors write rows of `file_name` and `file_bytes` as files. Returns the folder."""
-    file_system, path = FileSystem.from_uri(_arrow_uri(folder))
-    file_system.create_dir(path)
-    write = partial(_write_files, file_system, path)
-    files.select("file_name", "file_bytes").mapInArrow(write, "file_name string").count()
-    return folder
+    return records.selectExpr("file_path", file_name, *cells)
 
 
-def _file_layouts(spark: SparkSession, folder: str, encoding: str) -> DataFrame:
-    """Per file: the `positions` of the known cells, 0 if absent, and whether it is `multi_line`.
+def _file_layouts(lines: DataFrame, encoding: str) -> DataFrame:
+    """Per file: its `header`, the known cells' `positions` (0 if absent) and if it is `irregular`.
 
-    Lines are searched undecoded: quotes and column names are the same bytes as in ASCII.
+    It is regular if no line ends inside quotes and exactly one line names known columns. Lines
+    are searched undecoded: quotes and column names are the same bytes as in ASCII.
     """
     line = F.col("value")
-    in_first_block = F.col("_metadata.file_block_start") == 0
-    lines = spark.read.text(literal(folder)).select(
-        "_metadata.file_path",
-        line.cast("binary").alias("line"),
-        F.monotonically_increasing_id().alias("line_no"),
-        (in_first_block & line.rlike("|".join(_HEADER_NAMES))).alias("names_columns"),
-        (line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)).alias("open_quote"),
-    )
+    header = F.when(line.rlike("|".join(_HEADER_NAMES)), line.cast("binary")).alias("header")
+    ends_in_quotes = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
     files = (
-        lines.where("names_columns OR open_quote")
+        lines.withColumn("line_no", F.monotonically_increasing_id())
+        .groupBy("file_path", header)
+        .agg(
+            F.count("*").alias("copies"),
+            F.bool_or(ends_in_quotes).alias("open_quote"),
+            F.expr("min(IF(file_block_start = 0, line_no, NULL))").alias("line_no"),
+        )
         .groupBy("file_path")
         .agg(
-            F.min_by("line", F.expr("IF(names_columns, line_no, NULL)")).alias("header"),
-            F.bool_or("open_quote").alias("multi_line"),
+            F.expr("min_by(header, line_no) FILTER (WHERE header IS NOT NULL)").alias("header"),
+            F.expr("sum(IF(header IS NULL, 0, copies)) != 1 OR any(open_quote)").alias("irregular"),
         )
     )
     names = F.split(F.decode("header", encoding), _COMMA_OUTSIDE_QUOTES)
     names = F.transform(names, lambda name: F.btrim(name, F.lit('"\N{BYTE ORDER MARK}')))
     positions = F.array([F.array_position(names, name).cast("int") for name in _HEADER_NAMES])
-    return files.select("file_path", "multi_line", positions.alias("positions"))
+    return files.withColumn("positions", positions)
 
 
-def _records(
-    spark: SparkSession, paths: list[str], width: int, encoding: str, multi_line: bool
-) -> DataFrame:
-    columns = [f"cell_{index}" for index in range(width)]
-    records = spark.read.csv(
-        [literal(path) for path in paths],
-        schema=", ".join(f"{name} string" for name in columns),
+def _records_by_line(lines: DataFrame, schema: str, encoding: str) -> DataFrame:
+    line = F.col("value").cast("binary")
+    record = F.from_csv(F.decode(line, encoding), schema, _DOUBLED_QUOTES)
+    return (
+        lines.where("NOT irregular AND value != '' AND binary(value) != header")
+        .withColumn("record", record)
+        .selectExpr("file_path", "positions", "array(record.*) AS cells")
+    )
+
+
+def _records_by_file(spark: SparkSession, uris: list[str], schema: str, encoding: str) -> DataFrame:
+    """CRLF line ends are finished by hand; the parser would also rewrite those inside cells."""
+    records = spark.read.options(**_DOUBLED_QUOTES).csv(
+        [literal(unquote(uri)) for uri in uris],
+        schema=schema,
         header=True,
         encoding=encoding,
-        escape='"',
-        multiLine=multi_line,
-        lineSep="\n" if multi_line else None,
+        multiLine=True,
+        lineSep="\n",
     )
-    records = records.select(
-        "_metadata.file_path",
-        F.lit(multi_line).alias("read_as_multi_line"),
-        F.array(columns).alias("cells"),
+    empty_line = F.col("cells")[0].isNotNull() & (F.array_compact("cells") == F.array(F.lit("\r")))
+    return (
+        records.select("_metadata.file_path", F.array(records.columns).alias("cells"))
+        .hint("rebalance")
+        .where(~empty_line)
+        .withColumn("cells", F.transform("cells", lambda cell: F.regexp_replace(cell, r"\r\z", "")))
     )
-    return _without_carriage_returns(records) if multi_line else records
-
-
-def _without_carriage_returns(records: DataFrame) -> DataFrame:
-    """Finish CRLF line ends by hand. Left to the parser, it would also rewrite those in cells."""
-    empty_line = F.array_compact("cells") == F.array(F.lit("\r"))
-    cells = F.transform("cells", lambda cell: F.regexp_replace(cell, r"\r\z", ""))
-    return records.where(~empty_line | F.col("cells")[0].isNull()).withColumn("cells", cells)
-
-
-def _arrow_uri(folder: str) -> str:
-    """Hadoop's spelling of a location in the form that Arrow expects."""
-    if folder.startswith("/"):
-        folder = f"file:{folder}"
-    return quote(folder.replace("s3a://", "s3://", 1), safe="/:@")
-
-
-@self_contained
-def _write_files(
-    file_system: FileSystem, folder: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"], strict=True):
-            if "/" in name or name in ("", ".", ".."):
-                raise ValueError(f"not a plain file name: {name!r}")
-            # Renamed into place, so a repeated task never exposes a half-written file.
-            staged = f"{folder}/_staged-{uuid.uuid4().hex}"
-            with file_system.open_output_stream(staged) as stream:
-                stream.write(content.as_buffer())
-            file_system.move(staged, f"{folder}/{name}")
-        yield batch.select(["file_name"])

@@ -19,10 +19,10 @@ from fleetbeat.streaming.runner import StreamRunner
 
 @dataclass(frozen=True)
 class WindowTables:
-    """The completed `windows`, and the pings `set_aside` because their clock was too far off."""
+    """The completed `windows` and, if they are on GPS time, the pings `set_aside` as mistimed."""
 
     windows: AppendTable
-    set_aside: AppendTable
+    set_aside: AppendTable | None
 
 
 def publish_online_count(
@@ -140,12 +140,12 @@ def _publish(
     arrival. A clock that runs ahead can thus not close windows early, and what counts doesn't
     depend on batch boundaries. Windows on arrival time take every ping.
     """
-    timing = pings.select("seq", "vehicle_id", "gps_time", "ingest_time")
-    set_aside = AppendTable(runner.spark, f"{out_dir}/{name}_set_aside", timing.schema)
-    delay_seconds = 0
+    set_aside, delay_seconds = None, 0
     if windows.time_column == "gps_time":
         clock_error = F.abs(seconds_between(F.col("gps_time"), F.col("ingest_time")))
         on_time = clock_error <= MAX_DELAY_SECONDS
+        timing = pings.select("seq", "vehicle_id", "gps_time", "ingest_time")
+        set_aside = AppendTable(runner.spark, f"{out_dir}/{name}_set_aside", timing.schema)
         runner.start(f"{name}_set_aside", timing.where(~on_time), set_aside.append)
         pings, delay_seconds = pings.where(on_time), 2 * MAX_DELAY_SECONDS
 

@@ -14,7 +14,8 @@ from fleetbeat.operators import archive
 from fleetbeat.queries import archive as queries
 from fleetbeat.schemas import ARCHIVE_CELLS
 from fleetbeat.session import temporary_settings
-from fleetbeat.sources.exports import read_exports, unpack_exports
+from fleetbeat.sources.deliveries import unpack_exports
+from fleetbeat.sources.exports import read_exports
 from fleetbeat.sources.inputs import read_input
 from tests.support import assert_same_rows, frame, stored_files, tuples
 

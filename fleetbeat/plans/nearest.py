@@ -5,6 +5,7 @@ care. Where many sites crowd a cell, a search with a smaller radius runs first a
 probes that have a close neighbour; only the few isolated ones are then compared with the crowd.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ RADIUS_SHRINK = 8
 FINEST_RADIUS_M = 0.01
 CELL_WIDTH_IN_RADII = 4
 
+# Cheap tests look this much farther than the radius, so that floating point can't lose a pair.
+_SLACK = 1.001
 _UNIT_VECTOR = {
     "_x": "cos(radians({lat})) * cos(radians({lng}))",
     "_y": "cos(radians({lat})) * sin(radians({lng}))",
@@ -62,15 +65,18 @@ def _closest(
     probes: DataFrame, sites: DataFrame, cell: list[str], radius_m: float, eligible: Column | None
 ) -> DataFrame:
     distance = distance_m(*map(F.col, ["lng", "lat", "site_lng", "site_lat"]))
-    usable = F.col("distance_m") <= radius_m
+    band_degrees = math.degrees(_SLACK * radius_m / EARTH_RADIUS_M)
+    in_latitude_band = F.abs(F.col("lat") - F.col("site_lat")) <= band_degrees
+    conditions = [F.col(name) == F.col(f"site_{name}") for name in cell]
+    conditions += [in_latitude_band, distance <= radius_m]
     if eligible is not None:
-        usable &= eligible
+        conditions.append(eligible)
+    candidates = sites.withColumnsRenamed({name: f"site_{name}" for name in cell})
     identity = [name for name in probes.columns if name not in _UNIT_VECTOR]
     return (
-        probes.join(sites, cell, "left")
-        .withColumn("distance_m", distance)
+        probes.join(candidates, conditions, "left")
         .groupBy(*identity)
-        .agg(F.min(F.when(usable, F.struct("distance_m", "site"))).alias("_nearest"))
+        .agg(F.min(F.struct(distance.alias("distance_m"), "site")).alias("_nearest"))
         .select(*identity, "_nearest.site", "_nearest.distance_m")
     )
 
@@ -90,7 +96,7 @@ def _in_home_cell(probes: DataFrame, radius_m: float) -> DataFrame:
 
 def _in_cells_within_reach(sites: DataFrame, radius_m: float) -> DataFrame:
     """A copy of each site for every cell that its radius touches: 3.4 on average, at most 8."""
-    reach = 1.001 / CELL_WIDTH_IN_RADII
+    reach = _SLACK / CELL_WIDTH_IN_RADII
     for axis, value in _axes_in_cells("site_lng", "site_lat", radius_m).items():
         touched = f"sequence(floor({value} - {reach}D), floor({value} + {reach}D))"
         sites = sites.withColumn(axis, F.explode(F.expr(touched)))

@@ -5,6 +5,8 @@ up through their own file's header. Files are read line by line, which lets task
 one. Only *irregular* files, in which a line is not simply a record, are read from the start.
 """
 
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,12 +44,11 @@ def read_exports(spark: SparkSession, folder: str, encoding: str = ENCODING) ->
     if irregular_paths:
         others = _records_by_file(spark, irregular_paths, schema, encoding)
         records = records.unionByName(others.join(layouts, "file_path").select(records.columns))
-    file_name = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS file_name"
     cells = [
         f"nullif(get(cells, positions[{index}] - 1), '') AS {cell}"
         for index, cell in enumerate(ARCHIVE_CELLS)
     ]
-    return records.selectExpr("file_path", file_name, *cells)
+    return records.selectExpr("file_path", "file_name", *cells)
 
 
 def _file_layouts(lines: DataFrame, encoding: str) -> DataFrame:
@@ -57,7 +58,8 @@ def _file_layouts(lines: DataFrame, encoding: str) -> DataFrame:
     are searched undecoded: quotes and column names are the same bytes as in ASCII.
     """
     line = F.col("value")
-    header = F.when(line.rlike("|".join(_HEADER_NAMES)), line.cast("binary")).alias("header")
+    names_columns = reduce(or_, map(line.contains, _HEADER_NAMES))
+    header = F.when(names_columns, line.cast("binary")).alias("header")
     ends_in_quotes = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
     files = (
         lines.withColumn("line_no", F.monotonically_increasing_id())
@@ -76,7 +78,8 @@ def _file_layouts(lines: DataFrame, encoding: str) -> DataFrame:
     names = F.split(F.decode("header", encoding), _COMMA_OUTSIDE_QUOTES)
     names = F.transform(names, lambda name: F.btrim(name, F.lit('"\N{BYTE ORDER MARK}')))
     positions = F.array([F.array_position(names, name).cast("int") for name in _HEADER_NAMES])
-    return files.withColumn("positions", positions)
+    file_name = F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))")
+    return files.withColumns({"positions": positions, "file_name": file_name})
 
 
 def _records_by_line(lines: DataFrame, schema: str, encoding: str) -> DataFrame:
@@ -85,7 +88,7 @@ def _records_by_line(lines: DataFrame, schema: str, encoding: str) -> DataFrame:
     return (
         lines.where("NOT irregular AND value != '' AND binary(value) != header")
         .withColumn("record", record)
-        .selectExpr("file_path", "positions", "array(record.*) AS cells")
+        .selectExpr("file_path", "file_name", "positions", "array(record.*) AS cells")
     )
 
 

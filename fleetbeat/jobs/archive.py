@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetbeat import schemas
 from fleetbeat.functions.rules import FLEET_SIZE
 from fleetbeat.functions.times import Instant
 from fleetbeat.operators import archive, dashboard, feed, indicators, snapshots
@@ -53,17 +54,16 @@ def ingest_exports(
 
     Rows remember their file, and a file that a table already has rows from is not added again.
     """
-    with cached(archive.parse_archive(read_exports(spark, exports_dir))) as parsed:
+    pings = AppendTable(spark, table_path, schemas.INGESTED_PINGS, partition_by=["service_date"])
+    quarantine = AppendTable(spark, quarantine_path, schemas.REJECTED_RECORDS)
+    records = _of_new_files(read_exports(spark, exports_dir), pings)
+    with cached(archive.parse_archive(records)) as parsed:
+        bad = _of_new_files(archive.rejected_records(parsed), quarantine)
         good = archive.accepted_records(parsed).withColumn("service_date", F.to_date("gps_time"))
-        bad = archive.rejected_records(parsed)
-        tables = Ingestion(
-            pings=AppendTable(spark, table_path, good.schema, partition_by=["service_date"]),
-            quarantine=AppendTable(spark, quarantine_path, bad.schema),
-        )
-        # Exports are many and small; rebalancing turns them into few files of a good size.
-        tables.quarantine.append(_of_new_files(bad, tables.quarantine).hint("rebalance"))
-        tables.pings.append(_of_new_files(good, tables.pings).hint("rebalance", "service_date"))
-    return tables
+        # The pings go last, since they mark a file as done. Rebalancing avoids many small files.
+        quarantine.append(bad.hint("rebalance"))
+        pings.append(good.hint("rebalance", "service_date"))
+    return Ingestion(pings, quarantine)
 
 
 def backfill_topic(

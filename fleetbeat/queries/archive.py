@@ -22,8 +22,7 @@ def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = scratch_path(spark, "ingest")
     folder = _delivered_folder(spark, data_dir)
     tables = jobs.ingest_exports(spark, folder, f"{out_dir}/pings", f"{out_dir}/quarantine")
-    identity = ("file_name", "vehicle_id", "gps_time", "service_date")
-    return tables.pings.read().select(*identity, "lat", "lng", "speed", "line", "station")
+    return tables.pings.read().drop("file_path", "line_code")
 
 
 def normalize_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """The streaming jobs, each run over a stored table to its end. They return what the job stored."""
 
-import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -14,8 +13,6 @@ from fleetbeat.sources.topics import folder_topic
 from fleetbeat.streaming import alerts, indicators, landing, monitor, vehicles
 from fleetbeat.streaming.runner import StreamRunner
 
-log = logging.getLogger(__name__)
-
 
 def stream_ping_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ping topic decoded into a typed ping table."""
@@ -146,7 +143,4 @@ def _run_to_end(job: Callable, spark: SparkSession, data_dir: str, table: str):
 
 
 def _windows(job: Callable, spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = _run_to_end(job, spark, data_dir, "pings")
-    if tables.set_aside:
-        log.info("%d pings were set aside for their clock error", tables.set_aside.read().count())
-    return tables.windows.read()
+    return _run_to_end(job, spark, data_dir, "pings").windows.read()

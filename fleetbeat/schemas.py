@@ -23,9 +23,19 @@ ARCHIVE_CELLS = (
     "zhandianmingcheng",
     "jiashiyuan",
 )
-ARCHIVE = "row_no bigint, " + ", ".join(f"{cell} string" for cell in ARCHIVE_CELLS)
+_RAW_CELLS = ", ".join(f"{cell} string" for cell in ARCHIVE_CELLS)
+ARCHIVE = f"row_no bigint, {_RAW_CELLS}"
 ARCHIVE_FILES = "file_name string, file_bytes binary"
 
+# What ingestion makes of an export's good and bad records.
+INGESTED_PINGS = (
+    "file_path string, file_name string, vehicle_id string, gps_time timestamp, service_date date, "
+    "lat double, lng double, speed double, line string, line_code string, station string"
+)
+REJECTED_RECORDS = (
+    f"file_path string, file_name string, {_RAW_CELLS}, bad_columns array<string>, reason string"
+)
+
 # Alerts and map positions hold BD-09 coordinates.
 ALERT_HISTORY = (
     "plate string, speed double, alert_type string, alert_time timestamp, "

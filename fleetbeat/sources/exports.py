@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetbeat.plans.reuse import broadcast_if_small
 from fleetbeat.schemas import ARCHIVE_CELLS
-from fleetbeat.sources.inputs import literal
+from fleetbeat.sources.filesystem import literal
 
 ENCODING = "GB18030"
 

@@ -1,11 +1,17 @@
 """The few file operations that tables need, on whatever file system Spark is configured for."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """Escape a path so that Spark's readers don't take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 class Folder:
     """A folder whose subfolders appear whole or not at all.
 
@@ -24,11 +30,10 @@ class Folder:
         """Whether the folder is reached through the operating system, as a disk or NFS share is."""
         return self._files.getUri().getScheme() == "file"
 
-    def children(self, prefix: str) -> Iterator[str]:
-        """The names in the folder that start with a prefix, in no order."""
-        entries = self._files.listStatus(self._hadoop_path(self.path))
-        names = (entry.getPath().getName() for entry in entries)
-        return (name for name in names if name.startswith(prefix))
+    def children(self, pattern: str) -> Iterator[str]:
+        """The names in the folder that match a pattern such as `version=*`."""
+        matches = self._files.globStatus(self._hadoop_path(f"{literal(self.path)}/{pattern}"))
+        return (match.getPath().getName() for match in matches)
 
     def publish(self, name: str, write: Callable[[str], None]) -> bool:
         """Let `write` fill a hidden folder, then give it `name`. False if the name is taken."""

@@ -1,13 +1,12 @@
 """The telemetry tables of a data folder, each a Parquet file or folder named `<table>.parquet`."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetbeat import schemas
 from fleetbeat.plans.tasks import spread
 from fleetbeat.session import use_utc
+from fleetbeat.sources.filesystem import literal
 
 INPUT_SCHEMAS = {
     "pings": schemas.PINGS,
@@ -52,8 +51,3 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) ->
     # A stream refuses the path of a single file, but takes a pattern that matches it.
     pattern = f"{parent}{separator}{{{name.replace(',', '[,]')}}}"
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(pattern)
-
-
-def literal(path: str) -> str:
-    """Escape a path so that Spark's readers don't take it for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))

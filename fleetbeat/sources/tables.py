@@ -12,16 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetbeat.plans.ranking import last_per_group
-from fleetbeat.sources.filesystem import Folder
-from fleetbeat.sources.inputs import literal, read_parquet, stream_parquet
+from fleetbeat.sources.filesystem import Folder, literal
+from fleetbeat.sources.inputs import read_parquet, stream_parquet
 
 VERSIONS_KEPT = 10
 
 
-def _as_struct(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-
-
 class Sink(Protocol):
     def append(self, rows: DataFrame, batch: str | None = None) -> object:
         """Add rows. `batch` names them, for sinks that can recognize a retry."""
@@ -41,16 +37,19 @@ class AppendTable:
         self.schema = _as_struct(schema)
         self._folder = Folder(spark, path)
         self._partition_by = list(partition_by)
+        if any(self._folder.children("*.parquet")):
+            # Once batches lay beside them, Spark's readers would silently skip these files.
+            raise ValueError(f"move the files in {path} into a subfolder such as batch=initial")
 
     def append(self, rows: DataFrame, batch: str | None = None) -> str:
         """Add rows and return the batch's name. Repeating a name changes nothing."""
         batch = batch or uuid.uuid4().hex
-        writer = rows.to(self.schema).write.partitionBy(self._partition_by)
+        writer = _conformed(rows, self.schema).write.partitionBy(self._partition_by)
         self._folder.publish(f"batch={batch}", writer.parquet)
         return batch
 
     def has_batches(self) -> bool:
-        return any(self._folder.children("batch="))
+        return any(self._folder.children("batch=*"))
 
     def read(self, batch: str | None = None) -> DataFrame:
         """All rows, or those of one batch."""
@@ -95,13 +94,16 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The latest version; no rows before the first."""
-        latest = "/".join([self._folder.path, *self._versions()[-1:]])
-        return self.spark.read.load(literal(latest), self._format, self.schema)
+        versions = self._versions()
+        if not versions:
+            return self.spark.range(0).to(self.schema)
+        latest = literal(f"{self._folder.path}/{versions[-1]}")
+        return self.spark.read.load(latest, self._format, self.schema)
 
     def replace(self, rows: DataFrame, **write_options) -> None:
         versions = self._versions()
         number = int(versions[-1].removeprefix("version=")) + 1 if versions else 1
-        writer = rows.to(self.schema).write.format(self._format).options(**write_options)
+        writer = _conformed(rows, self.schema).write.format(self._format).options(**write_options)
         if not self._folder.publish(f"version={number:012d}", writer.save):
             raise RuntimeError(f"another job is writing {self._folder.path}")
         for version in versions[:-VERSIONS_KEPT]:
@@ -113,11 +115,10 @@ class VersionedTable:
         Batches can therefore be applied twice, or in any order, with the same result.
         """
         values = [name for name in self.schema.names if name not in keys]
-        merged = last_per_group(self.read().unionByName(rows), keys, order, values)
-        self.replace(merged)
+        self.replace(last_per_group(self.read().unionByName(rows), keys, order, values))
 
     def _versions(self) -> list[str]:
-        return sorted(self._folder.children("version="))
+        return sorted(self._folder.children("version=*"))
 
 
 def publish(rows: DataFrame, path: str, file_format: str = "parquet", **write_options) -> DataFrame:
@@ -129,7 +130,16 @@ def publish(rows: DataFrame, path: str, file_format: str = "parquet", **write_op
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The latest version of a Parquet table that `publish` stored, such as a saved model."""
-    versions = list(Folder(spark, path).children("version="))
+    versions = list(Folder(spark, path).children("version=*"))
     if not versions:
         raise FileNotFoundError(f"nothing has been published at {path}")
     return spark.read.parquet(literal(f"{path}/{max(versions)}"))
+
+
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+
+
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Selecting first makes a missing column an error; `to` alone would fill it with nulls."""
+    return rows.select(schema.names).to(schema)

@@ -1,5 +1,6 @@
 """Indicator tables that grow as pings stream in, built with the same operators as in batch."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -16,6 +17,8 @@ from fleetbeat.plans.reuse import broadcast_if_small
 from fleetbeat.sources.tables import AppendTable, VersionedTable
 from fleetbeat.streaming.runner import StreamRunner
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class WindowTables:
@@ -144,12 +147,23 @@ def _publish(
     if windows.time_column == "gps_time":
         clock_error = F.abs(seconds_between(F.col("gps_time"), F.col("ingest_time")))
         on_time = clock_error <= MAX_DELAY_SECONDS
-        timing = pings.select("seq", "vehicle_id", "gps_time", "ingest_time")
-        set_aside = AppendTable(runner.spark, f"{out_dir}/{name}_set_aside", timing.schema)
-        runner.start(f"{name}_set_aside", timing.where(~on_time), set_aside.append)
+        set_aside = _set_aside(runner, f"{name}_set_aside", pings.where(~on_time), out_dir)
         pings, delay_seconds = pings.where(on_time), 2 * MAX_DELAY_SECONDS
 
     completed = aggregate(runner.with_watermark(pings, windows.time_column, delay_seconds), windows)
     table = AppendTable(runner.spark, f"{out_dir}/{name}", finish(completed).schema)
     runner.start(name, completed, lambda rows, batch: table.append(finish(rows), batch))
     return WindowTables(table, set_aside)
+
+
+def _set_aside(runner: StreamRunner, name: str, pings: DataFrame, out_dir: str) -> AppendTable:
+    """Record which pings were left out of the windows, and log their number for each batch."""
+    timing = pings.select("seq", "vehicle_id", "gps_time", "ingest_time")
+    table = AppendTable(runner.spark, f"{out_dir}/{name}", timing.schema)
+
+    def record(rows: DataFrame, batch: str) -> None:
+        table.append(rows, batch)
+        log.info("%s: %d pings with a clock error", name, table.read(batch).count())
+
+    runner.start(name, timing, record)
+    return table

@@ -4,6 +4,7 @@ import json
 import random
 from collections import Counter
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +18,7 @@ from fleetbeat.session import temporary_settings
 from fleetbeat.sources.deliveries import unpack_exports
 from fleetbeat.sources.exports import read_exports
 from fleetbeat.sources.inputs import read_input
+from fleetbeat.sources.tables import AppendTable
 from tests.support import assert_same_rows, frame, stored_files, tuples
 
 HEADER = ",".join(ARCHIVE_CELLS).upper()
@@ -144,6 +146,21 @@ def test_ingestion_is_partitioned_complete_and_repeatable(spark, tmp_path):
     assert (grown.pings.read().count(), grown.quarantine.read().count()) == (8, 6)
 
 
+def test_ingestion_that_stops_between_its_two_tables_is_completed_by_a_rerun(spark, tmp_path):
+    folder = write_exports(tmp_path / "exports", {"a.csv": EXPORT})
+    targets = (str(tmp_path / "pings"), str(tmp_path / "quarantine"))
+    append = AppendTable.append
+
+    def append_then_stop(table, rows):
+        append(table, rows)
+        raise InterruptedError
+
+    with patch.object(AppendTable, "append", append_then_stop), pytest.raises(InterruptedError):
+        jobs.ingest_exports(spark, folder, *targets)
+    tables = jobs.ingest_exports(spark, folder, *targets)
+    assert (tables.pings.read().count(), tables.quarantine.read().count()) == (4, 3)
+
+
 def test_ingesting_the_sample_equals_reading_and_normalizing_it(spark, sample_dir):
     stored = queries.archive_ingest(spark, sample_dir).drop("service_date")
     normalized = archive.normalize_archive(queries.read_archive(spark, sample_dir))

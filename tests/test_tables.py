@@ -44,6 +44,15 @@ def test_files_of_a_killed_writer_are_never_read(spark, tmp_path):
     assert tuples(VersionedTable(spark, tmp_path, SCHEMA).read()) == []
 
 
+def test_an_existing_plain_table_is_not_hidden_by_new_batches(spark, tmp_path):
+    frame(spark, [("old", 1)], SCHEMA).write.parquet(str(tmp_path / "batch=initial"))
+    with pytest.raises(ValueError, match="batch=initial"):
+        AppendTable(spark, tmp_path / "batch=initial", SCHEMA)
+    table = AppendTable(spark, tmp_path, SCHEMA)
+    table.append(frame(spark, [("new", 2)], SCHEMA))
+    assert tuples(table.read()) == [("new", 2), ("old", 1)]
+
+
 def test_only_the_partitions_of_given_rows_are_read(spark, tmp_path):
     schema = "day date, seq bigint"
     rows = frame(spark, [(date(2022, 5, day), day) for day in (6, 7, 8)], schema)

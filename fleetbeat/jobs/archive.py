@@ -1,8 +1,6 @@
 """Jobs on the GPS history: loading exports, backfilling the topic and replaying past days."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,7 +13,7 @@ from fleetbeat.functions.times import Instant
 from fleetbeat.operators import archive, dashboard, feed, indicators, snapshots
 from fleetbeat.operators.messages import ping_payload
 from fleetbeat.operators.positions import paged_feature_collections
-from fleetbeat.plans.reuse import broadcast_if_small, cached
+from fleetbeat.plans.reuse import broadcast_if_small
 from fleetbeat.sources.exports import read_exports
 from fleetbeat.sources.tables import AppendTable, publish
 
@@ -56,13 +54,11 @@ def ingest_exports(
     """
     pings = AppendTable(spark, table_path, schemas.INGESTED_PINGS, partition_by=["service_date"])
     quarantine = AppendTable(spark, quarantine_path, schemas.REJECTED_RECORDS)
-    records = _of_new_files(read_exports(spark, exports_dir), pings)
-    with cached(archive.parse_archive(records)) as parsed:
-        bad = _of_new_files(archive.rejected_records(parsed), quarantine)
-        good = archive.accepted_records(parsed).withColumn("service_date", F.to_date("gps_time"))
-        # The pings go last, since they mark a file as done. Rebalancing avoids many small files.
-        quarantine.append(bad.hint("rebalance"))
-        pings.append(good.hint("rebalance", "service_date"))
+    good, bad = archive.split_archive(_of_new_files(read_exports(spark, exports_dir), pings))
+    dated = good.withColumn("service_date", F.to_date("gps_time"))
+    # The pings go last, since they mark a file as done. Rebalancing avoids many small files.
+    quarantine.append(_of_new_files(bad, quarantine).hint("rebalance"))
+    pings.append(dated.hint("rebalance", "service_date"))
     return Ingestion(pings, quarantine)
 
 
@@ -73,14 +69,14 @@ def backfill_topic(
 
     Beside its `payload`, each message has its `send_order` and the `row_no` that it came from.
     """
-    with _archive_pings(raw, f"{out_dir}/archive_quarantine") as pings:
-        ordered = feed.order_by_time(feed.time_slice(pings, start, end))
-        messages = ordered.select(
-            F.col("seq").alias("row_no"),
-            F.col("replay_position").alias("send_order"),
-            ping_payload().alias("payload"),
-        )
-        messages = publish(messages, f"{out_dir}/ping_topic")
+    pings = _archive_pings(raw, f"{out_dir}/archive_quarantine")
+    ordered = feed.order_by_time(feed.time_slice(pings, start, end))
+    messages = ordered.select(
+        F.col("seq").alias("row_no"),
+        F.col("replay_position").alias("send_order"),
+        ping_payload().alias("payload"),
+    )
+    messages = publish(messages, f"{out_dir}/ping_topic")
     profile = archive.archive_profile(raw, start, end).first()
     counts = (profile.total_rows, profile.selected_rows, messages.count())
     log.info("backfill: %d rows in all, %d in the period, %d sent", *counts)
@@ -89,13 +85,12 @@ def backfill_topic(
 
 def replay_dashboard(raw: DataFrame, out_dir: str, fleet_size: int = FLEET_SIZE) -> DataFrame:
     """Store the writes that the live job would have made, and return each minute's dashboard."""
-    with _archive_pings(raw, f"{out_dir}/archive_quarantine") as pings:
-        fleet = indicators.fleet_indicators(pings, fleet_size=fleet_size, order=feed.time_order())
-        lines = indicators.summarize_lines(indicators.line_activity(pings))
-        lines = indicators.top_line_lists(lines)
-        writes = dashboard.store_writes(fleet, ["online_count", "avg_speed", "status"])
-        writes = writes.unionByName(dashboard.store_writes(lines, ["top_lines"]))
-        history = publish(writes, f"{out_dir}/indicator_history")
+    pings = _archive_pings(raw, f"{out_dir}/archive_quarantine")
+    fleet = indicators.fleet_indicators(pings, fleet_size=fleet_size, order=feed.time_order())
+    lines = indicators.top_line_lists(indicators.summarize_lines(indicators.line_activity(pings)))
+    writes = dashboard.store_writes(fleet, ["online_count", "avg_speed", "status"])
+    writes = writes.unionByName(dashboard.store_writes(lines, ["top_lines"]))
+    history = publish(writes, f"{out_dir}/indicator_history")
     payloads = dashboard.visible_payloads(history, REPLAY_LIFETIME_SECONDS)
     return dashboard.assemble_dashboard(payloads, fleet_size).drop("latest_time")
 
@@ -110,10 +105,10 @@ def snapshot_dashboard(
 ) -> DataFrame:
     """Store and return the four indicators around every minute of one service day."""
     frames = snapshots.frame_grid(raw.sparkSession, f"{day} {first}", f"{day} {last}")
-    with _day_pings(raw, out_dir, day) as pings:
-        minutes = snapshots.frame_indicators(snapshots.in_frames(pings), frames, fleet_size)
-        minutes = minutes.withColumnRenamed("frame_time", "snapshot_time")
-        return publish(minutes, f"{out_dir}/snapshots/{day}")
+    pings = _day_pings(raw, out_dir, day)
+    minutes = snapshots.frame_indicators(snapshots.in_frames(pings), frames, fleet_size)
+    minutes = minutes.withColumnRenamed("frame_time", "snapshot_time")
+    return publish(minutes, f"{out_dir}/snapshots/{day}")
 
 
 def map_playback(
@@ -123,26 +118,25 @@ def map_playback(
 
     The frames are also stored as GeoJSON, one FeatureCollection per line of text.
     """
-    with _day_pings(raw, out_dir, day) as pings:
-        markers = snapshots.position_frames(pings, f"{day} {first}", f"{day} {last}")
-        markers = markers.withColumnRenamed("seq", "row_no").drop("gps_time")
-        markers = publish(markers, f"{out_dir}/playback/{day}")
+    pings = _day_pings(raw, out_dir, day)
+    markers = snapshots.position_frames(pings, f"{day} {first}", f"{day} {last}")
+    markers = markers.withColumnRenamed("seq", "row_no").drop("gps_time")
+    markers = publish(markers, f"{out_dir}/playback/{day}")
     frames = paged_feature_collections(markers, ["frame_time"])
     publish(frames.select(F.col("geojson").alias("value")), f"{out_dir}/frames/{day}", "text")
     return markers
 
 
-@contextmanager
 def _archive_pings(
     raw: DataFrame, quarantine_path: str, required: tuple[str, ...] = archive.STRICT
-) -> Iterator[DataFrame]:
-    """Parse the archive once, quarantine unusable rows and yield the rest, `row_no` as `seq`."""
-    with cached(archive.parse_archive(raw)) as parsed:
-        publish(archive.rejected_records(parsed, required), quarantine_path)
-        yield archive.accepted_records(parsed, required).withColumnRenamed("row_no", "seq")
+) -> DataFrame:
+    """Quarantine the archive's unusable rows and return the others, with `row_no` as `seq`."""
+    good, bad = archive.split_archive(raw, required)
+    publish(bad.hint("rebalance"), quarantine_path)
+    return good.withColumnRenamed("row_no", "seq")
 
 
-def _day_pings(raw: DataFrame, out_dir: str, day: date | str) -> AbstractContextManager[DataFrame]:
+def _day_pings(raw: DataFrame, out_dir: str, day: date | str) -> DataFrame:
     """One day's `_archive_pings`. A snapshot shows any vehicle that it can place in time."""
     records = archive.without_other_days(raw, day)
     return _archive_pings(records, f"{out_dir}/set_aside/{day}", archive.VEHICLE_AND_TIME)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetbeat.functions import parsing
 from fleetbeat.functions.rules import LINE_SUFFIX, UNKNOWN, or_unknown
 from fleetbeat.functions.times import Instant, in_period, instant
-from fleetbeat.plans.reuse import with_pinned_columns
+from fleetbeat.plans.reuse import materialize, with_pinned_columns
 from fleetbeat.schemas import ARCHIVE_CELLS
 
 UNITS_PER_DEGREE = 600_000.0
@@ -83,6 +83,15 @@ def rejected_records(parsed: DataFrame, required: tuple[str, ...] = STRICT) -> D
     )
 
 
+def split_archive(
+    raw: DataFrame, required: tuple[str, ...] = STRICT
+) -> tuple[DataFrame, DataFrame]:
+    """Parse the records once, now, and return the accepted and the rejected ones."""
+    only_of_rejects = {cell: F.when(_any_fault(required), F.col(cell)) for cell in ARCHIVE_CELLS}
+    parsed = materialize(parse_archive(raw).withColumns(only_of_rejects))
+    return accepted_records(parsed, required), rejected_records(parsed, required)
+
+
 def normalize_archive(raw: DataFrame) -> DataFrame:
     """Typed pings, strictly: a record with any unreadable required cell is left out."""
     return accepted_records(parse_archive(raw))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetbeat.functions.geo import distance_from, distance_m, is_located
 from fleetbeat.functions.rules import is_known
-from fleetbeat.functions.times import HOUR, MINUTE, seconds_between
+from fleetbeat.functions.times import HOUR, MINUTE, floor_time, seconds_between
 from fleetbeat.operators.feed import moving_pings
 from fleetbeat.operators.stations import SEGMENT, station_locations
 from fleetbeat.plans.periods import join_during
@@ -38,15 +38,17 @@ VISIT_ORDER = Series(keys=("vehicle_id",), order=("arrived_at", "first_seq"))
 def line_stops(visits: DataFrame) -> DataFrame:
     """The stations that each line serves regularly, and whether each `is_terminus`."""
     dwell = F.col("dwell_seconds")
+    # Counted once per vehicle and hour, or a unit that flickers between names would set the bar.
+    passes = F.count_distinct("vehicle_id", floor_time(F.col("arrived_at"), HOUR))
     usage = (
         visits.where(is_known(F.col("line")))
         .groupBy("line", "station")
-        .agg(F.count("*").alias("visits"), F.count_if(dwell >= LAYOVER_SECONDS).alias("layovers"))
+        .agg(passes.alias("passes"), F.count_if(dwell >= LAYOVER_SECONDS).alias("layovers"))
     )
     line = Window.partitionBy("line")
     layover_rank = F.row_number().over(line.orderBy(F.desc("layovers"), "station"))
     return (
-        usage.withColumn("share", F.col("visits") / F.max("visits").over(line))
+        usage.withColumn("share", F.col("passes") / F.max("passes").over(line))
         .where(F.col("share") >= MIN_STOP_SHARE)
         .withColumn("is_terminus", (layover_rank <= 2) & (F.col("layovers") > 0))
         .select("line", "station", "is_terminus")

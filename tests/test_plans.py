@@ -4,6 +4,7 @@ import heapq
 import math
 import random
 import statistics
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,3 +111,15 @@ def test_only_a_side_measured_as_small_is_broadcast(spark, monkeypatch, no_auto_
         monkeypatch.setattr(reuse, "BROADCAST_LIMIT_BYTES", limit)
         joined = spark.range(10).join(reuse.broadcast_if_small(side), "id")
         assert ("Broadcast" in physical_plan(joined)) == is_broadcast
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    spark = MagicMock(conf={})
+    spark.sparkContext.master = master
+    spark.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        reuse.shared_folder(spark)
+    spark.conf["spark.checkpoint.dir"] = "hdfs:///shared"
+    reuse.shared_folder(spark)
+    spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")

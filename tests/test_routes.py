@@ -38,6 +38,7 @@ def pings(spark):
     rows.append(dict(rows[LAYOVER + 20]))
     rows += drive("turns back", OUT[:35] + BACK[-35:])
     rows += drive("overnight", OUT[:35]) + drive("overnight", OUT[35:], start=40_000)
+    rows += [ping(0, "flickers", tick / 10, station="甲乙"[tick % 2]) for tick in range(600)]
     rows += drive("no line", shift, line="未知")
     return ping_frame(spark, [row | {"seq": seq} for seq, row in enumerate(rows)])
 

@@ -1,5 +1,5 @@
 from datetime import date
-from unittest.mock import patch
+from unittest.mock import MagicMock, patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetbeat.sources import tables
 from fleetbeat.sources.database import JdbcTable
 from fleetbeat.sources.tables import AppendTable, VersionedTable
-from fleetbeat.sources.topics import from_kafka_records
+from fleetbeat.sources.topics import KafkaTopic, from_kafka_records
 from tests.support import at, frame, tuples
 
 SCHEMA = "key string, seq bigint"
@@ -96,6 +96,18 @@ def test_kafka_records_are_ordered_by_time_across_partitions(spark):
     assert len({seq for seq, _, _ in messages}) == 4
 
 
+def test_a_kafka_subscription_passes_its_settings_to_the_connector():
+    spark = MagicMock()
+    KafkaTopic(spark, "broker:9092", "alerts", "earliest", {"minPartitions": "64"}).stream()
+    spark.readStream.format.assert_called_once_with("kafka")
+    assert spark.readStream.format().options.call_args.kwargs == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "alerts",
+        "startingOffsets": "earliest",
+        "minPartitions": "64",
+    }
+
+
 def test_the_database_sink_appends_over_few_connections(spark):
     with patch.object(DataFrameWriter, "jdbc") as write:
         JdbcTable("jdbc:example", "alerts", options={"batchsize": "500"}).append(spark.range(1))

@@ -17,9 +17,9 @@ from fleetbeat.llm.toxicity.terms import INSULTS, Terms
 FOLDS = 5
 # How many leading bytes of a term each lexicon matches; stems cover inflected forms.
 STEM_BYTES = {"term": None, "long_stem": 6, "short_stem": 4}
-# A term starts as if it had been seen in this many documents of average toxicity.
-PRIOR_DOCUMENTS = 10.0
-MIN_TOXIC_DOCUMENTS = 2
+# A key starts as if it had been used this often in documents of average toxicity.
+PRIOR_USES = 10.0
+MIN_TOXIC_USES = 2
 
 _TOXIC = [f"toxic_{fold}" for fold in range(FOLDS)]
 _CLEAN = [f"clean_{fold}" for fold in range(FOLDS)]
@@ -47,18 +47,21 @@ class Lexicon:
 
 
 def count_terms(sample: DataFrame) -> DataFrame:
-    """For keys seen in several toxic rows of (text, toxic, fold): documents by label and fold."""
+    """The uses of keys in rows of (text, toxic, fold), by label and fold, if several are toxic.
+
+    A document uses a term at most once, and a stem once for each of its forms.
+    """
     schema = "lexicon string, key long, " + ", ".join(f"{name} int" for name in _COUNTS)
     return (
         map_texts(sample, _count_slice, schema)
         .groupBy("lexicon", "key")
         .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        .where(sum(map(F.col, _TOXIC)) >= MIN_TOXIC_DOCUMENTS)
+        .where(sum(map(F.col, _TOXIC)) >= MIN_TOXIC_USES)
     )
 
 
 def strongest_terms(counts: DataFrame, name: str, toxic_share: float, size: int) -> Lexicon:
-    """The lexicon of the `size` keys whose documents are most often toxic."""
+    """The lexicon of the `size` keys whose uses are most often toxic."""
     share = _smoothed_share(sum(map(F.col, _TOXIC)), sum(map(F.col, _CLEAN)), toxic_share)
     telling = counts.where((F.col("lexicon") == name) & (share > toxic_share))
     rows = telling.orderBy(share.desc(), "key").limit(size).toArrow()
@@ -69,12 +72,12 @@ def strongest_terms(counts: DataFrame, name: str, toxic_share: float, size: int)
 
     toxic, clean = without_each_fold(_TOXIC), without_each_fold(_CLEAN)
     weights = logit(_smoothed_share(toxic, clean, toxic_share)) - logit(toxic_share)
-    weights[toxic < MIN_TOXIC_DOCUMENTS] = 0
+    weights[toxic < MIN_TOXIC_USES] = 0
     return Lexicon(rows["key"].to_numpy().view(np.uint64), weights.clip(min=0))
 
 
 def _smoothed_share(toxic, clean, toxic_share: float):
-    return (toxic + PRIOR_DOCUMENTS * toxic_share) / (toxic + clean + PRIOR_DOCUMENTS)
+    return (toxic + PRIOR_USES * toxic_share) / (toxic + clean + PRIOR_USES)
 
 
 def _count_slice(batch: pa.RecordBatch) -> Columns:
@@ -83,11 +86,10 @@ def _count_slice(batch: pa.RecordBatch) -> Columns:
     owners = terms.spans.owners()
     toxic, folds = batch["toxic"].to_numpy(), batch["fold"].to_numpy()
     explained = (toxic == 1) & (terms.spans.total(is_listed(terms.fingerprints, INSULTS)) > 0)
+    counted = ~explained[owners] & ~pd.Index(combine(terms.fingerprints, owners)).duplicated()
     names, distinct_keys, counts = [], [], []
     for name, stem_bytes in STEM_BYTES.items():
-        keys = terms.keys(stem_bytes)
-        counted = ~explained[owners] & ~pd.Index(combine(keys, owners)).duplicated()
-        codes, distinct = pd.factorize(keys[counted])
+        codes, distinct = pd.factorize(terms.keys(stem_bytes)[counted])
         cells = codes * len(_COUNTS) + (toxic * FOLDS + folds)[owners[counted]]
         names.append(pa.repeat(name, len(distinct)))
         distinct_keys.append(distinct.view(np.int64))

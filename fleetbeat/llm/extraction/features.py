@@ -26,13 +26,14 @@ def node_features(forest: Forest, marks: np.ndarray) -> np.ndarray:
     in_content = forest.inherited(is_content) & ~in_furniture
     content_elsewhere = (forest.subtree_sums(is_content)[root] > 0) & ~in_content
 
-    prose = _direct_prose(forest, plain) * ~in_furniture
+    prose = _direct_prose(forest, plain * ~in_furniture, blocks)
     rank = prose * (1 + has_headline)
     prose_share = rank / per_segment(rank, forest.bounds, np.maximum)[page].clip(min=1)
     is_densest = prose_share == 1
     above_densest = forest.subtree_sums(is_densest) > 0
     titled = above_densest & has_headline
     is_story = titled & (forest.child_sums(titled) == 0) & (forest.parent >= 0)
+    in_story, around_story = forest.inherited(is_story), forest.subtree_sums(is_story) > 0
     passed_densest = np.cumsum(is_densest)
     chars_before = np.cumsum(own_chars) - own_chars
     columns = [
@@ -54,7 +55,9 @@ def node_features(forest: Forest, marks: np.ndarray) -> np.ndarray:
         forest.inherited(is_densest),
         above_densest & ~is_densest,
         is_story,
-        forest.inherited(is_story),
+        in_story,
+        around_story & ~is_story,
+        around_story[root] & ~around_story & ~in_story,
         passed_densest > passed_densest[root],
         (chars_before - chars_before[root]) / chars[root].clip(min=1),
         forest.parent < 0,
@@ -62,7 +65,11 @@ def node_features(forest: Forest, marks: np.ndarray) -> np.ndarray:
     return np.stack(columns, axis=1, dtype=np.float32)
 
 
-def _direct_prose(forest: Forest, plain: np.ndarray) -> np.ndarray:
-    """The characters outside links in the paragraphs, headings and bare text of each container."""
-    is_prose = forest.kind <= Kind.HEADING
+def _direct_prose(forest: Forest, plain: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """The characters outside links in the paragraphs, headings and bare text of each container.
+
+    A container with nothing but one block of text is a paragraph in all but name.
+    """
+    only_text = (blocks == 1) & (forest.child_sums(forest.kind == Kind.TEXT) == 1)
+    is_prose = (forest.kind <= Kind.HEADING) | (only_text & (forest.kind == Kind.CONTAINER))
     return forest.child_sums(plain * is_prose) * ~is_prose

@@ -43,36 +43,45 @@ class _PageWriter:
         self._random = random
         self._main_blocks: list[str] = []
         self._uses_semantic_tags = random.random() < 0.5
+        self._paragraph_tag = random.choice(["p", "p", "p", "div"])
 
     def page(self) -> LabelledPage:
         column = self._article() + self._some(self._comments, self._related, self._advert)
         middle = [self._maybe_within("main", "content", column), self._some(self._sidebar)]
         self._random.shuffle(middle)
-        body = (
-            self._some(self._notice, self._header, self._menu, self._advert)
-            + self._maybe_within("div", self._random.choice(["row", "has-sidebar"]), "".join(middle))
-            + self._some(self._form, self._footer, self._notice)
-        )
+        top = self._some(self._notice, self._header, self._menu, self._advert)
+        bottom = self._some(self._form, self._footer, self._notice)
+        if self._random.random() < 0.2:
+            bottom += self._several(lambda: f"<tr><td>{self._words(4, 25)}.")
+            body = f"<table><tr><td>{top}<tr><td>{'<td>'.join(middle)}<tr><td>{bottom}</table>"
+        else:
+            name = self._random.choice(["row", "has-sidebar"])
+            body = top + self._maybe_within("div", name, "".join(middle)) + bottom
         return self._maybe_within("div", "page", body), "\n".join(self._main_blocks)
 
     def _article(self) -> str:
         headline = self._main("h1", 3, 12, "") if self._random.random() < 0.85 else ""
         parts = [self._paragraph] * 12 + [self._subheading, self._list, self._table, self._insert]
+        parts.append(self._bare_lines)
         count = self._random.choice([0, 1, 2, 4, 6, 10, 20])
-        body = self._main("p", 20, 120) + "".join(self._random.choice(parts)() for _ in range(count))
+        body = self._main(self._paragraph_tag, 20, 120)
+        body += "".join(self._random.choice(parts)() for _ in range(count))
         headline = self._maybe_within("header", "title", headline, chance=0.2)
         body = self._maybe_within("section", "text", body, chance=0.3)
         ending = self._some(self._related, self._comments, self._footer, chance=0.1)
         return self._element("article", "post", headline + body + ending)
 
     def _paragraph(self) -> str:
-        tag = self._random.choice(["p"] * 8 + ["blockquote", "pre"])
+        tag = self._random.choice([self._paragraph_tag] * 8 + ["blockquote", "pre"])
         if self._random.random() < 0.8:
             return self._main(tag, 1, self._random.choice([8, 40, 120]))
         before, link = self._words(3, 40), self._words(1, 4)
         self._main_blocks.append(f"{before} {link}.")
         return f"<{tag}>{before} <a>{link}</a>.</{tag}>"
 
+    def _bare_lines(self) -> str:
+        return self._several(lambda: self._main("span", 3, 60) + "<br>")
+
     def _subheading(self) -> str:
         return self._main("h2", 2, 8, "")
 
@@ -117,7 +126,7 @@ class _PageWriter:
             return self._maybe_within("div", "item", author + self._block("p", 3, 60), chance=0.8)
 
         heading = self._some(lambda: self._block("h3", 1, 3, ""))
-        return self._element("div", "comments", heading + self._several(comment, most=8))
+        return self._element("div", "comments", heading + self._several(comment, self._list_size()))
 
     def _footer(self) -> str:
         text = self._random.choice([self._words(4, 25) + ".", self._block("p", 4, 25)])
@@ -125,7 +134,7 @@ class _PageWriter:
 
     def _links(self, most_words: int) -> str:
         item = self._random.choice(["<li><a>{}</a></li>", "<a>{}</a> | "])
-        links = self._several(lambda: item.format(self._words(1, most_words)))
+        links = self._several(lambda: item.format(self._words(1, most_words)), self._list_size())
         return f"<ul>{links}</ul>" if item.startswith("<li>") else links
 
     def _element(self, tag: str, name: str, inner: str) -> str:
@@ -139,6 +148,10 @@ class _PageWriter:
     def _some(self, *writers, chance: float = 0.5) -> str:
         return "".join(write() for write in writers if self._random.random() < chance)
 
+    def _list_size(self) -> int:
+        """Some lists are long, or the model would take any long enough list for content."""
+        return 40 if self._random.random() < 0.1 else 5
+
     def _several(self, write, most: int = 5) -> str:
         return "".join(write() for _ in range(self._random.randint(1, most)))
 

@@ -4,6 +4,8 @@ The edge from a parent to a child has a potential for each pair of their labels,
 child's features. On a tree, one sum-product pass up and one down give exact marginals.
 """
 
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,44 +26,83 @@ class ContentModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(
-        cls, forest: Forest, features: np.ndarray, labels: np.ndarray, steps: int = 150
-    ) -> "ContentModel":
-        """Maximise the penalised likelihood of the labels, which is concave, with Adam.
+    def fit(cls, forest: Forest, features: np.ndarray, labels: np.ndarray) -> "ContentModel":
+        """Maximise the penalised likelihood of the labels, which is concave.
 
-        The gradient is the difference between observed and expected features of each kind of edge.
+        The gradient is the difference between expected and observed features of each kind of edge.
         """
         above = labels[forest.parent] & (forest.parent >= 0)
         observed = np.stack([~above & labels, above & ~labels, above & labels])
-        weights, momentum, spread = np.zeros((3, 3, features.shape[1]), np.float32)
-        for step in range(1, steps + 1):
-            surplus = observed - cls(weights).edge_marginals(forest, features)
-            gradient = surplus @ features - WEIGHT_PENALTY * weights
-            momentum += 0.1 * (gradient - momentum)
-            spread += 0.1 * (gradient**2 - spread)
-            weights += 0.4 * (1 - step / steps) * momentum / (np.sqrt(spread) + 1e-9)
-        return cls(weights)
+
+        def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            potentials = weights @ features.T
+            expected, log_partition = _sum_product(forest, potentials)
+            misfit = log_partition - potentials[observed].sum(dtype=float)
+            gradient = (expected - observed) @ features + WEIGHT_PENALTY * weights
+            return misfit + WEIGHT_PENALTY * np.vdot(weights, weights) / 2, gradient
+
+        return cls(_minimise(loss, np.zeros((3, features.shape[1]), features.dtype)))
 
     def marginals(self, forest: Forest, features: np.ndarray) -> np.ndarray:
         """The probability that each node is content."""
-        begins, _, continues = self.edge_marginals(forest, features)
+        (begins, _, continues), _ = _sum_product(forest, self.weights @ features.T)
         return begins + continues
 
-    def edge_marginals(self, forest: Forest, features: np.ndarray) -> np.ndarray:
-        """The probabilities that content begins, ends and continues on the edge to each node."""
-        begins, ends, continues = self.weights @ features.T
-
-        # Upward: `below` is the log-odds for content that a node receives from its children.
-        below = np.zeros_like(begins)
-        for level in reversed(forest.levels):
-            under_content = np.logaddexp(ends[level], continues[level] + below[level])
-            under_other = np.logaddexp(0, begins[level] + below[level])
-            np.add.at(below, forest.parent[level], under_content - under_other)
-
-        # Downward: given its parent's label, a node depends only on its own subtree.
-        if_other, if_content = sigmoid(begins + below), sigmoid(continues + below - ends)
-        above, own = np.zeros_like(below), if_other.copy()
-        for level in forest.levels:
-            above[level] = own[forest.parent[level]]
-            own[level] += above[level] * (if_content[level] - if_other[level])
-        return np.stack([(1 - above) * if_other, above * (1 - if_content), above * if_content])
+
+def _sum_product(forest: Forest, log_potentials: np.ndarray) -> tuple[np.ndarray, float]:
+    """How likely content is to begin, end and continue at each node, and the log normaliser."""
+    begins, ends, continues = log_potentials
+
+    # Upward: `below` is the log-odds for content that a node receives from its children.
+    below, log_partition = np.zeros_like(begins), 0.0
+    for level in reversed(forest.levels):
+        under_content = np.logaddexp(ends[level], continues[level] + below[level])
+        under_other = np.logaddexp(0, begins[level] + below[level])
+        np.add.at(below, forest.parent[level], under_content - under_other)
+        log_partition += under_other.sum(dtype=float)
+    log_partition += np.logaddexp(0, (begins + below)[forest.roots]).sum(dtype=float)
+
+    # Downward: given its parent's label, a node depends only on its own subtree.
+    if_other, if_content = sigmoid(begins + below), sigmoid(continues + below - ends)
+    above, own = np.zeros_like(below), if_other.copy()
+    for level in forest.levels:
+        above[level] = own[forest.parent[level]]
+        own[level] += above[level] * (if_content[level] - if_other[level])
+    edges = [(1 - above) * if_other, above * (1 - if_content), above * if_content]
+    return np.stack(edges), log_partition
+
+
+def _minimise(
+    loss: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    point: np.ndarray,
+    tolerance: float = 1e-4,
+) -> np.ndarray:
+    """L-BFGS with backtracking, until a step promises less than `tolerance` of the loss."""
+    value, gradient = loss(point)
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=30)
+    while True:
+        step = -_inverse_hessian_times(gradient, history)
+        while True:
+            promised = -np.vdot(gradient, step)
+            if promised <= tolerance * value:
+                return point
+            new_value, new_gradient = loss(point + step)
+            if new_value <= value - 1e-4 * promised:
+                break
+            step /= 2
+        history.append((step, new_gradient - gradient))
+        point, value, gradient = point + step, new_value, new_gradient
+
+
+def _inverse_hessian_times(gradient: np.ndarray, history: deque) -> np.ndarray:
+    if not history:
+        return gradient / (1 + np.linalg.norm(gradient))
+    result, shares = gradient.copy(), []
+    for step, change in reversed(history):
+        shares.append(np.vdot(step, result) / np.vdot(step, change))
+        result -= shares[-1] * change
+    step, change = history[-1]
+    result *= np.vdot(step, change) / np.vdot(change, change)
+    for step, change in history:
+        result += (shares.pop() - np.vdot(change, result) / np.vdot(step, change)) * step
+    return result

@@ -4,8 +4,12 @@ Spark's casts and JSON reader are too forgiving to validate with: they take `NaN
 numbers, a bare year for a time, and ignore whatever follows a JSON value.
 """
 
+import json
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 _SPACE = r"\p{IsWhite_Space}"
 # Comparing with this character spares all Chinese names a costlier pattern match.
@@ -78,14 +82,31 @@ def parse_time_before_dot(text: Column) -> Column:
 def parse_json(text: Column, schema: str) -> Column:
     """Text that is exactly one standard JSON value, read with the given DDL type.
 
-    The value is read as the first of two array elements, so anything after it breaks the array.
+    The value is read as the first of two array elements. The second holds a random number, so it
+    is missing if the text adds elements or closes the array itself.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    seal = 10**17 + secrets.randbelow(10**17)
+    sentinel = json.dumps(_holding(seal, DataType.fromDDL(schema)))
+    wrapped = F.concat(F.lit("["), text, F.lit(f",{sentinel}]"))
     pair = F.from_json(wrapped, f"array<{schema}>", _STANDARD_JSON)
-    intact = F.filter(F.array(pair), lambda elements: F.size(elements) == 2)
-    return F.get(F.get(intact, 0), 0)
+
+    def is_intact(elements: Column) -> Column:
+        return (F.size(elements) == 2) & F.get(elements, 1).cast("string").contains(str(seal))
+
+    return F.get(F.get(F.filter(F.array(pair), is_intact), 0), 0)
 
 
 def json_members(text: Column) -> Column:
     """The members of a JSON object as a map of texts, in which null differs from absent."""
     return parse_json(text, "map<string,string>")
+
+
+def _holding(number: int, data_type: DataType) -> object:
+    """The smallest JSON value of a type that has the number in it."""
+    if isinstance(data_type, ArrayType):
+        return [_holding(number, data_type.elementType)]
+    if isinstance(data_type, MapType):
+        return {"": _holding(number, data_type.valueType)}
+    if isinstance(data_type, StructType):
+        return {data_type[0].name: _holding(number, data_type[0].dataType)}
+    return number

@@ -1,5 +1,7 @@
 """Computing things once: checkpoints, caches, pinned columns and size-checked broadcasts."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -9,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetbeat.session import is_local, temporary_settings
+from fleetbeat.sources.filesystem import literal
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
@@ -20,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="fleetbeat-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -35,6 +38,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like `materialize`, as compressed Parquet, of which later steps read only what they need."""
+    path = scratch_path(rows.sparkSession, "staged")
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path)).select(rows.columns)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached while a `with` block writes several outputs from them.
@@ -69,3 +79,10 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     row_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
     size = rows.agg(F.sum(F.octet_length(row_text))).first()[0] or 0
     return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+
+
+def _temporary_folder() -> str:
+    """A new folder for a local session, removed when the process ends."""
+    path = tempfile.mkdtemp(prefix="fleetbeat-")
+    atexit.register(shutil.rmtree, path, ignore_errors=True)
+    return path

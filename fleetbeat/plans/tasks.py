@@ -2,9 +2,10 @@
 
 import sys
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -16,6 +17,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions at the same time, and raise a failure once all have ended."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        for outcome in [pool.submit(inheritable_thread_target(spark)(each)) for each in actions]:
+            outcome.result()
+
+
 def self_contained(function: Callable) -> Callable:
     """Have a function travel to executors as code, so they need not have this package installed.
 

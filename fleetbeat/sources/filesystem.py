@@ -1,8 +1,10 @@
 """The few file operations that tables need, on whatever file system Spark is configured for."""
 
 import re
+import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -20,11 +22,13 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path)
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._hadoop_path = self._apache.hadoop.fs.Path
         root = self._hadoop_path(self.path)
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self._files.mkdirs(root)
         self._published: set[str] = set()
+        self._unused_since: dict[str, float] = {}
 
     def is_mounted(self) -> bool:
         """Whether the folder is reached through the operating system, as a disk or NFS share is."""
@@ -32,9 +36,19 @@ class Folder:
 
     def children(self, pattern: str) -> Iterator[str]:
         """The names in the folder that match a pattern such as `version=*`."""
-        matches = self._files.globStatus(self._hadoop_path(f"{literal(self.path)}/{pattern}"))
+        name_filter = self._apache.hadoop.fs.GlobFilter(pattern)
+        matches = self._files.listStatus(self._hadoop_path(self.path), name_filter)
         return (match.getPath().getName() for match in matches)
 
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file, such as one in the hidden folder that `publish` hands out."""
+        with closing(self._files.create(self._hadoop_path(path))) as stream:
+            stream.write(text.encode())
+
     def publish(self, name: str, write: Callable[[str], None]) -> bool:
         """Let `write` fill a hidden folder, then give it `name`. False if the name is taken."""
         staged_name = f"_staged-{uuid.uuid4().hex}"
@@ -56,5 +70,13 @@ class Folder:
             self._files.delete(self._child(name), True)
             self._published.remove(name)
 
+    def retire_all_but(self, in_use: Collection[str], grace_seconds: float) -> None:
+        """Withdraw the subfolders that have been out of use for `grace_seconds`."""
+        now = time.monotonic()
+        for name in self._published.difference(in_use):
+            if now - self._unused_since.setdefault(name, now) >= grace_seconds:
+                self.withdraw(name)
+                del self._unused_since[name]
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -4,18 +4,24 @@ Every write goes to a new subfolder that becomes visible in one step, so readers
 of it and nothing that an earlier run stored is overwritten. A table takes one writer at a time.
 """
 
+import json
+import math
+import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetbeat.plans.ranking import last_per_group
+from fleetbeat.plans.reuse import cached
 from fleetbeat.sources.filesystem import Folder, literal
 from fleetbeat.sources.inputs import read_parquet, stream_parquet
 
-VERSIONS_KEPT = 10
+# A reader has this long to finish with a version after it was superseded.
+RETENTION_SECONDS = 900
 
 
 class Sink(Protocol):
@@ -51,17 +57,28 @@ class AppendTable:
     def has_batches(self) -> bool:
         return any(self._folder.children("batch=*"))
 
+    def batches(self) -> list[str]:
+        return sorted(name.removeprefix("batch=") for name in self._folder.children("batch=*"))
+
+    def withdraw(self, batch: str) -> None:
+        """Delete a batch if this very object appended it."""
+        self._folder.withdraw(f"batch={batch}")
+
     def read(self, batch: str | None = None) -> DataFrame:
         """All rows, or those of one batch."""
         path = self._folder.path if batch is None else f"{self._folder.path}/batch={batch}"
         return read_parquet(self.spark, path, self.schema).select(self.schema.names)
 
+    def read_batches(self, batches: Iterable[str]) -> DataFrame:
+        paths = [f"{self._folder.path}/batch={batch}" for batch in batches]
+        return _read_folders(self.spark, paths, self.schema)
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions, such as dates, that the given rows belong to."""
         stored = self.read()
         for name in self._partition_by:
-            values = [row[0] for row in rows.select(name).distinct().collect()]
-            stored = stored.where(stored[name].isin(values))
+            values = rows.select(F.collect_set(name)).scalar()
+            stored = stored.where(F.array_contains(values, F.col(name)))
         return stored
 
     def read_with_batch(self) -> DataFrame:
@@ -74,10 +91,58 @@ class AppendTable:
         return stream_parquet(self.spark, self._folder.path, self.schema)
 
 
+class RollingTable:
+    """A growing table whose newest batches can be followed as a stream at a steady cost.
+
+    Batches, named in ascending order, arrive in `<path>_recent`. `compact` gathers them into one
+    batch of the date-partitioned table at `path`, which no stream has to list.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, time_column: str):
+        self._recent = AppendTable(spark, f"{path}_recent", schema)
+        dated = StructType(list(self._recent.schema)).add("date", "date")
+        self._archive = AppendTable(spark, path, dated, ["date"])
+        self._date = F.to_date(time_column)
+        self._appended_at: dict[str, float] = {}
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        self._recent.append(rows, batch)
+        self._appended_at[batch] = time.time()
+
+    def waiting_batches(self) -> int:
+        """How many batches this object has appended and not yet compacted."""
+        return len(self._appended_at)
+
+    def stream(self) -> DataFrame:
+        return self._recent.stream()
+
+    def read(self) -> DataFrame:
+        recent = self._recent.read_batches(self._not_archived())
+        return self._archive.read().drop("date").unionByName(recent)
+
+    def compact(self, consumed_before: float = math.inf) -> None:
+        """Archive the batches appended before a Unix time until which all streams have read.
+
+        The archived batch takes the name of the last one in it, so none is ever archived twice.
+        """
+        waiting = self._not_archived()
+        batches = [name for name in waiting if self._appended_at.get(name, 0) < consumed_before]
+        if batches:
+            rows = self._recent.read_batches(batches).withColumn("date", self._date)
+            self._archive.append(rows.hint("rebalance", "date"), batches[-1])
+        for name in batches:
+            self._recent.withdraw(name)
+            self._appended_at.pop(name, None)
+
+    def _not_archived(self) -> list[str]:
+        archived_until = max(self._archive.batches(), default="")
+        return [name for name in self._recent.batches() if name > archived_until]
+
+
 class VersionedTable:
     """A table that is replaced as a whole; its content is the highest `<path>/version=<n>/`.
 
-    A long-running writer drops its own superseded versions once `VERSIONS_KEPT` newer ones exist.
+    A long-running writer drops its own versions `RETENTION_SECONDS` after they were superseded.
     """
 
     def __init__(
@@ -94,31 +159,83 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The latest version; no rows before the first."""
-        versions = self._versions()
-        if not versions:
+        if (version := _latest_version(self._folder)) is None:
             return self.spark.range(0).to(self.schema)
-        latest = literal(f"{self._folder.path}/{versions[-1]}")
+        latest = literal(f"{self._folder.path}/{version}")
         return self.spark.read.load(latest, self._format, self.schema)
 
     def replace(self, rows: DataFrame, **write_options) -> None:
-        versions = self._versions()
-        number = int(versions[-1].removeprefix("version=")) + 1 if versions else 1
+        version = _version_after(_latest_version(self._folder))
         writer = _conformed(rows, self.schema).write.format(self._format).options(**write_options)
-        if not self._folder.publish(f"version={number:012d}", writer.save):
+        if not self._folder.publish(version, writer.save):
             raise RuntimeError(f"another job is writing {self._folder.path}")
-        for version in versions[:-VERSIONS_KEPT]:
-            self._folder.withdraw(version)
+        self._folder.retire_all_but([version], RETENTION_SECONDS)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], order: str = "seq") -> None:
+        """Like `KeyedTable.upsert`, for a table so small that rewriting it costs nothing."""
+        values = [name for name in self.schema.names if name not in keys]
+        self.replace(last_per_group(self.read().unionByName(rows), keys, order, values))
+
+
+class KeyedTable:
+    """A table with one row per key, of which an update rewrites only the buckets that it touches.
+
+    `<path>/version=<n>/` holds those buckets and a manifest, which names for every bucket the
+    version with its present rows. `locality` is a hash of the keys unless a whole-number function
+    of them is given that keeps rows together which change together.
+    """
+
+    _MANIFEST = "_buckets.json"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        buckets: int = 16,
+        locality: Column | None = None,
+    ):
+        self.spark = spark
+        self.schema = _as_struct(schema)
+        self._folder = Folder(spark, path)
+        self._keys = list(keys)
+        self._bucket = F.pmod(F.hash(*keys) if locality is None else locality, F.lit(buckets))
+
+    def read(self) -> DataFrame:
+        return self._read(self._manifest(_latest_version(self._folder)))
+
+    def upsert(self, rows: DataFrame, order: str = "seq") -> None:
         """Keep for each key the stored or new row with the greatest `order`.
 
         Batches can therefore be applied twice, or in any order, with the same result.
         """
-        values = [name for name in self.schema.names if name not in keys]
-        self.replace(last_per_group(self.read().unionByName(rows), keys, order, values))
-
-    def _versions(self) -> list[str]:
-        return sorted(self._folder.children("version=*"))
+        latest = _latest_version(self._folder)
+        manifest, version = self._manifest(latest), _version_after(latest)
+        with cached(_conformed(rows, self.schema)) as new:
+            touched = {f"bucket={n}" for (n,) in new.select(self._bucket).distinct().collect()}
+            if not touched:
+                return
+            stored = self._read({name: manifest[name] for name in touched & manifest.keys()})
+            manifest |= dict.fromkeys(touched, version)
+            values = [name for name in self.schema.names if name not in self._keys]
+            merged = last_per_group(stored.unionByName(new), self._keys, order, values)
+            placed = merged.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+
+            def write(path: str) -> None:
+                placed.write.partitionBy("bucket").parquet(path)
+                self._folder.write_text(f"{path}/{self._MANIFEST}", json.dumps(manifest))
+
+            if not self._folder.publish(version, write):
+                raise RuntimeError(f"another job is writing {self._folder.path}")
+        self._folder.retire_all_but(manifest.values(), RETENTION_SECONDS)
+
+    def _manifest(self, version: str | None) -> dict[str, str]:
+        return json.loads(self._folder.read_text(f"{version}/{self._MANIFEST}")) if version else {}
+
+    def _read(self, manifest: dict[str, str]) -> DataFrame:
+        paths = [f"{self._folder.path}/{version}/{bucket}" for bucket, version in manifest.items()]
+        return _read_folders(self.spark, paths, self.schema)
 
 
 def publish(rows: DataFrame, path: str, file_format: str = "parquet", **write_options) -> DataFrame:
@@ -130,10 +247,23 @@ def publish(rows: DataFrame, path: str, file_format: str = "parquet", **write_op
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The latest version of a Parquet table that `publish` stored, such as a saved model."""
-    versions = list(Folder(spark, path).children("version=*"))
-    if not versions:
+    if (version := _latest_version(Folder(spark, path))) is None:
         raise FileNotFoundError(f"nothing has been published at {path}")
-    return spark.read.parquet(literal(f"{path}/{max(versions)}"))
+    return spark.read.parquet(literal(f"{path}/{version}"))
+
+
+def _latest_version(folder: Folder) -> str | None:
+    return max(folder.children("version=*"), default=None)
+
+
+def _version_after(version: str | None) -> str:
+    return f"version={int(version.removeprefix('version=')) + 1 if version else 1:012d}"
+
+
+def _read_folders(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    if not paths:
+        return spark.range(0).to(schema)
+    return spark.read.schema(schema).parquet(*map(literal, paths))
 
 
 def _as_struct(schema: StructType | str) -> StructType:

@@ -5,12 +5,15 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from fleetbeat.plans.reuse import materialize
+from fleetbeat.plans.series import Series, with_position
 from fleetbeat.schemas import TEXT_MESSAGES
 from fleetbeat.sources.tables import AppendTable, Sink
 
-_PARTITION_BITS = 9
-_OFFSET_BITS = 12
+_KAFKA_ORDER = Series(keys=(), order=("timestamp", "partition", "offset"))
 
 
 class Topic(Sink, Protocol):
@@ -38,7 +41,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        writer = rows.selectExpr("payload AS value").write.format("kafka")
+        writer = to_kafka_records(rows).write.format("kafka")
         writer.options(**self._connection(), topic=self.name).save()
 
     def stream(self) -> DataFrame:
@@ -51,13 +54,38 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Key messages by vehicle, and let one task send each vehicle's in order.
+
+    That is the only order which Kafka keeps: a key's messages all go to one of its partitions.
+    """
+    vehicle = F.coalesce(*(F.get_json_object("payload", f"$.{key}") for key in ("chehao", "plate")))
+    keyed = messages.withColumn("key", vehicle).repartition("key").sortWithinPartitions("seq")
+    return keyed.selectExpr("key", "payload AS value")
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Give Kafka records one arrival order across partitions: by time, partition and offset.
+    """Order Kafka records by their whole time, partition and offset, as a struct in `seq`.
 
-    `seq` is unique for up to 512 partitions of up to 4,096 messages per millisecond each.
+    A record arrives when the job reads it. Unlike the broker's time, that can't step back when
+    one partition lags behind the others.
     """
-    seq = (
-        f"shiftleft(unix_millis(timestamp), {_PARTITION_BITS + _OFFSET_BITS}) "
-        f"+ shiftleft(partition, {_OFFSET_BITS}) + (offset & {2**_OFFSET_BITS - 1})"
+    return records.select(
+        F.struct(*_KAFKA_ORDER.order).alias("seq"),
+        F.current_timestamp().alias("ingest_time"),
+        F.col("value").alias("payload"),
     )
-    return records.selectExpr(f"{seq} AS seq", "timestamp AS ingest_time", "value AS payload")
+
+
+def numbered(batch_messages: DataFrame) -> DataFrame:
+    """A micro-batch of any topic with the whole-number `seq` that tables store.
+
+    Kafka's messages are counted in their order from the batch's time in nanoseconds, so later
+    batches have higher numbers and a retried batch has the same.
+    """
+    if not isinstance(batch_messages.schema["seq"].dataType, StructType):
+        return batch_messages
+    places = materialize(batch_messages.select("seq.*", "ingest_time", "payload"))
+    seq = F.unix_micros("ingest_time") * 1000 + F.col("position")
+    counted = with_position(places, _KAFKA_ORDER, "position")
+    return counted.select(seq.alias("seq"), "ingest_time", "payload")

@@ -1,3 +1,5 @@
+import json
+import time
 from datetime import date
 from unittest.mock import MagicMock, patch
 
@@ -7,8 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetbeat.sources import tables
 from fleetbeat.sources.database import JdbcTable
-from fleetbeat.sources.tables import AppendTable, VersionedTable
-from fleetbeat.sources.topics import KafkaTopic, from_kafka_records
+from fleetbeat.sources.tables import AppendTable, KeyedTable, RollingTable, VersionedTable
+from fleetbeat.sources.topics import KafkaTopic, from_kafka_records, numbered, to_kafka_records
 from tests.support import at, frame, tuples
 
 SCHEMA = "key string, seq bigint"
@@ -72,28 +74,79 @@ def test_upserts_give_the_same_table_in_any_order_and_survive_failure(spark, tmp
 
 
 def test_a_writer_drops_only_its_own_old_versions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "VERSIONS_KEPT", 1)
+    monkeypatch.setattr(tables, "RETENTION_SECONDS", 0)
     (tmp_path / "_notes.txt").write_text("kept")
     rows = frame(spark, [("a", 1)], SCHEMA)
     VersionedTable(spark, tmp_path, SCHEMA).replace(rows)
     later_run = VersionedTable(spark, tmp_path, SCHEMA)
     for _ in range(4):
         later_run.replace(rows)
-    assert sorted(int(path.name[-2:]) for path in tmp_path.glob("version=*")) == [1, 4, 5]
+    assert sorted(int(path.name[-2:]) for path in tmp_path.glob("version=*")) == [1, 5]
     assert (tmp_path / "_notes.txt").exists()
 
 
-def test_kafka_records_are_ordered_by_time_across_partitions(spark):
+def test_a_slow_reader_keeps_its_version(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, SCHEMA)
+    table.replace(frame(spark, [("a", 1)], SCHEMA))
+    being_read = table.read()
+    for _ in range(12):
+        table.replace(frame(spark, [], SCHEMA))
+    assert tuples(being_read) == [("a", 1)]
+
+
+def test_a_keyed_table_rewrites_only_the_buckets_that_a_batch_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "RETENTION_SECONDS", 0)
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"], buckets=3, locality=F.ascii("key"))
+    first = frame(spark, [("a", 1), ("b", 2), ("d", 3)], SCHEMA)
+    second = frame(spark, [("a", 4)], SCHEMA)
+    for batch in (first, second, first.where("key = 'a'"), first.limit(0)):
+        table.upsert(batch)
+    with pytest.raises(Exception, match="executor lost"):
+        table.upsert(failing(second.repartition(2)))
+    assert tuples(table.read()) == [("a", 4), ("b", 2), ("d", 3)]
+    stored = sorted((path.parent.name[-1], path.name) for path in tmp_path.glob("*/bucket=*"))
+    assert stored == [("1", "bucket=1"), ("1", "bucket=2"), ("3", "bucket=1")]
+
+
+def test_a_rolling_table_archives_each_consumed_batch_once(spark, tmp_path):
+    schema = "seq bigint, time timestamp"
+    path, row = tmp_path / "events", frame(spark, [(1, at(0))], schema)
+    RollingTable(spark, path, schema, "time").append(row, "01")
+    table = RollingTable(spark, path, schema, "time")
+    table.append(row, "02")
+    consumed = time.time()
+    table.append(row, "03")
+    for _ in range(2):
+        table.compact(consumed)
+    assert sorted(path.name[-2:] for path in tmp_path.glob("events_recent/*")) == ["01", "03"]
+    assert [path.name for path in tmp_path.glob("events/*/date=*")] == ["date=2022-05-07"]
+    assert tuples(table.read()) == [(1, at(0))] * 3
+
+
+def test_kafka_records_are_ordered_by_time_partition_and_whole_offset(spark):
     in_arrival_order = [
-        (b"a", 0, 9_000_000_000, at(0)),
-        (b"b", 0, 9_000_000_001, at(0)),
-        (b"c", 511, 5, at(0)),
-        (b"d", 1, 0, at(0.001)),
+        (b"a", 0, 4095, at(0)),
+        (b"b", 0, 4096, at(0)),
+        (b"c", 0, 8191, at(0)),
+        (b"d", 0, 9_000_000_001, at(0)),
+        (b"e", 5000, 5, at(0)),
+        (b"f", 1, 0, at(0.001)),
     ]
     schema = "value binary, partition int, offset bigint, timestamp timestamp"
-    messages = tuples(from_kafka_records(frame(spark, in_arrival_order, schema)))
-    assert [payload for _, _, payload in messages] == [b"a", b"b", b"c", b"d"]
-    assert len({seq for seq, _, _ in messages}) == 4
+    messages = from_kafka_records(frame(spark, in_arrival_order[::-1], schema))
+    batch, next_batch = tuples(numbered(messages)), tuples(numbered(messages))
+    assert b"".join(payload for _, _, payload in batch) == b"abcdef"
+    assert len({seq for seq, _, _ in batch}) == 6 and batch[-1][0] < next_batch[0][0]
+
+
+def test_each_vehicle_is_sent_to_kafka_in_order_by_one_task(spark):
+    messages = spark.range(200).selectExpr(
+        "id AS seq", "to_json(struct(string(id % 7) AS chehao, id AS seq)) AS payload"
+    )
+    records = to_kafka_records(messages.repartition(5)).withColumn("task", F.spark_partition_id())
+    sent = records.toPandas().assign(seq=lambda rows: rows.value.map(json.loads).str["seq"])
+    for _, vehicle in sent.groupby("key"):
+        assert vehicle.task.nunique() == 1 and vehicle.seq.is_monotonic_increasing
 
 
 def test_a_kafka_subscription_passes_its_settings_to_the_connector():

@@ -42,11 +42,6 @@ class Series:
         return Window.partitionBy(*self.keys, PIECE).orderBy(*self.order)
 
 
-def split_series(rows: DataFrame, series: Series, min_piece_rows: int) -> DataFrame:
-    """Add the column `PIECE`, which never decreases along a series."""
-    return _split(rows, series, min_piece_rows)[0].select(*rows.columns, PIECE)
-
-
 def with_previous(rows: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
     """Add `previous`: a struct of the given columns of the row before; null for the first."""
     previous = F.lag(F.struct(*columns)).over(series.piece_window())

@@ -1,14 +1,15 @@
 """Douglas-Peucker simplification of many polylines at once, vectorized inside Spark tasks."""
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetbeat.plans.series import Series, split_series
+from fleetbeat.plans.reuse import broadcast_if_small, stage
+from fleetbeat.plans.series import Series
 from fleetbeat.plans.tasks import self_contained
 
 MAX_POINTS_IN_MEMORY = 200_000
@@ -17,35 +18,81 @@ MAX_POINTS_IN_MEMORY = 200_000
 def simplify_lines(points: DataFrame, lines: Series, tolerance: float) -> DataFrame:
     """The points to keep so that every other is within `tolerance` of the line through them.
 
-    `lng` and `lat` are treated as a plane. Only lines of around `MAX_POINTS_IN_MEMORY` points or
-    more are simplified in sections, which keeps the guarantee and costs two points per section.
+    `lng` and `lat` are treated as a plane. A line of over `MAX_POINTS_IN_MEMORY` points takes its
+    first splits as aggregates, until its spans fit a task. The result is the same either way.
     """
-    pieces = split_series(points, lines, MAX_POINTS_IN_MEMORY)
-    marked = pieces.withColumn("_starts_line", F.row_number().over(lines.piece_window()) == 1)
-    simplify = partial(_simplify_partition, tolerance, MAX_POINTS_IN_MEMORY)
-    return marked.mapInArrow(simplify, marked.schema).select(points.columns)
+    # A span is named by its line and the place at which it was split off; it shares that point.
+    place = F.struct(*lines.order, "lng", "lat")
+    span = F.struct(*lines.keys, F.when(F.lit(False), place).alias("start"))
+    spans = points.withColumns({"_place": place, "_span": span})
+    settled = []
+    while not (long := _long_spans(spans)).isEmpty():
+        settled.append(spans.join(long, "_span", "anti"))
+        spans = stage(_split_at_farthest(spans.join(long, "_span", "semi"), tolerance))
+
+    position = F.row_number().over(Window.partitionBy("_span").orderBy("_place"))
+    is_shared = F.col("_place").eqNullSafe(F.col("_span.start")).alias("_shared")
+    marked = reduce(DataFrame.unionByName, settled, spans).select(
+        *points.columns, (position == 1).alias("_starts_line"), is_shared
+    )
+    kept = marked.mapInArrow(partial(_simplify_partition, tolerance), marked.schema)
+    return kept.where("NOT _shared").select(points.columns)
+
+
+def _long_spans(spans: DataFrame) -> DataFrame:
+    sizes = spans.groupBy("_span").count()
+    return broadcast_if_small(sizes.where(F.col("count") > MAX_POINTS_IN_MEMORY).select("_span"))
+
+
+def _split_at_farthest(spans: DataFrame, tolerance: float) -> DataFrame:
+    """Halve each span at its point farthest from its chord, or if that is near, keep its ends."""
+    place, pivot = F.col("_place"), F.col("_pivot")
+    ends = spans.groupBy("_span").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+    chorded = spans.join(broadcast_if_small(ends), "_span")
+    farthest = F.min(F.struct((-_chord_distance()).alias("nearness"), place))
+    pivots = chorded.groupBy("_span").agg(
+        F.when(-farthest["nearness"] > tolerance, farthest["_place"]).alias("_pivot")
+    )
+    rows = chorded.join(broadcast_if_small(pivots), "_span")
+    second_half = F.col("_span").withField("start", pivot)
+    flat = rows.where(pivot.isNull() & ((place == F.col("_first")) | (place == F.col("_last"))))
+    return (
+        rows.where(place <= pivot)
+        .unionByName(rows.where(place >= pivot).withColumn("_span", second_half))
+        .unionByName(flat.dropDuplicates(["_span", "_place"]))
+        .select(spans.columns)
+    )
+
+
+def _chord_distance() -> Column:
+    """The same arithmetic as `_segment_distance`, so that both pick the same farthest point."""
+    along_x, along_y = (F.col("_last")[axis] - F.col("_first")[axis] for axis in ("lng", "lat"))
+    away_x, away_y = (F.col(axis) - F.col("_first")[axis] for axis in ("lng", "lat"))
+    share = F.try_divide(away_x * along_x + away_y * along_y, along_x * along_x + along_y * along_y)
+    share = F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+    off_x, off_y = away_x - share * along_x, away_y - share * along_y
+    return F.sqrt(off_x * off_x + off_y * off_y)
 
 
 @self_contained
 def _simplify_partition(
-    tolerance: float, max_points: int, batches: Iterator[pa.RecordBatch]
+    tolerance: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for points in _whole_lines(batches, max_points):
+    for points in _whole_lines(batches):
         x, y = points["lng"].to_numpy(), points["lat"].to_numpy()
         keep = _douglas_peucker(x, y, points["_starts_line"].to_numpy(), tolerance)
         yield from points.filter(keep).to_batches()
 
 
-def _whole_lines(batches: Iterator[pa.RecordBatch], max_points: int) -> Iterator[pa.Table]:
-    """Regroup batches so that a line is only divided once it has `max_points` points."""
+def _whole_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup batches so that no line is divided."""
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
         points = pa.Table.from_batches([*unfinished, batch])
         last_start = np.flatnonzero(points["_starts_line"].to_numpy()).max(initial=0)
-        ready = len(points) if len(points) - last_start >= max_points else last_start
-        if ready:
-            yield points.slice(0, ready)
-        unfinished = points.slice(ready).to_batches() if ready < len(points) else []
+        if last_start:
+            yield points.slice(0, last_start)
+        unfinished = points.slice(last_start).to_batches()
     if unfinished:
         yield pa.Table.from_batches(unfinished)
 
@@ -74,4 +121,4 @@ def _segment_distance(x, y, point: np.ndarray, start: np.ndarray, end: np.ndarra
     squared_length = along_x**2 + along_y**2
     share = (away_x * along_x + away_y * along_y) / np.where(squared_length > 0, squared_length, 1)
     share = share.clip(0, 1)
-    return np.hypot(away_x - share * along_x, away_y - share * along_y)
+    return np.sqrt((away_x - share * along_x) ** 2 + (away_y - share * along_y) ** 2)

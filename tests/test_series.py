@@ -88,6 +88,6 @@ def test_copies_of_one_report_are_spread_out(spark, ordered):
         "timestamp_seconds(IF(id < 100000, 0, id)) AS time",
         "id",
     )
-    pieces = series.split_series(flood, ordered, series.MIN_PIECE_ROWS)
+    pieces, _ = series._split(flood, ordered, series.MIN_PIECE_ROWS)
     sizes = pieces.groupBy("key", PIECE).count()
     assert sizes.agg(F.max("count")).first()[0] < row_count / 5

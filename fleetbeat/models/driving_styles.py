@@ -5,6 +5,7 @@ iteration starts from equal groups by mean speed, so the same pings always give
 and the result is never worse than that simple split.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -17,10 +18,12 @@ from fleetbeat.plans.reuse import materialize
 from fleetbeat.plans.series import Series, with_position
 from fleetbeat.sources.tables import publish
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("mean_speed", "overspeed_share", "low_speed_share")
 STYLE_COUNT = 3
 MIN_MOVING_PINGS = 20
-MAX_ITERATIONS = 50
+MAX_ITERATIONS = 300
 
 # Iteration ends once no centre moves by more than this many standard deviations.
 TOLERANCE = 0.005
@@ -59,14 +62,20 @@ def vehicle_features(pings: DataFrame, limits: SpeedLimits = DEFAULT_LIMITS) ->
     )
 
 
-def train(vehicles: DataFrame) -> DataFrame:
-    """One row: the features' `means` and `deviations`, the `centres` and each centre's style."""
+def train(vehicles: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+    """One row: the features' `means` and `deviations`, the `centres` and each centre's style.
+
+    `converged` says whether the centres came to rest within `max_iterations`.
+    """
     vehicle_count = vehicles.count()
     scaling = _fit_scaling(vehicles)
     points = vehicles.withColumn("point", scaling.point())
     ranked = with_position(points, Series(keys=(), order=("mean_speed", "vehicle_id")), "rank")
     equal_groups = F.expr(f"(rank - 1) * {STYLE_COUNT} DIV {max(vehicle_count, 1)}")
-    centres, means = _settle(points, list(_group_means(ranked, equal_groups).values()))
+    start = list(_group_means(ranked, equal_groups).values())
+    centres, means, converged = _settle(points, start, max_iterations)
+    if not converged:
+        log.warning("driving styles were still moving after %d iterations", max_iterations)
 
     slowest_first = sorted(means, key=means.get)
     model = Row(
@@ -74,10 +83,11 @@ def train(vehicles: DataFrame) -> DataFrame:
         deviations=scaling.deviations,
         centres=[centres[cluster] for cluster in means],
         styles=[slowest_first.index(cluster) for cluster in means],
+        converged=converged,
     )
     schema = (
         "means array<double>, deviations array<double>, "
-        "centres array<array<double>>, styles array<int>"
+        "centres array<array<double>>, styles array<int>, converged boolean"
     )
     return vehicles.sparkSession.createDataFrame([model], schema)
 
@@ -90,10 +100,12 @@ def predict(vehicles: DataFrame, model: DataFrame) -> DataFrame:
     return points.select(*vehicles.columns, style.alias("style"))
 
 
-def cluster_vehicles(pings: DataFrame, model_path: str) -> DataFrame:
+def cluster_vehicles(
+    pings: DataFrame, model_path: str, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Save a model of the fleet's driving styles and label every vehicle from the saved copy."""
     vehicles = materialize(vehicle_features(pings))
-    return predict(vehicles, publish(train(vehicles), model_path))
+    return predict(vehicles, publish(train(vehicles, max_iterations), model_path))
 
 
 def _fit_scaling(vehicles: DataFrame) -> Scaling:
@@ -104,17 +116,19 @@ def _fit_scaling(vehicles: DataFrame) -> Scaling:
     return Scaling(*vehicles.selectExpr(*arrays).first())
 
 
-def _settle(points: DataFrame, centres: list[Point]) -> tuple[list[Point], dict[int, Point]]:
-    """Lloyd's iteration. Returns the centres, and the mean of each one's vehicles if it has any."""
+def _settle(
+    points: DataFrame, centres: list[Point], max_iterations: int
+) -> tuple[list[Point], dict[int, Point], bool]:
+    """Lloyd's iteration: the centres, the mean of each one's vehicles, and whether it converged."""
     means = _group_means(points, _nearest(centres))
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(max_iterations):
         updated = list(means.values())
         if len(updated) < STYLE_COUNT:
             updated += _spare_point(points, centres)
         if len(means) == len(updated) == len(centres) and _shift(centres, updated) <= TOLERANCE:
-            break
+            return centres, means, True
         centres, means = updated, _group_means(points, _nearest(updated))
-    return centres, means
+    return centres, means, False
 
 
 def _group_means(points: DataFrame, group: Column) -> dict[int, Point]:

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetbeat.plans.reuse import materialize
+from fleetbeat.plans.reuse import broadcast_if_small, materialize
 
 # The columns whose combined value is one level of a term.
 Term = tuple[str, ...]
@@ -54,7 +54,7 @@ def fit_effects(
     parts = [constant_row(rows.sparkSession, MEAN, mean)]
     for term in terms:
         effect = (residual / (total_weight + shrinkage)).alias("effect")
-        effects = materialize(cells.groupBy(*term).agg(effect))
+        effects = broadcast_if_small(cells.groupBy(*term).agg(effect))
         unexplained = F.expr("_residual - effect * _weight")
         cells = cells.join(effects, list(term)).withColumn("_residual", unexplained).drop("effect")
         parts.append(effects.withColumn("term", F.lit(_label(term))))
@@ -64,10 +64,14 @@ def fit_effects(
 def with_prediction(
     rows: DataFrame, model: DataFrame, terms: Sequence[Term], name: str
 ) -> DataFrame:
-    """Add the model's estimate of the target as the column `name`."""
+    """Add the model's estimate of the target as the column `name`.
+
+    Each term is sized on its own, so one with few levels never shuffles the rows on those few keys.
+    """
     predicted = rows.withColumn(name, constant(model, MEAN))
     for term in terms:
-        effects = model.where(F.col("term") == _label(term)).select(*term, "effect")
+        levels = model.where(F.col("term") == _label(term))
+        effects = broadcast_if_small(levels.select(*term, "effect"))
         total = F.expr(f"{name} + coalesce(effect, 0)")
         predicted = predicted.join(effects, list(term), "left").withColumn(name, total)
         predicted = predicted.drop("effect")

@@ -12,6 +12,7 @@ from fleetbeat.functions.geo import grid_cell, is_located
 from fleetbeat.functions.rules import is_known
 from fleetbeat.functions.times import HOUR, Instant, floor_time, instant
 from fleetbeat.models.backtest import Backtest, record_backtest
+from fleetbeat.operators.stations import at_station
 from fleetbeat.plans.reuse import materialize
 from fleetbeat.sources.tables import publish
 
@@ -39,7 +40,7 @@ def vehicle_hours(pings: DataFrame) -> DataFrame:
 def visited_places(pings: DataFrame) -> DataFrame:
     """One row per case and `place`, a hash of a cell or of a station's name."""
     cell = F.xxhash64(*grid_cell(CELLS_PER_DEGREE).values())
-    station = F.when(is_known(F.col("station")), F.xxhash64("station"))
+    station = F.when(at_station(), F.xxhash64("station"))
     places = _hourly_fixes(pings).select(*CASE, F.explode(F.array(cell, station)).alias("place"))
     return places.where(F.col("place").isNotNull()).distinct()
 

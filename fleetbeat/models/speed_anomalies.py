@@ -22,11 +22,18 @@ from fleetbeat.sources.tables import publish
 CELLS_PER_DEGREE = 1000
 CELLS_PER_DISTRICT = 8
 THRESHOLD = 3.0
+DATE_FOLDS = 3
 
 _DISTRICT = ("district_x", "district_y")
 _STREET = ("cell_x", "cell_y")
-USUAL_TERMS = (("quarter_of_day",), _STREET, (*_DISTRICT, "hour_of_day"))
-VARIANCE_TERMS = (_STREET,)
+_FOLD = ("fold",)
+USUAL_TERMS = (
+    _FOLD,
+    (*_FOLD, "quarter_of_day"),
+    (*_FOLD, *_STREET),
+    (*_FOLD, *_DISTRICT, "hour_of_day"),
+)
+VARIANCE_TERMS = ((*_FOLD, *_STREET),)
 
 # Without history, roughly the fixed limits apply: 3 deviations around 37 km/h span 20 to 60.
 DEFAULT_ROOT_SPEED = 6.1
@@ -35,17 +42,23 @@ MIN_VARIANCE = 0.04
 PRIOR_PINGS = 20.0
 
 
-def train(pings: DataFrame) -> DataFrame:
-    """Fit both models, told apart by the column `part`. Impossible speeds are not learned."""
+def train(pings: DataFrame, folds: int = 1) -> DataFrame:
+    """Fit both models, told apart by the column `part`. Impossible speeds are not learned.
+
+    Dates take turns to belong to one of `folds`. If there are several, each fold's effects are
+    learned from the other folds' dates.
+    """
     ping_count = F.count("*")
+    taught = F.array_remove(F.lit(list(range(folds))), F.col("fold")) if folds > 1 else F.lit([0])
     cells = materialize(
-        _cases(pings.where(F.col("speed") <= rules.TOP_SPEED_KMH))
+        _cases(pings.where(F.col("speed") <= rules.TOP_SPEED_KMH), folds)
         .groupBy(effects.term_columns(USUAL_TERMS))
         .agg(
             ping_count.alias("pings"),
             (effects.repeatable_sum(F.sqrt("speed")) / ping_count).alias("root_speed"),
             (effects.repeatable_sum(F.col("speed")) / ping_count).alias("speed"),
         )
+        .withColumn("fold", F.explode(taught))
     )
     fit = partial(effects.fit_effects, weight=F.col("pings"), shrinkage=PRIOR_PINGS)
     usual = fit(cells, F.col("root_speed"), USUAL_TERMS, DEFAULT_ROOT_SPEED)
@@ -57,9 +70,11 @@ def train(pings: DataFrame) -> DataFrame:
     )
 
 
-def detect(pings: DataFrame, model: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def detect(
+    pings: DataFrame, model: DataFrame, threshold: float = THRESHOLD, folds: int = 1
+) -> DataFrame:
     """The moving pings whose `score`, in standard deviations from the usual, is too large."""
-    cases = _cases(pings)
+    cases = _cases(pings, folds)
     for part, terms in (("usual", USUAL_TERMS), ("variance", VARIANCE_TERMS)):
         cases = effects.with_prediction(cases, model.where(F.col("part") == part), terms, part)
     score = F.expr(f"(sqrt(speed) - usual) / sqrt(greatest(variance, {MIN_VARIANCE}))")
@@ -72,6 +87,11 @@ def detect(pings: DataFrame, model: DataFrame, threshold: float = THRESHOLD) ->
     return scored.where(F.abs("score") > threshold)
 
 
+def detect_on_all_dates(pings: DataFrame, model_path: str, folds: int = DATE_FOLDS) -> DataFrame:
+    """Judge the pings of every date by a saved model of other dates."""
+    return detect(pings, publish(train(pings, folds), model_path), folds=folds)
+
+
 def backtest(pings: DataFrame, split: Instant, out_dir: str) -> Backtest:
     """Save a model of the pings before `split` and judge the later ones by the saved copy."""
     held_out = F.col("gps_time") >= instant(split)
@@ -85,11 +105,12 @@ def backtest(pings: DataFrame, split: Instant, out_dir: str) -> Backtest:
     )
 
 
-def _cases(pings: DataFrame) -> DataFrame:
+def _cases(pings: DataFrame, folds: int = 1) -> DataFrame:
     districts = grid_cell(CELLS_PER_DEGREE // CELLS_PER_DISTRICT).values()
     features = {
         **grid_cell(CELLS_PER_DEGREE),
         **dict(zip(_DISTRICT, districts, strict=True)),
         **time_of_day("gps_time"),
+        "fold": F.pmod(F.unix_date(F.to_date("gps_time")), F.lit(folds)),
     }
     return moving_pings(pings).where(is_located()).withColumns(features)

@@ -39,6 +39,6 @@ def driving_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speed_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out pings whose speed is unusual for their place and time of day."""
-    pings, out_dir = read_input(spark, data_dir, "pings"), scratch_path(spark, "speed_anomalies")
-    return speed_anomalies.backtest(pings, HOLDOUT_START, out_dir).predictions
+    """The pings of any date whose speed is unusual for their place and time of day."""
+    pings = read_input(spark, data_dir, "pings")
+    return speed_anomalies.detect_on_all_dates(pings, scratch_path(spark, "speed_anomalies"))

@@ -6,18 +6,20 @@ from pyspark.sql import functions as F
 
 from fleetbeat.models import (
     driving_styles,
+    effects,
     line_inference,
     ride_times,
     speed_anomalies,
     speed_forecast,
 )
 from fleetbeat.operators.stations import rides
+from fleetbeat.plans import reuse
 from fleetbeat.plans.reuse import materialize
 from fleetbeat.queries import models, sql
 from fleetbeat.queries.periods import HOLDOUT_START
 from fleetbeat.sources.inputs import read_input
 from fleetbeat.sources.tables import read_published
-from tests.support import assert_same_rows, at, ping, ping_frame, run_sql, tuples
+from tests.support import assert_same_rows, at, physical_plan, ping, ping_frame, run_sql, tuples
 
 NOON = f"{HOLDOUT_START} 12:00:00"
 
@@ -173,9 +175,29 @@ def test_a_speed_is_judged_by_its_place_and_time_of_day(spark, tmp_path):
     assert tuples(result.predictions, "seq", "alert_type") == [(3, "超速"), (4, "低速"), (7, "超速")]
 
 
-def test_anomalies_are_rare_and_include_sensor_faults(spark, sample_dir):
-    pings = read_input(spark, sample_dir, "pings").where(f"gps_time >= '{HOLDOUT_START}'")
+def test_anomalies_are_rare_and_include_the_sensor_faults_of_every_date(spark, sample_dir):
+    pings = read_input(spark, sample_dir, "pings")
     flagged = set(tuples(models.speed_anomaly_detection(spark, sample_dir), "seq"))
     faults = set(tuples(pings.where("speed = 255 AND lat BETWEEN 1 AND 90 AND lng > 1"), "seq"))
     assert faults and faults <= flagged
     assert len(flagged) < 0.05 * pings.where("speed > 0").count()
+
+
+def test_a_small_term_of_a_large_model_shuffles_nothing(spark, monkeypatch, no_auto_broadcast):
+    monkeypatch.setattr(reuse, "BROADCAST_LIMIT_BYTES", 10_000)
+    rows = spark.range(5000).selectExpr("id AS place", "id % 24 AS hour_of_day")
+    terms = [("hour_of_day",), ("place",)]
+    model = effects.fit_effects(rows, F.col("hour_of_day"), terms, default=0)
+    plan = physical_plan(effects.with_prediction(rows, model, terms, "estimate"))
+    assert "hashpartitioning(place" in plan and "hashpartitioning(hour_of_day" not in plan
+
+
+def test_blank_stations_are_no_places(spark):
+    rows = [ping(seq, station=name) for seq, name in enumerate(["", " ", "\u3000", None, "未知"])]
+    assert line_inference.visited_places(ping_frame(spark, rows)).count() == 1
+
+
+def test_driving_styles_say_whether_they_converged(pings):
+    vehicles = materialize(driving_styles.vehicle_features(pings))
+    assert driving_styles.train(vehicles).first().converged
+    assert not driving_styles.train(vehicles, max_iterations=1).first().converged

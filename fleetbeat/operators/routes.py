@@ -1,12 +1,11 @@
 """Recovering the timetable's structure from tracks alone: termini, trips and route shapes.
 
-A line is taken to run back and forth between the two stops at which its buses lay over most
-often. Direction 0 leaves the terminus whose name sorts first. Lines for which two termini can't
-be found, such as loops, have no trips and no shape. `visits` are `stations.station_visits`;
-they are read more than once, so materialize or store them first.
+The order of a line's stops comes from all its rides, in `stop_order`. Its termini are the ends of
+that order, which for a loop are one stop. `visits` are `stations.station_visits`; they are read
+more than once, so materialize or store them first.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetbeat.functions.geo import distance_from, distance_m, is_located
@@ -14,18 +13,25 @@ from fleetbeat.functions.rules import is_known
 from fleetbeat.functions.times import HOUR, MINUTE, floor_time, seconds_between
 from fleetbeat.operators.feed import moving_pings
 from fleetbeat.operators.stations import SEGMENT, station_locations
+from fleetbeat.operators.stop_order import order_stops
 from fleetbeat.plans.periods import join_during
-from fleetbeat.plans.reuse import materialize
-from fleetbeat.plans.series import Series, collapse_runs, with_previous, with_running
+from fleetbeat.plans.reuse import broadcast_if_small, materialize
+from fleetbeat.plans.series import (
+    Measure,
+    Series,
+    collapse_runs,
+    with_next,
+    with_previous,
+    with_running,
+)
 
 LAYOVER_SECONDS = 120
 MAX_SILENCE_SECONDS = 1200
 
 # A station seen on fewer than this share of a line's passes is a stray or misspelled report.
 MIN_STOP_SHARE = 0.1
-# A stop belongs to a direction if at least this share of its trips are seen there.
-MIN_CALL_SHARE = 0.3
-FEW_TRIPS = 4
+# Buses lay over at a stop if they stay there that long on at least this share of their passes.
+MIN_LAYOVER_SHARE = 0.2
 
 SHAPE_SPACING_M = 75
 # A fix is off the road if going through it more than doubles the way between two stops.
@@ -36,43 +42,72 @@ VISIT_ORDER = Series(keys=("vehicle_id",), order=("arrived_at", "first_seq"))
 
 
 def line_stops(visits: DataFrame) -> DataFrame:
-    """The stations that each line serves regularly, and whether each `is_terminus`."""
+    """The stations that each line serves regularly, and whether each `is_layover`."""
     dwell = F.col("dwell_seconds")
-    # Counted once per vehicle and hour, or a unit that flickers between names would set the bar.
-    passes = F.count_distinct("vehicle_id", floor_time(F.col("arrived_at"), HOUR))
     usage = (
         visits.where(is_known(F.col("line")))
         .groupBy("line", "station")
-        .agg(passes.alias("passes"), F.count_if(dwell >= LAYOVER_SECONDS).alias("layovers"))
+        .agg(_passes().alias("passes"), F.count_if(dwell >= LAYOVER_SECONDS).alias("layovers"))
     )
     line = Window.partitionBy("line")
     layover_rank = F.row_number().over(line.orderBy(F.desc("layovers"), "station"))
+    is_usual = F.col("layovers") >= MIN_LAYOVER_SHARE * F.col("passes")
     return (
         usage.withColumn("share", F.col("passes") / F.max("passes").over(line))
         .where(F.col("share") >= MIN_STOP_SHARE)
-        .withColumn("is_terminus", (layover_rank <= 2) & (F.col("layovers") > 0))
-        .select("line", "station", "is_terminus")
+        .select("line", "station", ((layover_rank <= 2) & is_usual).alias("is_layover"))
     )
 
 
-def trips(visits: DataFrame) -> DataFrame:
-    """Every run of a vehicle from one terminus of its line to the other, by way of its stops.
+def stop_sequences(visits: DataFrame) -> DataFrame:
+    """The `stops` of each line and direction in the order of travel."""
+    stays = collapse_runs(
+        materialize(visits.join(line_stops(visits), ["line", "station"])),
+        VISIT_ORDER,
+        same=["line", "station", "is_layover"],
+        max_gap_seconds=MAX_SILENCE_SECONDS,
+        measures=_extent(),
+    )
+    stays = materialize(stays.select("*", "start.*").drop("start"))
+    seen = ["line", "station", "arrived_at", "left_at"]
+    around = with_next(materialize(with_previous(stays, VISIT_ORDER, seen)), VISIT_ORDER, seen)
+
+    def neighbour(side: str, left_at: str, arrived_at: str) -> Column:
+        is_close = seconds_between(F.col(left_at), F.col(arrived_at)) <= MAX_SILENCE_SECONDS
+        is_ride = F.expr(f"{side}.line = line AND {side}.station != station")
+        return F.when(is_close & is_ride, F.col(f"{side}.station"))
+
+    before = neighbour("previous", "previous.left_at", "arrived_at").alias("before")
+    after = neighbour("next", "left_at", "next.arrived_at").alias("after")
+    passages = around.groupBy("line", before, "station", after, "is_layover")
+    return order_stops(passages.agg(_passes().alias("passes")))
+
+
+def trips(visits: DataFrame, sequences: DataFrame | None = None) -> DataFrame:
+    """Every run of a vehicle from one terminus of its line to the other, or around a loop.
 
     `stop_count` leaves out the termini, and `layover_seconds` is the stay at the destination. A
-    run that falls silent for over `MAX_SILENCE_SECONDS`, turns back or changes line is no trip.
+    run that falls silent for over `MAX_SILENCE_SECONDS`, turns back or changes line is no trip. A
+    run around a loop has direction 0 and must call at half of the stops. Pass the materialized
+    `stop_sequences` if they are at hand.
     """
-    regular = visits.join(line_stops(visits), ["line", "station"])
+    sequences = materialize(stop_sequences(visits)) if sequences is None else sequences
+    longest = F.max_by("stops", F.struct(F.size("stops"), "direction")).alias("stops")
+    ends = broadcast_if_small(
+        sequences.groupBy("line")
+        .agg(longest)
+        .withColumn("ends", F.expr("array(stops[0], element_at(stops, -1))"))
+        .selectExpr("line", "ends", "IF(ends[0] = ends[1], size(stops) - 2, NULL) AS loop_stops")
+    )
+    regular = visits.join(line_stops(visits), ["line", "station"]).join(ends, "line")
+    terminus = F.expr("IF(array_contains(ends, station), station, NULL)")
     # A leg is a stay at one terminus, or a stretch of ordinary stops, for which that is null.
     legs = collapse_runs(
-        materialize(regular.withColumn("terminus", F.expr("IF(is_terminus, station, NULL)"))),
+        materialize(regular.withColumn("terminus", terminus)),
         VISIT_ORDER,
         same=["line", "terminus"],
         max_gap_seconds=MAX_SILENCE_SECONDS,
-        measures={
-            "start": (F.min, F.struct(*VISIT_ORDER.order)),
-            "left_at": (F.max, F.col("left_at")),
-            "stop_count": (F.sum, F.lit(1)),
-        },
+        measures={**_extent(), "stop_count": (F.sum, F.lit(1))},
     ).select("vehicle_id", "start.*", "left_at", "line", "terminus", "stop_count")
     leg = F.struct(*VISIT_ORDER.order, "left_at", "line", "terminus", "stop_count")
     stay = F.when(F.col("terminus").isNotNull(), leg)
@@ -85,7 +120,9 @@ def trips(visits: DataFrame) -> DataFrame:
         seconds_between(F.col("way.left_at"), arrived_at),
     )
     return (
-        legs.where("terminus != origin.terminus AND way.terminus IS NULL")
+        legs.join(ends, "line")
+        .where("terminus IS NOT NULL AND way.terminus IS NULL")
+        .where("terminus != origin.terminus OR 2 * way.stop_count >= loop_stops")
         .where("line = way.line AND line = origin.line")
         .where((longest_silence <= MAX_SILENCE_SECONDS) & (departed_at < arrived_at))
         .select(
@@ -103,81 +140,45 @@ def trips(visits: DataFrame) -> DataFrame:
     )
 
 
-def stop_sequences(visits: DataFrame, trips: DataFrame, locations: DataFrame) -> DataFrame:
-    """Each route's stops and their positions, numbered in `stop_no` in the order of travel.
-
-    Buses often pass a stop between two pings, so a direction with few trips also takes the stops
-    of the opposite one, and their order from whichever of the two saw more.
-    """
-    trip_counts = trips.groupBy(ROUTE).agg(F.count("*").alias("trip_count"))
-    served = (
-        _calls(visits, trips, locations)
-        .groupBy(*ROUTE, "station", "lng", "lat")
-        .agg(F.avg("progress").alias("progress"), F.count("*").alias("calls"))
-        .join(trip_counts, ROUTE)
-        .where(F.col("calls") >= MIN_CALL_SHARE * F.col("trip_count"))
-        .withColumn("detail", F.struct(F.count("*").over(Window.partitionBy(ROUTE)), "direction"))
-    )
-    both_ways = served.selectExpr(
-        *("line", "station", "lng", "lat", "detail"),
-        "stack(2, true, direction, progress, false, 1 - direction, 1 - progress) "
-        "AS (observed, direction, progress)",
-    )
-    along_route = Window.partitionBy(ROUTE).orderBy("progress", "station")
-    return (
-        both_ways.join(trip_counts, ROUTE)
-        .where(F.col("observed") | (F.col("trip_count") <= FEW_TRIPS))
-        .groupBy(*ROUTE, "station", "lng", "lat", "trip_count")
-        .agg(F.max_by("progress", "detail").alias("progress"))
-        .withColumn("stop_no", F.row_number().over(along_route))
-        .drop("progress")
-    )
-
-
 def route_shapes(pings: DataFrame, visits: DataFrame) -> DataFrame:
     """Per line and direction: its `stops` in order, its `path` in GPS coordinates and its length.
 
     Between two stops the path runs through the median of the fixes on each stretch of about
     `SHAPE_SPACING_M`, which follows bends and ignores stray fixes.
     """
-    all_trips = materialize(trips(visits))
-    stops = materialize(stop_sequences(visits, all_trips, station_locations(pings)))
+    sequences = materialize(stop_sequences(visits))
+    trip_counts = trips(visits, sequences).groupBy(ROUTE).agg(F.count("*").alias("trip_count"))
+    numbered = sequences.select(*ROUTE, F.posexplode("stops").alias("stop_no", "station"))
+    stops = materialize(numbered.join(station_locations(pings), "station", "left"))
     points = stops.withColumn("stretch", F.lit(-1)).unionByName(
         _points_between_stops(pings, visits, stops), allowMissingColumns=True
     )
     along_route = Window.partitionBy(ROUTE).orderBy("stop_no", "stretch")
-    entry = F.struct("stop_no", "stretch", "station", F.struct("lng", "lat").alias("point"))
+    point = F.when(F.col("lng").isNotNull(), F.struct("lng", "lat"))
+    earlier = along_route.rowsBetween(Window.unboundedPreceding, -1)
+    entry = F.struct("stop_no", "stretch", "station", point.alias("point"))
     routes = (
-        points.withColumn("previous", F.lag(F.struct("lng", "lat")).over(along_route))
+        points.withColumn("previous", F.last(point, ignorenulls=True).over(earlier))
         .groupBy(ROUTE)
         .agg(
             F.sort_array(F.collect_list(entry)).alias("entries"),
             F.round(F.sum(distance_from("previous")), 1).alias("length_m"),
-            F.max("trip_count").alias("trip_count"),
         )
+        .join(trip_counts, ROUTE, "left")
+        .fillna({"trip_count": 0})
     )
     names = F.array_compact("entries.station").alias("stops")
     path = F.col("entries.point").alias("path")
     return routes.select(*ROUTE, names, path, "length_m", "trip_count")
 
 
-def _calls(visits: DataFrame, trips: DataFrame, locations: DataFrame) -> DataFrame:
-    """The stations of each trip, with their `progress` from 0 to 1 by distance."""
-    trip = ["vehicle_id", *ROUTE, "period_start"]
-    periods = trips.withColumnsRenamed({"departed_at": "period_start", "arrived_at": "period_end"})
-    origins = periods.selectExpr(*trip, "from_terminus AS station", "period_start AS arrived_at")
-    so_far = Window.partitionBy(trip).orderBy("arrived_at", "station")
-    metres = F.sum(F.coalesce(distance_from("previous"), F.lit(0.0)))
-    progress = F.try_divide(metres.over(so_far), metres.over(Window.partitionBy(trip)))
-    return (
-        join_during(visits, "arrived_at", periods, ["vehicle_id", "line"], HOUR)
-        .groupBy(*trip, "station")
-        .agg(F.min("arrived_at").alias("arrived_at"))
-        .unionByName(origins)
-        .join(locations, "station")
-        .withColumn("previous", F.lag(F.struct("lng", "lat")).over(so_far))
-        .withColumn("progress", progress)
-    )
+def _passes() -> Column:
+    """Counted once per vehicle and hour, or a unit flickering between names would set the bar."""
+    return F.count_distinct("vehicle_id", floor_time(F.col("arrived_at"), HOUR))
+
+
+def _extent() -> dict[str, Measure]:
+    return {"start": (F.min, F.struct(*VISIT_ORDER.order)), "left_at": (F.max, F.col("left_at"))}
 
 
 def _points_between_stops(pings: DataFrame, visits: DataFrame, stops: DataFrame) -> DataFrame:

@@ -66,9 +66,40 @@ def test_the_shape_lists_the_stops_and_follows_the_bend(pings):
         assert shape.length_m == pytest.approx(25 * 47.7 + 35 * 55.6, rel=0.03)
 
 
-def test_sample_routes_run_the_same_way_in_both_directions(spark, data_root):
+def calling_at(spark, runs: list[str]):
+    """Buses that call at the lettered stops once a minute, and lay over at capital letters."""
+    rows = []
+    for bus, run in enumerate(runs):
+        calls = [stop.lower() for stop in run for _ in range(4 if stop.isupper() else 1)]
+        for minute, stop in enumerate(calls):
+            place = {"lng": 110 + np.cos(ord(stop)) / 100, "lat": 31 + np.sin(ord(stop)) / 100}
+            rows.append(ping(len(rows), str(bus), 60 * minute, station=stop, **place))
+    pings = ping_frame(spark, rows)
+    shapes = routes.route_shapes(pings, materialize(stations.station_visits(pings)))
+    return tuples(shapes.selectExpr("direction", "trip_count", "array_join(stops, '') AS stops"))
+
+
+@pytest.mark.parametrize(
+    "runs, expected",
+    [
+        (["AbcdefAbcdefA", "AbdefA", "AbA"], [(0, 3, "abcdefa")]),
+        (["AbcdEdxybA"] * 2, [(0, 2, "abcde"), (1, 2, "edxyba")]),
+        (["Abcd", "cdefg", "bdef"], [(0, 0, "abcdefg")]),
+    ],
+    ids=["loop", "one-way street", "no whole trip"],
+)
+def test_routes_of_any_form_are_recovered(spark, runs, expected):
+    assert calling_at(spark, runs) == expected
+
+
+def test_every_sample_line_has_a_shape_in_both_directions(spark, sample_dir):
+    shapes = tuples(queries.route_shape_inference(spark, sample_dir), "line", "direction")
+    assert {(f"{n}路", direction) for n in range(1, 14) for direction in (0, 1)} <= set(shapes)
+
+
+def test_the_two_directions_of_a_sample_line_independently_agree(spark, data_root):
     shapes = queries.route_shape_inference(spark, data_root / "sf0.1").collect()
-    by_route = {(shape.line, shape.direction): shape for shape in shapes}
+    by_route = {(shape.line, shape.direction): shape for shape in shapes if shape.trip_count}
     assert len(by_route) > 40
     for (line, direction), shape in by_route.items():
         opposite = by_route[line, 1 - direction]

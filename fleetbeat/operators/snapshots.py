@@ -6,7 +6,7 @@ the unknown line is ranked too, speed is rounded before it is graded, and only a
 exactly 0 is parking.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetbeat.functions import rules
@@ -24,7 +24,7 @@ from fleetbeat.functions.times import (
 )
 from fleetbeat.operators.coordinates import wgs84_to_bd09
 from fleetbeat.operators.feed import time_order
-from fleetbeat.operators.indicators import top_line_lists
+from fleetbeat.operators.indicators import TOP_LINE_COUNT
 from fleetbeat.plans.ranking import last_per_group, top_per_group
 
 TOLERANCE_SECONDS = 30
@@ -78,7 +78,9 @@ def in_requested_frames(pings: DataFrame, requests: DataFrame) -> DataFrame:
     start = frames.select(shifted(F.min("frame_time"), -TOLERANCE_SECONDS)).scalar()
     end = frames.select(shifted(F.max("frame_time"), TOLERANCE_SECONDS)).scalar()
     in_span = with_line_code(pings).where(F.col("gps_time").between(start, end))
-    return in_frames(in_span).join(frames, "frame_time", "semi")
+    dates = frames.select(F.collect_set(F.to_date("frame_time"))).scalar()
+    on_dates = in_span.where(F.array_contains(dates, F.to_date("gps_time")))
+    return in_frames(on_dates).join(frames, "frame_time", "semi")
 
 
 def nearest_positions(framed: DataFrame) -> DataFrame:
@@ -137,17 +139,30 @@ def frame_indicators(
         F.sum(rules.moving_speed(speed)).alias("speed_sum"),
         F.count(rules.moving_speed(speed)).alias("moving_pings"),
         F.max_by(speed, time_order()).alias("speed"),
+        F.collect_set("line_code").alias("lines"),
     )
-    totals = activity.groupBy("frame_time").agg(
-        F.count("*").alias("online_count"),
-        F.expr("rint(try_divide(sum(speed_sum), sum(moving_pings)) * 10) / 10").alias("avg_speed"),
-        F.count_if(speed > 0).alias("moving"),
-        F.count_if(speed == 0).alias("parking"),
+    # A vehicle counts for each of its lines, and for the fleet's totals only with the first.
+    contributions = {
+        "online_count": F.lit(1),
+        "speed_sum": F.col("speed_sum"),
+        "moving_pings": F.col("moving_pings"),
+        "moving": (speed > 0).cast("int"),
+        "parking": (speed == 0).cast("int"),
+    }
+    is_first = F.coalesce("line_no", F.lit(0)) == 0
+    per_line = (
+        activity.select("*", F.posexplode_outer("lines").alias("line_no", "line"))
+        .groupBy("frame_time", "line")
+        .agg(
+            F.count("*").alias("vehicle_count"),
+            *[F.sum(F.when(is_first, value)).alias(name) for name, value in contributions.items()],
+        )
     )
-    per_line = framed.groupBy("frame_time", F.col("line_code").alias("line")).agg(
-        F.count_distinct("vehicle_id").alias("vehicle_count")
+    indicators = (
+        per_line.groupBy("frame_time")
+        .agg(_top_lines().alias("top_lines"), *[F.sum(name).alias(name) for name in contributions])
+        .withColumn("avg_speed", F.expr("rint(try_divide(speed_sum, moving_pings) * 10) / 10"))
     )
-    indicators = totals.join(top_line_lists(per_line, ["frame_time"]), "frame_time")
     level = F.when(F.col("online_count") > 0, rules.traffic_level(F.col("avg_speed")))
     return (
         frames.join(indicators, "frame_time", "left")
@@ -163,3 +178,9 @@ def frame_indicators(
             (fleet_size - F.col("online_count")).alias("offline"),
         )
     )
+
+
+def _top_lines() -> Column:
+    entry = F.struct((-F.col("vehicle_count")).alias("rarity"), "line", "vehicle_count")
+    ranked = F.sort_array(F.collect_list(F.when(F.col("line").isNotNull(), entry)))
+    return F.transform(F.slice(ranked, 1, TOP_LINE_COUNT), lambda line: line.dropFields("rarity"))

@@ -11,7 +11,7 @@ from fleetbeat.operators.coordinates import wgs84_to_bd09
 from fleetbeat.operators.feed import known_line_pings, moving_pings, time_order
 from fleetbeat.plans.nearest import nearest_site
 from fleetbeat.plans.ranking import last_per_group, top_per_group
-from fleetbeat.plans.reuse import materialize
+from fleetbeat.plans.reuse import materialize, stage
 
 
 def line_hourly_traffic(pings: DataFrame, limits: SpeedLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -53,7 +53,7 @@ def line_hourly_traffic(pings: DataFrame, limits: SpeedLimits = DEFAULT_LIMITS)
 def congestion_episodes(pings: DataFrame) -> DataFrame:
     """Unbroken runs of minutes in which a line's moving buses averaged a congested speed."""
     mean_speed = (F.sum("speed_sum") / F.sum("ping_count")).alias("avg_speed")
-    per_vehicle = (
+    per_vehicle = stage(
         known_line_pings(moving_pings(pings))
         .groupBy("line", floor_time(F.col("gps_time"), MINUTE).alias("minute"), "vehicle_id")
         .agg(F.sum("speed").alias("speed_sum"), F.count("*").alias("ping_count"))

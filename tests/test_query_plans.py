@@ -2,7 +2,17 @@
 
 import pytest
 
-from fleetbeat.queries import alerts, archive, feed, indicators, maps, snapshots, stations, vehicles
+from fleetbeat.queries import (
+    alerts,
+    archive,
+    feed,
+    indicators,
+    maps,
+    snapshots,
+    stations,
+    traffic,
+    vehicles,
+)
 from tests.support import physical_plan
 
 
@@ -48,3 +58,11 @@ def test_text_is_parsed_once(spark, sample_dir):
 def test_requests_meet_pings_in_an_equi_join(spark, sample_dir, no_auto_broadcast, query):
     plan = physical_plan(query(spark, sample_dir))
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "Broadcast"))
+
+
+def test_pings_are_scanned_once(spark, sample_dir):
+    def scans(query) -> int:
+        return physical_plan(query(spark, sample_dir)).count("gps_time:timestamp")
+
+    assert scans(snapshots.snapshot_indicators) == 1
+    assert scans(traffic.congestion_episodes) == 0, "both branches read the staged minutes"

@@ -27,6 +27,28 @@ class Windows:
         slide = self.slide_seconds or self.seconds
         return F.window(self.time_column, f"{self.seconds} seconds", f"{slide} seconds")
 
+    def first_end(self) -> Column:
+        """When the earliest of a row's windows ends."""
+        slide = self.slide_seconds or self.seconds
+        start_before = floor_time(shifted(F.col(self.time_column), -self.seconds), slide)
+        return shifted(start_before, slide + self.seconds)
+
+
+@dataclass(frozen=True)
+class Sessions:
+    """Windows that each last until no row has come for `seconds`."""
+
+    time_column: str
+    seconds: int
+
+    def column(self) -> Column:
+        """The grouping column `session_window`."""
+        return F.session_window(self.time_column, f"{self.seconds} seconds")
+
+    def first_end(self) -> Column:
+        """When a row's session ends unless another row follows."""
+        return shifted(F.col(self.time_column), self.seconds)
+
 
 def window_bounds() -> list[Column]:
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]

@@ -136,8 +136,8 @@ def _run(job: Callable, stream: DataFrame, **options):
 
 def _run_to_end(job: Callable, spark: SparkSession, data_dir: str, table: str):
     """Like `_run`, taking the table for the whole feed, so that the last windows close too."""
-    out_dir, feed_rows = scratch_path(spark, "stream"), read_input(spark, data_dir, table).count()
-    with StreamRunner(spark, f"{out_dir}/progress", feed_rows=feed_rows) as runner:
+    out_dir = scratch_path(spark, "stream")
+    with StreamRunner(spark, f"{out_dir}/progress") as runner:
         runner.end_feed()
         return job(runner, stream_input(spark, data_dir, table), out_dir=out_dir)
 

@@ -1,6 +1,6 @@
 """Speed alerts on their way from the ping stream through the alert topic into the history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetbeat import schemas
@@ -17,16 +17,28 @@ from fleetbeat.operators.messages import (
 from fleetbeat.plans.reuse import broadcast_if_small, cached
 from fleetbeat.plans.tasks import spread
 from fleetbeat.sources.tables import AppendTable, Sink, VersionedTable
-from fleetbeat.sources.topics import Topic
+from fleetbeat.sources.topics import Topic, numbered
 from fleetbeat.streaming.landing import consume_pings
 from fleetbeat.streaming.runner import StreamRunner
+from fleetbeat.streaming.windowed import start_windowed
+
+
+def alert_messages(pings: DataFrame, limits: SpeedLimits = DEFAULT_LIMITS) -> DataFrame:
+    """A row of the alert topic for every offending ping."""
+    alerts = speed_alerts(pings, limits, carry=("seq", "ingest_time"))
+    return alerts.select("seq", "ingest_time", alert_payload().alias("payload"))
+
+
+def recent_alert_table(spark: SparkSession, out_dir: str) -> VersionedTable:
+    schema = f"list_position bigint, seq bigint, {schemas.ALERT_HISTORY}"
+    return VersionedTable(spark, f"{out_dir}/recent_alerts", schema)
 
 
 def publish_alerts(
     runner: StreamRunner, pings: DataFrame, topic: Topic, limits: SpeedLimits = DEFAULT_LIMITS
 ) -> None:
     """Send a JSON message to the topic for every offending ping."""
-    runner.start("publish_alerts", _alert_messages(pings, limits), topic.append)
+    runner.start("publish_alerts", alert_messages(pings, limits), topic.append)
 
 
 def track_recent_alerts(
@@ -37,8 +49,7 @@ def track_recent_alerts(
     length: int = RECENT_ALERT_COUNT,
 ) -> VersionedTable:
     """Keep the dashboard's ticker: the newest alerts, which never expire."""
-    schema = f"list_position bigint, seq bigint, {schemas.ALERT_HISTORY}"
-    table = VersionedTable(runner.spark, f"{out_dir}/recent_alerts", schema)
+    table = recent_alert_table(runner.spark, out_dir)
 
     def push(batch_pings: DataFrame, batch: str) -> None:
         table.replace(recent_alerts(batch_pings, length, limits, earlier_list=table.read()))
@@ -54,7 +65,7 @@ def archive_alerts(
     quarantine = AppendTable(runner.spark, f"{out_dir}/alert_quarantine", schemas.REJECTED_MESSAGES)
 
     def route(batch_messages: DataFrame, batch: str) -> None:
-        with cached(decode_alerts(spread(batch_messages))) as decoded:
+        with cached(decode_alerts(spread(numbered(batch_messages)))) as decoded:
             quarantine.append(rejected_messages(decoded, "alerts"), batch)
             history.append(accepted_alerts(decoded).drop("seq"), batch)
 
@@ -73,7 +84,7 @@ def deliver_alerts(
     """Raise alerts from raw ping messages into the topic, and archive that topic separately."""
 
     def raise_alerts(pings: DataFrame, batch: str) -> None:
-        topic.append(_alert_messages(pings, limits), batch)
+        topic.append(alert_messages(pings, limits), batch)
 
     consume_pings(runner, ping_messages, out_dir, raise_alerts)
     runner.catch_up()
@@ -90,33 +101,27 @@ def publish_alert_context(
     """
     speed = F.col("speed")
     alert = F.when(limits.violated(speed), F.struct("seq", "vehicle_id", "speed")).alias("alert")
-    groups = (
-        runner.with_watermark(pings, "ingest_time")
-        .groupBy(Windows("ingest_time", MINUTE).column(), "line", alert)
-        .agg(
+    minutes = Windows("ingest_time", MINUTE)
+
+    def group(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(minutes.column(), "line", alert).agg(
             F.sum(rules.moving_speed(speed)).alias("speed_sum"),
             F.count(rules.moving_speed(speed)).alias("moving_pings"),
         )
-    )
+
     schema = (
         "seq bigint, plate string, alert_type string, speed double, line string, "
         "window_start timestamp, line_speed double, traffic_status string"
     )
     table = AppendTable(runner.spark, f"{out_dir}/alert_context", schema)
 
-    def attach(completed_groups: DataFrame, batch: str) -> None:
-        with cached(completed_groups) as completed:
-            table.append(_with_line_speed(completed, limits), batch)
+    def attach(completed: DataFrame, batch: str) -> None:
+        table.append(_with_line_speed(completed, limits), batch)
 
-    runner.start("alert_context", groups, attach)
+    start_windowed(runner, "alert_context", pings, out_dir, minutes, group, attach)
     return table
 
 
-def _alert_messages(pings: DataFrame, limits: SpeedLimits) -> DataFrame:
-    alerts = speed_alerts(pings, limits, carry=("seq", "ingest_time"))
-    return alerts.select("seq", "ingest_time", alert_payload().alias("payload"))
-
-
 def _with_line_speed(groups: DataFrame, limits: SpeedLimits) -> DataFrame:
     line_speeds = (
         groups.where(rules.is_known(F.col("line")))

@@ -1,6 +1,5 @@
 """Indicator tables that grow as pings stream in, built with the same operators as in batch."""
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -9,23 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetbeat.functions.rules import DEFAULT_LIMITS, FLEET_SIZE, STATUSES, SpeedLimits
-from fleetbeat.functions.times import Windows, seconds_between
+from fleetbeat.functions.times import Windows
 from fleetbeat.operators import indicators, sketches
-from fleetbeat.operators.feed import MAX_DELAY_SECONDS
 from fleetbeat.operators.indicators import MINUTES, SLIDING_SIX_MINUTES, WINDOW
 from fleetbeat.plans.reuse import broadcast_if_small
-from fleetbeat.sources.tables import AppendTable, VersionedTable
+from fleetbeat.sources.tables import AppendTable, KeyedTable
 from fleetbeat.streaming.runner import StreamRunner
+from fleetbeat.streaming.windowed import start_windowed
 
-log = logging.getLogger(__name__)
+# Dates share a bucket of the corrected indicators only if they lie this many days apart.
+DATE_BUCKETS = 512
+
+WindowListener = Callable[[DataFrame], object]
 
 
 @dataclass(frozen=True)
 class WindowTables:
-    """The completed `windows` and, if they are on GPS time, the pings `set_aside` as mistimed."""
+    """The completed `windows`, and the pings `set_aside` from them with the reason."""
 
     windows: AppendTable
-    set_aside: AppendTable | None
+    set_aside: AppendTable
 
 
 def publish_online_count(
@@ -64,14 +66,19 @@ def publish_status_distribution(
 
 
 def publish_top_lines(
-    runner: StreamRunner, pings: DataFrame, out_dir: str, windows: Windows = SLIDING_SIX_MINUTES
+    runner: StreamRunner,
+    pings: DataFrame,
+    out_dir: str,
+    windows: Windows = SLIDING_SIX_MINUTES,
+    listener: WindowListener | None = None,
 ) -> WindowTables:
     """Append the busiest lines as each window completes."""
 
     def rank(activity: DataFrame) -> DataFrame:
         return indicators.top_line_lists(indicators.summarize_lines(activity))
 
-    return _publish(runner, "top_lines", pings, out_dir, windows, indicators.line_activity, rank)
+    activity = indicators.line_activity
+    return _publish(runner, "top_lines", pings, out_dir, windows, activity, rank, listener)
 
 
 def publish_active_fleet(
@@ -88,16 +95,19 @@ def publish_fleet_indicators(
     windows: Windows = MINUTES,
     fleet_size: int = FLEET_SIZE,
     limits: SpeedLimits = DEFAULT_LIMITS,
+    listener: WindowListener | None = None,
 ) -> WindowTables:
     """Append all per-window figures together as each window completes."""
     activity = partial(indicators.vehicle_activity, limits=limits)
     figures = partial(indicators.summarize_fleet, fleet_size=fleet_size)
-    return _publish(runner, "fleet_indicators", pings, out_dir, windows, activity, figures)
+    return _publish(
+        runner, "fleet_indicators", pings, out_dir, windows, activity, figures, listener
+    )
 
 
 def correct_indicators(
     runner: StreamRunner, pings: DataFrame, out_dir: str, fleet_size: int = FLEET_SIZE
-) -> VersionedTable:
+) -> KeyedTable:
     """Keep per-minute indicators equal to a batch computation, however late pings arrive.
 
     No minute is ever final, so per-vehicle summaries go to a date-partitioned table rather than
@@ -114,14 +124,15 @@ def correct_indicators(
 
     spark, schema = runner.spark, summarize(pings).schema
     summaries = AppendTable(spark, f"{out_dir}/vehicle_minutes", schema, ["service_date"])
-    table = VersionedTable(spark, f"{out_dir}/indicators", figures(summaries.read()).schema)
+    columns, day = figures(summaries.read()).schema, F.unix_date(F.to_date("window_start"))
+    table = KeyedTable(spark, f"{out_dir}/indicators", columns, ["window_start"], DATE_BUCKETS, day)
 
     def revise(batch_pings: DataFrame, batch: str) -> None:
         summaries.append(summarize(batch_pings), batch)
         added = summaries.read(batch)
         touched = broadcast_if_small(added.select("window").distinct())
         affected = summaries.read_partitions_of(added).join(touched, "window", "semi")
-        table.upsert(figures(affected), ["window_start"], order="ping_count")
+        table.upsert(figures(affected), order="ping_count")
 
     runner.start("indicator_corrections", pings, revise)
     return table
@@ -135,35 +146,18 @@ def _publish(
     windows: Windows,
     aggregate: Callable[[DataFrame, Windows], DataFrame],
     finish: Callable[[DataFrame], DataFrame] = lambda completed: completed,
+    listener: WindowListener | None = None,
 ) -> WindowTables:
-    """Aggregate the stream and append each window once, when it is complete.
+    """Append each window once it is complete, and show the stored rows to `listener`.
 
     All groups of a window complete in the same batch, so `finish` rolls them up without state.
-    Windows on GPS time take only pings whose clock is within `MAX_DELAY_SECONDS` of their
-    arrival. A clock that runs ahead can thus not close windows early, and what counts doesn't
-    depend on batch boundaries. Windows on arrival time take every ping.
     """
-    set_aside, delay_seconds = None, 0
-    if windows.time_column == "gps_time":
-        clock_error = F.abs(seconds_between(F.col("gps_time"), F.col("ingest_time")))
-        on_time = clock_error <= MAX_DELAY_SECONDS
-        set_aside = _set_aside(runner, f"{name}_set_aside", pings.where(~on_time), out_dir)
-        pings, delay_seconds = pings.where(on_time), 2 * MAX_DELAY_SECONDS
+    table = AppendTable(runner.spark, f"{out_dir}/{name}", finish(aggregate(pings, windows)).schema)
 
-    completed = aggregate(runner.with_watermark(pings, windows.time_column, delay_seconds), windows)
-    table = AppendTable(runner.spark, f"{out_dir}/{name}", finish(completed).schema)
-    runner.start(name, completed, lambda rows, batch: table.append(finish(rows), batch))
-    return WindowTables(table, set_aside)
+    def append(completed: DataFrame, batch: str) -> None:
+        table.append(finish(completed), batch)
+        if listener:
+            listener(table.read(batch))
 
-
-def _set_aside(runner: StreamRunner, name: str, pings: DataFrame, out_dir: str) -> AppendTable:
-    """Record which pings were left out of the windows, and log their number for each batch."""
-    timing = pings.select("seq", "vehicle_id", "gps_time", "ingest_time")
-    table = AppendTable(runner.spark, f"{out_dir}/{name}", timing.schema)
-
-    def record(rows: DataFrame, batch: str) -> None:
-        table.append(rows, batch)
-        log.info("%s: %d pings with a clock error", name, table.read(batch).count())
-
-    runner.start(name, timing, record)
-    return table
+    group = partial(aggregate, windows=windows)
+    return WindowTables(table, start_windowed(runner, name, pings, out_dir, windows, group, append))

@@ -10,13 +10,14 @@ from fleetbeat.operators.feed import REPORT, first_reports
 from fleetbeat.operators.messages import accepted_pings, decode_pings, rejected_messages
 from fleetbeat.plans.reuse import broadcast_if_small, cached
 from fleetbeat.plans.tasks import spread
-from fleetbeat.sources.tables import AppendTable
+from fleetbeat.sources.tables import AppendTable, RollingTable
+from fleetbeat.sources.topics import numbered
 from fleetbeat.streaming.runner import BatchHandler, StreamRunner
 
 
 @dataclass(frozen=True)
 class Landing:
-    pings: AppendTable
+    pings: AppendTable | RollingTable
     quarantine: AppendTable
 
 
@@ -27,7 +28,7 @@ def consume_pings(
     quarantine = AppendTable(runner.spark, f"{out_dir}/ping_quarantine", schemas.REJECTED_MESSAGES)
 
     def route(batch_messages: DataFrame, batch: str) -> None:
-        with cached(decode_pings(spread(batch_messages))) as decoded:
+        with cached(decode_pings(spread(numbered(batch_messages)))) as decoded:
             quarantine.append(rejected_messages(decoded, "pings"), batch)
             handle_pings(accepted_pings(decoded), batch)
 

@@ -1,23 +1,29 @@
 """The whole live job: one raw ping stream feeds everything that the dashboard shows."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from fleetbeat import schemas
 from fleetbeat.functions.rules import DEFAULT_LIMITS, FLEET_SIZE, SpeedLimits
-from fleetbeat.functions.times import Instant, Windows, shifted
-from fleetbeat.operators import dashboard
-from fleetbeat.sources.tables import AppendTable, VersionedTable
+from fleetbeat.functions.times import Windows
+from fleetbeat.operators.alerts import recent_alerts
+from fleetbeat.operators.positions import latest_positions
+from fleetbeat.plans.tasks import run_together
+from fleetbeat.sources.tables import RollingTable
 from fleetbeat.sources.topics import Topic
-from fleetbeat.streaming.alerts import publish_alerts, track_recent_alerts
-from fleetbeat.streaming.indicators import publish_fleet_indicators, publish_top_lines
-from fleetbeat.streaming.landing import Landing, land_pings
+from fleetbeat.streaming.alerts import alert_messages
+from fleetbeat.streaming.indicators import WindowTables, publish_fleet_indicators, publish_top_lines
+from fleetbeat.streaming.landing import Landing, consume_pings
+from fleetbeat.streaming.live_state import LiveState
 from fleetbeat.streaming.runner import StreamRunner
-from fleetbeat.streaming.vehicles import track_positions
 
 LIVE_WINDOWS = Windows("ingest_time", 6)
 LIVE_LINE_WINDOWS = Windows("ingest_time", 36, 12)
+BATCHES_PER_COMPACTION = 50
+
+_WINDOW_QUERIES = ("fleet_indicators", "top_lines")
 
 
 @dataclass(frozen=True)
@@ -25,20 +31,14 @@ class Monitor:
     """The tables that the live job keeps."""
 
     landing: Landing
-    positions: VersionedTable
-    recent_alerts: VersionedTable
-    fleet_history: AppendTable
-    line_history: AppendTable
-    store: VersionedTable
+    fleet: WindowTables
+    lines: WindowTables
+    live: LiveState
 
     def indicator_history(self) -> DataFrame:
         """One row per `window_end`; the columns of a window kind that didn't end then are null."""
-        fleet = self.fleet_history.read().drop("window_start", "ping_count")
-        return fleet.join(self.line_history.read().drop("window_start"), "window_end", "full")
-
-    def current_indicators(self, as_of: Instant | None = None) -> DataFrame:
-        """The indicators and data clock that have not expired at `as_of`, which is not past."""
-        return dashboard.current_indicators(self.store.read(), as_of)
+        fleet = self.fleet.windows.read().drop("window_start", "ping_count")
+        return fleet.join(self.lines.windows.read().drop("window_start"), "window_end", "full")
 
 
 def start_monitor(
@@ -51,34 +51,36 @@ def start_monitor(
 ) -> Monitor:
     """Start the four indicators, the alerts, the positions and the data clock.
 
-    Messages are decoded once into a ping table, which the other queries follow independently.
-    Windows are on arrival time, so no ping is ever late.
+    Messages are decoded once, and all that needs no window is written from that batch. The two
+    kinds of window, both on arrival time, follow the newest batches of the ping table. Batches
+    that they have read are compacted, so a trigger costs the same however long the job has run.
     """
-    landing = land_pings(runner, messages, out_dir)
-    runner.catch_up()
-
-    pings = landing.pings.stream()
-    fleet = publish_fleet_indicators(runner, pings, out_dir, LIVE_WINDOWS, fleet_size, limits)
-    lines = publish_top_lines(runner, pings, out_dir, LIVE_LINE_WINDOWS)
-    publish_alerts(runner, pings, alert_topic, limits)
-    recent_alerts = track_recent_alerts(runner, pings, out_dir, limits)
-    positions = track_positions(runner, pings, out_dir)
+    pings = RollingTable(runner.spark, f"{out_dir}/pings", schemas.PINGS, "ingest_time")
+    live = LiveState(runner.spark, out_dir)
+
+    def fan_out(new: DataFrame, batch: str) -> None:
+        if pings.waiting_batches() >= BATCHES_PER_COMPACTION:
+            pings.compact(runner.consumed_before(_WINDOW_QUERIES))
+        ticker = live.recent_alerts
+        run_together(
+            new.sparkSession,
+            lambda: pings.append(new, batch),
+            lambda: alert_topic.append(alert_messages(new, limits), batch),
+            lambda: ticker.replace(recent_alerts(new, limits=limits, earlier_list=ticker.read())),
+            lambda: live.positions.upsert(latest_positions(new)),
+            lambda: live.record_clock(new),
+        )
+
+    quarantine = consume_pings(runner, messages, out_dir, fan_out)
     runner.catch_up()
 
-    store = _track_store(runner, fleet.windows, lines.windows, out_dir)
-    return Monitor(landing, positions, recent_alerts, fleet.windows, lines.windows, store)
-
-
-def _track_store(
-    runner: StreamRunner, fleet: AppendTable, lines: AppendTable, out_dir: str
-) -> VersionedTable:
-    """Keep the last write of each indicator and of the data clock, with the time it expires."""
-    fleet_values = ["online_count", "avg_speed", "status", "latest_time"]
-    writes = (
-        dashboard.store_writes(fleet.stream(), fleet_values)
-        .unionByName(dashboard.store_writes(lines.stream(), ["top_lines"]))
-        .withColumn("expires_at", shifted(F.col("written_at"), dashboard.LIFETIME_SECONDS))
+    landed = pings.stream()
+    on_fleet, on_lines = (partial(live.record_windows, kind) for kind in ("fleet", "lines"))
+    fleet = publish_fleet_indicators(
+        runner, landed, out_dir, LIVE_WINDOWS, fleet_size, limits, on_fleet
     )
-    store = VersionedTable(runner.spark, f"{out_dir}/current_indicators", writes.schema)
-    runner.start("current_indicators", writes, lambda rows, _: store.upsert(rows, ["store_key"]))
-    return store
+    lines = publish_top_lines(runner, landed, out_dir, LIVE_LINE_WINDOWS, on_lines)
+    runner.catch_up()
+    if runner.is_done():
+        pings.compact()
+    return Monitor(Landing(pings, quarantine), fleet, lines, live)

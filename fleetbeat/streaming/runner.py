@@ -1,20 +1,17 @@
 """Starting, awaiting and ending the streaming queries of one job."""
 
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetbeat.functions.times import instant
 from fleetbeat.session import temporary_settings
-from fleetbeat.sources.tables import AppendTable
 from fleetbeat.streaming.settings import query_settings
+from fleetbeat.streaming.watermark import Watermark
 
-log = logging.getLogger(__name__)
-
-END_OF_TIME = "9999-12-01"
+DISORDER_SECONDS = 5
+HEARTBEAT_SECONDS = 10
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -24,9 +21,11 @@ class StreamRunner:
 
     Without an `interval` the queries process what has arrived and stop; with one, such as
     `"6 seconds"`, they run until one fails or the process is interrupted. Either way a later run
-    with the same folder resumes. `disorder_seconds` is how far arrival times may step back from
-    one batch to the next before a window refuses them. `feed_rows`, the length of a feed that is
-    known to end, lets a short one keep its state in memory.
+    with the same folder resumes.
+
+    Windows stay open for `disorder_seconds`, in case arrival times step back from one batch to
+    the next. While running queries have nothing to read, a heartbeat every `heartbeat_seconds`
+    closes their windows by the clock.
     """
 
     def __init__(
@@ -34,24 +33,26 @@ class StreamRunner:
         spark: SparkSession,
         progress_dir: str,
         interval: str | None = None,
-        disorder_seconds: int = 5,
-        feed_rows: int | None = None,
+        disorder_seconds: int = DISORDER_SECONDS,
+        heartbeat_seconds: float = HEARTBEAT_SECONDS,
     ):
         self.spark = spark
         self._progress_dir = progress_dir
         self._interval = interval
         self._disorder_seconds = disorder_seconds
-        self._settings = query_settings(spark, progress_dir, feed_rows)
-        self._queries: list[StreamingQuery] = []
-        self._last_warned: dict[str, int] = {}
+        self._heartbeat_seconds = heartbeat_seconds
+        self._settings = query_settings(spark, progress_dir)
+        self._running: dict[str, StreamingQuery] = {}
+        self._watermarks: dict[str, Watermark] = {}
+        self._feed_ends = False
 
     def __enter__(self) -> "StreamRunner":
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
         try:
-            if error is None:
-                self._await_queries()
+            while error is None and self._running:
+                self.poll()
         finally:
             self.stop()
 
@@ -65,46 +66,58 @@ class StreamRunner:
         trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
         with temporary_settings(self.spark, self._settings):
-            self._queries.append(writer.start(checkpointLocation=f"{self._progress_dir}/{name}"))
+            self._running[name] = writer.start(checkpointLocation=f"{self._progress_dir}/{name}")
+
+    def watermark(self, name: str, window_seconds: int, delay_seconds: int = 0) -> Watermark:
+        """The watermark for the query that is about to start under `name`."""
+        delay = delay_seconds + self._disorder_seconds
+        watermark = Watermark(self.spark, f"{self._progress_dir}/{name}", delay, window_seconds)
+        if self._feed_ends:
+            watermark.close_all()
+        self._watermarks[name] = watermark
+        return watermark
+
+    def end_feed(self) -> None:
+        """Declare that queries started from now on read their last batch, and close all windows.
+
+        If a source limits its batch size, run the job until it has caught up before calling this.
+        """
+        self._feed_ends = True
 
     def catch_up(self) -> None:
         """Let the queries so far finish before the next stage starts, unless they run forever."""
-        if not self._interval:
-            self._await_queries()
+        while not self._interval and self._running:
+            self.poll()
+
+    def poll(self) -> None:
+        """Wait briefly for each query, raising any failure, and beat if all of them are idle."""
+        for name, query in list(self._running.items()):
+            if query.awaitTermination(0.25):
+                del self._running[name]
+        is_busy = (query.status["isDataAvailable"] for query in self._running.values())
+        if self._interval and not any(is_busy):
+            for name in self._running.keys() & self._watermarks.keys():
+                self._watermarks[name].beat(self._running[name], self._heartbeat_seconds)
+
+    def is_done(self) -> bool:
+        return not self._running
+
+    def consumed_before(self, names: Iterable[str]) -> float:
+        """A Unix time such that these running queries have committed all files older than it."""
+        return min(map(self._consumed_before, names))
 
     def stop(self) -> None:
-        for query in self._queries:
+        for query in self._running.values():
             query.stop()
 
-    def with_watermark(self, stream: DataFrame, time: str, delay_seconds: int = 0) -> DataFrame:
-        """Watermark a stream on a time column in such a way that `end_feed` closes all windows."""
-        end_marker = self._end_marker().stream().toDF(time)
-        marked = stream.unionByName(end_marker, allowMissingColumns=True)
-        delay = f"{delay_seconds + self._disorder_seconds} seconds"
-        return marked.withWatermark(time, delay).where(F.col(time) < instant(END_OF_TIME))
+    def _consumed_before(self, name: str) -> float:
+        if name not in self._running:
+            return 0
+        # The first batch of a run may be the retry of one that was planned long ago.
+        batches = self._running[name].recentProgress[1:]
+        started = [batch.timestamp.replace("Z", "+00:00") for batch in batches]
+        return datetime.fromisoformat(started[-1]).timestamp() if started else 0
 
-    def end_feed(self) -> None:
-        """Declare that the next batch is the last ever, so windows that are still open close.
 
-        If a source limits its batch size, run the job until it has caught up before calling this.
-        """
-        marker = self.spark.range(1, numPartitions=1).select(instant(END_OF_TIME).alias("time"))
-        self._end_marker().append(marker, "end")
-
-    def _end_marker(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self._progress_dir}/end_of_feed", "time timestamp")
-
-    def _await_queries(self) -> None:
-        """Wait for all queries in turn, briefly, so that a failure in any one is seen at once."""
-        while self._queries:
-            for query in list(self._queries):
-                if query.awaitTermination(1):
-                    self._queries.remove(query)
-                self._warn_of_refused_rows(query)
-
-    def _warn_of_refused_rows(self, query: StreamingQuery) -> None:
-        for progress in query.recentProgress:
-            refused = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-            if refused and progress.batchId > self._last_warned.get(query.id, -1):
-                self._last_warned[query.id] = progress.batchId
-                log.warning("%d groups of pings came after their window had closed", refused)
+def batch_number(batch_name: str) -> int:
+    return int(batch_name.rpartition("-")[2])

@@ -1,7 +1,5 @@
 """The Spark settings with which streaming queries start."""
 
-import re
-
 from pyspark.sql import SparkSession
 
 from fleetbeat.session import is_local
@@ -17,32 +15,21 @@ STATE_ON_DISK = {
     f"{_PREFIX}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# On a mounted folder Hadoop already writes checksums, and its default API forks for each rename.
+# On a mounted folder, Hadoop's default API forks a process for each rename.
 MOUNTED_CHECKPOINTS = {
-    f"{_PREFIX}.checkpoint.fileChecksum.enabled": "false",
     f"{_PREFIX}.checkpointFileManagerClass": (
         f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
 
-# A ping opens at most three groups of about 300 bytes, which may fill a third of the heap.
-HEAP_BYTES_PER_ROW = 3000
-
 
-def query_settings(spark: SparkSession, progress_dir: str, feed_rows: int | None) -> dict[str, str]:
+def query_settings(spark: SparkSession, progress_dir: str) -> dict[str, str]:
     """The settings that suit a job, without those that the session has a value for."""
     settings = {f"{_PREFIX}.sessionWindow.merge.sessions.in.local.partition": "true"}
+    settings |= STATE_ON_DISK
     if is_local(spark):
         # State partitions are never coalesced, and the default count is meant for a cluster.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    if feed_rows is None or feed_rows * HEAP_BYTES_PER_ROW > _executor_heap_bytes(spark):
-        settings |= STATE_ON_DISK
     if Folder(spark, progress_dir).is_mounted():
         settings |= MOUNTED_CHECKPOINTS
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-
-
-def _executor_heap_bytes(spark: SparkSession) -> int:
-    setting = "spark.driver.memory" if is_local(spark) else "spark.executor.memory"
-    amount, unit = re.match(r"(\d+)([bkmgt]?)", spark.conf.get(setting, "1g").lower()).groups()
-    return int(amount) * 1024 ** "bkmgt".index(unit or "m")

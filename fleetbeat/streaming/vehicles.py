@@ -1,22 +1,28 @@
 """The live state of the fleet: positions, the data clock and online sessions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetbeat.functions.times import stored_time_text
+from fleetbeat.functions.times import Sessions, stored_time_text
 from fleetbeat.operators.positions import latest_positions
-from fleetbeat.sources.tables import AppendTable, VersionedTable
+from fleetbeat.sources.tables import AppendTable, KeyedTable, VersionedTable
 from fleetbeat.streaming.runner import StreamRunner
+from fleetbeat.streaming.windowed import start_windowed
 
 
-def track_positions(runner: StreamRunner, pings: DataFrame, out_dir: str) -> VersionedTable:
-    """Keep one row per vehicle ever seen, with its last map position to arrive."""
-    table = VersionedTable(runner.spark, f"{out_dir}/positions", latest_positions(pings).schema)
+def position_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    schema = (
+        "vehicle_id string, seq bigint, gps_time timestamp, lng double, lat double, speed double, "
+        "line string, status string"
+    )
+    return KeyedTable(spark, f"{out_dir}/positions", schema, ["vehicle_id"])
 
-    def upsert(batch_pings: DataFrame, batch: str) -> None:
-        table.upsert(latest_positions(batch_pings), ["vehicle_id"])
 
-    runner.start("positions", pings.drop("station", "ingest_time"), upsert)
+def track_positions(runner: StreamRunner, pings: DataFrame, out_dir: str) -> KeyedTable:
+    """Keep one row per vehicle ever seen, with its last map position to arrive."""
+    table = position_table(runner.spark, out_dir)
+    reports = pings.drop("station", "ingest_time")
+    runner.start("positions", reports, lambda rows, _: table.upsert(latest_positions(rows)))
     return table
 
 
@@ -41,17 +47,17 @@ def publish_online_sessions(
 
     Sessions are merged inside input partitions first, so a flooding unit shuffles few rows.
     """
-    sessions = (
-        runner.with_watermark(pings, "ingest_time")
-        .groupBy("vehicle_id", F.session_window("ingest_time", f"{max_gap_seconds} seconds"))
-        .agg(
+    sessions = Sessions("ingest_time", max_gap_seconds)
+
+    def summarize(rows: DataFrame) -> DataFrame:
+        summaries = rows.groupBy("vehicle_id", sessions.column()).agg(
             F.min("ingest_time").alias("first_seen"),
             F.max("ingest_time").alias("last_seen"),
             F.count("*").alias("ping_count"),
             F.count_if(F.col("speed") > 0).alias("moving_pings"),
         )
-        .drop("session_window")
-    )
-    table = AppendTable(runner.spark, f"{out_dir}/online_sessions", sessions.schema)
-    runner.start("online_sessions", sessions, table.append)
+        return summaries.drop("session_window")
+
+    table = AppendTable(runner.spark, f"{out_dir}/online_sessions", summarize(pings).schema)
+    start_windowed(runner, "online_sessions", pings, out_dir, sessions, summarize, table.append)
     return table

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetbeat import schemas
-from fleetbeat.operators import dashboard
+from fleetbeat.operators import dashboard, sketches
 from fleetbeat.operators.alerts import recent_alerts, speed_alerts
 from fleetbeat.operators.positions import latest_positions
 from fleetbeat.queries import sql, streams
@@ -18,6 +18,7 @@ from fleetbeat.sources.inputs import INPUT_SCHEMAS, read_input, stream_parquet
 from fleetbeat.sources.tables import AppendTable
 from fleetbeat.sources.topics import folder_topic
 from fleetbeat.streaming import alerts, indicators, landing, vehicles
+from fleetbeat.streaming import monitor as monitor_module
 from fleetbeat.streaming.monitor import start_monitor
 from fleetbeat.streaming.runner import StreamRunner
 from tests.support import arrow_table, assert_same_rows, at, ping, run_sql, tuples
@@ -163,11 +164,45 @@ def test_the_monitor_keeps_all_of_its_tables(interrupted, expected, odd_dir):
     assert_same_rows(pings, expected("decode_pings"))
     assert pings.count() + tables.landing.quarantine.read().count() == message_count
     assert_same_rows(history, expected("stream_monitor"))
-    assert_same_rows(tables.positions.read(), latest_positions(pings))
-    assert_same_rows(tables.recent_alerts.read(), recent_alerts(pings))
+    assert_same_rows(tables.live.positions.read(), latest_positions(pings))
+    assert_same_rows(tables.live.recent_alerts.read(), recent_alerts(pings))
     assert tuples(topic.read(), "seq") == tuples(speed_alerts(pings), "seq")
-    assert_same_rows(tables.current_indicators(), dashboard.current_indicators(writes))
-    assert tables.current_indicators("2022-06-01").isEmpty()
+    shown = tuples(dashboard.current_indicators(writes), "store_key", "payload")
+    assert tuples(tables.live.current_indicators(), "store_key", "payload") == shown
+    assert tables.live.current_indicators("2022-06-01").isEmpty()
+
+
+def test_the_active_fleet_survives_stops_and_retries(interrupted, spark, odd_dir):
+    tables = interrupted(indicators.publish_active_fleet)
+    at_once = sketches.active_fleet(read_input(spark, odd_dir, "pings"))
+    assert_same_rows(tables.windows.read(), at_once)
+
+
+def poll_until(runner: StreamRunner, condition) -> None:
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        runner.poll()
+
+
+def test_a_running_monitor_compacts_and_then_outlives_its_feed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(monitor_module, "BATCHES_PER_COMPACTION", 2)
+    job = Deployment(spark, tmp_path, monitor, schemas.BINARY_MESSAGES)
+    timing = {"interval": "500 milliseconds", "disorder_seconds": 0, "heartbeat_seconds": 1}
+    with StreamRunner(spark, str(tmp_path / "progress"), **timing) as runner:
+        tables, _ = job.start(runner)
+        for seq in range(5):
+            now = at(60 * seq + 5)
+            report = dict(chehao="101", gpsTime=str(now), lat=31, lng=110, speed=30, line="1路")
+            job.deliver([(seq, now, json.dumps(report).encode())])
+            poll_until(runner, lambda: tables.fleet.windows.read().count() == seq + 1)
+        poll_until(runner, lambda: tables.live.current_indicators(lifetime_seconds=1).isEmpty())
+        runner.stop()
+    shown = tuples(tables.live.current_dashboard(), "online_count", "latest_time")
+    assert shown == [(1, str(now))]
+    assert tuples(tables.landing.pings.read(), "seq") == [(seq,) for seq in range(5)]
+    assert len(list(tmp_path.glob("out/pings_recent/batch=*"))) <= 3
+    assert tables.fleet.set_aside.read().isEmpty()
 
 
 def test_windows_complete_while_only_parked_buses_report(spark, tmp_path):
@@ -187,13 +222,29 @@ def test_fast_clocks_do_not_shut_out_slow_ones(spark, tmp_path):
     assert tuples(tables.set_aside.read(), "vehicle_id") == [("lost",)]
 
 
-def test_pings_that_arrive_out_of_turn_are_not_refused_silently(spark, tmp_path, caplog):
+def test_a_ping_that_misses_its_window_is_stored_and_counted(spark, tmp_path, caplog):
     job = Deployment(spark, tmp_path, indicators.publish_online_count)
     job.deliver([ping(1, "101", 0), ping(2, "101", 3600)]).run()
-    assert "window had closed" not in caplog.text
-    tables = job.deliver([ping(3, "102", 1)]).run()
-    assert "window had closed" in caplog.text
+    assert "window_closed" not in caplog.text
+    tables = job.deliver([ping(3, "102", 1), ping(4, "103", 3600, gps_time=None)]).run()
+    assert "'window_closed': 1" in caplog.text
     assert tuples(tables.windows.read()) == [(at(0), at(60), 1)]
+    set_aside = tuples(tables.set_aside.read(), "seq", "reason")
+    assert set_aside == [(3, "window_closed"), (4, "mistimed")]
+
+
+def test_every_ping_is_in_a_window_or_set_aside_under_any_batching(spark, tmp_path):
+    job = Deployment(spark, tmp_path, alerts.publish_alert_context)
+    arrivals = [30, 66, 59, 58, 200, 119, 120, 179, 181, 0]
+    for seq, seconds in enumerate(arrivals):
+        job.deliver([ping(seq, seconds=seconds, speed=70)])
+        time.sleep(0.01)
+    one_by_one = spark.readStream.schema(schemas.PINGS).option("maxFilesPerTrigger", 1)
+    with StreamRunner(spark, str(tmp_path / "progress")) as runner:
+        alerts.publish_alert_context(runner, one_by_one.parquet(str(job.source)), f"{tmp_path}/out")
+    published = tuples(job.run(final=True).read(), "seq")
+    set_aside = tuples(spark.read.parquet(f"{tmp_path}/out/alert_context_set_aside"), "seq")
+    assert set_aside and sorted(published + set_aside) == [(seq,) for seq in range(len(arrivals))]
 
 
 def test_a_table_of_unordered_files_streams_completely(spark, odd_dir, tmp_path, expected):

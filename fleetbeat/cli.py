@@ -12,6 +12,7 @@ from fleetbeat import schemas
 from fleetbeat.functions.rules import FLEET_SIZE
 from fleetbeat.jobs import archive as archive_jobs
 from fleetbeat.jobs import serving
+from fleetbeat.jobs.ingestion import ingest_exports
 from fleetbeat.jobs.messages import merge_alert_topic
 from fleetbeat.models import line_inference, ride_times, speed_anomalies, speed_forecast
 from fleetbeat.queries.catalog import all_queries
@@ -21,11 +22,15 @@ from fleetbeat.sources.inputs import read_parquet, stream_parquet
 from fleetbeat.sources.tables import AppendTable, Sink, publish
 from fleetbeat.sources.topics import KafkaTopic, Topic, folder_topic
 from fleetbeat.streaming import alerts, indicators, landing, vehicles
+from fleetbeat.streaming.live_state import LiveState
 from fleetbeat.streaming.monitor import start_monitor
-from fleetbeat.streaming.runner import StreamRunner
+from fleetbeat.streaming.runner import DISORDER_SECONDS, StreamRunner
 
 KAFKA_SCHEME = "kafka://"
 
+# Repeated KEY=VALUE options for a connector.
+Settings = Sequence[str] | None
+
 # Streaming jobs that read typed pings.
 PING_JOBS = {
     "online-count": indicators.publish_online_count,
@@ -49,6 +54,7 @@ MODELS = {
 }
 
 # A command's parameters become its options; this says how each is parsed and described.
+_SETTING = {"action": "append", "metavar": "KEY=VALUE"}
 OPTIONS = {
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "see the command `list`"},
     "job": {"choices": PING_JOBS},
@@ -76,6 +82,10 @@ OPTIONS = {
     "progress": {"help": "folder in which the job remembers how far it has read"},
     "interval": {"help": "keep running, with a batch every e.g. '6 seconds'; else stop when done"},
     "final": {"action": "store_true", "help": "the feed is over for good: close the last windows"},
+    "disorder_seconds": {"type": int, "help": "how long windows wait (default %(default)s)"},
+    "live": {"help": "folder to which `monitor` writes"},
+    "kafka_option": {**_SETTING, "help": "for the Kafka connector, e.g. maxOffsetsPerTrigger=9000"},
+    "jdbc_option": {**_SETTING, "help": "for the JDBC writer, e.g. batchsize=5000"},
 }
 
 
@@ -90,7 +100,7 @@ def query(spark: SparkSession, name: str, data: str, out: str | None = None) ->
 
 def ingest(spark: SparkSession, exports: str, table: str, quarantine: str) -> None:
     """Load new CSV exports into a date-partitioned ping table."""
-    archive_jobs.ingest_exports(spark, exports, table, quarantine)
+    ingest_exports(spark, exports, table, quarantine)
 
 
 def backfill(
@@ -100,11 +110,12 @@ def backfill(
     start: datetime | None = None,
     end: datetime | None = None,
     topic: str | None = None,
+    kafka_option: Settings = None,
 ) -> None:
     """Write the history as ping messages in time order, and optionally feed them to a topic."""
     sent = archive_jobs.backfill_topic(_archive(spark, archive), out, start, end)
     if topic:
-        _topic(spark, topic).append(sent.as_live_messages())
+        _topic(spark, topic, kafka_option).append(sent.as_live_messages())
 
 
 def replay_dashboard(
@@ -144,6 +155,11 @@ def export_map(spark: SparkSession, writes: str, out: str) -> None:
     serving.export_map_layer(read_parquet(spark, writes, schemas.STORE_WRITES), out)
 
 
+def export_live(spark: SparkSession, live: str, out: str, fleet_size: int = FLEET_SIZE) -> None:
+    """Store the live job's present dashboard and alerts as JSON, and its map as GeoJSON."""
+    serving.export_live_view(LiveState(spark, live), out, fleet_size)
+
+
 def merge_alerts(spark: SparkSession, messages: str, history: str, quarantine: str) -> None:
     """Add the alerts of a replayed topic that a history folder doesn't hold yet."""
     table = AppendTable(spark, history, schemas.ALERT_HISTORY)
@@ -164,10 +180,14 @@ def monitor(
     interval: str | None = None,
     fleet_size: int = FLEET_SIZE,
     final: bool = False,
+    disorder_seconds: int = DISORDER_SECONDS,
+    kafka_option: Settings = None,
 ) -> None:
     """Run the live job: indicators, alerts, positions and the data clock from ping messages."""
-    arguments = (_messages(spark, source, "latest"), _topic(spark, topic), out, fleet_size)
-    _run_stream(StreamRunner(spark, progress, interval), final, start_monitor, *arguments)
+    messages = _messages(spark, source, kafka_option, "latest")
+    arguments = (messages, _topic(spark, topic, kafka_option), out, fleet_size)
+    runner = StreamRunner(spark, progress, interval, disorder_seconds)
+    _run_stream(runner, final, start_monitor, *arguments)
 
 
 def stream(
@@ -178,18 +198,24 @@ def stream(
     progress: str,
     interval: str | None = None,
     final: bool = False,
+    disorder_seconds: int = DISORDER_SECONDS,
 ) -> None:
     """Keep a single table up to date from a growing table of typed pings."""
-    arguments = (stream_parquet(spark, pings, schemas.PINGS), out)
-    _run_stream(StreamRunner(spark, progress, interval), final, PING_JOBS[job], *arguments)
+    runner = StreamRunner(spark, progress, interval, disorder_seconds)
+    _run_stream(runner, final, PING_JOBS[job], stream_parquet(spark, pings, schemas.PINGS), out)
 
 
 def land_pings(
-    spark: SparkSession, source: str, out: str, progress: str, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    out: str,
+    progress: str,
+    interval: str | None = None,
+    kafka_option: Settings = None,
 ) -> None:
     """Decode ping messages into a typed table, setting undecodable ones aside."""
     with StreamRunner(spark, progress, interval) as runner:
-        landing.land_pings(runner, _messages(spark, source, "earliest"), out)
+        landing.land_pings(runner, _messages(spark, source, kafka_option), out)
 
 
 def archive_alerts(
@@ -200,11 +226,14 @@ def archive_alerts(
     progress: str,
     interval: str | None = None,
     jdbc_table: str | None = None,
+    jdbc_option: Settings = None,
+    kafka_option: Settings = None,
 ) -> None:
     """Append every readable message of the alert topic to the alert history."""
-    messages = _messages(spark, source, "earliest")
+    messages = _messages(spark, source, kafka_option)
+    sink = _history(spark, history, jdbc_table, jdbc_option)
     with StreamRunner(spark, progress, interval) as runner:
-        alerts.archive_alerts(runner, messages, _history(spark, history, jdbc_table), out)
+        alerts.archive_alerts(runner, messages, sink, out)
 
 
 def deliver_alerts(
@@ -216,11 +245,14 @@ def deliver_alerts(
     progress: str,
     interval: str | None = None,
     jdbc_table: str | None = None,
+    jdbc_option: Settings = None,
+    kafka_option: Settings = None,
 ) -> None:
     """Carry speed alerts from ping messages through the alert topic into the alert history."""
-    messages, sink = _messages(spark, source, "latest"), _history(spark, history, jdbc_table)
+    messages = _messages(spark, source, kafka_option, "latest")
+    sink = _history(spark, history, jdbc_table, jdbc_option)
     with StreamRunner(spark, progress, interval) as runner:
-        alerts.deliver_alerts(runner, messages, _topic(spark, topic), sink, out)
+        alerts.deliver_alerts(runner, messages, _topic(spark, topic, kafka_option), sink, out)
 
 
 COMMANDS = (
@@ -232,6 +264,7 @@ COMMANDS = (
     map_playback,
     export_dashboards,
     export_map,
+    export_live,
     merge_alerts,
     backtest,
     monitor,
@@ -288,20 +321,26 @@ def _archive(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, schemas.ARCHIVE)
 
 
-def _topic(spark: SparkSession, address: str, starting_offsets: str = "earliest") -> Topic:
+def _topic(spark: SparkSession, address: str, settings: Settings, start: str = "earliest") -> Topic:
     if not address.startswith(KAFKA_SCHEME):
         return folder_topic(spark, address)
     servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
-    return KafkaTopic(spark, servers, name, starting_offsets)
+    return KafkaTopic(spark, servers, name, start, _as_options(settings))
 
 
-def _messages(spark: SparkSession, address: str, starting_offsets: str) -> DataFrame:
+def _messages(
+    spark: SparkSession, address: str, settings: Settings, start: str = "earliest"
+) -> DataFrame:
     if address.startswith(KAFKA_SCHEME):
-        return _topic(spark, address, starting_offsets).stream()
+        return _topic(spark, address, settings, start).stream()
     return stream_parquet(spark, address, schemas.BINARY_MESSAGES)
 
 
-def _history(spark: SparkSession, address: str, jdbc_table: str | None) -> Sink:
+def _history(spark: SparkSession, address: str, jdbc_table: str | None, settings: Settings) -> Sink:
     if jdbc_table:
-        return JdbcTable(address, jdbc_table)
+        return JdbcTable(address, jdbc_table, options=_as_options(settings))
     return AppendTable(spark, address, schemas.ALERT_HISTORY)
+
+
+def _as_options(settings: Settings) -> dict[str, str]:
+    return dict(setting.partition("=")[::2] for setting in settings or ())

@@ -1,21 +1,18 @@
-"""Jobs on the GPS history: loading exports, backfilling the topic and replaying past days."""
+"""Jobs on the GPS history: backfilling the topic and replaying past days."""
 
 import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fleetbeat import schemas
 from fleetbeat.functions.rules import FLEET_SIZE
 from fleetbeat.functions.times import Instant
 from fleetbeat.operators import archive, dashboard, feed, indicators, snapshots
 from fleetbeat.operators.messages import ping_payload
-from fleetbeat.operators.positions import paged_feature_collections
-from fleetbeat.plans.reuse import broadcast_if_small
-from fleetbeat.sources.exports import read_exports
-from fleetbeat.sources.tables import AppendTable, publish
+from fleetbeat.operators.positions import collection_fragments
+from fleetbeat.sources.tables import publish
 
 log = logging.getLogger(__name__)
 
@@ -26,12 +23,6 @@ LAST_FRAME = "23:00"
 REPLAY_LIFETIME_SECONDS = 10 * dashboard.LIFETIME_SECONDS
 
 
-@dataclass(frozen=True)
-class Ingestion:
-    pings: AppendTable
-    quarantine: AppendTable
-
-
 @dataclass(frozen=True)
 class Backfill:
     messages: DataFrame
@@ -45,40 +36,24 @@ class Backfill:
         return self.messages.selectExpr("send_order AS seq", arrival, "payload")
 
 
-def ingest_exports(
-    spark: SparkSession, exports_dir: str, table_path: str, quarantine_path: str
-) -> Ingestion:
-    """Load a folder of CSV exports into a ping table partitioned by date, and quarantine the rest.
-
-    Rows remember their file, and a file that a table already has rows from is not added again.
-    """
-    pings = AppendTable(spark, table_path, schemas.INGESTED_PINGS, partition_by=["service_date"])
-    quarantine = AppendTable(spark, quarantine_path, schemas.REJECTED_RECORDS)
-    good, bad = archive.split_archive(_of_new_files(read_exports(spark, exports_dir), pings))
-    dated = good.withColumn("service_date", F.to_date("gps_time"))
-    # The pings go last, since they mark a file as done. Rebalancing avoids many small files.
-    quarantine.append(_of_new_files(bad, quarantine).hint("rebalance"))
-    pings.append(dated.hint("rebalance", "service_date"))
-    return Ingestion(pings, quarantine)
-
-
 def backfill_topic(
     raw: DataFrame, out_dir: str, start: Instant | None = None, end: Instant | None = None
 ) -> Backfill:
     """Publish the history from `start` to `end` as ping messages, in files ordered by time.
 
     Beside its `payload`, each message has its `send_order` and the `row_no` that it came from.
+    The archive is scanned once, and records of other times are counted but not parsed or stored.
     """
-    pings = _archive_pings(raw, f"{out_dir}/archive_quarantine")
-    ordered = feed.order_by_time(feed.time_slice(pings, start, end))
+    profile = Observation()
+    records = archive.without_other_times(raw, start, end, profile)
+    ordered = feed.order_by_time(_archive_pings(records, f"{out_dir}/archive_quarantine"))
     messages = ordered.select(
         F.col("seq").alias("row_no"),
         F.col("replay_position").alias("send_order"),
         ping_payload().alias("payload"),
     )
     messages = publish(messages, f"{out_dir}/ping_topic")
-    profile = archive.archive_profile(raw, start, end).first()
-    counts = (profile.total_rows, profile.selected_rows, messages.count())
+    counts = (profile.get["total_rows"], profile.get["selected_rows"], messages.count())
     log.info("backfill: %d rows in all, %d in the period, %d sent", *counts)
     return Backfill(messages, *counts)
 
@@ -116,14 +91,14 @@ def map_playback(
 ) -> DataFrame:
     """Store and return every vehicle's marker at every minute of one service day.
 
-    The frames are also stored as GeoJSON, one FeatureCollection per line of text.
+    Every frame, even an empty one, is also stored as a GeoJSON FeatureCollection on a line of text.
     """
     pings = _day_pings(raw, out_dir, day)
     markers = snapshots.position_frames(pings, f"{day} {first}", f"{day} {last}")
     markers = markers.withColumnRenamed("seq", "row_no").drop("gps_time")
     markers = publish(markers, f"{out_dir}/playback/{day}")
-    frames = paged_feature_collections(markers, ["frame_time"])
-    publish(frames.select(F.col("geojson").alias("value")), f"{out_dir}/frames/{day}", "text")
+    frames = snapshots.frame_grid(raw.sparkSession, f"{day} {first}", f"{day} {last}")
+    publish(collection_fragments(frames, markers), f"{out_dir}/frames/{day}", "text", lineSep=" ")
     return markers
 
 
@@ -140,10 +115,3 @@ def _day_pings(raw: DataFrame, out_dir: str, day: date | str) -> DataFrame:
     """One day's `_archive_pings`. A snapshot shows any vehicle that it can place in time."""
     records = archive.without_other_days(raw, day)
     return _archive_pings(records, f"{out_dir}/set_aside/{day}", archive.VEHICLE_AND_TIME)
-
-
-def _of_new_files(rows: DataFrame, table: AppendTable) -> DataFrame:
-    if not table.has_batches():
-        return rows
-    loaded = broadcast_if_small(table.read().select("file_path").distinct())
-    return rows.join(loaded, "file_path", "anti")

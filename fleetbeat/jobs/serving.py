@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetbeat.functions.rules import STATUSES
+from fleetbeat.functions.rules import FLEET_SIZE, STATUSES
 from fleetbeat.functions.times import time_text
 from fleetbeat.operators import dashboard, positions
 from fleetbeat.operators.snapshots import resolve_requests
 from fleetbeat.plans.ranking import last_per_group
-from fleetbeat.plans.reuse import materialize
-from fleetbeat.sources.tables import VersionedTable, publish
+from fleetbeat.plans.reuse import materialize, stage
+from fleetbeat.sources.tables import KeyedTable, publish
+from fleetbeat.streaming.live_state import LiveState
 
 log = logging.getLogger(__name__)
 
@@ -22,19 +23,18 @@ POSITION_STORE = "store_key string, seq bigint, written_at timestamp, payload st
 def export_dashboards(indicator_writes: DataFrame, path: str) -> DataFrame:
     """Store each minute's dashboard as a line of JSON, and return the dashboards as rows."""
     minutes = materialize(dashboard.dashboard_indicators(indicator_writes))
-    documents = minutes.select(
-        time_text(F.col("as_of")).alias("as_of"),
-        "online_count",
-        F.col("top_lines").cast(dashboard.STORED_TOP_LINES).alias("top5_lines"),
-        "avg_speed",
-        "traffic_status",
-        F.struct(*STATUSES).alias("status_dist"),
-        "latest_time",
-    )
-    publish(documents, path, "json")
+    _write_dashboards(minutes, path)
     return minutes
 
 
+def export_live_view(live: LiveState, out_dir: str, fleet_size: int = FLEET_SIZE) -> None:
+    """Store what the live job shows now: `dashboard` and `alerts` as JSON, `map` as GeoJSON."""
+    _write_dashboards(live.current_dashboard(fleet_size), f"{out_dir}/dashboard")
+    publish(live.recent_alerts.read(), f"{out_dir}/alerts", "json")
+    markers = positions.position_markers(live.positions.read())
+    _write_geojson_files(positions.paged_feature_collections(markers, ["line"]), f"{out_dir}/map")
+
+
 def export_map_layer(position_writes: DataFrame, path: str) -> DataFrame:
     """Store the live map as GeoJSON files, one per line and page, and return its markers."""
     markers = materialize(positions.stored_markers(position_writes))
@@ -50,15 +50,17 @@ def export_line_collections(pings: DataFrame, path: str) -> DataFrame:
     return collections
 
 
-def merge_position_writes(position_writes: DataFrame, path: str) -> VersionedTable:
-    """Apply position writes to a table with one row per key, committing one date at a time."""
-    table = VersionedTable(position_writes.sparkSession, path, POSITION_STORE)
+def merge_position_writes(position_writes: DataFrame, path: str) -> KeyedTable:
+    """Apply position writes to a table with one row per key, committing one date at a time.
+
+    Each key's last write of each date is staged by date, so a commit reads only its own rows.
+    """
+    table = KeyedTable(position_writes.sparkSession, path, POSITION_STORE, ["store_key"])
     dated = position_writes.withColumn("date", F.to_date("written_at"))
-    batches = materialize(
-        last_per_group(dated, ["date", "store_key"], "seq", ["seq", "written_at", "payload"])
-    )
-    for (batch_date,) in sorted(batches.select("date").distinct().collect()):
-        table.upsert(batches.where(F.col("date") == batch_date).drop("date"), ["store_key"])
+    values = ["seq", "written_at", "payload"]
+    batches = stage(last_per_group(dated, ["date", "store_key"], "seq", values), "date")
+    for (batch_date,) in batches.select("date").distinct().orderBy("date").toLocalIterator():
+        table.upsert(batches.where(F.col("date").eqNullSafe(batch_date)))
     return table
 
 
@@ -70,5 +72,18 @@ def valid_requests(requests: DataFrame, endpoints: Sequence[str], report_path: s
     return resolved.where("frame_time IS NOT NULL").select("request_id", "frame_time")
 
 
+def _write_dashboards(dashboards: DataFrame, path: str) -> None:
+    documents = dashboards.select(
+        time_text(F.col("as_of")).alias("as_of"),
+        "online_count",
+        F.col("top_lines").cast(dashboard.STORED_TOP_LINES).alias("top5_lines"),
+        "avg_speed",
+        "traffic_status",
+        F.struct(*STATUSES).alias("status_dist"),
+        "latest_time",
+    )
+    publish(documents, path, "json")
+
+
 def _write_geojson_files(collections: DataFrame, path: str) -> None:
     publish(collections.select(F.col("geojson").alias("value")), path, "text", maxRecordsPerFile=1)

@@ -6,13 +6,13 @@ and are passed through.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetbeat.functions import parsing
 from fleetbeat.functions.rules import LINE_SUFFIX, UNKNOWN, or_unknown
 from fleetbeat.functions.times import Instant, in_period, instant
-from fleetbeat.plans.reuse import materialize, with_pinned_columns
+from fleetbeat.plans.reuse import stage, with_pinned_columns
 from fleetbeat.schemas import ARCHIVE_CELLS
 
 UNITS_PER_DEGREE = 600_000.0
@@ -65,6 +65,15 @@ def without_other_days(raw: DataFrame, day: date | str) -> DataFrame:
     return raw.where(F.coalesce(record_date == F.to_date(instant(day)), F.lit(True)))
 
 
+def without_other_times(
+    raw: DataFrame, start: Instant | None, end: Instant | None, profile: Observation
+) -> DataFrame:
+    """Like `without_other_days` for a period. `profile` gets the `archive_profile` on the way."""
+    time = F.col("gps_time")
+    timed = _with_time(raw).observe(profile, *_profile(start, end))
+    return timed.where(time.isNull() | in_period(time, start, end)).drop("gps_time")
+
+
 def accepted_records(parsed: DataFrame, required: tuple[str, ...] = STRICT) -> DataFrame:
     """The pings of the parsed records whose `required` cells are all readable."""
     return parsed.where(~_any_fault(required)).drop(*ARCHIVE_CELLS)
@@ -88,7 +97,7 @@ def split_archive(
 ) -> tuple[DataFrame, DataFrame]:
     """Parse the records once, now, and return the accepted and the rejected ones."""
     only_of_rejects = {cell: F.when(_any_fault(required), F.col(cell)) for cell in ARCHIVE_CELLS}
-    parsed = materialize(parse_archive(raw).withColumns(only_of_rejects))
+    parsed = stage(parse_archive(raw).withColumns(only_of_rejects))
     return accepted_records(parsed, required), rejected_records(parsed, required)
 
 
@@ -131,13 +140,20 @@ def archive_profile(
     raw: DataFrame, start: Instant | None = None, end: Instant | None = None
 ) -> DataFrame:
     """One row that sizes up an export: its rows, earliest time and rows in the given period."""
-    times = with_pinned_columns(raw, {"gps_time": parsing.parse_time(F.col("gpsshijian_"))})
-    return times.agg(
+    return _with_time(raw).agg(*_profile(start, end))
+
+
+def _with_time(raw: DataFrame) -> DataFrame:
+    return with_pinned_columns(raw, {"gps_time": parsing.parse_time(F.col("gpsshijian_"))})
+
+
+def _profile(start: Instant | None, end: Instant | None) -> list[Column]:
+    return [
         F.count("*").alias("total_rows"),
         F.min("gps_time").alias("first_time"),
         F.count_if(in_period(F.col("gps_time"), start, end)).alias("selected_rows"),
         F.count_if(F.col("gps_time").isNull()).alias("untimed_rows"),
-    )
+    ]
 
 
 def _any_fault(required: tuple[str, ...]) -> Column:

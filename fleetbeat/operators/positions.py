@@ -10,7 +10,7 @@ from fleetbeat.functions.times import Windows, window_bounds
 from fleetbeat.operators.coordinates import wgs84_to_bd09
 from fleetbeat.operators.indicators import MINUTES
 from fleetbeat.plans.ranking import last_per_group
-from fleetbeat.plans.reuse import with_pinned_columns
+from fleetbeat.plans.reuse import broadcast_if_small, with_pinned_columns
 
 POSITION_KEY_PREFIX = "bus:latest:"
 MARKER_COLUMNS = ("plate", "lng", "lat", "speed", "line", "color")
@@ -109,16 +109,41 @@ def paged_feature_collections(
 ) -> DataFrame:
     """Like `feature_collections`, but no document has more than `page_size` features.
 
-    If a group is too large for one page, markers are first dealt into shards by hash, so no task
-    numbers a whole group. Markers are read twice; materialize them if they are costly.
+    A group that is too large for one page is first dealt into shards by hash, so no task numbers
+    all of it. Markers are read twice; materialize them if they are costly.
     """
-    shards = markers.groupBy(*by).count().agg(F.ceil(F.max("count") / page_size)).first()[0] or 1
-    sharded = markers.withColumn("shard", F.pmod(F.xxhash64(*markers.columns), F.lit(shards)))
+    shards, group = F.col("shards"), F.struct(*by).alias("group")
+    sizes = markers.groupBy(group).agg(F.ceil(F.count("*") / page_size).alias("shards"))
+    sized = markers.select("*", group).join(broadcast_if_small(sizes), "group")
+    sharded = sized.withColumn("shard", F.pmod(F.xxhash64(*markers.columns), shards))
     position = F.row_number().over(Window.partitionBy(*by, "shard").orderBy("plate"))
     page = F.floor((position - 1) / page_size) * shards + F.col("shard") + 1
     return feature_collections(sharded.withColumn("page", page), [*by, "page"], labelled=True)
 
 
+def collection_fragments(groups: DataFrame, markers: DataFrame) -> DataFrame:
+    """Text fragments that, written in order, spell one FeatureCollection per row of `groups`.
+
+    Each collection has its group's columns as members and its full count, which may be 0, and
+    ends its line. A fragment holds one feature, so a collection of any size streams through a sort.
+    """
+    in_order = Window.partitionBy(groups.columns).orderBy("plate")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position, count = F.row_number().over(in_order), F.count("feature").over(whole)
+    members = F.struct(F.lit("FeatureCollection").alias("type"), *groups.columns, "count")
+    opening = F.regexp_replace(F.to_json(members, _WITH_NULLS), r"\}\z", ',"features":[')
+    fragment = F.concat_ws(
+        "",
+        F.when(F.col("position") == 1, opening).otherwise(","),
+        "feature",
+        F.when(F.col("position") >= F.col("count"), "]}\n"),
+    )
+    features = with_feature_json(markers).select(*groups.columns, "plate", "feature")
+    placed = groups.join(features, groups.columns, "left")
+    numbered = placed.withColumns({"position": position, "count": count})
+    return numbered.select(fragment.alias("value"))
+
+
 def _on_map(pings: DataFrame) -> DataFrame:
     return wgs84_to_bd09(pings).withColumn("status", rules.vehicle_status(F.col("speed")))
 

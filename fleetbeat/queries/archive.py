@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetbeat.jobs import archive as jobs
+from fleetbeat.jobs.ingestion import ingest_exports
 from fleetbeat.operators import alerts, archive
 from fleetbeat.plans.reuse import scratch_path
 from fleetbeat.queries.periods import PERIOD_END, PERIOD_START, SERVICE_DAY
@@ -14,14 +15,16 @@ from fleetbeat.sources.inputs import read_input, read_unparsed
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw cells of every delivered CSV export, whatever its column order."""
-    return read_exports(spark, _delivered_folder(spark, data_dir)).drop("file_path")
+    folder = _delivered_folder(spark, data_dir)
+    return read_exports(spark, folder, encoded_names=True).drop("file_path")
 
 
 def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered CSV exports, loaded into a date-partitioned ping table."""
     out_dir = scratch_path(spark, "ingest")
     folder = _delivered_folder(spark, data_dir)
-    tables = jobs.ingest_exports(spark, folder, f"{out_dir}/pings", f"{out_dir}/quarantine")
+    targets = (f"{out_dir}/pings", f"{out_dir}/quarantine")
+    tables = ingest_exports(spark, folder, *targets, encoded_names=True)
     return tables.pings.read().drop("file_path", "line_code")
 
 

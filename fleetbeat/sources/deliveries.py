@@ -1,5 +1,6 @@
 """Exports that were delivered as rows of a table rather than as files."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -11,9 +12,16 @@ from pyspark.sql import DataFrame
 
 from fleetbeat.plans.tasks import self_contained
 
+# What would make Hadoop skip a file or misread its path, and the escape character itself.
+_TROUBLESOME = r"\A[_.]|_\Z|[:%]"
+
 
 def unpack_exports(files: DataFrame, folder: str) -> str:
-    """Have executors write rows of `file_name` and `file_bytes` as files. Returns the folder."""
+    """Have executors write rows of `file_name` and `file_bytes` as files. Returns the folder.
+
+    The bytes are unchanged. Names are percent-encoded where Spark could not read them otherwise,
+    so read the folder with `encoded_names`.
+    """
     file_system, path = FileSystem.from_uri(_arrow_uri(folder))
     file_system.create_dir(path)
     write = partial(_write_files, file_system, path)
@@ -40,5 +48,6 @@ def _write_files(
             staged = f"{folder}/_staged-{uuid.uuid4().hex}"
             with file_system.open_output_stream(staged) as stream:
                 stream.write(content.as_buffer())
-            file_system.move(staged, f"{folder}/{name}")
+            encoded = re.sub(_TROUBLESOME, lambda match: f"%{ord(match[0]):02X}", name)
+            file_system.move(staged, f"{folder}/{encoded}")
         yield batch.select(["file_name"])

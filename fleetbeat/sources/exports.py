@@ -5,45 +5,81 @@ up through their own file's header. Files are read line by line, which lets task
 one. Only *irregular* files, in which a line is not simply a record, are read from the start.
 """
 
+import logging
 from functools import reduce
 from operator import or_
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetbeat.plans.reuse import broadcast_if_small
 from fleetbeat.schemas import ARCHIVE_CELLS
-from fleetbeat.sources.filesystem import literal
+from fleetbeat.sources.filesystem import Folder, literal
+
+log = logging.getLogger(__name__)
 
 ENCODING = "GB18030"
+PATH_BUCKETS = 1 << 16
 
 _HEADER_NAMES = [cell.upper() for cell in ARCHIVE_CELLS]
 _COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 _DOUBLED_QUOTES = {"escape": '"'}
 
 
-def read_exports(spark: SparkSession, folder: str, encoding: str = ENCODING) -> DataFrame:
+def list_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_path`, `file_size` and `modified_at` of every readable file. None is opened."""
+    files = spark.read.load(literal(folder), "binaryFile").where(_is_readable())
+    return files.selectExpr(
+        "_metadata.file_path", "length AS file_size", "modificationTime AS modified_at"
+    )
+
+
+def unreadable_names(spark: SparkSession, folder: str) -> list[str]:
+    """The files that Spark can't read until they are renamed, with a warning if there are any.
+
+    It takes a leading `_` or `.` for the mark of an unfinished file, and a colon for a scheme's.
+    """
+    names = Folder(spark, folder).children("{_*,.*,*:*,*._COPYING_}")
+    found = sorted(name for name in names if name != "_SUCCESS" and not name.endswith(".crc"))
+    if found:
+        log.warning("%d files in %s must be renamed to be read: %s", len(found), folder, found)
+    return found
+
+
+def read_exports(
+    spark: SparkSession,
+    folder: str,
+    encoding: str = ENCODING,
+    only: DataFrame | None = None,
+    encoded_names: bool = False,
+) -> DataFrame:
     """One row per record of every file: `file_path`, `file_name` and the cells as raw text.
 
-    Absent columns and empty cells are null. As everywhere in Spark, names that start with `_` or
-    `.` mark unfinished files, which are skipped. This switches on the session setting that admits
-    encodings beyond Spark's short list.
+    Absent columns and empty cells are null. `only` picks files by `file_path`; without it, any
+    `unreadable_names` are reported. `encoded_names` undoes the encoding of `unpack_exports`. This
+    switches on the session setting that admits encodings beyond Spark's short list.
     """
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    lines = spark.read.text(literal(folder)).select(
-        "_metadata.file_path", "_metadata.file_block_start", "value"
-    )
-    layouts = broadcast_if_small(_file_layouts(lines, encoding))
-    width, irregular_paths = layouts.agg(
-        F.max(F.array_max("positions")), F.collect_list(F.expr("IF(irregular, file_path, NULL)"))
-    ).first()
+    scan = spark.read.text(literal(folder)).where(_is_readable())
+    columns = ["_metadata.file_path", "_metadata.file_block_start", "value"]
+    if only is None:
+        unreadable_names(spark, folder)
+        lines = scan.select(columns)
+    else:
+        chosen = broadcast_if_small(only.select("file_path"))
+        lines = scan.where(_may_be_among(chosen)).select(columns).join(chosen, "file_path", "semi")
+    layouts = _file_layouts(lines, encoding)
+    if encoded_names:
+        layouts = layouts.withColumn("file_name", _percent_decoded(F.col("file_name")))
+    layouts = broadcast_if_small(layouts)
+    width, any_irregular = layouts.agg(F.max(F.array_max("positions")), F.max("irregular")).first()
     schema = ", ".join(f"cell_{index} string" for index in range(width or 1))
 
     records = _records_by_line(lines.join(layouts, "file_path"), schema, encoding)
-    if irregular_paths:
-        others = _records_by_file(spark, irregular_paths, schema, encoding)
-        records = records.unionByName(others.join(layouts, "file_path").select(records.columns))
+    if any_irregular:
+        irregular = layouts.where("irregular")
+        others = _records_by_file(spark, folder, _may_be_among(irregular), schema, encoding)
+        records = records.unionByName(others.join(irregular, "file_path").select(records.columns))
     cells = [
         f"nullif(get(cells, positions[{index}] - 1), '') AS {cell}"
         for index, cell in enumerate(ARCHIVE_CELLS)
@@ -51,6 +87,24 @@ def read_exports(spark: SparkSession, folder: str, encoding: str = ENCODING) ->
     return records.selectExpr("file_path", "file_name", *cells)
 
 
+def _is_readable() -> Column:
+    return ~F.col("_metadata.file_name").contains(":")
+
+
+def _may_be_among(files: DataFrame) -> Column:
+    """A condition that keeps a scan from opening most other files.
+
+    It lists hash buckets rather than paths, so it stays small for any number of files.
+    """
+    buckets = files.selectExpr(f"collect_set(pmod(hash(file_path), {PATH_BUCKETS}))").first()[0]
+    listed = ", ".join(map(str, [-1, *buckets]))
+    return F.expr(f"pmod(hash(_metadata.file_path), {PATH_BUCKETS}) IN ({listed})")
+
+
+def _percent_decoded(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def _file_layouts(lines: DataFrame, encoding: str) -> DataFrame:
     """Per file: its `header`, the known cells' `positions` (0 if absent) and if it is `irregular`.
 
@@ -78,7 +132,7 @@ def _file_layouts(lines: DataFrame, encoding: str) -> DataFrame:
     names = F.split(F.decode("header", encoding), _COMMA_OUTSIDE_QUOTES)
     names = F.transform(names, lambda name: F.btrim(name, F.lit('"\N{BYTE ORDER MARK}')))
     positions = F.array([F.array_position(names, name).cast("int") for name in _HEADER_NAMES])
-    file_name = F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))")
+    file_name = _percent_decoded(F.substring_index("file_path", "/", -1))
     return files.withColumns({"positions": positions, "file_name": file_name})
 
 
@@ -92,10 +146,12 @@ def _records_by_line(lines: DataFrame, schema: str, encoding: str) -> DataFrame:
     )
 
 
-def _records_by_file(spark: SparkSession, uris: list[str], schema: str, encoding: str) -> DataFrame:
+def _records_by_file(
+    spark: SparkSession, folder: str, wanted: Column, schema: str, encoding: str
+) -> DataFrame:
     """CRLF line ends are finished by hand; the parser would also rewrite those inside cells."""
     records = spark.read.options(**_DOUBLED_QUOTES).csv(
-        [literal(unquote(uri)) for uri in uris],
+        literal(folder),
         schema=schema,
         header=True,
         encoding=encoding,
@@ -104,7 +160,8 @@ def _records_by_file(spark: SparkSession, uris: list[str], schema: str, encoding
     )
     empty_line = F.col("cells")[0].isNotNull() & (F.array_compact("cells") == F.array(F.lit("\r")))
     return (
-        records.select("_metadata.file_path", F.array(records.columns).alias("cells"))
+        records.where(_is_readable() & wanted)
+        .select("_metadata.file_path", F.array(records.columns).alias("cells"))
         .hint("rebalance")
         .where(~empty_line)
         .withColumn("cells", F.transform("cells", lambda cell: F.regexp_replace(cell, r"\r\z", "")))

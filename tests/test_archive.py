@@ -1,6 +1,8 @@
 import csv
+import gzip
 import io
 import json
+import os
 import random
 from collections import Counter
 from datetime import date, datetime
@@ -11,13 +13,14 @@ import pytest
 
 from fleetbeat import schemas
 from fleetbeat.jobs import archive as jobs
+from fleetbeat.jobs.ingestion import ingest_exports
 from fleetbeat.operators import archive
 from fleetbeat.queries import archive as queries
 from fleetbeat.schemas import ARCHIVE_CELLS
 from fleetbeat.session import temporary_settings
 from fleetbeat.sources.deliveries import unpack_exports
 from fleetbeat.sources.exports import read_exports
-from fleetbeat.sources.inputs import read_input
+from fleetbeat.sources.inputs import read_input, read_unparsed
 from fleetbeat.sources.tables import AppendTable
 from tests.support import assert_same_rows, frame, stored_files, tuples
 
@@ -132,17 +135,17 @@ def test_strict_and_lenient_normalization(raw):
 def test_ingestion_is_partitioned_complete_and_repeatable(spark, tmp_path):
     folder = write_exports(tmp_path / "exports", {"a.csv": EXPORT})
     targets = (str(tmp_path / "pings"), str(tmp_path / "quarantine"))
-    first = jobs.ingest_exports(spark, folder, *targets)
+    first = ingest_exports(spark, folder, *targets)
     before = tuples(first.pings.read())
     assert (len(before), first.quarantine.read().count()) == (4, 3)
     assert {path.name[-10:] for path in tmp_path.glob("pings/*/service_date=*")} == {
         "2022-05-07",
         "2022-05-08",
     }
-    assert tuples(jobs.ingest_exports(spark, folder, *targets).pings.read()) == before
+    assert tuples(ingest_exports(spark, folder, *targets).pings.read()) == before
 
     write_exports(tmp_path / "exports", {"b.csv": EXPORT})
-    grown = jobs.ingest_exports(spark, folder, *targets)
+    grown = ingest_exports(spark, folder, *targets)
     assert (grown.pings.read().count(), grown.quarantine.read().count()) == (8, 6)
 
 
@@ -151,14 +154,50 @@ def test_ingestion_that_stops_between_its_two_tables_is_completed_by_a_rerun(spa
     targets = (str(tmp_path / "pings"), str(tmp_path / "quarantine"))
     append = AppendTable.append
 
-    def append_then_stop(table, rows):
-        append(table, rows)
-        raise InterruptedError
+    def stop_at_pings(table, rows, batch):
+        if "service_date" in rows.columns:
+            raise InterruptedError
+        append(table, rows, batch)
 
-    with patch.object(AppendTable, "append", append_then_stop), pytest.raises(InterruptedError):
-        jobs.ingest_exports(spark, folder, *targets)
-    tables = jobs.ingest_exports(spark, folder, *targets)
-    assert (tables.pings.read().count(), tables.quarantine.read().count()) == (4, 3)
+    with patch.object(AppendTable, "append", stop_at_pings), pytest.raises(InterruptedError):
+        ingest_exports(spark, folder, *targets)
+    write_exports(tmp_path / "exports", {"b.csv": EXPORT})
+    tables = ingest_exports(spark, folder, *targets)
+    assert (tables.pings.read().count(), tables.quarantine.read().count()) == (8, 6)
+
+
+def test_a_changed_file_adds_its_new_records_and_a_loaded_one_is_not_opened(spark, tmp_path):
+    folder = write_exports(tmp_path / "exports", {"a.csv": EXPORT})
+    loaded = tmp_path / "exports" / "b.csv.gz"
+    loaded.write_bytes(gzip.compress(EXPORT.encode("gb18030")))
+    targets = (str(tmp_path / "pings"), str(tmp_path / "quarantine"))
+    ingest_exports(spark, folder, *targets)
+
+    # Corrupted for the test behind an unchanged size and time, so that opening it would fail.
+    before = loaded.stat()
+    loaded.write_bytes(bytes(before.st_size))
+    os.utime(loaded, ns=(before.st_atime_ns, before.st_mtime_ns))
+    write_exports(tmp_path / "exports", {"a.csv": f"{EXPORT}{EXPORT.splitlines()[1]}\nbad\n"})
+    tables = ingest_exports(spark, folder, *targets)
+    assert (tables.pings.read().count(), tables.quarantine.read().count()) == (9, 7)
+
+
+def test_delivered_files_load_under_any_plain_name(spark, tmp_path):
+    names = ["a.csv", "_b.csv", ".c.csv", "gps 07:30.csv", "%5Fb+.csv", "d._COPYING_", "_SUCCESS"]
+    files = [(name, EXPORT.encode("gb18030")) for name in names]
+    frame(spark, files, schemas.ARCHIVE_FILES).write.parquet(f"{tmp_path}/archive_files.parquet")
+    expected = python_records(dict.fromkeys(names, EXPORT))
+    assert Counter(tuples(queries.read_archive(spark, tmp_path))) == expected
+    ingested = tuples(queries.archive_ingest(spark, tmp_path), "file_name")
+    assert ingested == sorted((name,) for name in names * 4)
+
+
+def test_files_that_spark_cannot_read_are_reported(spark, tmp_path, caplog):
+    unreadable = [".c.csv", "_b.csv", "gps 07:30.csv"]
+    folder = write_exports(tmp_path / "exports", dict.fromkeys(["a.csv", *unreadable], EXPORT))
+    tables = ingest_exports(spark, folder, str(tmp_path / "pings"), str(tmp_path / "quarantine"))
+    assert (tables.unread, tables.pings.read().count()) == (unreadable, 4)
+    assert "must be renamed" in caplog.text
 
 
 def test_ingesting_the_sample_equals_reading_and_normalizing_it(spark, sample_dir):
@@ -180,7 +219,13 @@ def test_backfill_selects_a_period_and_reports_counts(raw, tmp_path):
         "line": "3路",
         "station": "未知",
     }
-    assert pq.read_table(stored_files(tmp_path / "archive_quarantine")).num_rows == 3
+    quarantined = pq.read_table(stored_files(tmp_path / "archive_quarantine"))
+    assert quarantined["chehao"].to_pylist() == ["105"], "only the period's records are staged"
+
+
+def test_backfilling_an_empty_archive_reports_no_rows(spark, empty_dir, tmp_path):
+    sent = jobs.backfill_topic(read_unparsed(spark, empty_dir, "gps_archive"), str(tmp_path))
+    assert (sent.total_rows, sent.selected_rows, sent.sent_rows) == (0, 0, 0)
 
 
 def test_backfill_files_are_in_time_order(spark, sample_dir, tmp_path, tiny_pieces):
@@ -207,12 +252,13 @@ def test_a_replay_replaces_its_earlier_results(raw, tmp_path):
 
 
 def test_playback_writes_each_frame_as_a_feature_collection(raw, tmp_path):
-    jobs.map_playback(raw, str(tmp_path), date(2022, 5, 7), "07:30", "07:31")
+    jobs.map_playback(raw, str(tmp_path), date(2022, 5, 7), "07:30", "07:32")
     files = stored_files(tmp_path / "frames" / "2022-05-07")
-    frames = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    frames = [json.loads(line) for file in files for line in file.read_text().split("\n")[:-1]]
     plates = {
         each["frame_time"][11:16]: [feature["properties"]["plate"] for feature in each["features"]]
         for each in frames
     }
-    assert plates == {"07:30": ["101", "102", "103"], "07:31": ["105", "106", "107"]}
-    assert {(each["type"], each["count"]) for each in frames} == {("FeatureCollection", 3)}
+    assert plates == {"07:30": ["101", "102", "103"], "07:31": ["105", "106", "107"], "07:32": []}
+    assert sorted(each["count"] for each in frames) == [0, 3, 3]
+    assert {each["type"] for each in frames} == {"FeatureCollection"}

@@ -1,3 +1,6 @@
+import json
+from unittest.mock import patch
+
 import pytest
 
 from fleetbeat import cli
@@ -65,6 +68,26 @@ def test_a_backfill_flows_through_the_monitor_into_the_alert_history(run, spark,
     assert ping_count == spark.read.parquet(str(pings)).count()
     assert alert_count == spark.read.parquet(str(history)).count() > 0
 
+    run("export-live", live=out, out=tmp_path / "now")
+    (shown,) = [json.loads(file.read_text()) for file in stored_files(tmp_path / "now/dashboard")]
+    layer = [json.loads(file.read_text()) for file in stored_files(tmp_path / "now/map")]
+    landed = spark.read.parquet(str(out / "pings"))
+    vehicles, latest = landed.selectExpr("count(DISTINCT vehicle_id)", "max(gps_time)").first()
+    assert shown["online_count"] > 0 and shown["latest_time"] == str(latest)
+    assert sum(document["count"] for document in layer) == vehicles
+
+
+def test_connector_options_reach_kafka_and_the_database(run, tmp_path):
+    addresses = {"source": "kafka://broker/alerts", "history": "jdbc:example", "jdbc_table": "t"}
+    options = {"kafka_option": "kafka.client.id=a=b", "jdbc_option": "batchsize=5"}
+    with (
+        patch.object(cli.KafkaTopic, "stream", lambda topic: topic),
+        patch.object(cli.alerts, "archive_alerts") as job,
+    ):
+        run("archive-alerts", out=tmp_path, progress=tmp_path, **addresses, **options)
+    _, topic, sink, _ = job.call_args.args
+    assert (topic.options, sink.options) == ({"kafka.client.id": "a=b"}, {"batchsize": "5"})
+
 
 def test_landed_pings_feed_a_single_streaming_job(run, spark, odd_dir, tmp_path):
     folders = {"out": tmp_path, "progress": tmp_path / "progress"}

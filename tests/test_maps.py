@@ -10,7 +10,7 @@ from fleetbeat.plans import simplify
 from fleetbeat.queries import maps, sql
 from fleetbeat.session import temporary_settings
 from fleetbeat.sources.inputs import read_input
-from tests.support import frame, run_sql, stored_files, tuples
+from tests.support import frame, ping, ping_frame, run_sql, stored_files, tuples
 
 POINTS = "lng double, lat double"
 TOLERANCE = 0.0002
@@ -109,6 +109,13 @@ def test_a_large_collection_continues_on_further_pages(spark, sample_dir):
     assert sorted((plate,) for page in pages for plate in page.plates) == tuples(markers, "plate")
 
 
+def test_a_small_collection_stays_whole_beside_a_large_one(spark):
+    rows = [ping(seq, str(seq), line="1路" if seq < 6 else "2路") for seq in range(60)]
+    markers = positions.position_markers(positions.latest_positions(ping_frame(spark, rows)))
+    pages = positions.paged_feature_collections(markers, ["line"], page_size=7)
+    assert tuples(pages.where("line = '1路'"), "feature_count") == [(6,)]
+
+
 def hourly_tracks(data_dir: str) -> list:
     fixes = run_sql(sql.statement("located_pings"), data_dir).to_pandas()
     fixes = fixes.sort_values(["gps_time", "seq"])
@@ -150,6 +157,13 @@ def test_simplified_tracks_are_faithful_and_as_short_as_douglas_peucker(spark, d
     assert len(kept) == sum(map(douglas_peucker_count, lines))
 
 
-def test_overlong_tracks_stay_faithful_in_sections(spark, data_dir, monkeypatch):
+def test_the_kept_points_do_not_depend_on_the_memory_bound(spark, sample_dir, monkeypatch):
+    in_one_task = simplified(spark, sample_dir)
+    monkeypatch.setattr(simplify, "MAX_POINTS_IN_MEMORY", 20)
+    assert simplified(spark, sample_dir) == in_one_task
+
+
+def test_an_overlong_motionless_track_keeps_only_its_ends(spark, monkeypatch):
     monkeypatch.setattr(simplify, "MAX_POINTS_IN_MEMORY", 20)
-    assert_tracks_are_drawn_faithfully(data_dir, simplified(spark, data_dir))
+    parked = ping_frame(spark, [ping(seq, seconds=seq) for seq in range(100)])
+    assert tuples(tracks.track_simplify(parked), "seq") == [(0,), (99,)]

@@ -76,5 +76,6 @@ def _digest(parts: Iterable[dict]) -> dict:
     for part in parts:
         turns.update(part["turns"])
         loss.update(part["loss"])
-        result = {"conv_id": part["conv_id"]} | {name: result[name] + part[name] for name in _COUNTS}
+        result |= {name: result[name] + part[name] for name in _COUNTS}
+        result["conv_id"] = part["conv_id"]
     return result | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}

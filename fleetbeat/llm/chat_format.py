@@ -53,7 +53,7 @@ class ChatTemplate:
         controls = [*self.markers, *reserved]
         heads = {"\\", *(control[:1] for control in controls)}
         if any(len(control) < 2 or heads & set(control[1:]) for control in controls):
-            raise ValueError("control strings must start with a character that none holds further on")
+            raise ValueError("the first character of control strings must not recur in any")
         self._escape_point = "|".join(
             rf"{re.escape(control[0])}(?=\\*{re.escape(control[1:])})" for control in controls
         )

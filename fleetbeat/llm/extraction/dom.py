@@ -185,7 +185,8 @@ class _Builder:
 
     def _add_node(self, kind: Kind, mark: Mark, text: str, link_chars: int) -> None:
         depth = min(len(self._open), MAX_DEPTH)
-        self.nodes.append((self._open[depth - 1][1] if depth else -1, depth, kind, mark, link_chars))
+        parent = self._open[depth - 1][1] if depth else -1
+        self.nodes.append((parent, depth, kind, mark, link_chars))
         self.texts.append(text)
 
 

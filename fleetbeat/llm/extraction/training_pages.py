@@ -26,7 +26,8 @@ def landmark_labelled_pages(
     article = F.regexp_extract("html", r"(?is)<article[\s>].*?(</article|\z)", 0)
     found = dict(sample.orderBy("draw").limit(max_pages).select("html", article).collect())
     articles = Forest(found.values())
-    return list(zip(found, articles.page_texts(~articles.inherited(articles.mark == Mark.FURNITURE))))
+    in_furniture = articles.inherited(articles.mark == Mark.FURNITURE)
+    return list(zip(found, articles.page_texts(~in_furniture)))
 
 
 def starter_pages(count: int = 300, seed: int = 0) -> list[LabelledPage]:

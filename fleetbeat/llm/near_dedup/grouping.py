@@ -65,8 +65,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         signed = work(map_texts(keyed, lambda batch: _sign(batch, similarity), _SIGNED))
         nodes = work(_distinct_sets(signed))
         members = work(_shared_buckets(nodes, work))
-        wanted = work(nodes.join(members.select("node").distinct(), "node").drop("digest", "buckets"))
-        texts = attach(docs, broadcast_if_few(wanted), "wanted", "inner")
+        wanted = nodes.join(members.select("node").distinct(), "node").drop("digest", "buckets")
+        texts = attach(docs, broadcast_if_few(work(wanted)), "wanted", "inner")
         texts = texts.select("wanted.node", "wanted.n_shingles", whole_text().alias("text"))
         components = link_members(members, work(texts.dropDuplicates(["node"])), similarity, work)
         return store(_with_first(signed, nodes, components, work))
@@ -100,7 +100,9 @@ def _shared_buckets(nodes: DataFrame, work: Store) -> DataFrame:
     return members.join(broadcast_if_few(work(counted.where("n > 1").drop("n"))), "bucket")
 
 
-def _with_first(signed: DataFrame, nodes: DataFrame, components: DataFrame, work: Store) -> DataFrame:
+def _with_first(
+    signed: DataFrame, nodes: DataFrame, components: DataFrame, work: Store
+) -> DataFrame:
     placed = nodes.join(broadcast_if_few(components), "node", "left").select(
         "digest", "key", F.coalesce("component", "node").alias("component")
     )

@@ -87,7 +87,8 @@ def pack_examples(
     each packed, ties go to the earlier row, and other columns are ignored.
     """
     mask = F.transform("input_ids", lambda _, place: F.get("loss_mask", place).cast("boolean"))
-    rows = examples.select(F.col(id_column).cast("long").alias("id"), "input_ids", mask.alias("loss"))
+    example_id = F.col(id_column).cast("long").alias("id")
+    rows = examples.select(example_id, "input_ids", mask.alias("loss"))
 
     def pools(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
         for batch in sliced(batches, "input_ids", 1 << 19):
@@ -126,7 +127,9 @@ def piece_index(sequences: DataFrame) -> DataFrame:
     return pieces.withColumn("ids_crc32", checksum).drop("token_ids")
 
 
-def fill_sequences(examples: Iterable[Piece], limits: Limits, cut_to_fill: bool) -> list[list[Piece]]:
+def fill_sequences(
+    examples: Iterable[Piece], limits: Limits, cut_to_fill: bool
+) -> list[list[Piece]]:
     """Fill one sequence after the other. Dimensions count by how scarce they are in this pool."""
     capacity = limits.capacity()
     pieces = [piece for example in examples for piece in _within(example, capacity)]

@@ -49,7 +49,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = spread(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     labelled = extraction.landmark_labelled_pages(pages) + extraction.starter_pages()
     extracted = extraction.extract_main_text(pages, extraction.fit_content_model(labelled))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.drop("html").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

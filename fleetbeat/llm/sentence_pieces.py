@@ -35,7 +35,7 @@ _PROBE = "  Unbelievably ﬁne   ＦＯＲＭＳ,\tstraightforwardly\nrepresenti
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary, with plain spaces for the space marks. `surfaces` is what each id decodes to."""
+    """A vocabulary, with plain spaces for space marks. `surfaces` is what each id decodes to."""
 
     ids: dict[str, int]
     scores: dict[str, float]
@@ -95,7 +95,7 @@ class PrefixTable:
         return ids[::-1]
 
     def _last_pieces(self, text: str) -> tuple[list[int], list[int]]:
-        """The id and the size of the last piece of every prefix; none after an unknown character."""
+        """The id and size of each prefix's last piece; there is none after an unknown character."""
         last_piece, last_size = [_NO_PIECE] * (len(text) + 1), [1] * (len(text) + 1)
         known = self._compatible_pairs
         for index, (piece, size) in self._automaton.iter(text):

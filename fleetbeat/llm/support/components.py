@@ -17,7 +17,8 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     while True:
         smallest = store(edges.groupBy("node").agg(F.min("parent").alias("smallest")))
         smallest = broadcast_if_few(smallest)
-        linked = edges.join(smallest, "node").join(smallest.toDF("parent", "above"), "parent", "left")
+        above = smallest.toDF("parent", "above")
+        linked = edges.join(smallest, "node").join(above, "parent", "left")
         is_tree_edge = F.col("parent") == F.col("smallest")
         if not linked.where(~is_tree_edge | F.col("above").isNotNull()).count():
             return edges.toDF("node", "component")

@@ -58,7 +58,8 @@ def _near(terms: Terms, marked: np.ndarray) -> np.ndarray:
 
 def _character_rates(texts: Texts) -> dict[str, np.ndarray]:
     capitals, emphasis = texts.among(string.ascii_uppercase), texts.among("!?")
-    doubled = (texts.data == np.roll(texts.data, 1)) & texts.after(texts.among(string.ascii_letters))
+    after_letter = texts.after(texts.among(string.ascii_letters))
+    doubled = after_letter & (texts.data == np.roll(texts.data, 1))
     flags = {
         "capital_rate": capitals,
         "shouting_rate": capitals & texts.after(capitals),

@@ -76,7 +76,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
-def drop_toxic_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+def drop_toxic_documents(
+    docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
+) -> DataFrame:
     """The rows whose toxicity is under `threshold`, unchanged."""
     return filter_by(docs, lambda rows: score_toxicity(rows, model), F.col("toxicity") < threshold)
 

@@ -54,7 +54,7 @@ def near_duplicate_groups(texts: dict[int, str | None], width: int) -> list[tupl
             shared = len(one & other)
             if 100 * shared >= 80 * (len(one) + len(other) - shared):
                 low, high = sorted((component[a], component[b]))
-                component = {key: low if value == high else value for key, value in component.items()}
+                component |= {key: low for key, value in component.items() if value == high}
     return sorted((key, len(sets[key]), value, key == value) for key, value in component.items())
 
 

@@ -30,8 +30,9 @@ LAYOUTS = {
     f"<section id=comments>{COMMENTS}</section></main><aside><p>{prose(50, 4)}</aside>"
     f"<footer><p>{prose(20, 5)}</footer>",
     "named": f"<div class='cookie-bar'><p>{prose(30, 4)}</div><div class='wrap with-sidebar'>"
-    f"<div id=story>{BODY}<div class=adSlot>{prose(12, 5)}</div><div class=comments>{COMMENTS}</div>"
-    f"</div><div class=sidebar><p>{prose(40, 6)}</div></div><form><label>Mail</label></form>",
+    f"<div id=story>{BODY}<div class=adSlot>{prose(12, 5)}</div><div class=comments>"
+    f"{COMMENTS}</div></div><div class=sidebar><p>{prose(40, 6)}</div></div>"
+    "<form><label>Mail</label></form>",
     "anonymous": f"<div>{LINKS}</div><div><div>{BODY}</div><div><h3>More</h3>{LINKS}</div></div>"
     f"<div>{COMMENTS}</div><div>{prose(15, 4)}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>{prose(12, 4)}</table>",
@@ -60,7 +61,7 @@ def test_every_sample_article_is_extracted_exactly(spark, sample_dir):
     assert tuples(queries.page_main_text(spark, sample_dir)) == expected
 
 
-def test_the_story_is_found_in_unseen_layouts(spark, model):
+def test_the_story_is_found_in_hand_written_layouts(spark, model):
     found = dict(zip(LAYOUTS, extracted(spark, model, list(LAYOUTS.values()))))
     assert found == dict.fromkeys(LAYOUTS, "\n".join(STORY))
 
@@ -77,7 +78,8 @@ def test_marginals_equal_those_of_enumerating_all_labellings():
     begins, ends, continues = weights @ features.T
     labels = np.array(list(product([False, True], repeat=len(forest))))
     above = labels[:, forest.parent] & (forest.parent >= 0)
-    odds = np.exp((~above & labels) @ begins + (above & ~labels) @ ends + (above & labels) @ continues)
+    scores = (~above & labels) @ begins + (above & ~labels) @ ends + (above & labels) @ continues
+    odds = np.exp(scores)
     marginals = ContentModel(weights).marginals(forest, features)
     assert marginals == pytest.approx(odds @ labels / odds.sum())
 

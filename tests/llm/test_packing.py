@@ -24,7 +24,7 @@ def tokenizer():
 
 def assert_packed_whole(pieces, texts: dict, tokenizer) -> None:
     """Every id lies in exactly one piece, and pieces fill sequences from 0 without gaps."""
-    encoded = tokenizer.encode_batch([text or "" for text in texts.values()], add_special_tokens=False)
+    encoded = [tokenizer.encode(text or "", add_special_tokens=False) for text in texts.values()]
     ids = {doc_id: np.array([*each.ids, 1], "<u4") for doc_id, each in zip(texts, encoded)}
     rows, read, filled = pieces.collect(), defaultdict(int), defaultdict(int)
     for row in sorted(rows, key=lambda row: row.start):
@@ -73,7 +73,8 @@ def test_instruction_data_respects_all_three_limits(spark, cut_to_fill):
     examples[302] = [(7, True), (0, False), (9, False)]
 
     pieces = defaultdict(list)
-    for row in pack_examples(frame(spark, rows, EXAMPLES), "example", limits, cut_to_fill).collect():
+    sequences = pack_examples(frame(spark, rows, EXAMPLES), "example", limits, cut_to_fill)
+    for row in sequences.collect():
         mask = np.unpackbits(np.frombuffer(row.loss_mask, np.uint8), bitorder="little")
         tokens = list(zip(np.frombuffer(row.token_ids, "<u4").tolist(), mask.tolist(), strict=True))
         assert len(tokens) == 64 and len(row.pieces) <= 4 and mask.sum() == row.n_loss_tokens <= 24

@@ -19,8 +19,8 @@ def test_the_sample_is_counted_exactly_and_judged_as_labelled(
     scored = queries.document_quality(spark, sample_dir).drop("quality")
     expected = [(doc_id, *brute_force.base_counts(text)) for doc_id, text in sample_texts.items()]
     assert tuples(scored, "doc_id", *BASE) == expected
-    judged = tuples(scored.where("NOT base_failed").join(sample_labels, "doc_id"), "kept", "quality")
-    assert np.mean([kept == label for kept, label in judged]) > 0.99
+    judged = scored.where("NOT base_failed").join(sample_labels, "doc_id").toPandas()
+    assert np.mean(judged.kept == judged.quality) > 0.99
 
 
 def test_odd_rows_are_counted_exactly(spark):
@@ -31,7 +31,8 @@ def test_odd_rows_are_counted_exactly(spark):
     kept = keep_quality_documents(docs)
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "kept") == [(len(ODD_TEXTS) - 1, "own")]
-    assert score_quality(docs.limit(0)).isEmpty() and keep_quality_documents(docs.limit(0)).isEmpty()
+    assert score_quality(docs.limit(0)).isEmpty()
+    assert keep_quality_documents(docs.limit(0)).isEmpty()
 
 
 def test_accuracies_are_recovered_without_labels(spark):

@@ -51,8 +51,8 @@ def test_a_new_insult_is_learned_from_a_bounded_sample_and_odd_rows_are_scored(s
 
 def test_without_toxic_labels_nothing_is_toxic(training):
     docs, labels = training
-    for model in (fit_toxicity(docs, labels.where("toxic = 0")), fit_toxicity(docs.limit(0), labels)):
-        assert model.scores(pa.array(["", rude(0)])).tolist() == [0, 0]
+    for tables in ((docs, labels.where("toxic = 0")), (docs.limit(0), labels)):
+        assert fit_toxicity(*tables).scores(pa.array(["", rude(0)])).tolist() == [0, 0]
 
 
 def test_features_see_through_disguises_and_stop_at_the_end_of_a_text():
@@ -60,8 +60,8 @@ def test_features_see_through_disguises_and_stop_at_the_end_of_a_text():
     features = text_features(pa.array(texts), {}, np.zeros(3, int))
     assert features["abusive_terms"].tolist() == features["disguised_abuse"].tolist() == [1, 0, 1]
     assert features["abuse_near_second_person"].tolist() == [1, 0, 0]
-    for name, where in [("shouting_rate", 0), ("spelled_out_rate", 2), ("stretched_letter_rate", 2)]:
-        assert np.flatnonzero(features[name]).tolist() == [where]
+    for name, where in [("shouting", 0), ("spelled_out", 2), ("stretched_letter", 2)]:
+        assert np.flatnonzero(features[f"{name}_rate"]).tolist() == [where]
 
 
 def test_trees_learn_an_interaction():

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetbeat.llm.extraction.dom import Forest, Mark
 from fleetbeat.llm.support.batches import whole_text
+from fleetbeat.llm.support.tables import hash_sample
 
 LabelledPage = tuple[str, str]
 
@@ -16,15 +17,14 @@ def landmark_labelled_pages(
 ) -> list[LabelledPage]:
     """A training sample of pages that label themselves by having exactly one <article>.
 
-    The main text of such a page is that element without the furniture marked in it. A hash picks
-    at most `max_pages` of at most `max_page_bytes` each, and copies among them count once.
+    The main text of such a page is that element without the furniture marked in it. They are
+    sought among `max_pages` distinct pages that a hash picks, and have at most `max_page_bytes`.
     """
-    html = whole_text("html")
-    one_article = F.regexp_count(html, F.lit(r"(?i)<article[\s>]")) == 1
-    eligible = pages.where((F.octet_length("html") <= max_page_bytes) & one_article)
-    sample = eligible.select(html.alias("html"), F.xxhash64("html").alias("draw"))
+    sample = hash_sample(pages.select(whole_text("html").alias("html")), "html", max_pages)
+    one_article = F.regexp_count("html", F.lit(r"(?i)<article[\s>]")) == 1
     article = F.regexp_extract("html", r"(?is)<article[\s>].*?(</article|\z)", 0)
-    found = dict(sample.orderBy("draw").limit(max_pages).select("html", article).collect())
+    usable = sample.where((F.octet_length("html") <= max_page_bytes) & one_article)
+    found = dict(sorted(usable.select("html", article).collect()))
     articles = Forest(found.values())
     in_furniture = articles.inherited(articles.mark == Mark.FURNITURE)
     return list(zip(found, articles.page_texts(~in_furniture)))

@@ -46,6 +46,16 @@ def broadcast_if_few(table: DataFrame, values_per_row: Column | None = None) ->
     return F.broadcast(table) if values <= MAX_BROADCAST_VALUES else table
 
 
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most `size` rows with distinct keys, the same ones under any partitioning.
+
+    Rows are first thinned to about twice that, so merging the partitions' picks stays cheap.
+    """
+    draw = F.pmod(F.xxhash64(key), F.lit(2**53)) / 2**53
+    thinned = rows.where(draw * rows.count() < 2 * size + 100)
+    return thinned.dropDuplicates([key]).orderBy(draw, key).limit(size)
+
+
 def document_key() -> Column:
     """Identifies and orders documents even where `doc_id` is repeated or null, which sorts last.
 

@@ -21,6 +21,7 @@ from fleetbeat.llm.support.tables import (
     attach,
     broadcast_if_few,
     document_key,
+    hash_sample,
     working_tables,
 )
 from fleetbeat.llm.toxicity.boosting import BoostedTrees, Isotonic
@@ -94,10 +95,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, size: int, store: Store
     )
     keys = docs.select("doc_id", document_key().alias("key")).distinct()
     labelled = store(keys.join(verdicts, "doc_id").drop("doc_id"))
-    # Thinning to about twice the size first keeps the top-k merge small on many partitions.
-    draw = F.pmod(F.xxhash64("key"), F.lit(2**53)) / 2**53
-    thinned = labelled.where(draw * labelled.count() < 2 * size + 100)
-    chosen = broadcast_if_few(store(thinned.orderBy(draw, "key").limit(size)))
+    chosen = broadcast_if_few(store(hash_sample(labelled, "key", size)))
     # Folds follow the text, so that copies of a document can't vouch for each other.
     fold = F.pmod("label.key.text_hash", F.lit(FOLDS)).alias("fold")
     sample = attach(docs, chosen, "label", "inner")

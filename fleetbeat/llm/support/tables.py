@@ -7,10 +7,11 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetbeat.plans.reuse import scratch_path
+from fleetbeat.plans.reuse import BROADCAST_LIMIT_BYTES, scratch_path
 from fleetbeat.sources.inputs import read_parquet
 
-MAX_BROADCAST_VALUES = 2_000_000
+# With its share of a row's overhead, a number takes about 16 bytes.
+MAX_BROADCAST_VALUES = BROADCAST_LIMIT_BYTES // 16
 LAST_RANK = 2**63 - 1
 
 Store = Callable[[DataFrame], DataFrame]

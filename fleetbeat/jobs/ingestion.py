@@ -60,14 +60,18 @@ def ingest_exports(
 
 
 def _enter_new_files(files: DataFrame, manifest: AppendTable) -> None:
-    known = manifest.read()
-    seen_paths = known.select("file_path", F.lit(True).alias("redelivered")).distinct()
-    new = files.join(known, files.columns, "anti").join(seen_paths, "file_path", "left")
-    new = materialize(new.fillna({"redelivered": False}))
-    count, changed = new.agg(F.count("*"), F.count_if("redelivered")).first()
-    log.info("%d exports to load, of which %d have changed since they were loaded", count, changed)
-    if count:
-        manifest.append(new, f"load-{len(manifest.batches()):09d}")
+    earlier_loads = len(manifest.batches())
+    new = files.withColumn("redelivered", F.lit(False))
+    if earlier_loads:
+        known = manifest.read()
+        seen_paths = known.select("file_path", F.lit(True).alias("redelivered")).distinct()
+        new = files.join(known, files.columns, "anti").join(seen_paths, "file_path", "left")
+        new = materialize(new.fillna({"redelivered": False}))
+        count, changed = new.agg(F.count("*"), F.count_if("redelivered")).first()
+        log.info("%d exports are new and %d have changed", count - changed, changed)
+        if not count:
+            return
+    manifest.append(new.hint("rebalance"), f"load-{earlier_loads:09d}")
 
 
 def _load(records: DataFrame, redelivered: DataFrame, tables: Ingestion, batch: str) -> None:

@@ -61,14 +61,14 @@ def read_exports(
     """
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     scan = spark.read.text(literal(folder)).where(_is_readable())
-    columns = ["_metadata.file_path", "_metadata.file_block_start", "value"]
     if only is None:
         unreadable_names(spark, folder)
-        lines = scan.select(columns)
     else:
-        chosen = broadcast_if_small(only.select("file_path"))
-        lines = scan.where(_may_be_among(chosen)).select(columns).join(chosen, "file_path", "semi")
+        scan = scan.where(_may_be_among(only))
+    lines = scan.select("_metadata.file_path", "_metadata.file_block_start", "value")
     layouts = _file_layouts(lines, encoding)
+    if only is not None:
+        layouts = layouts.join(only, "file_path", "semi")
     if encoded_names:
         layouts = layouts.withColumn("file_name", _percent_decoded(F.col("file_name")))
     layouts = broadcast_if_small(layouts)

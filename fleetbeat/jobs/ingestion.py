@@ -43,13 +43,14 @@ def ingest_exports(
     A run first enters its files in the manifest as a batch, then writes the same batch to both
     tables. If it stops in between, the next run completes that batch.
     """
+    delivered = list_exports(spark, exports_dir)
     tables = Ingestion(
         AppendTable(spark, table_path, schemas.INGESTED_PINGS, partition_by=["service_date"]),
         AppendTable(spark, quarantine_path, schemas.REJECTED_RECORDS),
         AppendTable(spark, f"{str(table_path).rstrip('/')}_manifest", MANIFEST),
         unreadable_names(spark, exports_dir),
     )
-    _enter_new_files(list_exports(spark, exports_dir), tables.manifest)
+    _enter_new_files(delivered, tables.manifest)
     loaded = set(tables.pings.batches()) & set(tables.quarantine.batches())
     for batch in tables.manifest.batches():
         if batch not in loaded:

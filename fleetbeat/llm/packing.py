@@ -5,7 +5,8 @@ filled by the dot-product heuristic (Panigrahy et al., 2011): of the pieces that
 the one whose demand has the largest weighted dot product with the room that is left.
 
 Each task packs its own partition, a few megabytes at a time, and carries its emptiest sequence
-over to the next pool. Nothing is shuffled, and a repeated task gives the same sequences.
+over to the next pool. Nothing is shuffled. A repeated task gives the same sequences if its rows
+come in the same order, as those of a stored or sorted table do.
 """
 
 from collections.abc import Callable, Iterable, Iterator

@@ -13,6 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 T = TypeVar("T")
@@ -46,6 +49,7 @@ def map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, **slicing
 ) -> DataFrame:
     """Turn each slice of rows with a `text` column into any number of rows."""
+    _limit_batches(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,6 +66,7 @@ def with_text_columns(
 
     The remaining columns never leave the JVM, so they may have any name and type.
     """
+    _limit_batches(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def apply(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -105,3 +110,9 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
         return holder.value[0]
 
     return get
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session chose a size: the JVM and each worker hold several batches at a time."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)

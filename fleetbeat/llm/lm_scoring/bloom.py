@@ -16,43 +16,55 @@ from fleetbeat.llm.support.arrays import mix, random_table
 BITS_PER_ENTRY = 10
 HASHES = 5
 LEVELS = 63
+EMPTY_BLOCK = bytes(8)
+
+_LEVEL_SALTS = random_table(LEVELS, seed=11)
+# Few enough for the working arrays to stay in the processor's cache.
+_KEYS_AT_A_TIME = 1 << 15
 
 
 @dataclass(frozen=True)
 class LogFrequencyFilter:
+    """Blocks that are built apart and probed together. Block `i` starts at byte `bounds[i]`."""
+
     bits: np.ndarray
+    bounds: np.ndarray
 
-    @classmethod
-    def of(cls, keys: np.ndarray, counts: np.ndarray) -> "LogFrequencyFilter":
-        levels = np.frexp(counts)[1]
-        flags = np.zeros(8 * (8 + int(levels.sum()) * BITS_PER_ENTRY // 8), bool)
-        for level in range(levels.max(initial=0)):
-            keys, levels = keys[levels > level], levels[levels > level]
-            for positions in _positions(keys, level, len(flags)):
-                flags[positions] = True
-        return cls(np.packbits(flags, bitorder="little"))
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
+    def counts(self, blocks: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """The middle of the range of counts at each key's level, and 0 for an absent key."""
-        estimates, rising = np.zeros(len(keys)), np.arange(len(keys))
-        for level in range(LEVELS):
-            rising = rising[self._holds(keys[rising], level)]
-            if not len(rising):
-                break
-            estimates[rising] = (3 * 2**level - 1) / 2
+        estimates = np.zeros(len(keys))
+        for first in range(0, len(keys), _KEYS_AT_A_TIME):
+            rising = np.arange(first, min(first + _KEYS_AT_A_TIME, len(keys)))
+            for level in range(LEVELS):
+                rising = rising[self._holds(blocks[rising], keys[rising], level)]
+                if not len(rising):
+                    break
+                estimates[rising] = (3 * 2**level - 1) / 2
         return estimates
 
-    def _holds(self, keys: np.ndarray, level: int) -> np.ndarray:
-        held = np.ones(len(keys), np.uint8)
-        for positions in _positions(keys, level, 8 * len(self.bits)):
-            held &= self.bits[positions >> 3] >> (positions.astype(np.uint8) & 7)
+    def _holds(self, blocks: np.ndarray, keys: np.ndarray, level: int) -> np.ndarray:
+        starts, held = self.bounds[blocks], np.ones(len(keys), np.uint8)
+        for places, bits in _bits_of(keys, level, self.bounds[blocks + 1] - starts):
+            held &= self.bits.take(starts + places) >> bits
         return held.view(bool)
 
 
-def _positions(keys: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
-    """Double hashing: a start and a step in 32 bits, scaled to the size of the filter."""
-    hashes = mix(keys ^ random_table(1, seed=level))
+def build_block(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    levels = np.frexp(counts)[1]
+    flags = np.zeros((len(EMPTY_BLOCK) + int(levels.sum()) * BITS_PER_ENTRY // 8, 8), bool)
+    for level in range(levels.max(initial=0)):
+        keys, levels = keys[levels > level], levels[levels > level]
+        for places, bits in _bits_of(keys, level, len(flags)):
+            flags[places, bits] = True
+    return np.packbits(flags.ravel(), bitorder="little").tobytes()
+
+
+def _bits_of(
+    keys: np.ndarray, level: int, block_bytes: np.ndarray | int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The byte and bit of each hash, by double hashing from a 32-bit start and step."""
+    hashes = mix(keys ^ _LEVEL_SALTS[level])
     place, step = hashes.astype(np.uint32), (hashes >> np.uint64(32)).astype(np.uint32)
     for _ in range(HASHES):
-        yield place.astype(np.int64) * size >> 32
+        yield place.astype(np.int64) * block_bytes >> 32, place.astype(np.uint8) & 7
         place += step

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetbeat.llm.lm_scoring.bloom import LogFrequencyFilter
+from fleetbeat.llm.lm_scoring.bloom import build_block
 from fleetbeat.llm.support.arrays import GOLDEN, combine
 from fleetbeat.llm.support.batches import Columns, arrow_schema, map_texts, whole_text
 from fleetbeat.llm.support.tables import store
@@ -63,12 +64,17 @@ class Tokens:
             yield n, complete, keys[complete]
 
 
-def by_shard(sorted_keys: np.ndarray, n: int, shards: int) -> Iterator[tuple[int, slice, np.ndarray]]:
-    """For each shard that holds some of the keys: its number, their range, and their stored form."""
-    owners = (sorted_keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-    starts = np.flatnonzero(np.diff(owners.view(np.int64), prepend=-1)).tolist()
-    for start, end in zip(starts, [*starts[1:], len(owners)]):
-        yield int(owners[start]), slice(start, end), sorted_keys[start:end].astype(key_type(n))
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Shards are equal ranges of keys."""
+    return (keys >> np.uint64(32)).view(np.int64) * shards >> 32
+
+
+def by_shard(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
+    """Each shard that holds some of the keys, and the range of those."""
+    owners = shard_of(sorted_keys, shards)
+    starts = np.flatnonzero(np.diff(owners, prepend=-1)).tolist()
+    for start, end in pairwise([*starts, len(owners)]):
+        yield int(owners[start]), slice(start, end)
 
 
 def key_type(n: int) -> type:
@@ -99,7 +105,8 @@ def fit_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
         return pa.Table.from_pylist([_build_shard(parts, order)], fields)
 
     partial = map_texts(texts, count, _PARTIAL_COUNTS, max_bytes=TEXT_BYTES_PER_COUNT)
-    table = store(partial.groupBy("shard").applyInArrow(merge, _SHARDS))
+    task_each = partial.repartitionById(shards, "shard")
+    table = store(task_each.groupBy("shard").applyInArrow(merge, _SHARDS))
     size = sum(map(F.octet_length, ("bits", "words", "word_counts")))
     totals = table.agg(F.sum("tokens"), F.sum("types"), F.sum(size)).first()
     return NgramModel(table, order, shards, *(total or 0 for total in totals))
@@ -109,8 +116,9 @@ def _partial_counts(tokens: Tokens, order: int, shards: int) -> Columns:
     rows = []
     for n, _, keys in tokens.ngrams(order):
         keys, counts = np.unique(keys, return_counts=True)
-        for shard, part, stored in by_shard(keys, n, shards):
-            rows.append((shard, n, stored.tobytes(), counts[part].astype(np.uint32).tobytes()))
+        stored, counts = keys.astype(key_type(n)), counts.astype(np.uint32)
+        for shard, part in by_shard(keys, shards):
+            rows.append((shard, n, stored[part].tobytes(), counts[part].tobytes()))
     return dict(zip(("shard", "n", "keys", "counts"), zip(*rows)))
 
 
@@ -123,7 +131,7 @@ def _build_shard(parts: pa.Table, order: int) -> dict:
         "shard": parts["shard"][0].as_py(),
         "tokens": word_counts.sum(),
         "types": len(words),
-        "bits": LogFrequencyFilter.of(keys, counts).bits.tobytes(),
+        "bits": build_block(keys, counts),
         "words": words.tobytes(),
         "word_counts": word_counts.tobytes(),
     }

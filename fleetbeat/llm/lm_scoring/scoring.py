@@ -1,15 +1,16 @@
 """Scoring texts by probing the filter."""
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetbeat.llm.lm_scoring.bloom import LogFrequencyFilter
+from fleetbeat.llm.lm_scoring.bloom import EMPTY_BLOCK, LogFrequencyFilter
 from fleetbeat.llm.lm_scoring.counting import (
     TEXT_BYTES_PER_SHARD,
     NgramModel,
@@ -17,8 +18,9 @@ from fleetbeat.llm.lm_scoring.counting import (
     by_shard,
     filter_keys,
     key_type,
+    shard_of,
 )
-from fleetbeat.llm.support.arrays import look_up, per_segment, sorted_distinct, to_lists
+from fleetbeat.llm.support.arrays import bounds_of, look_up, per_segment, sorted_distinct, to_lists
 from fleetbeat.llm.support.batches import Columns, arrow_schema, map_texts, whole_text
 from fleetbeat.llm.support.tables import store
 
@@ -28,8 +30,8 @@ MAX_BROADCAST_BYTES = 256 << 20
 _QUESTIONS = "bundle long, shard int, n int, keys binary"
 _ANSWERS = "bundle long, shard int, n int, counts binary"
 
-# Takes a shard, n and stored keys. Gives a row of estimated counts, and for words one of exact.
-Probe = Callable[[int, int, np.ndarray], np.ndarray]
+# Takes n and sorted keys. Gives a row of estimated counts, and for words another of exact ones.
+Probe = Callable[[int, np.ndarray], np.ndarray]
 
 
 def score_texts(
@@ -54,11 +56,10 @@ def score_texts(
     scorer = _Scorer(model.order, model.shards, model.tokens + model.types + 1, context_weight)
     if model.size_bytes > max_broadcast_bytes:
         return _score_by_exchange(texts, model.table, scorer)
-    rows = {row["shard"]: row.asDict() for row in model.table.toLocalIterator()}
-    shards = docs.sparkSession.sparkContext.broadcast(rows)
+    shared = docs.sparkSession.sparkContext.broadcast(_joined(model.table.toLocalIterator()))
 
-    def probe(shard: int, n: int, keys: np.ndarray) -> np.ndarray:
-        return _probe_shard(shards.value.get(shard), n, keys)
+    def probe(n: int, keys: np.ndarray) -> np.ndarray:
+        return _probe(shared.value, n, shard_of(keys, scorer.shards), keys.astype(key_type(n)))
 
     return map_texts(texts, lambda batch: scorer(batch["doc_id"], batch["text"], probe), SCORES)
 
@@ -92,31 +93,40 @@ class _Scorer:
     def _counts(self, n: int, complete: np.ndarray, keys: np.ndarray, probe: Probe) -> np.ndarray:
         """The counts of the n-gram that ends at each token. Each distinct one is probed once."""
         distinct, places = np.unique(keys, return_inverse=True)
-        found = np.zeros((_answer_rows(n), len(distinct)))
-        for shard, part, stored in by_shard(distinct, n, self.shards):
-            found[:, part] = probe(shard, n, stored)
+        found = probe(n, distinct)
         counts = np.zeros((len(found), len(complete)))
-        counts[:, complete] = found[:, places]
+        for row, values in zip(counts, found):
+            row[complete] = values[places]
         return counts
 
 
-def _answer_rows(n: int) -> int:
-    return 2 if n == 1 else 1
+def _joined(shards: Iterable[Mapping]) -> dict:
+    """Some shards end to end, in plain types, after an empty block that stands for all others."""
+    waiting = sorted(shards, key=lambda row: -row["shard"])
+    joined = {
+        "shards": np.array([row["shard"] for row in reversed(waiting)], np.int64),
+        "bounds": bounds_of([len(EMPTY_BLOCK), *(len(row["bits"]) for row in reversed(waiting))]),
+    }
+    buffers = {"bits": bytearray(EMPTY_BLOCK), "words": bytearray(), "word_counts": bytearray()}
+    while waiting:
+        row = waiting.pop()
+        for name, buffer in buffers.items():
+            buffer += row[name]
+    return joined | buffers
 
 
-def _probe_shard(shard: Mapping | None, n: int, keys: np.ndarray) -> np.ndarray:
-    counts = np.zeros((_answer_rows(n), len(keys)))
-    if shard:
-        bits = LogFrequencyFilter(np.frombuffer(shard["bits"], np.uint8))
-        counts[0] = bits.counts(filter_keys(keys, n))
-        if n == 1:
-            words = np.frombuffer(shard["words"], np.uint64)
-            counts[1] = look_up(keys, words, np.frombuffer(shard["word_counts"], np.int64))
-    return counts
+def _probe(held: Mapping, n: int, shards: np.ndarray, stored_keys: np.ndarray) -> np.ndarray:
+    blocks = look_up(shards, held["shards"], 1 + np.arange(len(held["shards"])))
+    bloom = LogFrequencyFilter(np.frombuffer(held["bits"], np.uint8), held["bounds"])
+    rows = [bloom.counts(blocks, filter_keys(stored_keys, n))]
+    if n == 1:
+        words = np.frombuffer(held["words"], np.uint64)
+        rows.append(look_up(stored_keys, words, np.frombuffer(held["word_counts"], np.int64)))
+    return np.stack(rows)
 
 
 def _score_by_exchange(texts: DataFrame, shards: DataFrame, scorer: _Scorer) -> DataFrame:
-    """Each bundle of texts asks the shards for its distinct n-grams and is scored on the answers."""
+    """Each bundle of texts asks the shards about its n-grams and is scored on the answers."""
 
     def bundle(batch: pa.RecordBatch) -> Columns:
         return {name: to_lists(batch[name], [0, len(batch)]) for name in ("doc_id", "text")}
@@ -130,10 +140,9 @@ def _score_by_exchange(texts: DataFrame, shards: DataFrame, scorer: _Scorer) ->
     fields = arrow_schema(SCORES)
 
     def score(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        counts = {(row["shard"], row["n"]): row["counts"] for row in replies.to_pylist()}
-
-        def probe(shard: int, n: int, keys: np.ndarray) -> np.ndarray:
-            return np.frombuffer(counts[shard, n]).reshape(-1, len(keys))
+        def probe(n: int, keys: np.ndarray) -> np.ndarray:
+            parts = replies.filter(pc.field("n") == n).sort_by("shard")["counts"].to_pylist()
+            return np.frombuffer(b"".join(parts)).reshape(len(keys), 1 + (n == 1)).T
 
         doc_ids, strings = rows["doc_id"][0].values, rows["text"][0].values
         return pa.table(scorer(doc_ids, strings, probe), schema=fields)
@@ -143,12 +152,12 @@ def _score_by_exchange(texts: DataFrame, shards: DataFrame, scorer: _Scorer) ->
 
 def _questions(bundles: DataFrame, scorer: _Scorer) -> DataFrame:
     def ask(batch: pa.RecordBatch) -> Columns:
-        rows = [
-            (bundle.as_py(), shard, n, stored.tobytes())
-            for bundle, strings in zip(batch["bundle"], batch["text"])
-            for n, _, keys in Tokens.of(strings.values).ngrams(scorer.order)
-            for shard, _, stored in by_shard(sorted_distinct(keys), n, scorer.shards)
-        ]
+        rows = []
+        for bundle, strings in zip(batch["bundle"].to_pylist(), batch["text"]):
+            for n, _, keys in Tokens.of(strings.values).ngrams(scorer.order):
+                distinct = sorted_distinct(keys)
+                for shard, part in by_shard(distinct, scorer.shards):
+                    rows.append((bundle, shard, n, distinct[part].astype(key_type(n)).tobytes()))
         return dict(zip(("bundle", "shard", "n", "keys"), zip(*rows)))
 
     return map_texts(bundles, ask, _QUESTIONS, max_bytes=1)
@@ -159,10 +168,11 @@ def _answers(questions: DataFrame, shards: DataFrame, copies: int) -> DataFrame:
     fields = arrow_schema(_ANSWERS)
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-        shard, rows = next(iter(held.to_pylist()), None), asked.to_pylist()
+        shard, rows = _joined(held.to_pylist()), asked.to_pylist()
         for row in rows:
             keys = np.frombuffer(row.pop("keys"), key_type(row["n"]))
-            row["counts"] = _probe_shard(shard, row["n"], keys).tobytes()
+            counts = _probe(shard, row["n"], np.full(len(keys), row["shard"]), keys)
+            row["counts"] = counts.T.tobytes()
         return pa.Table.from_pylist(rows, fields)
 
     asked = questions.withColumn("copy", F.pmod(F.hash("bundle"), F.lit(copies)))

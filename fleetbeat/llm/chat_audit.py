@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -18,6 +19,7 @@ DIGESTS = (
 )
 _READ_BACK = f"{DIGESTS}, part long, turns binary, loss binary"
 _COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens", "n_loss_tokens")
+_TOKEN_COLUMNS = ["input_ids", "loss_mask"]
 _ROWS_PER_BATCH = 4096
 
 
@@ -33,7 +35,9 @@ def conversation_digests(formatted: DataFrame, tokenizer_path: str) -> DataFrame
     fields, read_back_names = arrow_schema(DIGESTS), arrow_schema(_READ_BACK).names
 
     def read_back(batch: pa.RecordBatch) -> Columns:
-        parts = [_read_part(row, tokenizer()) for row in batch.to_pylist()]
+        rows = batch.drop_columns(_TOKEN_COLUMNS).to_pylist()
+        tokens = (batch[name].to_numpy(zero_copy_only=False) for name in _TOKEN_COLUMNS)
+        parts = [_read_part(tokenizer(), *part) for part in zip(rows, *tokens)]
         return {name: [part.get(name) for part in parts] for name in read_back_names}
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,9 +57,9 @@ def conversation_digests(formatted: DataFrame, tokenizer_path: str) -> DataFrame
     )
 
 
-def _read_part(row: dict, tokenizer: ChatTokenizer) -> dict:
+def _read_part(tokenizer: ChatTokenizer, row: dict, ids: np.ndarray, mask: np.ndarray) -> dict:
     turns = tokenizer.template.parse(row["text"])
-    loss = "".join(tokenizer.loss_texts(row["input_ids"], row["loss_mask"]))
+    loss = "".join(tokenizer.loss_texts(ids, mask))
     part = {
         "conv_id": row["conv_id"],
         "part": row["part"],
@@ -64,8 +68,8 @@ def _read_part(row: dict, tokenizer: ChatTokenizer) -> dict:
         "n_turns": len(turns),
         "loss_chars": len(loss),
         "formatted_chars": len(row["text"]),
-        "n_tokens": len(row["input_ids"]),
-        "n_loss_tokens": sum(row["loss_mask"]),
+        "n_tokens": len(ids),
+        "n_loss_tokens": int(mask.sum()),
     }
     return _digest([part]) if row["whole"] else part
 

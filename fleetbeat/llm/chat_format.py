@@ -1,6 +1,7 @@
 """Conversations as token ids, with a mask over the tokens that a model learns to produce."""
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from itertools import groupby, islice
 
@@ -10,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetbeat.llm.support.arrays import covered
 from fleetbeat.llm.support.batches import arrow_schema, per_worker, sliced, whole_text
 from fleetbeat.llm.support.tables import broadcast_if_few, store
 
@@ -64,7 +64,7 @@ class ChatTemplate:
     def unescape(self, text: str) -> str:
         return re.sub(rf"({self._escape_point})\\", r"\1", text)
 
-    def render(self, turns: Iterable[Turn]) -> tuple[str, np.ndarray]:
+    def render(self, turns: Iterable[Turn]) -> tuple[str, list[tuple[int, int]]]:
         """The text of (role, text) turns, and the sorted (start, end) of each turn's own text."""
         parts, spans, position = [BEGIN], [], len(BEGIN)
         for role, text in turns:
@@ -74,7 +74,7 @@ class ChatTemplate:
             spans.append((start, start + len(escaped)))
             position = start + len(escaped) + len(closing)
             parts += (opening, escaped, closing)
-        return "".join(parts), np.array(spans, int).reshape(-1, 2)
+        return "".join(parts), spans
 
     def parse(self, rendered: str) -> list[Turn]:
         """The turns that `render` was given."""
@@ -111,17 +111,19 @@ class ChatTokenizer:
         """Render the turns, encode them at once, and find their tokens by binary search."""
         text, spans = self.template.render(turns)
         encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        token_starts, token_ends = np.array(encoding.offsets).T
-        starts, ends = spans[[role in loss_roles for role, _ in turns]].T
-        first = np.searchsorted(token_ends, starts, side="right")
-        beyond = np.searchsorted(token_starts, ends, side="left")
-        mask = covered(first, beyond, len(encoding))
+        tokens, offsets = range(len(encoding)), encoding.token_to_chars
+        mask = np.zeros(len(tokens), bool)
+        for (role, _), (start, end) in zip(turns, spans):
+            if role in loss_roles:
+                first = bisect_right(tokens, start, key=lambda token: offsets(token)[1])
+                beyond = bisect_left(tokens, end, first, key=lambda token: offsets(token)[0])
+                mask[first:beyond] = True
         return {"text": text, "input_ids": np.array(encoding.ids, np.int32), "loss_mask": mask}
 
-    def loss_texts(self, input_ids: list[int], loss_mask: list[bool]) -> list[str]:
+    def loss_texts(self, input_ids: np.ndarray, loss_mask: np.ndarray) -> list[str]:
         """The unescaped text of each run of tokens under the mask."""
-        edges = np.flatnonzero(np.diff([False, *loss_mask, False])).reshape(-1, 2)
-        runs = (self.tokenizer.decode(input_ids[start:end], False) for start, end in edges)
+        edges = np.flatnonzero(np.diff(loss_mask, prepend=False, append=False)).reshape(-1, 2)
+        runs = (self.tokenizer.decode(input_ids[start:end].tolist(), False) for start, end in edges)
         return [self.template.unescape(run) for run in runs]
 
 

@@ -44,7 +44,7 @@ def test_no_text_can_forge_a_turn_or_move_the_mask(tokenizer, turns):
     assert tokenizer.template.parse(encoded["text"]) == turns
     assert tokenizer.tokenizer.decode(ids, skip_special_tokens=False) == encoded["text"]
     answers = [text for role, text in turns if role == "assistant" and text]
-    assert tokenizer.loss_texts(ids, mask) == answers
+    assert tokenizer.loss_texts(encoded["input_ids"], encoded["loss_mask"]) == answers
     special = tokenizer.tokenizer.get_added_tokens_decoder()
     assert not any(masked and token in special for token, masked in zip(ids, mask))
 

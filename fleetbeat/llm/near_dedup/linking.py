@@ -2,7 +2,8 @@
 
 A node is a distinct shingle set. Each node is first compared with one likely partner, which joins
 a group of close copies in linear time. Buckets that still hold several components are then settled
-exhaustively, in tiles of bounded size that return only the links which join something.
+exhaustively, in tiles of bounded size that return only the links which join something. That
+step compares every node left outside a family's main component with the whole family.
 """
 
 import numpy as np

@@ -12,6 +12,7 @@ from fleetbeat import schemas
 from fleetbeat.functions.rules import FLEET_SIZE
 from fleetbeat.jobs import archive as archive_jobs
 from fleetbeat.jobs import serving
+from fleetbeat.jobs.compaction import PingHistory
 from fleetbeat.jobs.ingestion import ingest_exports
 from fleetbeat.jobs.messages import merge_alert_topic
 from fleetbeat.models import line_inference, ride_times, speed_anomalies, speed_forecast
@@ -65,6 +66,7 @@ OPTIONS = {
     "out": {"help": "folder for the results"},
     "exports": {"help": "folder of GB18030 CSV exports"},
     "table": {"help": "folder of the ping table"},
+    "landed": {"help": "the folder `pings` that `monitor` or `land-pings` writes"},
     "quarantine": {"help": "folder of the table for rejected input"},
     "archive": {"help": "Parquet table of raw history cells"},
     "writes": {"help": "Parquet table of logged store writes"},
@@ -103,6 +105,14 @@ def ingest(spark: SparkSession, exports: str, table: str, quarantine: str) -> No
     ingest_exports(spark, exports, table, quarantine)
 
 
+def compact_pings(spark: SparkSession, landed: str, table: str) -> None:
+    """Fold landed ping batches into a date-partitioned history, and list those that may go."""
+    history = PingHistory(AppendTable(spark, landed, schemas.PINGS), table)
+    history.compact()
+    for batch in history.spent_batches():
+        print(f"{landed}/batch={batch}")
+
+
 def backfill(
     spark: SparkSession,
     archive: str,
@@ -258,6 +268,7 @@ def deliver_alerts(
 COMMANDS = (
     query,
     ingest,
+    compact_pings,
     backfill,
     replay_dashboard,
     snapshot_dashboard,

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetbeat.jobs.compaction import PingHistory, land_and_compact
 from fleetbeat.jobs.messages import quarantine_messages
 from fleetbeat.operators import feed, messages
 from fleetbeat.plans.reuse import scratch_path
 from fleetbeat.queries.periods import PERIOD_END, PERIOD_START, SERVICE_DAY
+from fleetbeat.schemas import PINGS
 from fleetbeat.sources.inputs import read_input, read_unparsed
-from fleetbeat.sources.tables import publish
+from fleetbeat.sources.tables import AppendTable, publish
 
 
 def time_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +44,14 @@ def feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_quality(read_input(spark, data_dir, "pings"))
 
 
+def ping_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ping history by service date, after hourly batches were folded into it day by day."""
+    folder = scratch_path(spark, "compaction")
+    history = PingHistory(AppendTable(spark, f"{folder}/landed", PINGS), f"{folder}/history")
+    land_and_compact(read_input(spark, data_dir, "pings"), history)
+    return history.read()
+
+
 def decode_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable messages of the stored ping topic as typed pings."""
     decoded = messages.decode_pings(read_unparsed(spark, data_dir, "ping_messages"))

@@ -4,7 +4,7 @@ import re
 import time
 import uuid
 from collections.abc import Callable, Collection, Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,10 +34,10 @@ class Folder:
         """Whether the folder is reached through the operating system, as a disk or NFS share is."""
         return self._files.getUri().getScheme() == "file"
 
-    def children(self, pattern: str) -> Iterator[str]:
-        """The names in the folder that match a pattern such as `version=*`."""
+    def children(self, pattern: str, subfolder: str = "") -> Iterator[str]:
+        """The names in the folder, or a subfolder, that match a pattern such as `version=*`."""
         name_filter = self._apache.hadoop.fs.GlobFilter(pattern)
-        matches = self._files.listStatus(self._hadoop_path(self.path), name_filter)
+        matches = self._files.listStatus(self._child(subfolder), name_filter)
         return (match.getPath().getName() for match in matches)
 
     def read_text(self, name: str) -> str:
@@ -51,18 +51,14 @@ class Folder:
 
     def publish(self, name: str, write: Callable[[str], None]) -> bool:
         """Let `write` fill a hidden folder, then give it `name`. False if the name is taken."""
-        staged_name = f"_staged-{uuid.uuid4().hex}"
-        staged, target = self._child(staged_name), self._child(name)
-        try:
-            write(f"{self.path}/{staged_name}")
-            if self._files.exists(target):
-                return False
-            if not self._files.rename(staged, target):
-                raise OSError(f"could not publish {self.path}/{name}")
-        finally:
-            self._files.delete(staged, True)
-        self._published.add(name)
-        return True
+        with self._staged(write) as staged:
+            return self._reveal(staged, name)
+
+    def publish_each(self, pattern: str, write: Callable[[str], None]) -> None:
+        """Like `publish`, for each matching subfolder that `write` makes, under its own name."""
+        with self._staged(write) as staged:
+            for name in sorted(self.children(pattern, staged)):
+                self._reveal(f"{staged}/{name}", name)
 
     def withdraw(self, name: str) -> None:
         """Delete a subfolder if this very object published it; any other is left alone."""
@@ -78,5 +74,23 @@ class Folder:
                 self.withdraw(name)
                 del self._unused_since[name]
 
+    @contextmanager
+    def _staged(self, write: Callable[[str], None]) -> Iterator[str]:
+        """The name of a new hidden folder that `write` has filled. What stays in it is deleted."""
+        staged = f"_staged-{uuid.uuid4().hex}"
+        try:
+            write(f"{self.path}/{staged}")
+            yield staged
+        finally:
+            self._files.delete(self._child(staged), True)
+
+    def _reveal(self, staged: str, name: str) -> bool:
+        if self._files.exists(self._child(name)):
+            return False
+        if not self._files.rename(self._child(staged), self._child(name)):
+            raise OSError(f"could not publish {self.path}/{name}")
+        self._published.add(name)
+        return True
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

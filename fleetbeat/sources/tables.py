@@ -8,7 +8,8 @@ import json
 import math
 import time
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,6 +55,12 @@ class AppendTable:
         self._folder.publish(f"batch={batch}", writer.parquet)
         return batch
 
+    def append_each(self, rows: DataFrame, batch: Column) -> None:
+        """Like an `append` for each value of `batch`, in a single pass over the rows."""
+        named = rows.select(*self.schema.names, batch.alias("batch")).hint("rebalance", "batch")
+        writer = named.to(self._schema_with_batch()).write.partitionBy("batch", *self._partition_by)
+        self._folder.publish_each("batch=*", writer.parquet)
+
     def has_batches(self) -> bool:
         return any(self._folder.children("batch=*"))
 
@@ -70,6 +77,7 @@ class AppendTable:
         return read_parquet(self.spark, path, self.schema).select(self.schema.names)
 
     def read_batches(self, batches: Iterable[str]) -> DataFrame:
+        """The rows of some batches, with the columns that their files hold."""
         paths = [f"{self._folder.path}/batch={batch}" for batch in batches]
         return _read_folders(self.spark, paths, self.schema)
 
@@ -83,13 +91,16 @@ class AppendTable:
 
     def read_with_batch(self) -> DataFrame:
         """All rows, with the name of the `batch` that brought each."""
-        schema = StructType(list(self.schema)).add("batch", "string")
+        schema = self._schema_with_batch()
         return read_parquet(self.spark, self._folder.path, schema).select(schema.names)
 
     def stream(self) -> DataFrame:
         """The rows of an unpartitioned table from its first batch on, in whole batches."""
         return stream_parquet(self.spark, self._folder.path, self.schema)
 
+    def _schema_with_batch(self) -> StructType:
+        return StructType(list(self.schema)).add("batch", "string")
+
 
 class RollingTable:
     """A growing table whose newest batches can be followed as a stream at a steady cost.
@@ -177,16 +188,85 @@ class VersionedTable:
         self.replace(last_per_group(self.read().unionByName(rows), keys, order, values))
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """A version of a `PartitionedTable`.
+
+    `partitions` names for every partition the version with its rows, and `sources` the inputs
+    that the writer has declared to be included.
+    """
+
+    version: str | None = None
+    partitions: Mapping[str, str] = field(default_factory=dict)
+    sources: Sequence[str] = ()
+
+
+class PartitionedTable:
+    """A table of which a write replaces only the partitions that it touches, all in one step.
+
+    `<path>/version=<n>/` holds those partitions, as `<name>=<value>/`, and the `Snapshot`.
+    `partition` derives the value from a row: a number or a date, and never null.
+    """
+
+    _MANIFEST = "_snapshot.json"
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, name: str, partition: Column
+    ):
+        self.spark = spark
+        self.schema = _as_struct(schema)
+        self._folder = Folder(spark, path)
+        self._name = name
+        self._partition = partition
+
+    def snapshot(self) -> Snapshot:
+        if (version := _latest_version(self._folder)) is None:
+            return Snapshot()
+        return Snapshot(**json.loads(self._folder.read_text(f"{version}/{self._MANIFEST}")))
+
+    def read(self, snapshot: Snapshot, values: Iterable[object] | None = None) -> DataFrame:
+        """The rows of a snapshot, or of some of its partitions, without listing any other."""
+        stored = snapshot.partitions
+        chosen = sorted(stored if values is None else stored.keys() & map(str, values))
+        paths = [f"{self._folder.path}/{stored[value]}/{self._name}={value}" for value in chosen]
+        return _read_folders(self.spark, paths, self.schema)
+
+    def merge(
+        self,
+        base: Snapshot,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame] = lambda together: together,
+        sources: Sequence[str] = (),
+    ) -> None:
+        """Commit the version after `base`, with `combine` applied to the new and touched rows.
+
+        The new rows are read twice. A partition's files are sized by its rows alone.
+        """
+        values = rows.select(self._partition.cast("string")).distinct()
+        touched = [value for (value,) in values.collect()]
+        if not touched and set(sources) == set(base.sources):
+            return
+        version = _version_after(base.version)
+        snapshot = Snapshot(version, base.partitions | dict.fromkeys(touched, version), sources)
+        merged = combine(self.read(base, touched).unionByName(_conformed(rows, self.schema)))
+        placed = merged.withColumn(self._name, self._partition).hint("rebalance", self._name)
+
+        def write(path: str) -> None:
+            placed.write.partitionBy(self._name).parquet(path)
+            self._folder.write_text(f"{path}/{self._MANIFEST}", json.dumps(asdict(snapshot)))
+
+        if not self._folder.publish(version, write):
+            raise RuntimeError(f"another job is writing {self._folder.path}")
+        self._folder.retire_all_but({version, *snapshot.partitions.values()}, RETENTION_SECONDS)
+
+
 class KeyedTable:
     """A table with one row per key, of which an update rewrites only the buckets that it touches.
 
-    `<path>/version=<n>/` holds those buckets and a manifest, which names for every bucket the
-    version with its present rows. `locality` is a hash of the keys unless a whole-number function
-    of them is given that keeps rows together which change together.
+    `locality` is a hash of the keys unless a whole-number function of them is given that keeps
+    rows together which change together.
     """
 
-    _MANIFEST = "_buckets.json"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -196,46 +276,26 @@ class KeyedTable:
         buckets: int = 16,
         locality: Column | None = None,
     ):
-        self.spark = spark
         self.schema = _as_struct(schema)
-        self._folder = Folder(spark, path)
         self._keys = list(keys)
-        self._bucket = F.pmod(F.hash(*keys) if locality is None else locality, F.lit(buckets))
+        bucket = F.pmod(F.hash(*keys) if locality is None else locality, F.lit(buckets))
+        self._buckets = PartitionedTable(spark, path, self.schema, "bucket", bucket)
 
     def read(self) -> DataFrame:
-        return self._read(self._manifest(_latest_version(self._folder)))
+        return self._buckets.read(self._buckets.snapshot())
 
     def upsert(self, rows: DataFrame, order: str = "seq") -> None:
         """Keep for each key the stored or new row with the greatest `order`.
 
         Batches can therefore be applied twice, or in any order, with the same result.
         """
-        latest = _latest_version(self._folder)
-        manifest, version = self._manifest(latest), _version_after(latest)
+        values = [name for name in self.schema.names if name not in self._keys]
+
+        def keep_last(together: DataFrame) -> DataFrame:
+            return last_per_group(together, self._keys, order, values)
+
         with cached(_conformed(rows, self.schema)) as new:
-            touched = {f"bucket={n}" for (n,) in new.select(self._bucket).distinct().collect()}
-            if not touched:
-                return
-            stored = self._read({name: manifest[name] for name in touched & manifest.keys()})
-            manifest |= dict.fromkeys(touched, version)
-            values = [name for name in self.schema.names if name not in self._keys]
-            merged = last_per_group(stored.unionByName(new), self._keys, order, values)
-            placed = merged.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
-
-            def write(path: str) -> None:
-                placed.write.partitionBy("bucket").parquet(path)
-                self._folder.write_text(f"{path}/{self._MANIFEST}", json.dumps(manifest))
-
-            if not self._folder.publish(version, write):
-                raise RuntimeError(f"another job is writing {self._folder.path}")
-        self._folder.retire_all_but(manifest.values(), RETENTION_SECONDS)
-
-    def _manifest(self, version: str | None) -> dict[str, str]:
-        return json.loads(self._folder.read_text(f"{version}/{self._MANIFEST}")) if version else {}
-
-    def _read(self, manifest: dict[str, str]) -> DataFrame:
-        paths = [f"{self._folder.path}/{version}/{bucket}" for bucket, version in manifest.items()]
-        return _read_folders(self.spark, paths, self.schema)
+            self._buckets.merge(self._buckets.snapshot(), new, keep_last)
 
 
 def publish(rows: DataFrame, path: str, file_format: str = "parquet", **write_options) -> DataFrame:
@@ -263,7 +323,7 @@ def _version_after(version: str | None) -> str:
 def _read_folders(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     if not paths:
         return spark.range(0).to(schema)
-    return spark.read.schema(schema).parquet(*map(literal, paths))
+    return spark.read.schema(schema).parquet(*map(literal, paths), recursiveFileLookup=True)
 
 
 def _as_struct(schema: StructType | str) -> StructType:

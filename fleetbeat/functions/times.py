@@ -78,14 +78,18 @@ def floor_time(time: Column, step_seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(step_seconds * MICROS)))
 
 
+def ceil_time(time: Column, step_seconds: int) -> Column:
+    micros = F.unix_micros(time)
+    return F.timestamp_micros(micros + F.pmod(-micros, F.lit(step_seconds * MICROS)))
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS
 
 
 def ticks_between(first: Column, last: Column, step_seconds: int) -> Column:
     """The multiples of a step from `first` to `last`, both included; null if there are none."""
-    micros = F.unix_micros(first)
-    start = F.timestamp_micros(micros + F.pmod(-micros, F.lit(step_seconds * MICROS)))
+    start = ceil_time(first, step_seconds)
     step = F.expr(f"INTERVAL {step_seconds} SECONDS")
     return F.when(start <= last, F.sequence(start, last, step))
 

@@ -28,11 +28,18 @@ def export_dashboards(indicator_writes: DataFrame, path: str) -> DataFrame:
 
 
 def export_live_view(live: LiveState, out_dir: str, fleet_size: int = FLEET_SIZE) -> None:
-    """Store what the live job shows now: `dashboard` and `alerts` as JSON, `map` as GeoJSON."""
-    _write_dashboards(live.current_dashboard(fleet_size), f"{out_dir}/dashboard")
-    publish(live.recent_alerts.read(), f"{out_dir}/alerts", "json")
-    markers = positions.position_markers(live.positions.read())
-    _write_geojson_files(positions.paged_feature_collections(markers, ["line"]), f"{out_dir}/map")
+    """Store what the live job shows now: `dashboard` and `alerts` as JSON, `map` as GeoJSON.
+
+    Alerts come newest first. The map is one collection with its count, also before any ping.
+    """
+    shown = materialize(live.current_dashboard(fleet_size))
+    _write_dashboards(shown, f"{out_dir}/dashboard")
+    ticker = live.recent_alerts.read().coalesce(1).sortWithinPartitions("list_position")
+    publish(ticker, f"{out_dir}/alerts", "json")
+    now = shown.select("as_of")
+    markers = positions.position_markers(live.positions.read()).withColumn("as_of", now.scalar())
+    fragments = positions.collection_fragments(now, materialize(markers))
+    publish(fragments, f"{out_dir}/map", "text", lineSep=" ")
 
 
 def export_map_layer(position_writes: DataFrame, path: str) -> DataFrame:

@@ -5,6 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetbeat.jobs.serving import export_live_view
+from fleetbeat.operators.polls import polled_dashboard
 from fleetbeat.plans.reuse import scratch_path
 from fleetbeat.schemas import ALERT_HISTORY
 from fleetbeat.sources.inputs import read_input, stream_input
@@ -28,10 +30,14 @@ def stream_distinct_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator history of the whole live job, run on the raw ping topic."""
-    topic = folder_topic(spark, scratch_path(spark, "alert_topic"))
-    job = partial(monitor.start_monitor, alert_topic=topic)
-    tables = _run_to_end(job, spark, data_dir, "ping_messages")
-    return tables.indicator_history()
+    return _monitor(spark, data_dir).indicator_history()
+
+
+def stream_live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live job's dashboard, map and ticker show at every poll, silences included."""
+    tables = _monitor(spark, data_dir)
+    export_live_view(tables.live, scratch_path(spark, "live_view"))
+    return polled_dashboard(tables.landing.pings.read(), tables.indicator_history())
 
 
 def stream_online_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,5 +148,11 @@ def _run_to_end(job: Callable, spark: SparkSession, data_dir: str, table: str):
         return job(runner, stream_input(spark, data_dir, table), out_dir=out_dir)
 
 
+def _monitor(spark: SparkSession, data_dir: str) -> monitor.Monitor:
+    topic = folder_topic(spark, scratch_path(spark, "alert_topic"))
+    job = partial(monitor.start_monitor, alert_topic=topic)
+    return _run_to_end(job, spark, data_dir, "ping_messages")
+
+
 def _windows(job: Callable, spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_to_end(job, spark, data_dir, "pings").windows.read()

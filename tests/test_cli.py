@@ -70,11 +70,24 @@ def test_a_backfill_flows_through_the_monitor_into_the_alert_history(run, spark,
 
     run("export-live", live=out, out=tmp_path / "now")
     (shown,) = [json.loads(file.read_text()) for file in stored_files(tmp_path / "now/dashboard")]
-    layer = [json.loads(file.read_text()) for file in stored_files(tmp_path / "now/map")]
+    (layer,) = [json.loads(file.read_text()) for file in stored_files(tmp_path / "now/map")]
     landed = spark.read.parquet(str(out / "pings"))
     vehicles, latest = landed.selectExpr("count(DISTINCT vehicle_id)", "max(gps_time)").first()
     assert shown["online_count"] > 0 and shown["latest_time"] == str(latest)
-    assert sum(document["count"] for document in layer) == vehicles
+    assert layer["count"] == len(layer["features"]) == vehicles
+    (ticker,) = stored_files(tmp_path / "now/alerts")
+    arrivals = [json.loads(line)["seq"] for line in ticker.read_text().splitlines()]
+    assert arrivals == sorted(arrivals, reverse=True) and len(arrivals) == min(alert_count, 50)
+
+    run("compact-pings", landed=out / "pings", table=tmp_path / "ping_history")
+    assert spark.read.parquet(str(tmp_path / "ping_history")).count() == ping_count
+
+
+def test_a_live_job_without_pings_shows_defaults_and_an_empty_map(run, tmp_path):
+    run("export-live", live=tmp_path / "live", out=tmp_path)
+    (dashboard,), (layer,) = (stored_files(tmp_path / name) for name in ("dashboard", "map"))
+    assert json.loads(dashboard.read_text())["status_dist"]["offline"] == 90
+    assert json.loads(layer.read_text()).items() >= {"count": 0, "features": []}.items()
 
 
 def test_connector_options_reach_kafka_and_the_database(run, tmp_path):

@@ -16,14 +16,7 @@ from fleetbeat.operators.stations import SEGMENT, station_locations
 from fleetbeat.operators.stop_order import order_stops
 from fleetbeat.plans.periods import join_during
 from fleetbeat.plans.reuse import broadcast_if_small, materialize
-from fleetbeat.plans.series import (
-    Measure,
-    Series,
-    collapse_runs,
-    with_next,
-    with_previous,
-    with_running,
-)
+from fleetbeat.plans.series import Measure, Series, collapse_runs, with_next, with_previous
 
 LAYOVER_SECONDS = 120
 MAX_SILENCE_SECONDS = 1200
@@ -69,26 +62,27 @@ def stop_sequences(visits: DataFrame) -> DataFrame:
         measures=_extent(),
     )
     stays = materialize(stays.select("*", "start.*").drop("start"))
-    seen = ["line", "station", "arrived_at", "left_at"]
-    around = with_next(materialize(with_previous(stays, VISIT_ORDER, seen)), VISIT_ORDER, seen)
+    around = _with_neighbours(stays, ["line", "station", "arrived_at", "left_at"])
 
-    def neighbour(side: str, left_at: str, arrived_at: str) -> Column:
-        is_close = seconds_between(F.col(left_at), F.col(arrived_at)) <= MAX_SILENCE_SECONDS
-        is_ride = F.expr(f"{side}.line = line AND {side}.station != station")
-        return F.when(is_close & is_ride, F.col(f"{side}.station"))
+    def neighbour(side: str) -> Column:
+        station = F.col(f"{side}.station")
+        return F.when(_adjoins(side) & (station != F.col("station")), station)
 
-    before = neighbour("previous", "previous.left_at", "arrived_at").alias("before")
-    after = neighbour("next", "left_at", "next.arrived_at").alias("after")
+    before, after = neighbour("previous").alias("before"), neighbour("next").alias("after")
     passages = around.groupBy("line", before, "station", after, "is_layover")
     return order_stops(passages.agg(_passes().alias("passes")))
 
 
 def trips(visits: DataFrame, sequences: DataFrame | None = None) -> DataFrame:
-    """Every run of a vehicle from one terminus of its line to the other, or around a loop.
+    """Every run of a vehicle along the ordinary stops of its line.
 
-    `stop_count` leaves out the termini, and `layover_seconds` is the stay at the destination. A
-    run that falls silent for over `MAX_SILENCE_SECONDS`, turns back or changes line is no trip. A
-    run around a loop has direction 0 and must call at half of the stops. Pass the materialized
+    A trip `is_complete` if it leads from one terminus to the other, or around a loop by half of
+    its stops. A run that turns back is partial, as is one that a change of line or a silence of
+    over `MAX_SILENCE_SECONDS` cuts off. A terminus that was not seen is null, and the trip then
+    departs or arrives at its outermost stop.
+
+    `stop_count` leaves out the termini, and `layover_seconds` is the stay at the destination.
+    `direction` is 0 on a loop, and null if no terminus tells it. Pass the materialized
     `stop_sequences` if they are at hand.
     """
     sequences = materialize(stop_sequences(visits)) if sequences is None else sequences
@@ -109,35 +103,12 @@ def trips(visits: DataFrame, sequences: DataFrame | None = None) -> DataFrame:
         max_gap_seconds=MAX_SILENCE_SECONDS,
         measures={**_extent(), "stop_count": (F.sum, F.lit(1))},
     ).select("vehicle_id", "start.*", "left_at", "line", "terminus", "stop_count")
-    leg = F.struct(*VISIT_ORDER.order, "left_at", "line", "terminus", "stop_count")
-    stay = F.when(F.col("terminus").isNotNull(), leg)
-    earlier = {"way": (F.max, leg), "origin": (F.max, stay)}
-    legs = with_running(materialize(legs), VISIT_ORDER, earlier)
-
-    arrived_at, departed_at = F.col("arrived_at"), F.col("origin.left_at")
-    longest_silence = F.greatest(
-        seconds_between(departed_at, F.col("way.arrived_at")),
-        seconds_between(F.col("way.left_at"), arrived_at),
-    )
-    return (
-        legs.join(ends, "line")
-        .where("terminus IS NOT NULL AND way.terminus IS NULL")
-        .where("terminus != origin.terminus OR 2 * way.stop_count >= loop_stops")
-        .where("line = way.line AND line = origin.line")
-        .where((longest_silence <= MAX_SILENCE_SECONDS) & (departed_at < arrived_at))
-        .select(
-            "vehicle_id",
-            "line",
-            F.expr("int(origin.terminus > terminus)").alias("direction"),
-            F.col("origin.terminus").alias("from_terminus"),
-            F.col("terminus").alias("to_terminus"),
-            departed_at.alias("departed_at"),
-            "arrived_at",
-            "way.stop_count",
-            seconds_between(departed_at, arrived_at).alias("running_seconds"),
-            seconds_between(arrived_at, F.col("left_at")).alias("layover_seconds"),
-        )
-    )
+    around = _with_neighbours(materialize(legs), ["line", "terminus", "arrived_at", "left_at"])
+    stays = {
+        name: F.when(_adjoins(side) & F.col(f"{side}.terminus").isNotNull(), F.col(side))
+        for name, side in (("origin", "previous"), ("destination", "next"))
+    }
+    return _as_trips(around.where("terminus IS NULL").withColumns(stays).join(ends, "line"))
 
 
 def route_shapes(pings: DataFrame, visits: DataFrame) -> DataFrame:
@@ -147,7 +118,8 @@ def route_shapes(pings: DataFrame, visits: DataFrame) -> DataFrame:
     `SHAPE_SPACING_M`, which follows bends and ignores stray fixes.
     """
     sequences = materialize(stop_sequences(visits))
-    trip_counts = trips(visits, sequences).groupBy(ROUTE).agg(F.count("*").alias("trip_count"))
+    complete = trips(visits, sequences).where("is_complete")
+    trip_counts = complete.groupBy(ROUTE).agg(F.count("*").alias("trip_count"))
     numbered = sequences.select(*ROUTE, F.posexplode("stops").alias("stop_no", "station"))
     stops = materialize(numbered.join(station_locations(pings), "station", "left"))
     points = stops.withColumn("stretch", F.lit(-1)).unionByName(
@@ -172,6 +144,42 @@ def route_shapes(pings: DataFrame, visits: DataFrame) -> DataFrame:
     return routes.select(*ROUTE, names, path, "length_m", "trip_count")
 
 
+def _with_neighbours(stays: DataFrame, columns: list[str]) -> DataFrame:
+    return with_next(materialize(with_previous(stays, VISIT_ORDER, columns)), VISIT_ORDER, columns)
+
+
+def _adjoins(side: str) -> Column:
+    """Whether the `previous` or `next` stay is on the same line, with no long silence between."""
+    earlier, later = ("previous.", "") if side == "previous" else ("", "next.")
+    silence = seconds_between(F.col(f"{earlier}left_at"), F.col(f"{later}arrived_at"))
+    return (F.col(f"{side}.line") == F.col("line")) & (silence <= MAX_SILENCE_SECONDS)
+
+
+def _as_trips(runs: DataFrame) -> DataFrame:
+    """Describe runs of ordinary stops by their terminus stays `origin` and `destination`."""
+    start, end = F.col("origin.terminus"), F.col("destination.terminus")
+    departed_at = F.coalesce("origin.left_at", "arrived_at")
+    arrived_at = F.coalesce("destination.arrived_at", "left_at")
+    is_backwards = F.coalesce(start > F.array_min("ends"), end < F.array_max("ends"))
+    direction = F.when(F.col("loop_stops").isNotNull(), 0).when(
+        ~start.eqNullSafe(end), is_backwards.cast("int")
+    )
+    goes_around = (start == end) & (2 * F.col("stop_count") >= F.col("loop_stops"))
+    return runs.where(departed_at < arrived_at).select(
+        "vehicle_id",
+        "line",
+        direction.alias("direction"),
+        start.alias("from_terminus"),
+        end.alias("to_terminus"),
+        departed_at.alias("departed_at"),
+        arrived_at.alias("arrived_at"),
+        "stop_count",
+        seconds_between(departed_at, arrived_at).alias("running_seconds"),
+        seconds_between(arrived_at, F.col("destination.left_at")).alias("layover_seconds"),
+        F.coalesce((start != end) | goes_around, F.lit(False)).alias("is_complete"),
+    )
+
+
 def _passes() -> Column:
     """Counted once per vehicle and hour, or a unit flickering between names would set the bar."""
     return F.count_distinct("vehicle_id", floor_time(F.col("arrived_at"), HOUR))

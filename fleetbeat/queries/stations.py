@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetbeat.operators import routes, stations
+from fleetbeat.operators import routes, service, stations
 from fleetbeat.plans.reuse import materialize
 from fleetbeat.sources.inputs import read_input
 
@@ -38,10 +38,15 @@ def station_reach_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every terminus-to-terminus trip, with its direction, running time and layover."""
+    """Every complete or partial trip between termini, with its running time and layover."""
     return routes.trips(materialize(station_visits(spark, data_dir)))
 
 
+def line_service_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's daily trips, hours of service, peak fleet, running times and layovers."""
+    return service.line_service_report(trip_segmentation(spark, data_dir))
+
+
 def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's ordered stops and path per direction, reconstructed from noisy tracks."""
     visits = materialize(station_visits(spark, data_dir))

@@ -5,10 +5,10 @@ import random
 import numpy as np
 import pytest
 
-from fleetbeat.operators import routes, stations
+from fleetbeat.operators import routes, service, stations
 from fleetbeat.plans.reuse import materialize
 from fleetbeat.queries import stations as queries
-from tests.support import ping, ping_frame, tuples
+from tests.support import at, frame, ping, ping_frame, tuples
 
 # An L-shaped road of 61 steps of 0.0005 degrees, with its corner between two stops.
 ROAD = [(110 + min(step, 25) * 0.0005, 31 + max(step - 25, 0) * 0.0005) for step in range(61)]
@@ -43,13 +43,18 @@ def pings(spark):
     return ping_frame(spark, [row | {"seq": seq} for seq, row in enumerate(rows)])
 
 
-def test_only_complete_runs_between_the_termini_are_trips(pings, tiny_pieces):
-    trips = routes.trips(materialize(stations.station_visits(pings)))
+def test_only_runs_between_the_termini_are_complete_trips(pings, tiny_pieces):
+    trips = materialize(routes.trips(materialize(stations.station_visits(pings))))
     columns = ["direction", "from_terminus", "to_terminus", "stop_count", "running_seconds"]
-    assert tuples(trips.groupBy(*columns, "layover_seconds").count()) == [
+    assert tuples(trips.where("is_complete").groupBy(*columns, "layover_seconds").count()) == [
         (0, "北站", "西站", 4, 600, 180, 12),
         (1, "西站", "北站", 4, 600, 190, 12),
     ]
+    assert tuples(trips.where("NOT is_complete"), "vehicle_id", *columns) == [
+        ("overnight", 1, None, "北站", 1, 150),
+        ("overnight", 1, "西站", None, 3, 300),
+        ("turns back", None, "西站", "西站", 5, 690),
+    ]
 
 
 def test_the_shape_lists_the_stops_and_follows_the_bend(pings):
@@ -112,3 +117,33 @@ def test_a_vehicle_makes_one_trip_at_a_time(spark, data_dir):
     times = tuples(trips, "vehicle_id", "departed_at", "arrived_at")
     assert times and all(departed < arrived for _, departed, arrived in times)
     assert all(a[2] <= b[1] for a, b in zip(times, times[1:]) if a[0] == b[0])
+
+
+def test_the_service_report_sums_up_each_lines_day(spark, tiny_pieces):
+    schema = (
+        "line string, vehicle_id string, departed_at timestamp, arrived_at timestamp, "
+        "running_seconds double, layover_seconds double, is_complete boolean"
+    )
+    runs = [
+        ("1路", "a", 0, 600, 60, True),
+        ("1路", "b", 300, 1500, 120, True),
+        ("1路", "a", 600, 2400, None, False),
+        ("2路", "c", 57_600, 64_800, None, False),
+    ]
+    rows = [
+        (line, bus, at(start), at(end), end - start, *rest) for line, bus, start, end, *rest in runs
+    ]
+    assert tuples(service.line_service_report(frame(spark, rows, schema))) == [
+        (at(0).date(), "1路", 3, 2, 2, at(0), at(2400), 1.0, 2, 900.0, 90.0),
+        (at(0).date(), "2路", 1, 0, 1, at(57_600), at(64_800), 2.0, 1, None, None),
+    ]
+
+
+def test_the_service_report_accounts_for_every_trip(spark, sample_dir):
+    trips = materialize(queries.trip_segmentation(spark, sample_dir))
+    times = tuples(trips, "line", "departed_at", "arrived_at")
+    report = service.line_service_report(trips).collect()
+    assert sum(day.trip_count for day in report) == len(times) > 0
+    for day in report:
+        own = [(a, b) for line, a, b in times if (a.date(), line) == (day.service_date, day.line)]
+        assert day.peak_vehicles == max(sum(a <= time < b for a, b in own) for time, _ in own)

@@ -181,7 +181,13 @@ class PieceCodec:
         first_visible = np.searchsorted(surfaces.bounds, starts[filled], side="right") - 1
         starts[filled] += self._starts_word[ids[first_visible]]
         data = surfaces.data.tobytes()
-        return [_valid_text(data[start:end]) for start, end in zip(starts, ends)]
+        # The bytes on either side of an id without text, such as the end id, form no character.
+        breaks = surfaces.bounds[:-1][np.diff(surfaces.bounds) == 0]
+        inner = map(slice, np.searchsorted(breaks, starts, "right"), np.searchsorted(breaks, ends))
+        return [
+            "".join(_valid_text(data[a:b]) for a, b in pairwise([start, *breaks[within], end]))
+            for start, end, within in zip(starts, ends, inner)
+        ]
 
     def _encode_words(self, words: list[str]) -> tuple[list[int], list[int]]:
         encoded = list(map(self._table.encode, words))

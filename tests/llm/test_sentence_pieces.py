@@ -1,3 +1,5 @@
+from itertools import product
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -39,6 +41,12 @@ def test_runs_of_one_character_break_ties_as_in_the_library(codec, library):
     assert codec.encode(pa.array(texts), False, False).to_pylist() == library.encode(texts)
 
 
+def test_every_short_mix_of_control_byte_and_space_ids_is_decoded_as_by_the_library(codec, library):
+    pieces = "<unk> <s> </s> <0x20> <0xC3> <0xA9> <0xE2> <0x96> <0x81> ▁ ▁▁ ▁the".split()
+    lists = [list(ids) for ids in product(map(library.piece_to_id, pieces), repeat=4)]
+    assert codec.decode(pa.array(lists, pa.list_(pa.int32()))) == library.decode(lists)
+
+
 @given(ids=st.lists(st.integers(0, 2) | st.integers(0, 300) | st.integers(0, 31_999), max_size=8))
 @settings(deadline=None, max_examples=500)
 def test_any_ids_are_decoded_as_by_the_library(codec, library, ids):

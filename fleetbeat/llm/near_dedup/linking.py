@@ -8,7 +8,7 @@ step compares every node left outside a family's main component with the whole f
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetbeat.llm.near_dedup.signatures import Similarity
@@ -16,10 +16,12 @@ from fleetbeat.llm.support import arrays
 from fleetbeat.llm.support.batches import Columns, arrow_schema, map_texts, sliced
 from fleetbeat.llm.support.components import connected_components
 from fleetbeat.llm.support.tables import Store, broadcast_if_few
+from fleetbeat.session import shuffle_partitions
 
 BLOCK_SHINGLES = 1_000_000
 # Every node weighs this much on top of its shingles, which bounds the rows of a block too.
 NODE_WEIGHT = 200
+TILES_PER_TASK = 2
 
 _LINKS = "node long, partner long"
 
@@ -36,7 +38,7 @@ def link_members(
     def settle(tile: pa.Table) -> pa.Table:
         return pa.table(_spanning_links(tile, similarity), schema=fields)
 
-    links = tiles.groupBy("anchor", "low", "high").applyInArrow(settle, _LINKS)
+    links = tiles.groupBy("task", "anchor", "low", "high").applyInArrow(settle, _LINKS)
     return connected_components(links.union(joined), store)
 
 
@@ -83,23 +85,41 @@ def _neighbourhoods(members: DataFrame, components: DataFrame, store: Store) ->
 def _tiles(neighbourhoods: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     """Hash each neighbourhood into blocks, and copy a block to each tile (low, high) that it is in.
 
-    The anchor's own members fill the last blocks, which need not meet each other.
+    The anchor's own members fill the last blocks, which need not meet each other. A
+    neighbourhood's tiles are dealt to the tasks in turn, since hashing would pile some up.
     """
-    rows = store(neighbourhoods.join(texts.select("node", "n_shingles"), "node"))
-    is_outsider = F.col("component") != F.col("anchor")
-    weight = (F.col("n_shingles") + NODE_WEIGHT) / BLOCK_SHINGLES
-    blocks = rows.groupBy("anchor").agg(
-        F.ceil(F.sum(F.when(is_outsider, weight))).alias("outer_blocks"),
-        F.ceil(F.sum(F.when(~is_outsider, weight))).alias("inner_blocks"),
-    )
-    outer, inner, draw = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("node")
+    tasks = shuffle_partitions(texts.sparkSession)
+    rows = neighbourhoods.join(texts.select("node", "n_shingles"), "node")
+    rows = store(rows.withColumn("is_outsider", F.col("component") != F.col("anchor")))
+    is_outsider, outer, inner = map(F.col, ("is_outsider", "outer_blocks", "inner_blocks"))
+    draw = F.xxhash64("node")
     block = F.when(is_outsider, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     opposite = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
+    tile_number = F.expr("low * (outer_blocks + inner_blocks) - low * (low + 1) DIV 2 + high")
     return (
-        rows.join(broadcast_if_few(store(blocks)), "anchor")
+        rows.join(broadcast_if_few(store(_block_counts(rows, tasks))), "anchor")
         .join(texts.select("node", "text"), "node")
-        .select(*neighbourhoods.columns, "text", block.alias("block"), F.explode(opposite))
+        .select("*", block.alias("block"), F.explode(opposite))
         .withColumns({"low": F.least("block", "col"), "high": F.greatest("block", "col")})
+        .withColumn("task", F.pmod(F.hash("anchor") + tile_number, F.lit(tasks)).cast("int"))
+        .select(*neighbourhoods.columns, "text", "block", "low", "high", "task")
+        .repartitionById(tasks, "task")
+    )
+
+
+def _block_counts(rows: DataFrame, tasks: int) -> DataFrame:
+    """Enough blocks for each to fit a task, and for a neighbourhood to fill its share of tasks."""
+    weight, is_outsider = F.col("n_shingles") + NODE_WEIGHT, F.col("is_outsider")
+    share = F.sum(weight) / (rows.agg(F.sum(weight)).first()[0] or 1)
+    # n blocks make about n² / 2 tiles.
+    fair_blocks = F.sqrt(2 * TILES_PER_TASK * tasks * share)
+    block_weight = F.least(F.lit(BLOCK_SHINGLES), F.sum(weight) / fair_blocks)
+
+    def blocks_of(side: Column) -> Column:
+        return F.least(F.ceil(F.sum(F.when(side, weight)) / block_weight), F.count_if(side))
+
+    return rows.groupBy("anchor").agg(
+        blocks_of(is_outsider).alias("outer_blocks"), blocks_of(~is_outsider).alias("inner_blocks")
     )
 
 
@@ -113,9 +133,11 @@ def _spanning_links(tile: pa.Table, similarity: Similarity) -> Columns:
     nodes, blocks = tile["node"].to_numpy(), tile["block"].to_numpy()
     components = tile["component"].to_numpy().copy()
     left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
+    links = {"node": [], "partner": []}
+    if not len(left) or not len(right):
+        return links
     sizes = np.array(list(map(len, sets)))
     distances = _SetDistances(sets, right)
-    links = {"node": [], "partner": []}
     for row in left:
         apart = components[right] != components[row]
         if not apart.any():

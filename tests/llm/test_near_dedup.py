@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetbeat.llm import queries
 from fleetbeat.llm.near_dedup import (
@@ -11,6 +12,7 @@ from fleetbeat.llm.near_dedup import (
 )
 from fleetbeat.llm.support import tables
 from fleetbeat.llm.support.arrays import random_table
+from fleetbeat.session import temporary_settings
 from tests.llm import brute_force
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import frame, tuples
@@ -33,6 +35,15 @@ def test_no_link_is_lost_in_a_large_family_around_the_threshold(spark, monkeypat
     assert tuples(near_duplicate_groups(documents(spark, texts))) == expected
 
 
+def test_a_family_that_would_fit_one_tile_is_still_shared_among_all_tasks(spark):
+    family = spark.range(2000).selectExpr("0L AS anchor", "id AS node", "id % 2 * id AS component")
+    texts = family.selectExpr("node", "100L AS n_shingles", "'' AS text")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        tiles = linking._tiles(family, texts, tables.store)
+        loads = [rows for _, rows in tiles.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(loads) == 40 and max(loads) < 2 * sum(loads) / 40
+
+
 def test_odd_texts_and_a_pair_exactly_at_the_threshold(spark):
     texts = [*ODD_TEXTS, None, "", "a b c d e", "a b c d e f", "p q r s", "p q r s t"]
     texts.append(edited(ODD_TEXTS[-1], [5, 399_999]))

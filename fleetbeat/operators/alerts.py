@@ -12,8 +12,8 @@ from fleetbeat.operators.messages import ALERT_COLUMNS
 from fleetbeat.plans.nearest import nearest_site
 from fleetbeat.plans.ranking import last_per_group, with_shared_rank
 from fleetbeat.plans.regions import label_regions
-from fleetbeat.plans.reuse import materialize
-from fleetbeat.plans.series import collapse_runs
+from fleetbeat.plans.reuse import materialize, stage
+from fleetbeat.plans.series import Series, collapse_runs, with_position
 
 RECENT_ALERT_COUNT = 50
 ALERT_IDENTITY = ("plate", "alert_time", "alert_type")
@@ -138,17 +138,32 @@ def driver_alert_report(pings: DataFrame, limits: SpeedLimits = DEFAULT_LIMITS)
 def alerts_by_station(history: DataFrame, stations: DataFrame, radius_m: float = 300) -> DataFrame:
     """Stored alerts per nearest station and type; those with no station in reach are unknown.
 
-    `stations` has `station`, `lng` and `lat` in GPS coordinates.
+    `stations` has `station`, `lng` and `lat` in GPS coordinates. Ties go to the first name. As a
+    name can be very long, alerts are matched and counted under its position among the names.
     """
-    sites = wgs84_to_bd09(stations).selectExpr("station site", "lng site_lng", "lat site_lat")
+    stations = materialize(stations.withColumn("station", or_unknown(F.col("station"))))
+    by_name = Series(keys=(), order=("station",))
+    names = materialize(with_position(stations.select("station").distinct(), by_name, "site"))
+    # Of the stations on one spot only the first by name can be any alert's nearest.
+    sites = (
+        wgs84_to_bd09(stations.join(names, "station"))
+        .groupBy(F.col("lng").alias("site_lng"), F.col("lat").alias("site_lat"))
+        .agg(F.min("site").alias("site"))
+    )
     spots = history.groupBy("lng", "lat", "plate", "alert_type").count()
     on_globe = in_range(F.col("lng"), F.col("lat"))
-    matched = nearest_site(spots.where(on_globe), materialize(sites), radius_m)
-    return (
+    # Staged sites have a known size, so Spark broadcasts them while they are few.
+    matched = nearest_site(spots.where(on_globe), stage(sites), radius_m)
+    unknown_site = names.where(F.col("station") == UNKNOWN).select("site").scalar()
+    counts = (
         matched.unionByName(spots.where(~on_globe), allowMissingColumns=True)
-        .groupBy(or_unknown(F.col("site")).alias("station"), "alert_type")
+        .withColumn("site", F.coalesce("site", unknown_site))
+        .groupBy("site", "alert_type")
         .agg(F.sum("count").alias("alert_count"), F.count_distinct("plate").alias("vehicle_count"))
     )
+    return counts.join(names, "site", "left").select(
+        or_unknown(F.col("station")).alias("station"), "alert_type", "alert_count", "vehicle_count"
+    )
 
 
 def alert_hotspots(history: DataFrame, min_alerts_per_cell: int = 5) -> DataFrame:

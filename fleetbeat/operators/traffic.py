@@ -119,6 +119,6 @@ def bus_bunching(pings: DataFrame, radius_m: float = 200) -> DataFrame:
     another_bus = F.col("site") != F.col("vehicle_id")
     return (
         nearest_site(buses, sites, radius_m, scope, another_bus)
-        .where(F.col("site").isNotNull())
+        .where(F.col("distance_m").isNotNull())
         .selectExpr("window_start", "vehicle_id", "line", "site AS nearest_vehicle", "distance_m")
     )

@@ -2,17 +2,20 @@
 
 Cells are cubes in earth-centred coordinates, so the poles and the date line need no special
 care. Where many sites crowd a cell, a search with a smaller radius runs first and settles the
-probes that have a close neighbour; only the few isolated ones are then compared with the crowd.
+probes that have a close neighbour; for the others the radius doubles until they have one too.
+Pairs of a probe and a site are reduced as they leave the join, so what is sorted, shuffled or
+spilled grows with the probes and the sites, not with their product.
 """
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetbeat.functions.geo import EARTH_RADIUS_M, distance_m
-from fleetbeat.plans.reuse import materialize
+from fleetbeat.plans.reuse import broadcast_if_small, materialize
 
 CROWDED_CELL_SITES = 256
 RADIUS_SHRINK = 8
@@ -21,6 +24,8 @@ CELL_WIDTH_IN_RADII = 4
 
 # Cheap tests look this much farther than the radius, so that floating point can't lose a pair.
 _SLACK = 1.001
+# Two computations of one distance, perhaps on different machines, differ by less than this.
+_ROUNDING_M = 1e-6
 _UNIT_VECTOR = {
     "_x": "cos(radians({lat})) * cos(radians({lng}))",
     "_y": "cos(radians({lat})) * sin(radians({lng}))",
@@ -39,7 +44,7 @@ def nearest_site(
 
     Probes are distinct rows without nulls that have `lng` and `lat`. Sites have `site`, which
     breaks ties, `site_lng` and `site_lat`, and only a few may share one spot. A pair must agree
-    on the `scope` columns and satisfy `eligible`. Sites are read more than once.
+    on the `scope` columns and satisfy `eligible`. Both inputs are read more than once.
     """
     cell = [*scope, *_UNIT_VECTOR]
     placed = _in_home_cell(probes, radius_m)
@@ -47,37 +52,59 @@ def nearest_site(
     crowded = in_reach.groupBy(*cell).count().where(F.col("count") > CROWDED_CELL_SITES)
     crowded = materialize(crowded)
     if radius_m <= FINEST_RADIUS_M or crowded.isEmpty():
-        return _closest(placed, in_reach, cell, radius_m, eligible)
-
-    close = nearest_site(
-        materialize(placed.join(crowded, cell, "semi").select(probes.columns)),
-        materialize(in_reach.join(crowded, cell, "semi").select(sites.columns).distinct()),
-        radius_m / RADIUS_SHRINK,
-        scope,
-        eligible,
-    )
-    settled = materialize(close.where(F.col("site").isNotNull()))
-    others = placed.join(settled, probes.columns, "anti")
-    return settled.unionByName(_closest(others, in_reach, cell, radius_m, eligible))
+        return _closest(probes, sites, radius_m, scope, eligible)
+
+    crowded = broadcast_if_small(crowded)
+    crowd = materialize(in_reach.join(crowded, cell, "semi").select(sites.columns).distinct())
+    in_crowd = placed.join(crowded, cell, "semi").select(probes.columns)
+    elsewhere = placed.join(crowded, cell, "anti").select(probes.columns)
+    settled = [_closest(elsewhere, sites, radius_m, scope, eligible)]
+    reach_m = radius_m / RADIUS_SHRINK
+    found = nearest_site(in_crowd, crowd, reach_m, scope, eligible)
+    while reach_m < radius_m:
+        found = materialize(found)
+        settled.append(found.where(F.col("site").isNotNull()))
+        isolated = found.where(F.col("site").isNull()).select(probes.columns)
+        reach_m = min(2 * reach_m, radius_m)
+        found = _closest(isolated, crowd, reach_m, scope, eligible)
+    return reduce(DataFrame.unionByName, [*settled, found])
 
 
 def _closest(
-    probes: DataFrame, sites: DataFrame, cell: list[str], radius_m: float, eligible: Column | None
+    probes: DataFrame,
+    sites: DataFrame,
+    radius_m: float,
+    scope: Sequence[str],
+    eligible: Column | None,
 ) -> DataFrame:
+    """Find each probe's least distance, and then the first of the sites at that distance.
+
+    Spark keeps the minimum of a number in a hash table, but sorts all rows for that of a struct.
+    Asking for the distance and the site at once would therefore sort every pair in reach.
+    """
     distance = distance_m(*map(F.col, ["lng", "lat", "site_lng", "site_lat"]))
-    band_degrees = math.degrees(_SLACK * radius_m / EARTH_RADIUS_M)
-    in_latitude_band = F.abs(F.col("lat") - F.col("site_lat")) <= band_degrees
-    conditions = [F.col(name) == F.col(f"site_{name}") for name in cell]
-    conditions += [in_latitude_band, distance <= radius_m]
-    if eligible is not None:
-        conditions.append(eligible)
-    candidates = sites.withColumnsRenamed({name: f"site_{name}" for name in cell})
-    identity = [name for name in probes.columns if name not in _UNIT_VECTOR]
+    site_cell = {name: f"site_{name}" for name in [*scope, *_UNIT_VECTOR]}
+    candidates = _in_cells_within_reach(sites, radius_m).withColumnsRenamed(site_cell)
+
+    def with_sites(rows: DataFrame, reach_m: Column) -> DataFrame:
+        band_degrees = reach_m * math.degrees(_SLACK / EARTH_RADIUS_M)
+        in_latitude_band = F.abs(F.col("lat") - F.col("site_lat")) <= band_degrees
+        conditions = [F.col(name) == F.col(site_name) for name, site_name in site_cell.items()]
+        conditions += [in_latitude_band, distance <= reach_m]
+        if eligible is not None:
+            conditions.append(eligible)
+        return _in_home_cell(rows, radius_m).join(candidates, conditions, "left")
+
+    measured = (
+        with_sites(probes, F.lit(radius_m))
+        .groupBy(*probes.columns)
+        .agg(F.min(distance).alias("distance_m"))
+    )
     return (
-        probes.join(candidates, conditions, "left")
-        .groupBy(*identity)
-        .agg(F.min(F.struct(distance.alias("distance_m"), "site")).alias("_nearest"))
-        .select(*identity, "_nearest.site", "_nearest.distance_m")
+        with_sites(measured, F.col("distance_m") + _ROUNDING_M)
+        .groupBy(*measured.columns)
+        .agg(F.min(F.struct(distance, "site")).alias("_nearest"))
+        .select(*probes.columns, "_nearest.site", "distance_m")
     )
 
 

@@ -71,6 +71,17 @@ def physical_plan(rows: DataFrame) -> str:
     return plan.getvalue()
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Run a query and add up the uncompressed size of its shuffles."""
+    shuffles = _executed_steps(rows, "Exchange")
+    return sum(step.metrics().apply("dataSize").value() for step in shuffles)
+
+
+def largest_sort(rows: DataFrame) -> int:
+    """Run a query and give the most rows that one of its sorts took in."""
+    return max(map(_row_count, _executed_steps(rows, "Sort")), default=0)
+
+
 def run_sql(sql: str, data_dir) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
@@ -91,6 +102,29 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual_rows) == len(expected_rows)
 
 
+def _executed_steps(rows: DataFrame, kind: str) -> list:
+    rows.collect()
+    steps = [rows._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps += _inputs(step)
+    return [step for step in steps if step.nodeName() == kind]
+
+
+def _inputs(step) -> list:
+    if step.nodeName() == "AdaptiveSparkPlan":
+        return [step.executedPlan()]
+    if step.nodeName().endswith("QueryStage"):
+        return [step.plan()]
+    return [step.children().apply(index) for index in range(step.children().size())]
+
+
+def _row_count(step) -> int:
+    for metric in ("numOutputRows", "shuffleRecordsWritten"):
+        if step.metrics().contains(metric):
+            return step.metrics().apply(metric).value()
+    return sum(map(_row_count, _inputs(step)))
+
+
 def _plain(value):
     if isinstance(value, dict | list):
         return tuple(map(_plain, value.values() if isinstance(value, dict) else value))

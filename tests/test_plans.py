@@ -13,7 +13,7 @@ from fleetbeat.plans import nearest, ranking, reuse
 from fleetbeat.plans.paths import cheapest_paths
 from fleetbeat.plans.periods import join_during
 from fleetbeat.plans.regions import label_regions
-from tests.support import at, frame, physical_plan, tuples
+from tests.support import at, frame, largest_sort, physical_plan, tuples
 
 
 def haversine(a: tuple, b: tuple) -> float:
@@ -42,6 +42,16 @@ def test_nearest_site_in_crowds_at_the_pole_and_across_the_date_line(spark, monk
     assert tuples(found, "id", "site") == expected
 
 
+def test_nearest_site_does_not_sort_the_pairs_in_reach(spark, no_auto_broadcast):
+    spots = [(index, 110.0, 31 + index * 1e-6) for index in range(1000)]
+    probes = frame(spark, spots, "id bigint, lng double, lat double")
+    stops = [(index, 110.0001, 31 + (10 * index + 4.5) * 1e-6) for index in range(100)]
+    sites = frame(spark, stops, "site bigint, site_lng double, site_lat double")
+    found = nearest.nearest_site(probes, sites, 200)
+    assert tuples(found, "id", "site") == [(index, index // 10) for index in range(1000)]
+    assert largest_sort(found) == len(spots)
+
+
 def test_regions_follow_long_chains_across_tiles_and_zero(spark):
     rng = random.Random(7)
     cells = {("chain", x, x // 3 - 40) for x in range(-700, 1500)}
